@@ -1,0 +1,143 @@
+"""Which country a territory's spelling means: exactly, despite a typo, or inside a longer name."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallywatch.functions.names import flag, name_key, without_accents
+from tallywatch.operators.messages import with_country
+from tallywatch.operators.skew import attach
+
+# In scripts written without spaces, every letter counts as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_WORD = rf"[\p{{L}}&&[^{_UNSPACED}]]+|\p{{L}}"
+
+
+def aliases_from_names(names: DataFrame) -> DataFrame:
+    """An alias table from rows of ``iso2``, ``country_name`` and one known ``spelling`` each.
+
+    A key that two countries share says nothing, and is left out.
+    """
+    return (
+        names.groupBy(name_key(F.col("spelling")).alias("name_key"))
+        .agg(
+            F.min("iso2").alias("iso2"),
+            F.min("country_name").alias("country_name"),
+            F.max("iso2").alias("last_iso2"),
+        )
+        .where((F.col("name_key") != "") & (F.col("iso2") == F.col("last_iso2")))
+        .drop("last_iso2")
+    )
+
+
+def spellings(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every distinct territory with its hashtag, country and flag, and how many sheets use it."""
+    used = rows.groupBy("rec_territory").agg(F.count_distinct("sheet_id").alias("n_sheets"))
+    return with_country(used, aliases, "rec_territory").select(
+        "rec_territory", "hashtag", "iso2", "country_name", "flag", "n_sheets"
+    )
+
+
+def nearest_aliases(rows: DataFrame, aliases: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For each territory without an alias, the nearest one within an edit distance, if any.
+
+    Cut into one piece more than there are edits, an alias keeps at least one piece intact and
+    near its place. Joining on such pieces finds every near alias without comparing all pairs.
+    """
+    key = F.col("key")
+    unknown = (
+        rows.select("rec_territory")
+        .distinct()
+        .withColumn("key", name_key(F.col("rec_territory")))
+        .where(key != "")
+        .join(aliases.select(F.col("name_key").alias("key")), "key", "anti")
+    )
+    n_pieces = max_distance + 1
+    each_piece = F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1)))
+    each_slip = F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance)))
+
+    def piece(text: str, shift: Column) -> Column:
+        start, end = (
+            F.floor(F.col("length") * (F.col("piece_no") + step) / n_pieces).cast("int")
+            for step in (0, 1)
+        )
+        return F.when(start + shift >= 0, F.col(text).substr(start + shift + 1, end - start))
+
+    alias_pieces = aliases.select(
+        "name_key", "iso2", F.length("name_key").alias("length"), each_piece.alias("piece_no")
+    ).withColumn("piece", piece("name_key", F.lit(0)))
+    probes = (
+        unknown.select(key, each_slip.alias("extra"))
+        .withColumn("shift", each_slip)
+        # The edits before a piece make up its shift, and those after it the rest of the length.
+        .where(F.abs("shift") + F.abs(F.col("extra") - F.col("shift")) <= max_distance)
+        .withColumn("piece_no", each_piece)
+        .withColumn("length", F.length(key) - F.col("extra"))
+        .withColumn("piece", piece("key", F.col("shift")))
+    )
+    nearest = (
+        attach(probes, alias_pieces, ["length", "piece_no", "piece"], "inner")
+        .withColumn("distance", F.levenshtein(key, "name_key"))
+        .where(F.col("distance") <= max_distance)
+        .groupBy("key")
+        .agg(F.min(F.struct("distance", "name_key", "iso2")).alias("nearest"))
+    )
+    return attach(unknown, nearest, ["key"]).select(
+        "rec_territory", "nearest.name_key", "nearest.iso2", "nearest.distance"
+    )
+
+
+def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every distinct territory with the country that it names, even among other words.
+
+    ``match`` is ``exact`` if the whole name is an alias. It is ``contained`` if some run of whole
+    words is one, accents aside; a longer run hides the shorter ones within it, so that North Avia
+    isn't taken for Avia. A name with two countries is ``ambiguous`` and, like one with ``none``,
+    gets no flag.
+    """
+    names = rows.select("rec_territory").distinct()
+    plain_aliases = aliases.select(
+        without_accents(F.col("name_key")).alias("phrase"), "iso2", "country_name"
+    )
+    # Each word has a letter, so a run with more words than the longest alias has letters is none.
+    longest = aliases.agg(F.max(F.length("name_key"))).first()[0] or 1
+
+    words = F.regexp_extract_all(without_accents(F.lower("rec_territory")), F.lit(_WORD), 0)
+    first, last = F.col("first"), F.col("last")
+    phrases = (
+        names.withColumn("words", words)
+        .select("*", F.posexplode("words").alias("first", "word"))
+        .withColumn(
+            "last", F.explode(F.sequence(first, F.least(first + longest, F.size("words")) - 1))
+        )
+        .withColumn("phrase", F.array_join(F.slice("words", first + 1, last - first + 1), ""))
+        .select("rec_territory", first, last, "phrase")
+    )
+    left_to_right = Window.partitionBy("rec_territory").orderBy(first, last.desc())
+    covering = F.max(F.struct(last, (-first).alias("start"))).over(left_to_right)
+    found = (
+        attach(phrases, plain_aliases, ["phrase"], "inner")
+        .withColumn("covering", covering)
+        .where((F.col("covering.last") == last) & (F.col("covering.start") == -first))
+        .groupBy("rec_territory")
+        .agg(
+            F.min(F.struct("iso2", "country_name")).alias("inside"),
+            (F.min("iso2") == F.max("iso2")).alias("unanimous"),
+        )
+    )
+    inside = F.when(F.col("unanimous"), F.col("inside"))
+    iso2 = F.coalesce("iso2", inside["iso2"])
+    return (
+        with_country(names, aliases, "rec_territory")
+        .join(found, "rec_territory", "left")
+        .select(
+            "rec_territory",
+            F.when(F.col("iso2").isNotNull(), "exact")
+            .when(F.col("unanimous"), "contained")
+            .when(~F.col("unanimous"), "ambiguous")
+            .otherwise("none")
+            .alias("match"),
+            iso2.alias("iso2"),
+            F.coalesce("country_name", inside["country_name"]).alias("country_name"),
+            flag(iso2).alias("flag"),
+        )
+    )
