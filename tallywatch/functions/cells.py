@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.schemas import NUMBER
 
+_SMALL_WHOLE = r"\A\+?[0-9]{1,12}+\z"
 # An exponent of six digits or more can only overflow or vanish, and is very slow to expand.
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,5})?\s*+\z"
 _BLANK = r"\A\p{IsWhite_Space}*+\z"
@@ -17,9 +18,13 @@ def is_blank(cell: Column) -> Column:
 
 def try_number(cell: Column, ignore: str = "") -> Column:
     """A cell's number once every character in ``ignore`` is removed; null if it holds none."""
+    text = cell
     for character in ignore:
-        cell = F.replace(cell, F.lit(character))
-    return F.when(cell.rlike(_DECIMAL), cell.try_cast(NUMBER))
+        text = F.replace(text, F.lit(character))
+    # Nearly every count is a small whole number, which is much cheaper to read as one.
+    return F.when(text.rlike(_SMALL_WHOLE), text.try_cast("bigint").cast(NUMBER)).when(
+        text.rlike(_DECIMAL), text.try_cast(NUMBER)
+    )
 
 
 def or_zero(number: Column | str) -> Column:

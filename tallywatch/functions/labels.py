@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)[0-9]{4}"
 
-# The strict formats yyyy-MM-dd, M/d/yyyy and M/d/yy, each with its rewrite to year-month-day.
-_STRICT_FORMATS = (
-    (rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z", "$3-$1-$2"),
-    (rf"\A({_YEAR}-[0-9]{{2}}-[0-9]{{2}})\z", "$1"),
-    (r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "20$3-$1-$2"),
-)
+# The strict formats: yyyy-MM-dd, and M/d/yyyy or M/d/yy.
+_ISO_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
+_SLASHED_DATE = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/(?:{_YEAR}|[0-9]{{2}})\z"
 
 # English month and weekday names, in full or shortened.
 _MONTH_PREFIXES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
@@ -31,11 +28,10 @@ _SERIAL_REACH_DAYS = 3_660
 
 def strict_date(label: Column) -> Column:
     """The date of a label written exactly yyyy-MM-dd, M/d/yyyy or M/d/yy (20yy), else null."""
-    rewrites = [
-        F.when(label.rlike(pattern), F.regexp_replace(label, pattern, rewrite))
-        for pattern, rewrite in _STRICT_FORMATS
-    ]
-    return F.coalesce(*rewrites).try_cast("date")
+    year = F.lpad(F.substring_index(label, "/", -1), 4, "20")
+    month_day = F.replace(F.substring_index(label, "/", 2), F.lit("/"), F.lit("-"))
+    iso = F.when(label.rlike(_SLASHED_DATE), F.concat_ws("-", year, month_day))
+    return iso.when(label.rlike(_ISO_DATE), label).try_cast("date")
 
 
 def free_form_date(label: Column, near: Column) -> Column:

@@ -70,7 +70,7 @@ def rises(cases: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     ``previous_value`` is what a rise exceeds. ``longest_wait`` is the longest time, in
     microseconds, between two rises of its cell so far. Facts of one poll don't see each other.
 
-    Only a value's first sighting can be a rise, so copies and repeated polls are merged before the
+    Only a value's first sighting can be a rise, so polls that repeat it are merged before the
     shuffle. The window then holds the distinct values that one cell showed on one day.
     """
     sightings = cases.groupBy(*DAILY_TUPLE, "row_idx", "col_idx").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import micros, micros_between
 from tallywatch.operators.skew import attach
-from tallywatch.schemas import CELL, NUMBER
+from tallywatch.schemas import CELL, DAILY_TUPLE, NUMBER
 from tallywatch.settings import REVISION_WINDOW
 from tallywatch.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def replay_with_cooldown(
     """
     if cooldown <= timedelta(0):
         raise ValueError("the cooldown must be longer than zero")
-    facts = materialize(cases.distinct())
+    facts = materialize(cases.select(*DAILY_TUPLE, "poll_ts"))
     peaks = facts.groupBy(*CELL, "poll_ts").agg(F.max("rec_value").alias("peak"))
     busy = facts.groupBy(*CELL).count().where(F.col("count") > max_folded).select(*CELL)
     if busy.isEmpty():

@@ -2,19 +2,24 @@
 
 A *line* is a row below the header that names a territory. A *fact* is one of its counts, with the
 date from the header above it.
+
+Every poll is a full copy of the tab, so nearly all rows repeat the poll before. An *edition* is one
+state of a row, together with the polls that showed it. Rows are merged into editions before they
+are unpivoted, so each count is parsed once rather than once per poll.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import read_count
-from tallywatch.functions.clock import utc_date
+from tallywatch.functions.clock import hour_number, utc_date
+from tallywatch.functions.evaluation import computed_once
 from tallywatch.functions.labels import free_form_date, strict_date
 from tallywatch.operators.skew import attach
-from tallywatch.schemas import DAILY_TUPLE, GRID_ROW, POLL
+from tallywatch.schemas import DAILY_TUPLE, GRID_ROW, POLL, SERIES
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout
 from tallywatch.sources.scratch import materialize
 
@@ -22,162 +27,204 @@ ACCEPTED = "accepted"
 
 FACT_COLUMNS = (*GRID_ROW, "col_idx", "rec_dt", "rec_territory", "rec_value")
 
+# An edition never spans two stretches. A stretch takes at most this many of a sheet's polls from
+# each hour of one day, so no list of polls is longer than 1,536, however often a sheet is polled.
+STRETCH_POLLS_PER_HOUR = 64
+STRETCH = ("poll_day", "stretch_no")
+
 
-def inspect_polls(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT, **extra: Column) -> DataFrame:
-    """One row per poll, with the ``dates`` of its header and a ``verdict``.
+def inspect_polls(
+    grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT, with_landing: bool = False
+) -> DataFrame:
+    """One row per poll, with the ``dates`` of its header, a ``verdict`` and its stretch.
 
     ``dates`` has an entry for every date position that any row of the poll reaches. The verdict is
     ``no_header``, ``bad_label`` if one of those positions lacks a readable date (the first is
-    named by ``bad_position`` and ``bad_label``), or ``accepted``. ``extra`` adds aggregates over
-    the poll's grid rows.
+    named by ``bad_position`` and ``bad_label``), or ``accepted``. ``with_landing`` adds the poll's
+    first ``landed_ts``.
     """
-    is_header = F.col("row_idx") == layout.header_row
-    polls = grid.groupBy(*POLL).agg(
-        F.max(is_header).alias("has_header"),
-        F.first(F.when(is_header, _date_cells(layout)), ignorenulls=True).alias("labels"),
-        F.max(F.array_size("cells")).alias("width"),
-        *[column.alias(name) for name, column in extra.items()],
+    landing = ["landed_ts"] if with_landing else []
+    header = F.when(F.col("row_idx") == layout.header_row, F.coalesce(date_cells(layout), F.array()))
+    polls = (
+        grid.select(*POLL, *landing, header.alias("labels"), F.array_size("cells").alias("width"))
+        .groupBy(*POLL)
+        .agg(
+            F.any_value("labels", True).alias("labels"),
+            F.coalesce(F.max("width"), F.lit(0)).alias("width"),
+            *[F.min(column).alias(column) for column in landing],
+        )
     )
-    reach = F.coalesce("width", F.lit(0)) - layout.first_date_position
-    labels = F.coalesce("labels", F.array())
-    unlabelled = F.least(reach, F.lit(layout.max_dates)) - F.array_size(labels)
+    has_header, labels = F.col("labels").isNotNull(), F.coalesce("labels", F.array())
+    n_positions = F.least(F.col("width") - layout.first_date_position, F.lit(layout.max_dates))
     dates = F.concat(
         F.transform(labels, _label_reader(layout)),
-        F.array_repeat(F.lit(None).cast("date"), unlabelled),
+        F.array_repeat(F.lit(None).cast("date"), n_positions - F.array_size(labels)),
     )
     first_gap = F.array_position(F.transform("dates", lambda date: date.isNull()), True) - 1
     bad = F.col("bad")
+    hour = Window.partitionBy("sheet_id", hour_number("poll_ts")).orderBy("poll_ts")
     return (
-        polls.withColumn("dates", dates)
-        .withColumn("bad", F.when(F.col("has_header") & (first_gap >= 0), first_gap.cast("int")))
+        polls.withColumn("dates", computed_once(dates))
+        .withColumn("bad", F.when(has_header & (first_gap >= 0), first_gap.cast("int")))
         .select(
             *POLL,
-            F.when(~F.col("has_header"), "no_header")
+            F.when(~has_header, "no_header")
             .when(bad.isNotNull(), "bad_label")
             .otherwise(ACCEPTED)
             .alias("verdict"),
             "dates",
             (bad + layout.first_date_position).alias("bad_position"),
             F.get("labels", bad).alias("bad_label"),
-            *extra,
+            utc_date("poll_ts").alias("poll_day"),
+            F.floor((F.row_number().over(hour) - 1) / STRETCH_POLLS_PER_HOUR).alias("stretch_no"),
+            *landing,
         )
     )
 
 
-def territory_lines(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
-    """Every line of a grid with its raw ``counts``, whatever its header says. Copies stay."""
+def is_accepted() -> Column:
+    return F.col("verdict") == ACCEPTED
+
+
+def date_cells(layout: DailyLayout) -> Column:
+    """The part of a grid row that lies in the date positions."""
+    return F.slice("cells", layout.first_date_position + 1, layout.max_dates)
+
+
+def territory_lines(rows: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
+    """The rows that are lines, with ``cells`` split into ``rec_territory`` and raw ``counts``."""
+    territory = F.get("cells", layout.territory_position)
     return (
-        grid.where(F.col("row_idx") > layout.header_row)
-        .select(
-            *GRID_ROW,
-            F.get("cells", layout.territory_position).alias("rec_territory"),
-            _date_cells(layout).alias("counts"),
-        )
-        .where(F.col("rec_territory") != "")
+        rows.where(_is_line(layout))
+        .withColumns({"rec_territory": territory, "counts": date_cells(layout)})
+        .drop("cells")
+    )
+
+
+def unpivot(lines: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
+    """Swap ``dates`` and ``counts`` for one row per date, with its raw ``cell`` and its value."""
+    kept = [column for column in lines.columns if column not in ("dates", "counts")]
+    cell = F.get("counts", F.col("offset"))
+    return lines.select(*kept, "counts", F.posexplode("dates").alias("offset", "rec_dt")).select(
+        *kept,
+        (F.col("offset") + layout.first_date_position).alias("col_idx"),
+        "rec_dt",
+        cell.alias("cell"),
+        read_count(cell, layout.ignore).alias("rec_value"),
     )
 
 
 @dataclass(frozen=True)
 class DailyPolls:
-    """Grid rows together with the outcome of :func:`inspect_polls` for the polls of interest.
+    """Inspected polls with their rows: the lines of accepted polls, and all rows of the others.
 
-    A line holds dozens of counts and mostly repeats the poll before. Each method therefore narrows
-    or merges lines while they are still single rows, and unpivots only what is left.
+    In ``editions``, ``shown_at`` lists the polls that had the row and agree in all their other
+    columns, which the edition keeps. Repeated grid rows count once.
+
+    ``sightings`` has each edition at its first ``poll_ts``, and perhaps again. That is cheaper to
+    get from a grid, and enough wherever only the first sight of a value matters.
     """
 
-    grid: DataFrame
     polls: DataFrame
-    layout: DailyLayout = DAILY_LAYOUT
+    editions: DataFrame
+    sightings: DataFrame
+    layout: DailyLayout
 
     @classmethod
-    def of(cls, grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> "DailyPolls":
-        """Inspect all polls of a grid, once."""
-        return cls(grid, materialize(inspect_polls(grid, layout)), layout)
-
-    def only(self, polls: DataFrame) -> "DailyPolls":
-        """The same grid, seen through some of its inspected polls."""
-        return replace(self, polls=polls)
+    def of(
+        cls, grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT, polls: DataFrame | None = None
+    ) -> "DailyPolls":
+        """All polls of a grid, or the given ones from :func:`inspect_polls`."""
+        if polls is None:
+            polls = materialize(inspect_polls(grid, layout))
+        rows = attach(grid.select(*GRID_ROW, "cells"), polls, POLL, "inner")
+        rows = rows.where(~is_accepted() | _is_line(layout))
+        # Rows are sorted by these keys to be merged, so the arrays come last.
+        plain = [column for column in rows.columns if column not in ("poll_ts", "dates", "cells")]
+        editions = rows.groupBy(*plain, "cells", "dates").agg(F.collect_set("poll_ts").alias("shown_at"))
+        return cls(polls, editions, rows, layout)
+
+    def condensed(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> "DailyPolls":
+        """The same polls with their editions kept, so that no later step reads the grid again."""
+        editions = keep(self.editions)
+        sightings = editions.withColumn("poll_ts", F.array_min("shown_at"))
+        return DailyPolls(self.polls, editions, sightings, self.layout)
 
     def where(self, condition: Column) -> "DailyPolls":
-        return self.only(self.polls.where(condition))
-
-    def accepted(self) -> DataFrame:
-        return self.polls.where(F.col("verdict") == ACCEPTED)
+        """The polls that meet a condition on any of their columns but ``poll_ts``."""
+        parts = (self.polls, self.editions, self.sightings)
+        return DailyPolls(*[part.where(condition) for part in parts], self.layout)
 
     def rejected_rows(self) -> DataFrame:
-        """All grid rows of the rejected polls, once each, with the reason."""
-        rejected = self.polls.where(F.col("verdict") != ACCEPTED).select(
-            *POLL, F.col("verdict").alias("reason"), "bad_position", "bad_label"
-        )
-        return attach(self.grid.select(*GRID_ROW, "cells"), rejected, POLL, "inner").distinct()
-
-    def lines(self, *poll_columns: str) -> DataFrame:
-        """The lines of accepted polls, with ``dates`` beside their ``counts``. Copies stay."""
-        headers = self.accepted().select(*POLL, "dates", *poll_columns)
-        return attach(territory_lines(self.grid, self.layout), headers, POLL, "inner")
-
-    def unpivot(self, lines: DataFrame) -> DataFrame:
-        """Swap ``dates`` and ``counts`` for a row per date, with its raw ``cell`` and its value."""
-        kept = [column for column in lines.columns if column not in ("dates", "counts")]
-        cell = F.get("counts", F.col("offset"))
-        return lines.select(*kept, "counts", F.posexplode("dates").alias("offset", "rec_dt")).select(
-            *kept,
-            (F.col("offset") + self.layout.first_date_position).alias("col_idx"),
-            "rec_dt",
-            cell.alias("cell"),
-            read_count(cell, self.layout.ignore).alias("rec_value"),
-        )
+        """All grid rows of the rejected polls, with the ``reason``."""
+        rejected = self.editions.where(~is_accepted())
+        return _per_poll(rejected).withColumnRenamed("verdict", "reason")
+
+    def lines(self) -> DataFrame:
+        """The editions of accepted polls, with ``dates`` beside their ``counts``."""
+        return territory_lines(self.editions.where(is_accepted()), self.layout)
+
+    def cells(self) -> DataFrame:
+        """One row per edition and date. Each stands for a fact in every poll of ``shown_at``."""
+        return unpivot(self.lines(), self.layout)
 
     def facts(self) -> DataFrame:
-        """Every fact of every accepted poll. Repeated grid rows count once."""
-        return self.unpivot(self.lines().distinct()).select(*FACT_COLUMNS)
+        """Every fact of every accepted poll."""
+        return _per_poll(self.cells()).select(*FACT_COLUMNS)
+
+    def newest_facts(self, newest: DataFrame) -> DataFrame:
+        """The facts of the polls in ``newest``, each of which must be the last of its sheet."""
+        last_shown = self.lines().withColumn("poll_ts", F.array_max("shown_at"))
+        return unpivot(attach(last_shown, newest, POLL, "semi"), self.layout).select(*FACT_COLUMNS)
 
     def first_seen(self) -> DataFrame:
         """Each distinct sheet, date, territory and value, with the ``ts`` of its first poll."""
         distinct_lines = (
-            self.lines()
-            .groupBy("sheet_id", "rec_territory", "dates", "counts")
-            .agg(F.min("poll_ts").alias("ts"))
-        )
-        return self.unpivot(distinct_lines).groupBy(*DAILY_TUPLE).agg(F.min("ts").alias("ts"))
-
-    def todays_cases(self) -> DataFrame:
-        """The facts that could alert: above 0, and dated the UTC day of their poll. Copies stay.
-
-        The header says where today's column is, so no other cell is parsed.
-        """
-        today = utc_date("poll_ts")
-        columns = (
-            self.accepted()
-            .select(*POLL, F.posexplode("dates").alias("offset", "rec_dt"))
-            .where(F.col("rec_dt") == today)
-        )
-        return (
-            attach(territory_lines(self.grid, self.layout), columns, POLL, "inner")
-            .withColumns(
-                {
-                    "col_idx": F.col("offset") + self.layout.first_date_position,
-                    "rec_value": read_count(F.get("counts", F.col("offset")), self.layout.ignore),
-                }
-            )
-            .where(F.col("rec_value") > 0)
-            .select(*FACT_COLUMNS)
+            self._sighted_lines().groupBy(*SERIES, "dates", "counts").agg(F.min("poll_ts").alias("ts"))
         )
+        return unpivot(distinct_lines, self.layout).groupBy(*DAILY_TUPLE).agg(F.min("ts").alias("ts"))
+
+    def cases(self) -> DataFrame:
+        """The facts that could alert: above 0, and dated the UTC day of their poll."""
+        return _per_poll(self._could_alert(self.lines())).select(*FACT_COLUMNS)
+
+    def sighted_cases(self) -> DataFrame:
+        """As :meth:`cases`, but a fact that only repeats an earlier poll's may be missing or double."""
+        return self._could_alert(self._sighted_lines()).select(*FACT_COLUMNS)
 
     def totals(self, wanted: DataFrame) -> DataFrame:
         """The ``total`` over all dates for each accepted poll and territory in ``wanted``."""
-        key = (*POLL, "rec_territory")
-        lines = attach(territory_lines(self.grid, self.layout), wanted.select(*key), key, "semi")
+        in_stretch = (*SERIES, *STRETCH)
+        asked = (
+            attach(wanted.select(*POLL, "rec_territory"), self.polls.select(*POLL, *STRETCH), POLL)
+            .groupBy(*in_stretch)
+            .agg(F.collect_set("poll_ts").alias("wanted_at"))
+        )
+        lines = attach(self.lines(), asked, in_stretch, "inner").withColumn(
+            "shown_at", F.array_intersect("shown_at", "wanted_at")
+        )
         return (
-            lines.distinct()
-            .select(*key, F.explode_outer("counts").alias("cell"))
-            .groupBy(*key)
-            .agg(F.try_sum(read_count(F.col("cell"), self.layout.ignore)).alias("total"))
+            unpivot(_per_poll(lines), self.layout)
+            .groupBy(*POLL, "rec_territory")
+            .agg(F.try_sum("rec_value").alias("total"))
         )
 
+    def _sighted_lines(self) -> DataFrame:
+        return territory_lines(self.sightings.where(is_accepted()), self.layout)
 
-def _date_cells(layout: DailyLayout) -> Column:
-    return F.slice("cells", layout.first_date_position + 1, layout.max_dates)
+    def _could_alert(self, lines: DataFrame) -> DataFrame:
+        # The date is tested first, so that no other cell is parsed.
+        is_today = F.col("rec_dt") == F.col("poll_day")
+        return unpivot(lines, self.layout).where(is_today & (F.col("rec_value") > 0))
+
+
+def _per_poll(editions: DataFrame) -> DataFrame:
+    return editions.withColumn("poll_ts", F.explode("shown_at")).drop("shown_at")
+
+
+def _is_line(layout: DailyLayout) -> Column:
+    named = F.get("cells", layout.territory_position) != ""
+    return (F.col("row_idx") > layout.header_row) & named
 
 
 def _label_reader(layout: DailyLayout) -> Callable[[Column], Column]:

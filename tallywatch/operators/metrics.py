@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import is_blank, read_count
-from tallywatch.schemas import GRID_ROW, POLL, SERIES
+from tallywatch.schemas import GRID_ROW, POLL
 from tallywatch.settings import HOME_LAYOUT, MetricsLayout
 
 
@@ -33,14 +33,16 @@ def metrics_rows(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFr
     return read_measures(pick_cells(grid, layout).distinct(), layout)
 
 
-def first_seen_metrics(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:
-    """Each distinct sheet, territory and set of measures, with the ``ts`` of its first poll.
+def line_spans(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:
+    """Each state of each metrics row, with the ``first_ts`` and ``last_ts`` that it was polled.
 
-    Most rows repeat the poll before, so equal texts are merged before any number is read.
+    Most rows repeat the poll before, so equal texts are merged before any is shuffled or parsed.
     """
-    key = [*SERIES, *[measure.name for measure in layout.measures]]
-    distinct_texts = pick_cells(grid, layout).groupBy(*key).agg(F.min("poll_ts").alias("ts"))
-    return read_measures(distinct_texts, layout).groupBy(*key).agg(F.min("ts").alias("ts"))
+    picked = pick_cells(grid, layout)
+    spans = picked.groupBy(*[column for column in picked.columns if column != "poll_ts"]).agg(
+        F.min("poll_ts").alias("first_ts"), F.max("poll_ts").alias("last_ts")
+    )
+    return read_measures(spans, layout)
 
 
 def count_metrics_rows(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:

@@ -1,8 +1,5 @@
 """The daily job: keep the daily tab's snapshot and history, and record its changes."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +20,28 @@ from tallywatch.schemas import (
 )
 from tallywatch.session import side_by_side
 from tallywatch.settings import DAILY_LAYOUT, DEFAULTS, DailyLayout, MonitorSettings
-from tallywatch.sources.scratch import materialize, materialized
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.store import Run, Store
 
 
-@contextmanager
-def routed_polls(
+def route(
     run: Run, grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT, as_landed: bool = False
-) -> Iterator[DailyPolls]:
-    """Inspect a grid's polls once, and route them against the stored snapshot.
+) -> DataFrame:
+    """A grid's polls, inspected and routed against the stored snapshot.
 
     Polls count as arriving in order of ``poll_ts``, or with ``as_landed`` of their ``landed_ts``.
     """
-    stored = DAILY.stored_polls(run)
-    if as_landed:
-        inspected = inspect_polls(grid, layout, landed_ts=F.min("landed_ts"))
-        routed = route_in_landing_order(inspected, stored)
-    else:
-        routed = route_in_poll_order(inspect_polls(grid, layout), stored)
-    with materialized(routed) as polls:
-        yield DailyPolls(grid, polls, layout)
+    in_order = route_in_landing_order if as_landed else route_in_poll_order
+    inspected = inspect_polls(grid, layout, with_landing=as_landed)
+    return run.materialize(in_order(inspected, DAILY.stored_polls(run)).drop("landed_ts"))
+
+
+def prepare(
+    run: Run, grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT, as_landed: bool = False
+) -> DailyPolls:
+    """Route and condense a grid's polls, after which no step of the job reads the grid again."""
+    polls = route(run, grid, layout, as_landed)
+    return DailyPolls.of(grid, layout, polls).condensed(run.materialize)
 
 
 def quarantine_rejected(run: Run, polls: DailyPolls) -> None:
@@ -52,10 +51,8 @@ def quarantine_rejected(run: Run, polls: DailyPolls) -> None:
 
 def replace_snapshot(run: Run, polls: DailyPolls) -> None:
     """Replace each sheet's snapshot with the facts of its newest applied poll."""
-    applied = polls.polls.where(F.col("route") == APPLIED)
-    DAILY.replace(
-        run, applied, lambda newest: polls.only(applied.join(newest, list(POLL), "semi")).facts()
-    )
+    applied = polls.where(F.col("route") == APPLIED)
+    DAILY.replace(run, applied.polls, applied.newest_facts)
 
 
 def extend_history(run: Run, polls: DailyPolls) -> DataFrame:
@@ -72,7 +69,7 @@ def record_changes(run: Run, polls: DailyPolls, settings: MonitorSettings = DEFA
     """
     applied = polls.where(F.col("route") == APPLIED)
     marks = marks_for(applied.polls, run.stored(LEDGER))
-    changes = replay(applied.todays_cases(), marks, settings.revision_window)
+    changes = replay(applied.sighted_cases(), marks, settings.revision_window)
     posts = run.append(LEDGER, stamp_poll_changes(changes))
     guarded = guard_bursts(
         posts.withColumnsRenamed({"id": "post_id", "ts": "poll_ts"}), settings.max_changes
@@ -94,17 +91,29 @@ def apply_polls(run: Run, polls: DailyPolls, settings: MonitorSettings = DEFAULT
 
 def run_daily_job(store: Store, grid: DataFrame, settings: MonitorSettings = DEFAULTS) -> DataFrame:
     """Apply polls of the daily tab to a store, and return their changes, ``suppressed`` or not."""
-    with store.run(sheets_of=grid) as run, routed_polls(run, grid, settings.daily_layout) as polls:
+    with store.run(sheets_of=grid) as run:
+        polls = prepare(run, grid, settings.daily_layout)
         quarantine_rejected(run, polls)
         return apply_polls(run, polls, settings)
 
 
+def refresh_snapshot(store: Store, grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> None:
+    """Bring only the snapshot up to date, looking at no line of any poll but the newest."""
+    with store.run(sheets_of=grid) as run:
+        applied = route(run, grid, layout).where(F.col("route") == APPLIED)
+
+        def facts(newest: DataFrame) -> DataFrame:
+            return DailyPolls.of(grid, layout, applied.join(newest, list(POLL), "semi")).facts()
+
+        DAILY.replace(run, applied, facts)
+
+
 def rebuild_ledger(store: Store, polls: DailyPolls, settings: MonitorSettings = DEFAULTS) -> DataFrame:
     """Replace the ledger with what the polls post when it starts empty.
 
     Returns the posts, each with the ``previous_value`` that it raised.
     """
-    changes = replay(polls.todays_cases(), window=settings.revision_window)
+    changes = replay(polls.sighted_cases(), window=settings.revision_window)
     posts = materialize(stamp_poll_changes(changes))
     with store.run() as run:
         run.replace(LEDGER, posts)

@@ -1,11 +1,22 @@
-"""Publishing the daily snapshot for people and other tools."""
+"""Publishing stored tables for people and other tools."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import plain_decimal
 from tallywatch.operators.skew import attach, numbered
-from tallywatch.schemas import CELL, DAILY_TUPLE, SERIES, SHEET
+from tallywatch.plans.snapshots import read_current
+from tallywatch.schemas import CELL, DAILY_TUPLE, SERIES, SHEET, STATE_TABLES, Table
+from tallywatch.sources.store import Store
+from tallywatch.sources.tables import table_path
+
+
+def export_tables(store: Store, data_dir: str, tables: Iterable[Table] = STATE_TABLES) -> None:
+    """Write a store's current tables as plain ``<table>.parquet`` folders that don't exist yet."""
+    for table in tables:
+        read_current(store, table).write.parquet(table_path(data_dir, table))
 
 
 def export_sorted(snapshot: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The home job: keep the home tab's snapshot and history. It raises no alerts."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.metrics import count_metrics_rows, first_seen_metrics, metrics_rows
+from tallywatch.operators.metrics import count_metrics_rows, line_spans
 from tallywatch.operators.routing import mark_newer, newest_polls
 from tallywatch.operators.skew import attach
 from tallywatch.operators.stamps import stamp_tuples
@@ -15,28 +17,42 @@ from tallywatch.sources.store import Run, Store
 from tallywatch.sources.tables import require_filled
 
 
-def replace_snapshot(
-    run: Run, grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT, snapshot: Snapshot = HOME
-) -> None:
+class HomePolls(NamedTuple):
+    """All that the job needs of a grid: each sheet's ``newest`` poll, and its lines' ``spans``."""
+
+    newest: DataFrame
+    spans: DataFrame
+
+    @classmethod
+    def of(cls, grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> "HomePolls":
+        return cls(newest_polls(grid), line_spans(grid, layout))
+
+
+def prepare(run: Run, grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> HomePolls:
+    """Check and condense a grid, after which no step of the job reads its cells again."""
+    # Cleaning leaves no null in a territory or measure, so only the keys can break a constraint.
+    require_filled(grid, GRID_ROW, HOME_GRID.name)
+    polls = HomePolls.of(grid, layout)
+    return polls._replace(spans=run.materialize(polls.spans))
+
+
+def replace_snapshot(run: Run, polls: HomePolls, snapshot: Snapshot = HOME) -> None:
     """Replace the snapshot of each sheet whose newest poll is later than the stored one."""
-    newer = mark_newer(newest_polls(grid), snapshot.stored_polls(run)).where("newer")
-    snapshot.replace(run, newer, lambda polls: metrics_rows(attach(grid, polls, POLL, "semi"), layout))
+    newer = mark_newer(polls.newest, snapshot.stored_polls(run)).where("newer")
+    last_shown = polls.spans.withColumnRenamed("last_ts", "poll_ts")
+    snapshot.replace(run, newer, lambda newest: attach(last_shown, newest, POLL, "semi"))
 
 
-def extend_history(run: Run, grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:
+def extend_history(run: Run, polls: HomePolls) -> DataFrame:
     """Add the figures never seen before to the history, and return them."""
-    tuples = stamp_tuples(first_seen_metrics(grid, layout), HOME_TUPLE)
-    return run.append_unseen(HOME_HISTORY, tuples, HOME_TUPLE)
+    tuples = polls.spans.groupBy(*HOME_TUPLE).agg(F.min("first_ts").alias("ts"))
+    return run.append_unseen(HOME_HISTORY, stamp_tuples(tuples, HOME_TUPLE), HOME_TUPLE)
 
 
-def apply_polls(run: Run, grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:
+def apply_polls(run: Run, polls: HomePolls) -> DataFrame:
     """Bring snapshot and history up to date, and return the rows that the history gained."""
-    # Cleaning leaves no null in a territory or measure, so only the keys can break a constraint.
-    require_filled(grid, GRID_ROW, HOME_GRID.name)
     _, added = side_by_side(
-        run.spark,
-        lambda: replace_snapshot(run, grid, layout),
-        lambda: extend_history(run, grid, layout),
+        run.spark, lambda: replace_snapshot(run, polls), lambda: extend_history(run, polls)
     )
     return added
 
@@ -48,7 +64,7 @@ def run_home_job(store: Store, grid: DataFrame, layout: MetricsLayout = HOME_LAY
     ``replaced`` says whether it was later than the stored snapshot.
     """
     with store.run(sheets_of=grid) as run:
-        added = apply_polls(run, grid, layout)
+        added = apply_polls(run, prepare(run, grid, layout))
     gains = added.groupBy("sheet_id", F.col("ts").alias("poll_ts")).agg(F.count("*").alias("n_new"))
     polls = count_metrics_rows(grid, layout).join(gains, list(POLL), "left")
     return mark_newer(polls, HOME.stored_polls(run)).select(

@@ -76,20 +76,24 @@ class Monitor:
 
     def _apply(self, run: Run, daily_grid: DataFrame, home_grid: DataFrame) -> None:
         settings = self.settings
-        with daily.routed_polls(run, daily_grid, settings.daily_layout) as polls:
-
-            def record_and_announce() -> None:
-                alerts = poll_alerts(daily.record_changes(run, polls, settings), polls)
-                run.append(OUTBOX, self._addressed(alerts))
-
-            daily.quarantine_rejected(run, polls)
-            home.apply_polls(run, home_grid, settings.home_layout)
-            side_by_side(
-                run.spark,
-                lambda: daily.replace_snapshot(run, polls),
-                lambda: daily.extend_history(run, polls),
-                record_and_announce,
-            )
+        polls, home_polls = side_by_side(
+            run.spark,
+            lambda: daily.prepare(run, daily_grid, settings.daily_layout),
+            lambda: home.prepare(run, home_grid, settings.home_layout),
+        )
+
+        def record_and_announce() -> None:
+            alerts = poll_alerts(daily.record_changes(run, polls, settings), polls)
+            run.append(OUTBOX, self._addressed(alerts))
+
+        daily.quarantine_rejected(run, polls)
+        home.apply_polls(run, home_polls)
+        side_by_side(
+            run.spark,
+            lambda: daily.replace_snapshot(run, polls),
+            lambda: daily.extend_history(run, polls),
+            record_and_announce,
+        )
 
     def _addressed(self, alerts: DataFrame) -> DataFrame:
         return fan_out(with_status(alerts, self.aliases, self.sheets, self.settings.wording))

@@ -62,9 +62,9 @@ def poll_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = read_table(spark, data_dir, DAILY_GRID)
     stored = newest_polls(read_table(spark, data_dir, DAILY_SNAPSHOT))
     routed = route_in_poll_order(inspect_polls(grid), stored)
-    applied = DailyPolls(grid, materialize(routed.where(F.col("route") == APPLIED)))
+    applied = DailyPolls.of(grid, polls=materialize(routed.where(F.col("route") == APPLIED))).condensed()
     marks = changes.marks_for(applied.polls, read_table(spark, data_dir, LEDGER))
-    guarded = alerts.guard_bursts(materialize(changes.replay(applied.todays_cases(), marks)))
+    guarded = alerts.guard_bursts(materialize(changes.replay(applied.sighted_cases(), marks)))
     return alerts.poll_alerts(guarded, applied).select(*alerts.ALERT_COLUMNS)
 
 
@@ -75,11 +75,11 @@ def rule_backtest(
     limits: Sequence[int] = (5, 10, 20),
 ) -> DataFrame:
     """What other revision windows and burst limits would have made of the archived polls."""
-    return posts.backtest(daily_polls(spark, data_dir).todays_cases(), windows_minutes, limits)
+    return posts.backtest(daily_polls(spark, data_dir).sighted_cases(), windows_minutes, limits)
 
 
 def cooldown_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that the archived polls would give if the revision window were a cooldown."""
-    return replay_with_cooldown(daily_polls(spark, data_dir).todays_cases()).select(
+    return replay_with_cooldown(daily_polls(spark, data_dir).cases()).select(
         "sheet_id", F.col("poll_ts").alias("ts"), "rec_dt", "rec_territory", "rec_value"
     )

@@ -46,7 +46,8 @@ def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every daily poll's header. Rejected polls are quarantined."""
-    return intake.verdicts(_screened_polls(spark, data_dir, DAILY_LAYOUT))
+    polls = _screened_polls(spark, data_dir, DAILY_LAYOUT).polls
+    return intake.verdicts(read_table(spark, data_dir, DAILY_GRID), polls)
 
 
 def normalize_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def normalize_daily_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guess_date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header labels that get polls rejected, with the date that each probably means."""
-    return intake.label_guesses(daily_polls(spark, data_dir))
+    return intake.label_guesses(read_table(spark, data_dir, DAILY_GRID))
 
 
 def normalize_home(spark: SparkSession, data_dir: str) -> DataFrame:

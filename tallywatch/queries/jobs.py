@@ -78,8 +78,7 @@ def process_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily snapshot after each sheet's newest accepted poll has replaced its rows."""
     store = seeded_store(spark, data_dir)
-    with store.run() as run, daily.routed_polls(run, read_table(spark, data_dir, DAILY_GRID)) as polls:
-        daily.replace_snapshot(run, polls)
+    daily.refresh_snapshot(store, read_table(spark, data_dir, DAILY_GRID))
     return DAILY.read(store)
 
 
@@ -87,7 +86,7 @@ def home_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home snapshot after each sheet's newest poll has replaced its rows."""
     store = seeded_store(spark, data_dir)
     with store.run() as run:
-        home.replace_snapshot(run, read_table(spark, data_dir, HOME_GRID))
+        home.replace_snapshot(run, _home_polls(spark, data_dir))
     return HOME.read(store)
 
 
@@ -101,7 +100,7 @@ def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home history after all polls are merged in, with the rows that were ``added`` marked."""
     with seeded_store(spark, data_dir).run() as run:
-        added = home.extend_history(run, read_table(spark, data_dir, HOME_GRID))
+        added = home.extend_history(run, _home_polls(spark, data_dir))
     merged = _marking_added(run.stored(HOME_HISTORY), added)
     return merged.select(*RECORDED_POLL, "rec_territory", *MEASURES, "added")
 
@@ -142,5 +141,9 @@ def daily_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix
 
 
+def _home_polls(spark: SparkSession, data_dir: str) -> home.HomePolls:
+    return home.HomePolls.of(read_table(spark, data_dir, HOME_GRID))
+
+
 def _marking_added(stored: DataFrame, added: DataFrame) -> DataFrame:
     return stored.withColumn("added", F.lit(False)).union(added.withColumn("added", F.lit(True)))

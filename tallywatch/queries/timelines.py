@@ -2,15 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.queries.cleaning import daily_polls
 from tallywatch.reports import revisions, trends
-from tallywatch.schemas import DAILY_HISTORY, DAILY_SNAPSHOT, HOME_GRID, HOME_HISTORY, LEDGER
+from tallywatch.schemas import (
+    DAILY_GRID,
+    DAILY_HISTORY,
+    DAILY_SNAPSHOT,
+    HOME_GRID,
+    HOME_HISTORY,
+    LEDGER,
+)
 from tallywatch.sources.tables import read_table, read_tables
 
 
 def poll_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full daily polls as a feed of added, removed and revised counts."""
-    return revisions.change_feed(daily_polls(spark, data_dir))
+    return revisions.change_feed(read_table(spark, data_dir, DAILY_GRID))
 
 
 def home_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +26,7 @@ def home_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_end_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts as published at the end of each day, beside what the sheet says now."""
-    return revisions.day_ends(daily_polls(spark, data_dir))
+    return revisions.day_ends(read_table(spark, data_dir, DAILY_GRID))
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.cells import is_blank, try_number
 from tallywatch.functions.clock import micros, micros_between, utc_date
 from tallywatch.functions.labels import guess_date, strict_date
-from tallywatch.operators.daily import DailyPolls, territory_lines
+from tallywatch.operators.daily import DailyPolls, date_cells, inspect_polls, territory_lines
 from tallywatch.operators.skew import highest_before, poll_runs, scan, sequence_polls
 from tallywatch.schemas import PAYLOAD, POLL
 from tallywatch.settings import DAILY_LAYOUT, REVISION_WINDOW, DailyLayout
@@ -62,14 +62,14 @@ def outages(fetch_log: DataFrame, window: timedelta = REVISION_WINDOW) -> DataFr
     )
 
 
-def verdicts(polls: DailyPolls) -> DataFrame:
-    """Every daily poll with its verdict, its size, and its first bad label if it has one."""
+def verdicts(grid: DataFrame, polls: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
+    """Each inspected poll of a grid with its verdict, its size, and its first bad label if any."""
     lines = (
-        territory_lines(polls.grid, polls.layout)
+        territory_lines(grid, layout)
         .groupBy(*POLL)
         .agg(F.count_distinct("row_idx").alias("n_lines"))
     )
-    return polls.polls.join(lines, list(POLL), "left").select(
+    return polls.join(lines, list(POLL), "left").select(
         *POLL,
         "verdict",
         F.array_size("dates").alias("n_positions"),
@@ -80,21 +80,19 @@ def verdicts(polls: DailyPolls) -> DataFrame:
     )
 
 
-def label_guesses(polls: DailyPolls) -> DataFrame:
+def label_guesses(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
     """Every header label that got its poll rejected, with the date it probably means.
 
     ``follows_neighbour`` says whether the guess is the day after the label to its left, which is
     good evidence for it. A poll is ``rescued`` if all its bad labels have a guess: the monitor
     accepts it when its layout allows free-form labels.
     """
-    layout = polls.layout
-    headers = polls.grid.where(F.col("row_idx") == layout.header_row).select(*POLL, "cells")
-    rejected = polls.polls.where(F.col("verdict") == "bad_label").select(*POLL, "dates")
+    headers = grid.where(F.col("row_idx") == layout.header_row).select(*POLL, "cells").distinct()
+    rejected = inspect_polls(grid, layout).where(F.col("verdict") == "bad_label")
     col_idx = F.col("offset") + layout.first_date_position
     guessed = F.col("guess.date")
     return (
         headers.join(rejected, list(POLL))
-        .distinct()
         .select("*", F.posexplode("dates").alias("offset", "strict_dt"))
         .where(F.col("strict_dt").isNull())
         .withColumn("label", F.get("cells", col_idx))
@@ -129,15 +127,16 @@ def cell_kinds(polls: DailyPolls) -> DataFrame:
     group = ["sheet_id", "kind"]
     by_text = F.col("poll_ts").isNull()
     return (
-        polls.unpivot(polls.lines().distinct())
+        polls.cells()
         .withColumn("number", try_number(cell, polls.layout.ignore))
-        .select(*POLL, cell, kind.alias("kind"))
-        .groupingSets([[*group, "cell"], [*group, "poll_ts"]], *group, "cell", "poll_ts")
-        .agg(F.count("*").alias("n"))
+        .select("sheet_id", kind.alias("kind"), cell, "shown_at", F.size("shown_at").alias("n"))
+        .groupingSets([[*group, "cell"], [*group, "shown_at"]], *group, "cell", "shown_at")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("poll_ts", F.explode_outer("shown_at"))
         .groupBy(*group)
         .agg(
             F.sum(F.when(by_text, F.col("n"))).alias("n_cells"),
-            F.count("poll_ts").alias("n_polls"),
+            F.count_distinct("poll_ts").alias("n_polls"),
             F.min(F.when(by_text, F.struct(-F.col("n"), cell)))["cell"].alias("top_text"),
         )
     )
@@ -149,11 +148,9 @@ def ignored_dates(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFr
     In a *blind* poll the day of the poll itself is one of them, so nothing can alert.
     """
     end = layout.first_date_position + layout.max_dates
-    read = F.slice("cells", layout.first_date_position + 1, layout.max_dates)
-    unread = F.slice("cells", end + 1, F.array_size("cells"))
-    ignored = F.array_except(
-        F.array_compact(F.transform(unread, strict_date)), F.transform(read, strict_date)
-    )
+    read = F.transform(date_cells(layout), strict_date)
+    unread = F.transform(F.slice("cells", end + 1, F.array_size("cells")), strict_date)
+    ignored = F.array_except(F.array_compact(unread), read)
     return (
         grid.where((F.col("row_idx") == layout.header_row) & (F.array_size("cells") > end))
         .select(*POLL, F.explode(ignored).alias("rec_dt"))

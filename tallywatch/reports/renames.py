@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.operators.comparison import comparison_roles
 from tallywatch.operators.components import connected_components
 from tallywatch.operators.daily import territory_lines
 from tallywatch.operators.skew import attach, sequence_polls
-from tallywatch.schemas import POLL, SERIES, SHEET
+from tallywatch.schemas import GRID_ROW, POLL, SERIES, SHEET
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout
 from tallywatch.sources.scratch import materialize
 
@@ -17,24 +18,19 @@ def find_renames(names: DataFrame) -> DataFrame:
     ``names`` has a row per line of each poll. ``poll_ts`` is the first poll with the new name.
     """
     polls = sequence_polls(names.select(*POLL).distinct(), SHEET)
-    compared_at = F.array("next_poll_ts", F.when(F.col("poll_no") > 0, F.col("poll_ts")))
-    sides = (
-        attach(names, polls, POLL)
-        .select(*SERIES, "row_idx", F.posexplode(compared_at).alias("is_new", "poll_ts"))
-        .where(F.col("poll_ts").isNotNull())
-    )
-    name = (*POLL, "rec_territory")
+    sides = attach(names, materialize(comparison_roles(polls)), POLL, "inner")
+    name = (*SERIES, "compared_ts")
     on_one_side = (
         sides.groupBy(*name)
-        .agg((F.min("is_new") == F.max("is_new")).alias("one_sided"))
+        .agg((F.min("is_before") == F.max("is_before")).alias("one_sided"))
         .where("one_sided")
     )
     return (
         attach(sides, on_one_side, name, "semi")
-        .groupBy(*POLL, "row_idx")
+        .groupBy("sheet_id", F.col("compared_ts").alias("poll_ts"), "row_idx")
         .agg(
-            F.max(F.when(F.col("is_new") == 0, F.col("rec_territory"))).alias("old_name"),
-            F.max(F.when(F.col("is_new") == 1, F.col("rec_territory"))).alias("new_name"),
+            F.max(F.when(F.col("is_before"), F.col("rec_territory"))).alias("old_name"),
+            F.max(F.when(~F.col("is_before"), F.col("rec_territory"))).alias("new_name"),
         )
         .dropna()
     )
@@ -45,7 +41,7 @@ def name_groups(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
 
     That is the name seen last, or the least of those. ``n_names`` counts the chain's names.
     """
-    names = materialize(territory_lines(grid, layout).drop("counts"))
+    names = materialize(territory_lines(grid, layout).select(*GRID_ROW, "rec_territory"))
 
     def node(name: str):
         return F.struct("sheet_id", F.col(name).alias("name"))

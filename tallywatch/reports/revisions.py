@@ -5,36 +5,44 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import or_zero
 from tallywatch.functions.clock import utc_date
-from tallywatch.operators.daily import DailyPolls
+from tallywatch.operators.comparison import compare_with_previous
+from tallywatch.operators.daily import (
+    DailyPolls,
+    inspect_polls,
+    is_accepted,
+    territory_lines,
+    unpivot,
+)
 from tallywatch.operators.metrics import pick_cells, read_measures
 from tallywatch.operators.skew import attach, numbered, poll_runs, previous, scan, sequence_polls
-from tallywatch.schemas import CELL, DAILY_TUPLE, POLL, SERIES, SHEET
-from tallywatch.settings import HOME_LAYOUT, MetricsLayout
+from tallywatch.schemas import CELL, DAILY_TUPLE, GRID_ROW, POLL, SERIES, SHEET
+from tallywatch.settings import DAILY_LAYOUT, HOME_LAYOUT, DailyLayout, MetricsLayout
 from tallywatch.sources.scratch import materialize
 
 
-def change_feed(polls: DailyPolls) -> DataFrame:
+def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
     """The cells ``added``, ``removed``, ``raised`` or ``lowered`` since each sheet's poll before.
 
-    Every line is filed under its own poll, as new, and under the next, as old. Territories whose
-    lines are all on both sides are dropped there, before a single count is parsed.
+    Lines are compared as text first. Only the territories that a poll touched are parsed.
     """
-    sequenced = polls.only(materialize(sequence_polls(polls.accepted(), SHEET)))
-    compared_at = F.array("next_poll_ts", F.when(F.col("poll_no") > 0, F.col("poll_ts")))
-    line = ["sheet_id", "rec_territory", "row_idx", "dates", "counts"]
-    lines = (
-        sequenced.lines("poll_no", "next_poll_ts")
-        .select(*line, F.posexplode(compared_at).alias("side", "poll_ts"))
-        .where(F.col("poll_ts").isNotNull())
-        .groupBy(*line, "poll_ts")
-        .agg((F.min("side") == 0).alias("in_old"), (F.max("side") == 1).alias("in_new"))
+    polls = inspect_polls(grid, layout).where(is_accepted()).select(*POLL, "dates")
+    lines = compare_with_previous(territory_lines(grid.select(*GRID_ROW, "cells"), layout), polls)
+    on_either_side = F.array_union("before", "at")
+    on_one_side = F.array_except(on_either_side, F.array_intersect("before", "at"))
+    touched = (
+        lines.select(*SERIES, "block", F.explode(on_one_side).alias("poll_ts"))
+        .groupBy(*SERIES, "block")
+        .agg(F.collect_set("poll_ts").alias("touched_at"))
+    )
+    compared = (
+        attach(lines, touched, [*SERIES, "block"], "inner")
+        .withColumn("poll_ts", F.explode(F.array_intersect(on_either_side, "touched_at")))
+        .withColumn("in_old", F.array_contains("before", F.col("poll_ts")))
+        .withColumn("in_new", F.array_contains("at", F.col("poll_ts")))
     )
-    territory = (*POLL, "rec_territory")
-    touched = lines.where(F.col("in_old") != F.col("in_new")).select(*territory)
-
     old, new = F.col("old_value"), F.col("new_value")
     return (
-        polls.unpivot(attach(lines, touched, territory, "semi"))
+        unpivot(compared, layout)
         .groupBy(*POLL, "rec_dt", "rec_territory")
         .agg(
             F.sum(F.when(F.col("in_old"), F.col("rec_value"))).alias("old_value"),
@@ -77,32 +85,35 @@ def validity_intervals(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) ->
     )
 
 
-def day_ends(polls: DailyPolls) -> DataFrame:
+def day_ends(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
     """Each territory as of each day's last accepted poll, beside that day's count in the newest."""
     # The window sees one row per sheet and day.
-    is_final = F.col("day") == F.max("day").over(Window.partitionBy("sheet_id"))
-    closing = polls.only(
-        materialize(
-            polls.accepted()
-            .groupBy("sheet_id", utc_date("poll_ts").alias("day"))
-            .agg(F.max_by(F.struct("poll_ts", "verdict", "dates"), "poll_ts").alias("poll"))
-            .select("sheet_id", "poll.*", is_final.alias("is_final"))
-        )
-    )
-    that_day = F.when(F.col("rec_dt") == F.col("day"), F.col("rec_value"))
-    published = (
-        closing.facts()
-        .withColumn("day", utc_date("poll_ts"))
-        .groupBy("sheet_id", "day", "rec_territory", "poll_ts")
-        .agg(F.sum("rec_value").alias("published_total"), F.sum(that_day).alias("published_value"))
+    is_final = F.col("poll_day") == F.max("poll_day").over(Window.partitionBy("sheet_id"))
+    closing = materialize(
+        inspect_polls(grid, layout)
+        .where(is_accepted())
+        .groupBy("sheet_id", "poll_day")
+        .agg(F.max_by(F.struct("poll_ts", "verdict", "dates"), "poll_ts").alias("poll"))
+        .select("sheet_id", "poll.*", "poll_day", is_final.alias("is_final"))
     )
-    final = (
-        closing.where(F.col("is_final"))
-        .facts()
-        .groupBy("sheet_id", F.col("rec_dt").alias("day"), "rec_territory")
-        .agg(F.sum("rec_value").alias("final_value"))
+    # A count belongs to its poll's day, and in the final poll to the day of its own date as well.
+    days = F.array_distinct(F.array("poll_day", F.when(F.col("is_final"), F.col("rec_dt"))))
+    published, dated = F.col("day") == F.col("poll_day"), F.col("day") == F.col("rec_dt")
+    value = F.col("rec_value")
+    return (
+        DailyPolls.of(grid, layout, closing)
+        .cells()
+        .withColumn("day", F.explode(days))
+        .where(F.col("day").isNotNull())
+        .groupBy("sheet_id", "day", "rec_territory")
+        .agg(
+            F.max(F.when(published, F.col("shown_at")[0])).alias("poll_ts"),
+            F.sum(F.when(published, value)).alias("published_total"),
+            F.sum(F.when(published & dated, value)).alias("published_value"),
+            F.sum(F.when(F.col("is_final") & dated, value)).alias("final_value"),
+        )
+        .where(F.col("poll_ts").isNotNull())
     )
-    return published.join(final, ["sheet_id", "day", "rec_territory"], "left")
 
 
 def revised_cells(daily_history: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import utc_date
 from tallywatch.operators.daily import DailyPolls
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import DAILY_TUPLE
@@ -29,18 +28,13 @@ BITS_PER_TUPLE = 6
 def history_growth(polls: DailyPolls) -> DataFrame:
     """Per day of polling: its facts, and about how many distinct values it and all days so far had."""
     so_far = Window.orderBy("day")
-    distinct_lines = (
-        polls.lines()
-        .groupBy(utc_date("poll_ts").alias("day"), "sheet_id", "rec_territory", "dates", "counts")
-        .agg(F.count_distinct("poll_ts", "row_idx").alias("n_lines"))
-    )
     # The unpartitioned window sees one sketch per day.
     return (
-        polls.unpivot(distinct_lines)
-        .select("day", "n_lines", F.xxhash64(*DAILY_TUPLE).alias("tuple"))
-        .groupBy("day")
+        polls.cells()
+        .select("poll_day", F.size("shown_at").alias("n"), F.xxhash64(*DAILY_TUPLE).alias("tuple"))
+        .groupBy(F.col("poll_day").alias("day"))
         .agg(
-            F.sum("n_lines").alias("n_facts"),
+            F.sum("n").alias("n_facts"),
             F.hll_sketch_agg("tuple", HLL_BUCKET_BITS).alias("sketch"),
         )
         .select(

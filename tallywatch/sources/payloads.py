@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.evaluation import computed_once
 from tallywatch.schemas import PAYLOAD
 
 # Spark's JSON reader stops after the first value and ignores what follows. A body is therefore
@@ -27,8 +28,7 @@ def parse_replies(payloads: DataFrame) -> DataFrame:
     """
     text = F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END))
     envelope = F.from_json(text, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    # As a generator's input the body is parsed once; later filters cannot inline the parse.
-    parsed = payloads.select("*", F.inline_outer(F.array(envelope)))
+    parsed = payloads.withColumn("envelope", computed_once(envelope)).select("*", "envelope.*")
 
     reply = F.get("replies", 0)
     readable = F.col("complete") & F.col("unreadable").isNull() & (F.array_size("replies") == 1)

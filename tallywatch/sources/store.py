@@ -8,9 +8,10 @@ Nothing is overwritten or deleted. One job may write to a store at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.schemas import Table
 from tallywatch.sources import files
-from tallywatch.sources.scratch import new_folder
+from tallywatch.sources.scratch import materialized, new_folder
 from tallywatch.sources.tables import empty_table, require_schema
 
+log = logging.getLogger(__name__)
+
 # Up to this many sheet ids are pushed into scans as a filter; a run with more reads all sheets.
 MAX_LISTED_SHEETS = 200
 
@@ -91,8 +94,9 @@ class Store:
         ``sheets_of`` promises that the run only concerns the sheets in those rows.
         """
         published = self.index()
-        run = Run(self, published, _sheet_filter(sheets_of))
-        yield run
+        with ExitStack() as cleanup:
+            run = Run(self, published, _sheet_filter(sheets_of), cleanup)
+            yield run
         if run.folders != published.tables:
             index = Index(published.version + 1, run.folders)
             files.publish_text(
@@ -101,18 +105,25 @@ class Store:
                 json.dumps(index._asdict(), indent=1),
                 draft_path=f"{self.root}/_index/{run.id}.draft",
             )
+            changed = [name for name, now in index.tables.items() if now != published.tables.get(name)]
+            log.info("published version %d of %s: %s", index.version, self.root, ", ".join(changed))
 
 
 class Run:
     """One job's unpublished writes. Different tables may be written from different threads."""
 
-    def __init__(self, store: Store, published: Index, sheets: Column) -> None:
+    def __init__(self, store: Store, published: Index, sheets: Column, cleanup: ExitStack) -> None:
         self.id = f"r{uuid.uuid4().hex}"
         self.spark = store.spark
         self.folders = dict(published.tables)
         self._store = store
         self._published = published
         self._sheets = sheets
+        self._cleanup = cleanup
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, into scratch space that lasts until the run ends."""
+        return self._cleanup.enter_context(materialized(rows))
 
     def stored(self, table: Table) -> DataFrame:
         """What earlier runs stored. Rows of sheets that this run doesn't concern may be left out."""

@@ -20,7 +20,6 @@ from tallywatch.operators.stamps import stamp_poll_changes
 from tallywatch.schemas import CELL, LEDGER, OPEN_MARKS, OPEN_MARKS_POLLS, POLL, SHEET
 from tallywatch.session import side_by_side
 from tallywatch.settings import DEFAULTS, MonitorSettings
-from tallywatch.sources.scratch import materialized
 from tallywatch.sources.store import Store
 from tallywatch.streaming.runner import POLLING_INTERVAL, for_each_batch
 
@@ -39,18 +38,19 @@ def start_ledger(
 
 def advance_ledger(store: Store, grid: DataFrame, settings: MonitorSettings = DEFAULTS) -> None:
     """Post the changes of the polls that are new to the store, and move its state on."""
+    layout = settings.daily_layout
     with store.run() as run:
         marks, last_polls = run.stored(OPEN_MARKS), run.stored(OPEN_MARKS_POLLS)
-        routed = route_in_poll_order(inspect_polls(grid, settings.daily_layout), last_polls)
-        with materialized(routed) as polls:
-            new = DailyPolls(grid, polls.where(F.col("route") == APPLIED), settings.daily_layout)
-            changes = replay(new.todays_cases(), marks, settings.revision_window)
-            all_polls = last_polls.union(new.polls.select(*POLL))
-            posts, clocks = side_by_side(
-                store.spark,
-                lambda: run.append(LEDGER, stamp_poll_changes(changes)),
-                lambda: run.replace(OPEN_MARKS_POLLS, newest_polls(all_polls)),
-            )
+        routed = route_in_poll_order(inspect_polls(grid, layout), last_polls)
+        new = run.materialize(routed.where(F.col("route") == APPLIED))
+        cases = DailyPolls.of(grid, layout, new).sighted_cases()
+        changes = replay(cases, marks, settings.revision_window)
+        all_polls = last_polls.union(new.select(*POLL))
+        posts, clocks = side_by_side(
+            store.spark,
+            lambda: run.append(LEDGER, stamp_poll_changes(changes)),
+            lambda: run.replace(OPEN_MARKS_POLLS, newest_polls(all_polls)),
+        )
         remembered = marks.withColumnsRenamed({"posted_value": "rec_value", "posted_ts": "ts"})
         raised = high_water(remembered.unionByName(posts.select(*CELL, "rec_value", "ts")))
         still_open = F.col("rec_dt") >= utc_date("poll_ts")

@@ -20,7 +20,6 @@ from tallywatch.plans.startup import create_tables
 from tallywatch.plans.upkeep import compact
 from tallywatch.schemas import DAILY_GRID, HOME_GRID, POLL, POLL_ROUTES
 from tallywatch.settings import DEFAULTS, MonitorSettings
-from tallywatch.sources.scratch import materialized
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import stream_table
 from tallywatch.streaming.runner import POLLING_INTERVAL, for_each_batch
@@ -72,8 +71,9 @@ def start_daily_history(
     layout = settings.daily_layout
 
     def apply(batch: DataFrame) -> None:
-        with materialized(inspect_polls(batch, layout)) as polls, store.run(sheets_of=polls) as run:
-            daily.extend_history(run, DailyPolls(batch, polls, layout))
+        with store.run(sheets_of=batch) as run:
+            polls = run.materialize(inspect_polls(batch, layout))
+            daily.extend_history(run, DailyPolls.of(batch, layout, polls))
 
     return for_each_batch(grid, store, "daily_history", apply, interval)
 
@@ -88,7 +88,7 @@ def start_home_history(
 
     def apply(batch: DataFrame) -> None:
         with store.run(sheets_of=batch) as run:
-            home.extend_history(run, batch, settings.home_layout)
+            home.extend_history(run, home.HomePolls.of(batch, settings.home_layout))
 
     return for_each_batch(grid, store, "home_history", apply, interval)
 
@@ -103,7 +103,7 @@ def start_home_lines(
 
     def apply(batch: DataFrame) -> None:
         with store.run(sheets_of=batch) as run:
-            home.replace_snapshot(run, batch, settings.home_layout, HOME_BY_LINE)
+            home.replace_snapshot(run, home.HomePolls.of(batch, settings.home_layout), HOME_BY_LINE)
         _shed_old_snapshots(store)
 
     return for_each_batch(grid, store, "home_lines", apply, interval)
@@ -121,10 +121,8 @@ def start_daily_job_as_landed(
     """
 
     def apply(batch: DataFrame) -> None:
-        with (
-            store.run(sheets_of=batch) as run,
-            daily.routed_polls(run, batch, settings.daily_layout, as_landed=True) as polls,
-        ):
+        with store.run(sheets_of=batch) as run:
+            polls = daily.prepare(run, batch, settings.daily_layout, as_landed=True)
             daily.quarantine_rejected(run, polls)
             posts = daily.apply_polls(run, polls, settings).groupBy(*POLL).count()
             routes = polls.polls.join(posts, list(POLL), "left")
