@@ -41,9 +41,11 @@ def cluster_curves(snapshot: DataFrame, n_clusters: int = 4, days: int = 14) ->
     Clusters are numbered from 0, the most fading, up to the most rising.
     """
     shapes = materialize(curve_shapes(snapshot, days)).withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
+    # MLlib fails when asked for more clusters than there are distinct points.
+    k = shapes.select("shape").distinct().limit(n_clusters).count()
+    if k < 2:
         return shapes.select(*SERIES, "cases", F.lit(0).alias("cluster"))
-    starts = [KMeans(k=n_clusters, seed=seed, tol=1e-3) for seed in range(STARTS)]
+    starts = [KMeans(k=k, seed=seed, tol=1e-3) for seed in range(STARTS)]
     models = side_by_side(snapshot.sparkSession, *[partial(start.fit, shapes) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     # The earlier a curve's cases come, the larger the area under its running share.

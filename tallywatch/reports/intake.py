@@ -121,7 +121,7 @@ def cell_kinds(polls: DailyPolls) -> DataFrame:
         .when(number.isNull(), no_number)
         .when(number < 0, "negative")
         .when(cell.rlike(r"\A[0-9]++\z"), "plain")
-        .when(number != F.floor(number), "fraction")
+        .when(number % 1 != 0, "fraction")
         .otherwise("formatted")
     )
     group = ["sheet_id", "kind"]
