@@ -13,10 +13,10 @@ from tallywatch.plans.monitor import Monitor
 from tallywatch.queries.catalog import all_queries
 from tallywatch.schemas import DAILY_GRID, HOME_GRID, PAYLOADS, STORED_TABLES
 from tallywatch.session import build_session
-from tallywatch.settings import DEFAULTS, DailyLayout, MonitorSettings
+from tallywatch.settings import DEFAULTS, DailyLayout, MonitorSettings, Wording
 from tallywatch.sources.store import Store
-from tallywatch.sources.tables import read_table, read_tables
-from tallywatch.streaming.monitor import start_monitor
+from tallywatch.sources.tables import read_table, read_tables, stream_table
+from tallywatch.streaming.monitor import start_monitor, start_payload_monitor
 from tallywatch.streaming.runner import CATCH_UP, POLLING_INTERVAL
 
 
@@ -32,8 +32,12 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the monitor continuously on the polls that land in the input."""
     interval = CATCH_UP if args.once else timedelta(seconds=args.interval)
-    store = Store(spark, args.store)
-    stream = start_monitor(store, args.input, _settings(args), interval, args.files_per_batch)
+    store, settings = Store(spark, args.store), _settings(args)
+    if args.from_payloads:
+        payloads = stream_table(spark, args.input, PAYLOADS, args.files_per_batch)
+        stream = start_payload_monitor(payloads, store, args.input, settings, interval)
+    else:
+        stream = start_monitor(store, args.input, settings, interval, args.files_per_batch)
     stream.awaitTermination()
 
 
@@ -98,7 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
     batch, stream, restart = (add(run, "input", "store") for run in (monitor, watch, resume))
     for command in (batch, stream, restart):
         _add_rule_options(command)
-    batch.add_argument("--from-payloads", action="store_true", help="read raw replies, not grids")
+    for command in (batch, stream):
+        command.add_argument("--from-payloads", action="store_true", help="read replies, not grids")
     stream.add_argument(
         "--interval",
         type=float,
@@ -114,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(export, "store", "output")
 
     queries = all_queries()
-    listing = [f"  {name:<26}{inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items()]
+    listing = [f"  {name:<30}{run.__doc__.splitlines()[0]}" for name, run in queries.items()]
     ready_made = add(
         query,
         "input",
@@ -155,6 +160,9 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--free-form-labels", action="store_true", help="also accept labels such as 'Mar 3'"
     )
+    command.add_argument(
+        "--flags-inside-names", action="store_true", help="also flag names that contain a country"
+    )
 
 
 def _settings(args: argparse.Namespace) -> MonitorSettings:
@@ -162,4 +170,5 @@ def _settings(args: argparse.Namespace) -> MonitorSettings:
         daily_layout=DailyLayout(max_dates=args.max_dates, free_form_labels=args.free_form_labels),
         revision_window=timedelta(minutes=args.window_minutes),
         max_changes=args.max_changes,
+        wording=Wording(flags_inside_names=args.flags_inside_names),
     )

@@ -24,11 +24,6 @@ def hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(hour_number(ts) * SECONDS_PER_HOUR)
 
 
-def day_fraction(ts: Column | str) -> Column:
-    """How much of its UTC day had passed at an instant, from 0 to 1."""
-    return F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_DAY
-
-
 def micros(length: timedelta) -> int:
     """A length of time in microseconds, to compare with :func:`micros_between`."""
     return length // timedelta(microseconds=1)

@@ -43,6 +43,6 @@ def wrap(header: Column, sentence: Column, footer: Column, separator: str = "\n\
 
 
 def drop_tag_if_long(text: Column, tag: Column, limit: int = MAX_MESSAGE_LENGTH) -> Column:
-    """Delete each ``tag`` and the space after it from a text over the limit. Nothing else is cut."""
+    """Delete each ``tag`` and the space after it from a text over the limit, and nothing else."""
     shortened = F.replace(text, F.concat(tag, F.lit(" ")))
     return F.when((F.length(text) > limit) & (tag != ""), shortened).otherwise(text)

@@ -29,9 +29,11 @@ def curve_shapes(snapshot: DataFrame, days: int = 14) -> DataFrame:
         counts_by_age(snapshot)
         .where(F.col("age").between(1, days))
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("n_days"), F.sum(count).alias("cases"), F.array(*running).alias("sums"))
+        .agg(F.count("*").alias("n_days"), F.array(*running).alias("sums"))
+        .withColumn("cases", F.element_at("sums", -1))
         .where((F.col("n_days") == days) & (F.col("cases") > 0))
-        .select(*SERIES, "cases", F.transform("sums", lambda s: s.cast("double") / cases).alias("shape"))
+        .withColumn("shape", F.transform("sums", lambda so_far: so_far.cast("double") / cases))
+        .select(*SERIES, "cases", "shape")
     )
 
 
@@ -40,7 +42,8 @@ def cluster_curves(snapshot: DataFrame, n_clusters: int = 4, days: int = 14) ->
 
     Clusters are numbered from 0, the most fading, up to the most rising.
     """
-    shapes = materialize(curve_shapes(snapshot, days)).withColumn("features", array_to_vector("shape"))
+    shapes = materialize(curve_shapes(snapshot, days))
+    shapes = shapes.withColumn("features", array_to_vector("shape"))
     # MLlib fails when asked for more clusters than there are distinct points.
     k = shapes.select("shape").distinct().limit(n_clusters).count()
     if k < 2:

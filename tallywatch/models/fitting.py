@@ -18,10 +18,8 @@ from tallywatch.sources.scratch import materialize
 # Just enough shrinkage to keep a fit stable when features are constant or repeat each other.
 RIDGE = 1e-3
 
-
-def log_count(count: Column | str) -> Column:
-    """ln(1 + count), with a negative count as 0."""
-    return F.log1p(F.greatest(count, F.lit(0)).cast("double"))
+# Scores keep this many decimals, so that the order in which tasks finish doesn't show in them.
+DECIMALS = 6
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
@@ -30,7 +28,12 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 
 def with_peer_mean(
-    rows: DataFrame, name: str, keys: Sequence[str], value: Column, prior: Column, prior_weight: float
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    value: Column,
+    prior: Column,
+    prior_weight: float,
 ) -> DataFrame:
     """Add the mean ``value`` of the other training rows with the same keys.
 
@@ -38,19 +41,31 @@ def with_peer_mean(
     later. The mean is pulled toward ``prior`` as if by ``prior_weight`` more rows.
     """
     training = F.col("training")
-    peers = rows.where(training).groupBy(*keys).agg(F.sum(value).alias("_sum"), F.count("*").alias("_n"))
+    groups = rows.where(training).groupBy(*keys)
+    peers = groups.agg(F.sum(value).alias("_sum"), F.count("*").alias("_n"))
     others_sum = F.coalesce("_sum", F.lit(0.0)) - F.when(training, value).otherwise(0.0)
     n_others = F.coalesce("_n", F.lit(0)) - training.cast("int")
     mean = (others_sum + prior_weight * prior) / (n_others + prior_weight)
     return attach(rows, peers, keys).withColumn(name, mean).drop("_sum", "_n")
 
 
-def regress(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """The rows outside training, with the ``prediction`` of a linear model; 0 without training."""
+def log_step(start: Column, end: Column) -> Column:
+    """How far a count moved between two logarithms, within the limit that the models learn."""
+    return clamp(end - start, -1, 1)
+
+
+def predict_count(rows: DataFrame, start: Column, features: Sequence[Column]) -> DataFrame:
+    """The rows outside training, with the count ``predicted`` by a linear model.
+
+    ``label`` is the :func:`log_step` from ``start``. Without training rows, no step is predicted.
+    """
     training, scored = _split(rows, features)
     if training.isEmpty():
-        return scored.withColumn("prediction", F.lit(0.0))
-    return LinearRegression(solver="normal", regParam=RIDGE).fit(training).transform(scored)
+        scored = scored.withColumn("prediction", F.lit(0.0))
+    else:
+        scored = LinearRegression(solver="normal", regParam=RIDGE).fit(training).transform(scored)
+    step = F.round(clamp(F.col("prediction"), -1, 1), DECIMALS)
+    return scored.withColumn("predicted", F.expm1(F.greatest(start + step, F.lit(0.0))))
 
 
 def classify(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
@@ -63,7 +78,8 @@ def classify(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     if n_ones in (0, n):
         return scored.withColumn("chance", F.lit((n_ones + 1) / (n + 2)))
     model = LogisticRegression(regParam=RIDGE).fit(training)
-    return model.transform(scored).withColumn("chance", vector_to_array("probability")[1])
+    chance = F.round(vector_to_array("probability")[1], DECIMALS)
+    return model.transform(scored).withColumn("chance", chance)
 
 
 def _split(rows: DataFrame, features: Sequence[Column]) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.models.fitting import clamp, log_count, regress
+from tallywatch.functions.cells import log_count
+from tallywatch.models.fitting import clamp, log_step, predict_count
 from tallywatch.operators.series import counts_by_age
 from tallywatch.schemas import NUMBER, SERIES
 
@@ -30,13 +31,12 @@ def forecast_yesterday(snapshot: DataFrame) -> DataFrame:
     usual = F.col("usual")
     shape = [clamp(F.col("week")[day] - usual, -1, 1) for day in range(WEEK)]
     # A series that is nearly always 0 cannot dip on a weekend.
-    weekdays = [(F.weekday("rec_dt") == day).cast("int") * clamp(usual, 0, 2) for day in range(WEEK)]
+    room = clamp(usual, 0, 2)
+    weekdays = [F.when(F.weekday("rec_dt") == day, room).otherwise(0.0) for day in range(WEEK)]
     labelled = days.withColumns(
-        {"training": F.col("age") > 1, "label": clamp(F.col("level") - usual, -1, 1)}
+        {"training": F.col("age") > 1, "label": log_step(usual, F.col("level"))}
     )
-    return regress(labelled, shape + weekdays).select(
-        *SERIES,
-        "rec_dt",
-        F.greatest("new_cases", F.lit(0).cast(NUMBER)).alias("actual"),
-        F.expm1(F.greatest(usual + F.col("prediction"), F.lit(0.0))).alias("predicted"),
+    actual = F.greatest("new_cases", F.lit(0).cast(NUMBER))
+    return predict_count(labelled, usual, shape + weekdays).select(
+        *SERIES, "rec_dt", actual.alias("actual"), "predicted"
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.cells import log_count
 from tallywatch.functions.clock import utc_date
-from tallywatch.models.fitting import clamp, log_count, regress, with_peer_mean
+from tallywatch.models.fitting import clamp, log_step, predict_count, with_peer_mean
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import CELL, SERIES, SHEET
 from tallywatch.sources.scratch import materialize
@@ -43,15 +44,17 @@ def nowcast_latest(daily_history: DataFrame, settling_days: int = 2) -> DataFram
     latest = cells.groupBy("sheet_id").agg(F.max("rec_dt").alias("latest_dt"))
     early, settled = log_count("early_value"), log_count("settled_value")
     rows = attach(cells, latest, SHEET).withColumns(
-        {"training": F.col("rec_dt") < F.col("latest_dt"), "label": clamp(settled - early, -1, 1)}
+        {"training": F.col("rec_dt") < F.col("latest_dt"), "label": log_step(early, settled)}
     )
     rows = with_peer_mean(rows, "sheet_habit", SHEET, F.col("label"), F.lit(0.0), prior_weight=3)
     rows = with_peer_mean(rows, "usual", SERIES, settled, early, prior_weight=0.1)
     excess = early - F.col("usual")
-    features = [F.col("sheet_habit"), clamp(early, 0, 2), clamp(excess, -1, 1), clamp(excess, 1.5, 2.5)]
-    return regress(rows, features).select(
-        *CELL,
-        "early_value",
-        "settled_value",
-        F.expm1(F.greatest(early + F.col("prediction"), F.lit(0.0))).alias("predicted"),
+    features = [
+        F.col("sheet_habit"),
+        clamp(early, 0, 2),
+        clamp(excess, -1, 1),
+        clamp(excess, 1.5, 2.5),
+    ]
+    return predict_count(rows, early, features).select(
+        *CELL, "early_value", "settled_value", "predicted"
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.cells import log_count
 from tallywatch.functions.clock import utc_date
-from tallywatch.models.fitting import clamp, classify, log_count, with_peer_mean
+from tallywatch.models.fitting import clamp, classify, with_peer_mean
 from tallywatch.operators.series import current_values, ended_days
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import CELL, SERIES, SHEET
@@ -39,7 +40,8 @@ def score_recent_posts(ledger: DataFrame, snapshot: DataFrame, recent_days: int
             "label": F.col("retracted").cast("double"),
         }
     )
-    rows = with_peer_mean(rows, "record", SHEET, F.col("label"), F.lit(ASSUMED_RATE), prior_weight=10)
+    assumed = F.lit(ASSUMED_RATE)
+    rows = with_peer_mean(rows, "record", SHEET, F.col("label"), assumed, prior_weight=10)
     rows = with_peer_mean(rows, "usual", SERIES, level, level, prior_weight=0.5)
     excess = level - F.col("usual")
     features = [

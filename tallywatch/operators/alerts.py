@@ -30,7 +30,7 @@ def guard_bursts(
 
 
 def territory_totals(snapshot: DataFrame) -> DataFrame:
-    """Each territory's total over all dates of its sheet, and its first and last date with cases."""
+    """Each territory's total over all its dates, and its first and last date with cases."""
     date_with_cases = F.when(F.col("rec_value") > 0, F.col("rec_dt"))
     total = F.try_sum("rec_value")
     return snapshot.groupBy(*SERIES).agg(

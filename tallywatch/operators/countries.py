@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.names import flag, name_key, without_accents
-from tallywatch.operators.messages import with_country
+from tallywatch.functions.names import flag, hashtag, name_key, without_accents
 from tallywatch.operators.skew import attach
 
 # In scripts written without spaces, every letter counts as a word.
@@ -12,28 +11,18 @@ _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
 _WORD = rf"[\p{{L}}&&[^{_UNSPACED}]]+|\p{{L}}"
 
 
-def aliases_from_names(names: DataFrame) -> DataFrame:
-    """An alias table from rows of ``iso2``, ``country_name`` and one known ``spelling`` each.
-
-    A key that two countries share says nothing, and is left out.
-    """
-    return (
-        names.groupBy(name_key(F.col("spelling")).alias("name_key"))
-        .agg(
-            F.min("iso2").alias("iso2"),
-            F.min("country_name").alias("country_name"),
-            F.max("iso2").alias("last_iso2"),
-        )
-        .where((F.col("name_key") != "") & (F.col("iso2") == F.col("last_iso2")))
-        .drop("last_iso2")
-    )
+def with_country(rows: DataFrame, aliases: DataFrame, name: str = "rec_territory") -> DataFrame:
+    """Add the country and ``flag`` whose alias is exactly the key of the column ``name``."""
+    keyed = rows.withColumn("name_key", name_key(F.col(name)))
+    return attach(keyed, aliases, ["name_key"]).withColumn("flag", flag(F.col("iso2")))
 
 
 def spellings(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every distinct territory with its hashtag, country and flag, and how many sheets use it."""
     used = rows.groupBy("rec_territory").agg(F.count_distinct("sheet_id").alias("n_sheets"))
-    return with_country(used, aliases, "rec_territory").select(
-        "rec_territory", "hashtag", "iso2", "country_name", "flag", "n_sheets"
+    tag = hashtag(F.col("rec_territory"))
+    return with_country(used, aliases).select(
+        "rec_territory", tag.alias("hashtag"), "iso2", "country_name", "flag", "n_sheets"
     )
 
 
@@ -110,6 +99,7 @@ def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
             "last", F.explode(F.sequence(first, F.least(first + longest, F.size("words")) - 1))
         )
         .withColumn("phrase", F.array_join(F.slice("words", first + 1, last - first + 1), ""))
+        .where(F.length("phrase") <= longest)
         .select("rec_territory", first, last, "phrase")
     )
     left_to_right = Window.partitionBy("rec_territory").orderBy(first, last.desc())
@@ -127,7 +117,7 @@ def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     inside = F.when(F.col("unanimous"), F.col("inside"))
     iso2 = F.coalesce("iso2", inside["iso2"])
     return (
-        with_country(names, aliases, "rec_territory")
+        with_country(names, aliases)
         .join(found, "rec_territory", "left")
         .select(
             "rec_territory",

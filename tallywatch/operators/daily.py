@@ -44,7 +44,8 @@ def inspect_polls(
     first ``landed_ts``.
     """
     landing = ["landed_ts"] if with_landing else []
-    header = F.when(F.col("row_idx") == layout.header_row, F.coalesce(date_cells(layout), F.array()))
+    is_header = F.col("row_idx") == layout.header_row
+    header = F.when(is_header, F.coalesce(date_cells(layout), F.array()))
     polls = (
         grid.select(*POLL, *landing, header.alias("labels"), F.array_size("cells").alias("width"))
         .groupBy(*POLL)
@@ -141,7 +142,8 @@ class DailyPolls:
         rows = rows.where(~is_accepted() | _is_line(layout))
         # Rows are sorted by these keys to be merged, so the arrays come last.
         plain = [column for column in rows.columns if column not in ("poll_ts", "dates", "cells")]
-        editions = rows.groupBy(*plain, "cells", "dates").agg(F.collect_set("poll_ts").alias("shown_at"))
+        shown_at = F.collect_set("poll_ts").alias("shown_at")
+        editions = rows.groupBy(*plain, "cells", "dates").agg(shown_at)
         return cls(polls, editions, rows, layout)
 
     def condensed(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> "DailyPolls":
@@ -180,16 +182,19 @@ class DailyPolls:
     def first_seen(self) -> DataFrame:
         """Each distinct sheet, date, territory and value, with the ``ts`` of its first poll."""
         distinct_lines = (
-            self._sighted_lines().groupBy(*SERIES, "dates", "counts").agg(F.min("poll_ts").alias("ts"))
+            self._sighted_lines()
+            .groupBy(*SERIES, "dates", "counts")
+            .agg(F.min("poll_ts").alias("ts"))
         )
-        return unpivot(distinct_lines, self.layout).groupBy(*DAILY_TUPLE).agg(F.min("ts").alias("ts"))
+        values = unpivot(distinct_lines, self.layout)
+        return values.groupBy(*DAILY_TUPLE).agg(F.min("ts").alias("ts"))
 
     def cases(self) -> DataFrame:
         """The facts that could alert: above 0, and dated the UTC day of their poll."""
         return _per_poll(self._could_alert(self.lines())).select(*FACT_COLUMNS)
 
     def sighted_cases(self) -> DataFrame:
-        """As :meth:`cases`, but a fact that only repeats an earlier poll's may be missing or double."""
+        """As :meth:`cases`, but from the sightings: repeats may be missing, and copies stay."""
         return self._could_alert(self._sighted_lines()).select(*FACT_COLUMNS)
 
     def totals(self, wanted: DataFrame) -> DataFrame:

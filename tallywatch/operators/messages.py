@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import with_thousands
-from tallywatch.functions.names import flag, hashtag, name_key
+from tallywatch.functions.names import hashtag
 from tallywatch.functions.text import alert_sentence, drop_tag_if_long, fill, wrap
+from tallywatch.operators.countries import countries_in_names, with_country
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import SHEET
 from tallywatch.settings import DEFAULTS, MAX_MESSAGE_LENGTH, Wording
@@ -19,22 +20,21 @@ def is_enabled(channel: str) -> Column:
     return F.col(CHANNEL_SWITCHES[channel]).eqNullSafe("true")
 
 
-def with_country(rows: DataFrame, aliases: DataFrame, name: str) -> DataFrame:
-    """Add the ``hashtag`` of the column ``name``, and the country and ``flag`` of its alias."""
-    keyed = rows.withColumn("name_key", name_key(F.col(name)))
-    return attach(keyed, aliases, ["name_key"]).withColumns(
-        {"hashtag": hashtag(F.col(name)), "flag": flag(F.col("iso2"))}
-    )
-
-
 def with_status(
     alerts: DataFrame, aliases: DataFrame, sheets: DataFrame, wording: Wording = DEFAULTS.wording
 ) -> DataFrame:
     """Add each alert's message as ``status``, along with the settings of its sheet."""
-    place = F.concat("flag", F.lit(" "), "hashtag")
-    sentence = alert_sentence(F.col("value"), F.col("total"), place, wording)
+    if wording.flags_inside_names:
+        found = countries_in_names(alerts.select("territory").toDF("rec_territory"), aliases)
+        flags = found.select(F.col("rec_territory").alias("territory"), "flag")
+        flagged = attach(alerts, flags, ["territory"])
+    else:
+        flagged = with_country(alerts, aliases, "territory")
+    place = F.concat("flag", F.lit(" "), hashtag(F.col("territory")))
+    sentence = alert_sentence(F.col("value"), F.col("total"), F.col("place"), wording)
     return (
-        attach(with_country(alerts, aliases, "territory"), sheets, SHEET)
+        attach(flagged, sheets, SHEET)
+        .withColumn("place", place)
         .withColumn("sentence", sentence)
         .withColumn(
             "status", wrap(F.col("status_header"), F.col("sentence"), F.col("status_footer"))

@@ -24,7 +24,7 @@ def pick_cells(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFram
 def read_measures(picked: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:
     """Turn the measures of :func:`pick_cells` into numbers."""
     return picked.withColumns(
-        {measure.name: read_count(F.col(measure.name), measure.ignore) for measure in layout.measures}
+        {each.name: read_count(F.col(each.name), each.ignore) for each in layout.measures}
     )
 
 

@@ -16,6 +16,8 @@ from tallywatch.sources.scratch import freeze
 # Consecutive positions that one task looks at when it searches for runs.
 RUN_BLOCK = 4_096
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` to ``rows`` so that adaptive execution can split a hot key.
@@ -33,6 +35,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     )
 
 
+def broadcast_if_few(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a narrow lookup of at most ``n_rows`` if that is few; else leave it to shuffle."""
+    return F.broadcast(lookup) if n_rows <= MAX_BROADCAST_ROWS else lookup
+
+
 class Neighbour(NamedTuple):
     """The ``value`` of an adjacent row, which lies in another block for rows on ``edge``."""
 

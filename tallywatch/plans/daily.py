@@ -58,7 +58,8 @@ def replace_snapshot(run: Run, polls: DailyPolls) -> None:
 def extend_history(run: Run, polls: DailyPolls) -> DataFrame:
     """Add the values never seen before to the history, and return them."""
     tuples = stamp_tuples(polls.first_seen(), DAILY_TUPLE)
-    return run.append_unseen(DAILY_HISTORY, tuples, DAILY_TUPLE)
+    first_date = polls.polls.select(F.min(F.array_min("dates"))).scalar()
+    return run.append_unseen(DAILY_HISTORY, tuples, DAILY_TUPLE, F.col("rec_dt") >= first_date)
 
 
 def record_changes(run: Run, polls: DailyPolls, settings: MonitorSettings = DEFAULTS) -> DataFrame:
@@ -108,7 +109,9 @@ def refresh_snapshot(store: Store, grid: DataFrame, layout: DailyLayout = DAILY_
         DAILY.replace(run, applied, facts)
 
 
-def rebuild_ledger(store: Store, polls: DailyPolls, settings: MonitorSettings = DEFAULTS) -> DataFrame:
+def rebuild_ledger(
+    store: Store, polls: DailyPolls, settings: MonitorSettings = DEFAULTS
+) -> DataFrame:
     """Replace the ledger with what the polls post when it starts empty.
 
     Returns the posts, each with the ``previous_value`` that it raised.

@@ -25,7 +25,8 @@ def export_sorted(snapshot: DataFrame, folder: str) -> DataFrame:
     The files are in order of name and of content; ``position`` numbers the rows from 1.
     """
     order = ["rec_dt", "rec_territory", "sheet_id", F.asc_nulls_last("rec_value")]
-    rows = numbered(snapshot.select(*DAILY_TUPLE), "position", order).select("position", *DAILY_TUPLE)
+    in_order = numbered(snapshot.select(*DAILY_TUPLE), "position", order)
+    rows = in_order.select("position", *DAILY_TUPLE)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallywatch.operators.alerts import guard_bursts, poll_alerts, snapshot_alerts
 from tallywatch.operators.changes import snapshot_changes
@@ -16,8 +15,9 @@ from tallywatch.plans.startup import create_tables
 from tallywatch.schemas import COUNTRY_ALIASES, LEDGER, OUTBOX, POLL, SHEETS
 from tallywatch.session import side_by_side
 from tallywatch.settings import DEFAULTS, MonitorSettings
+from tallywatch.sources.aliases import iso_aliases
 from tallywatch.sources.store import Run, Store
-from tallywatch.sources.tables import read_table
+from tallywatch.sources.tables import empty_table, has_table, read_table
 
 
 @dataclass(frozen=True)
@@ -36,14 +36,19 @@ class Monitor:
     def start(cls, store: Store, data_dir: str, settings: MonitorSettings = DEFAULTS) -> "Monitor":
         """A monitor with the sheets and aliases in ``data_dir``.
 
+        Without a sheets table every channel is off; without aliases, the ISO countries are used.
         Missing state tables are created, taking over any that the folder holds.
         """
-        return cls(
-            create_tables(store, data_dir),
-            read_table(store.spark, data_dir, SHEETS),
-            read_table(store.spark, data_dir, COUNTRY_ALIASES),
-            settings,
-        )
+        spark = store.spark
+        if has_table(spark, data_dir, SHEETS):
+            sheets = read_table(spark, data_dir, SHEETS)
+        else:
+            sheets = empty_table(spark, SHEETS)
+        if has_table(spark, data_dir, COUNTRY_ALIASES):
+            aliases = read_table(spark, data_dir, COUNTRY_ALIASES)
+        else:
+            aliases = iso_aliases(spark)
+        return cls(create_tables(store, data_dir), sheets, aliases, settings)
 
     def apply_grids(self, daily_grid: DataFrame, home_grid: DataFrame) -> None:
         """Apply whole polls in order of ``poll_ts``. Polls applied before change nothing."""
@@ -55,7 +60,7 @@ class Monitor:
         """Apply raw replies of the tabs ``daily`` and ``home``. A failed fetch is no poll."""
         with self.store.run(sheets_of=payloads) as run:
             rows = take_in(run, payloads)
-            self._apply(run, rows.where(F.col("tab") == "daily"), rows.where(F.col("tab") == "home"))
+            self._apply(run, rows.where("tab = 'daily'"), rows.where("tab = 'home'"))
 
     def announce_snapshot(self) -> None:
         """Put the stored snapshot's alerts in the outbox, unless they are there already.

@@ -46,7 +46,9 @@ class Snapshot:
         """Each sheet's newest stored poll, which a poll must beat to replace the snapshot."""
         return newest_polls(run.stored(self.rows).select(*POLL).union(run.stored(self.polls)))
 
-    def replace(self, run: Run, polls: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+    def replace(
+        self, run: Run, polls: DataFrame, rows_of: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace each sheet's rows with the ``rows_of`` its newest poll among ``polls``.
 
         All of ``polls`` must be later than :meth:`stored_polls`.
@@ -59,6 +61,7 @@ HOME = Snapshot(HOME_SNAPSHOT, HOME_SNAPSHOT_POLLS)
 HOME_BY_LINE = Snapshot(HOME_LINES, HOME_LINES_POLLS)
 
 SNAPSHOTS = (DAILY, HOME, HOME_BY_LINE)
+SNAPSHOT_TABLES = [table for snapshot in SNAPSHOTS for table in (snapshot.rows, snapshot.polls)]
 
 
 def read_current(store: Store, table: Table) -> DataFrame:

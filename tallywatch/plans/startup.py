@@ -10,9 +10,8 @@ from tallywatch.functions.cells import or_zero
 from tallywatch.plans.snapshots import read_current
 from tallywatch.schemas import STATE_TABLES, Table
 from tallywatch.session import side_by_side
-from tallywatch.sources import files
 from tallywatch.sources.store import Store
-from tallywatch.sources.tables import require_filled, require_schema, table_path
+from tallywatch.sources.tables import has_table, require_filled, require_schema, table_path
 
 
 def create_tables(store: Store, state_dir: str | None = None) -> Store:
@@ -49,8 +48,8 @@ def load_tables(store: Store, state: Mapping[Table, DataFrame]) -> Store:
 
 def state_paths(spark: SparkSession, state_dir: str) -> dict[Table, str]:
     """The state tables that a folder holds."""
-    paths = {table: table_path(state_dir, table) for table in STATE_TABLES}
-    return {table: path for table, path in paths.items() if files.exists(spark, path)}
+    held = [table for table in STATE_TABLES if has_table(spark, state_dir, table)]
+    return {table: table_path(state_dir, table) for table in held}
 
 
 def read_state(spark: SparkSession, state_dir: str) -> dict[Table, DataFrame]:

@@ -11,7 +11,7 @@ from tallywatch.functions.clock import utc_date
 from tallywatch.operators.changes import snapshot_changes
 from tallywatch.operators.skew import attach
 from tallywatch.operators.stamps import stamp_snapshot_changes, stamp_tuples
-from tallywatch.plans.snapshots import DAILY, read_current
+from tallywatch.plans.snapshots import DAILY, SNAPSHOT_TABLES, read_current
 from tallywatch.schemas import (
     DAILY_HISTORY,
     DAILY_TUPLE,
@@ -32,12 +32,13 @@ def finish_stopped_polls(store: Store, window: timedelta = REVISION_WINDOW) -> D
     This is for state taken over from a monitor that stopped just after writing its snapshot.
     """
     snapshot = DAILY.read(store).where(F.col("rec_value").isNotNull())
-    tuples = snapshot.groupBy(*DAILY_TUPLE).agg(F.min("poll_ts").alias("ts"))
+    first_seen = snapshot.groupBy(*DAILY_TUPLE).agg(F.min("poll_ts").alias("ts"))
+    tuples = stamp_tuples(first_seen, DAILY_TUPLE)
     with store.run() as run:
         changes = snapshot_changes(snapshot, run.stored(LEDGER), window)
         history, ledger = side_by_side(
             store.spark,
-            lambda: run.append_unseen(DAILY_HISTORY, stamp_tuples(tuples, DAILY_TUPLE), DAILY_TUPLE),
+            lambda: run.append_unseen(DAILY_HISTORY, tuples, DAILY_TUPLE),
             lambda: run.append(LEDGER, stamp_snapshot_changes(changes)),
         )
     return history.withColumn("target", F.lit("history")).unionByName(
@@ -60,16 +61,20 @@ def archive_old_posts(store: Store) -> None:
             run.replace(LEDGER, posts.where(~ended))
 
 
-def compact(store: Store, tables: Iterable[Table] = STORED_TABLES, min_writes: int = 2) -> None:
-    """Rewrite into few large files each table that has had ``min_writes`` since its last rewrite.
+def compact(store: Store, tables: Iterable[Table] = STORED_TABLES, min_folders: int = 2) -> None:
+    """Merge the small folders of each table that has gained ``min_folders`` since the last time.
 
-    No table's content changes, but snapshots shed their superseded rows. The old folders stay on
-    disk for readers still using them; see :meth:`Store.unused_folders`.
+    No table's content changes. A snapshot is rewritten whole, to shed its superseded rows; of any
+    other table only the new folders are, so the cost doesn't grow with its history. The old
+    folders stay on disk for readers still using them; see :meth:`Store.unused_folders`.
     """
     with store.run() as run:
 
         def rewrite(table: Table) -> None:
-            run.replace(table, read_current(store, table).hint("rebalance", *table.partition_by))
+            if table in SNAPSHOT_TABLES:
+                run.replace(table, read_current(store, table).hint("rebalance"))
+            else:
+                run.merge(table, run.recent_appends(table))
 
-        due = [table for table in tables if run.writes_to(table) >= min_writes]
+        due = [table for table in tables if len(run.recent_appends(table)) >= min_folders]
         side_by_side(store.spark, *[partial(rewrite, table) for table in due])

@@ -62,7 +62,8 @@ def poll_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = read_table(spark, data_dir, DAILY_GRID)
     stored = newest_polls(read_table(spark, data_dir, DAILY_SNAPSHOT))
     routed = route_in_poll_order(inspect_polls(grid), stored)
-    applied = DailyPolls.of(grid, polls=materialize(routed.where(F.col("route") == APPLIED))).condensed()
+    new_polls = materialize(routed.where(F.col("route") == APPLIED))
+    applied = DailyPolls.of(grid, polls=new_polls).condensed()
     marks = changes.marks_for(applied.polls, read_table(spark, data_dir, LEDGER))
     guarded = alerts.guard_bursts(materialize(changes.replay(applied.sighted_cases(), marks)))
     return alerts.poll_alerts(guarded, applied).select(*alerts.ALERT_COLUMNS)

@@ -1,16 +1,15 @@
 """From raw replies and grids to typed rows, and what is lost on the way."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators.daily import DailyPolls
+from tallywatch.operators.daily import DailyPolls, inspect_polls, is_accepted
 from tallywatch.operators.metrics import metrics_rows
 from tallywatch.plans.daily import quarantine_rejected
 from tallywatch.plans.ingest import ingest
 from tallywatch.reports import intake
 from tallywatch.schemas import DAILY_GRID, FETCH_LOG, GRID_ROWS, HOME_GRID, PAYLOADS
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout, Measure, MetricsLayout
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import read_table
 
@@ -22,7 +21,9 @@ HOME_EXTRAS_LAYOUT = MetricsLayout(
 )
 
 
-def daily_polls(spark: SparkSession, data_dir: str, layout: DailyLayout = DAILY_LAYOUT) -> DailyPolls:
+def daily_polls(
+    spark: SparkSession, data_dir: str, layout: DailyLayout = DAILY_LAYOUT
+) -> DailyPolls:
     """The folder's daily polls, inspected."""
     return DailyPolls.of(read_table(spark, data_dir, DAILY_GRID), layout)
 
@@ -46,18 +47,24 @@ def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every daily poll's header. Rejected polls are quarantined."""
-    polls = _screened_polls(spark, data_dir, DAILY_LAYOUT).polls
-    return intake.verdicts(read_table(spark, data_dir, DAILY_GRID), polls)
+    grid = read_table(spark, data_dir, DAILY_GRID)
+    polls = materialize(inspect_polls(grid))
+    _quarantine(spark, DailyPolls.of(grid, polls=materialize(polls.where(~is_accepted()))))
+    return intake.verdicts(grid, polls)
 
 
-def normalize_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_daily(
+    spark: SparkSession, data_dir: str, layout: DailyLayout = DAILY_LAYOUT
+) -> DataFrame:
     """One typed count per date and line of every daily poll. Rejected polls are quarantined."""
-    return _screened_polls(spark, data_dir, DAILY_LAYOUT).facts()
+    polls = daily_polls(spark, data_dir, layout).condensed()
+    _quarantine(spark, polls)
+    return polls.facts()
 
 
 def normalize_daily_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`normalize_daily`, but also taking polls whose labels can only be guessed."""
-    return _screened_polls(spark, data_dir, replace(DAILY_LAYOUT, free_form_labels=True)).facts()
+    return normalize_daily(spark, data_dir, DailyLayout(free_form_labels=True))
 
 
 def guess_date_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +104,6 @@ def unchanged_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _screened_polls(spark: SparkSession, data_dir: str, layout: DailyLayout) -> DailyPolls:
-    polls = daily_polls(spark, data_dir, layout)
+def _quarantine(spark: SparkSession, polls: DailyPolls) -> None:
     with Store.scratch(spark).run() as run:
         quarantine_rejected(run, polls)
-    return polls

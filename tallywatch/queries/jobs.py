@@ -72,7 +72,8 @@ def process_home(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, and return every change that it recorded, suppressed or not."""
     grid = read_table(spark, data_dir, DAILY_GRID)
-    return daily.run_daily_job(seeded_store(spark, data_dir), grid).select(*POLL, *FACT, "suppressed")
+    changes = daily.run_daily_job(seeded_store(spark, data_dir), grid)
+    return changes.select(*POLL, *FACT, "suppressed")
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

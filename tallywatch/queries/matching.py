@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.reports import consensus, copies, countries, renames
+from tallywatch.operators import countries
+from tallywatch.reports import consensus, copies, renames
 from tallywatch.schemas import COUNTRY_ALIASES, DAILY_GRID, DAILY_HISTORY, DAILY_SNAPSHOT
 from tallywatch.sources.tables import read_table, read_tables
 
@@ -13,7 +14,7 @@ def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_country_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely country of misspelled territories, which the exact lookup leaves without a flag."""
+    """The likely country of misspelled territories, which get no flag from the exact lookup."""
     return countries.nearest_aliases(*read_tables(spark, data_dir, DAILY_HISTORY, COUNTRY_ALIASES))
 
 

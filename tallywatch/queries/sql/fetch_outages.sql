@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT *, row_number() OVER w AS n, lag(poll_ts) OVER w AS before, lead(poll_ts) OVER w AS after,
+    SELECT *, row_number() OVER w AS n,
+        lag(poll_ts) OVER w AS before, lead(poll_ts) OVER w AS after,
         count(*) FILTER (outcome = 'ok') OVER w AS run
     FROM (SELECT DISTINCT * FROM fetch_log)
     WINDOW w AS (PARTITION BY sheet_id, tab ORDER BY poll_ts, fetch_id)

@@ -5,7 +5,7 @@ WITH texts AS (
             translate(cells[place + 1], ignored, ''), '^[[:space:]]+|[[:space:]]+$', '', 'g'
         ) AS text
     FROM (SELECT DISTINCT sheet_id, poll_ts, row_idx, cells FROM home_grid),
-        (VALUES (4, ','), (5, '+,'), (8, ','), (10, '%'), (13, ','), (17, ','), (21, ','), (24, ','))
+        (SELECT unnest([4, 8, 13, 17, 21, 24]), ',' UNION ALL VALUES (5, '+,'), (10, '%'))
             AS places (place, ignored)
     WHERE row_idx >= 3 AND NOT regexp_full_match(cells[3], '[[:space:]\x85\p{Z}]*|0')
 )

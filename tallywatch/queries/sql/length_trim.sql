@@ -13,6 +13,7 @@ WITH worded AS (
     LEFT JOIN sheets USING (sheet_id)
     WHERE rec_value IS NOT NULL
 )
-SELECT post_id, message, length(message)::INT AS n_chars, length(message) < length(draft) AS trimmed,
+SELECT post_id, message, length(message)::INT AS n_chars,
+    length(message) < length(draft) AS trimmed,
     length(message) > 240 AS too_long
 FROM worded

@@ -16,7 +16,8 @@ WITH RECURSIVE numbered AS (
     SELECT cell, step + 1, if(posts, peak, high), if(posts, greatest(latest, poll_ts), latest)
     FROM (
         SELECT *, high IS NULL
-            OR (peak > high AND (latest > poll_ts - to_minutes(window_minutes)) <> cooldown) AS posts
+            OR (peak > high AND (latest > poll_ts - to_minutes(window_minutes)) <> cooldown)
+            AS posts
         FROM before
         JOIN polls USING (cell, step)
     )

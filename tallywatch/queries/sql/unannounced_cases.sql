@@ -4,7 +4,9 @@ WITH posts AS (
     SELECT sheet_id, rec_dt, rec_territory, max(rec_value) AS current_value
     FROM latest_daily_data AS snapshot
     WHERE rec_dt < timezone('UTC', poll_ts)::DATE
-        AND rec_dt >= (SELECT min(timezone('UTC', ts)::DATE) FROM posts WHERE sheet_id = snapshot.sheet_id)
+        AND rec_dt >= (
+            SELECT min(timezone('UTC', ts)::DATE) FROM posts WHERE sheet_id = snapshot.sheet_id
+        )
     GROUP BY ALL
 )
 SELECT sheet_id, rec_dt, rec_territory, current_value,

@@ -1,7 +1,8 @@
 """The streaming jobs, each run until it has caught up with the folder's tables.
 
-The files of an input table may cut through a poll and lie in any order, so everything that has
-landed is taken together.
+The files of an input table may cut through a poll and lie in any order. A stream that needs its
+polls whole or in order therefore takes all that have landed together; the others take them in
+bounded batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,15 @@ from tallywatch.schemas import (
     POLL_ROUTES,
     RECORDED_POLL,
     SEND_LOG,
+    Table,
 )
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import stream_table
 from tallywatch.streaming import deliveries, fetches, ledger, monitor, threads
 from tallywatch.streaming.runner import CATCH_UP
 
+FILES_PER_BATCH = 1_000
+
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of the whole monitor, run as a stream over both grids."""
@@ -38,9 +42,16 @@ def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(OUTBOX).select(*MESSAGE)
 
 
+def stream_monitor_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox of the whole monitor, run as a stream over the raw replies."""
+    store, payloads = Store.scratch(spark), stream_table(spark, data_dir, PAYLOADS)
+    monitor.start_payload_monitor(payloads, store, data_dir, interval=CATCH_UP).awaitTermination()
+    return store.read(OUTBOX).select(*MESSAGE)
+
+
 def stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every raw reply, as they stream into grid rows or the failed payloads."""
-    store, payloads = Store.scratch(spark), stream_table(spark, data_dir, PAYLOADS)
+    store, payloads = Store.scratch(spark), _in_batches(spark, data_dir, PAYLOADS)
     monitor.start_ingest(payloads, store, interval=CATCH_UP).awaitTermination()
     return store.read(PAYLOAD_RECEIPTS)
 
@@ -55,7 +66,7 @@ def stream_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_home_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the home history gains from the stream of home grid rows."""
-    store, grid = seeded_store(spark, data_dir), stream_table(spark, data_dir, HOME_GRID)
+    store, grid = seeded_store(spark, data_dir), _in_batches(spark, data_dir, HOME_GRID)
     seeded = store.index()
     monitor.start_home_history(grid, store, interval=CATCH_UP).awaitTermination()
     return store.written_since(seeded, HOME_HISTORY).select(*HOME_TUPLE, "ts")
@@ -84,14 +95,14 @@ def stream_late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and response times per tab and hour, kept current over the stream of fetches."""
-    store, log = Store.scratch(spark), stream_table(spark, data_dir, FETCH_LOG)
+    store, log = Store.scratch(spark), _in_batches(spark, data_dir, FETCH_LOG)
     fetches.start_fetch_health(log, store, interval=CATCH_UP).awaitTermination()
     return store.read(FETCH_HEALTH)
 
 
 def stream_post_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threads of updates to each count, kept current over the stream of posts."""
-    store, posts = Store.scratch(spark), stream_table(spark, data_dir, LEDGER)
+    store, posts = Store.scratch(spark), _in_batches(spark, data_dir, LEDGER)
     threads.start_threads(posts, store, interval=CATCH_UP).awaitTermination()
     return threads.read_threads(store)
 
@@ -99,6 +110,10 @@ def stream_post_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that went out within ten minutes, from the streams of posts and attempts."""
     store = Store.scratch(spark)
-    posts, attempts = stream_table(spark, data_dir, LEDGER), stream_table(spark, data_dir, SEND_LOG)
+    posts, attempts = _in_batches(spark, data_dir, LEDGER), _in_batches(spark, data_dir, SEND_LOG)
     deliveries.start_deliveries(posts, attempts, store, interval=CATCH_UP).awaitTermination()
     return deliveries.read_deliveries(store)
+
+
+def _in_batches(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return stream_table(spark, data_dir, table, FILES_PER_BATCH)

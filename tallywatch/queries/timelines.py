@@ -39,7 +39,9 @@ def reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revisions_by_delay(read_table(spark, data_dir, DAILY_HISTORY))
 
 
-def territory_timeline(spark: SparkSession, data_dir: str, territory: str = "Velmorath") -> DataFrame:
+def territory_timeline(
+    spark: SparkSession, data_dir: str, territory: str = "Velmorath"
+) -> DataFrame:
     """Everything seen, posted and shown for one exact territory, across all sheets."""
     tables = read_tables(spark, data_dir, DAILY_HISTORY, LEDGER, DAILY_SNAPSHOT)
     return revisions.timeline(*tables, territory)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.cells import log_count
 from tallywatch.functions.names import name_key
 from tallywatch.operators.series import ended_days
-from tallywatch.operators.skew import attach, lower_median
+from tallywatch.operators.skew import attach, broadcast_if_few, lower_median
 from tallywatch.schemas import SHEET
 from tallywatch.sources.scratch import materialize
 
@@ -51,21 +52,23 @@ def trust_weights(claims: DataFrame, iterations: int = 10) -> DataFrame:
     Claims are compared on a log scale, and only where at least two sheets make one.
     """
     x, weight = F.col("x"), F.col("weight")
-    logged = claims.withColumn("x", F.log1p(F.greatest(F.col("value").cast("double"), F.lit(0.0))))
-    contested = logged.groupBy(*COUNTRY_DAY).agg(F.count(x).alias("n")).where(F.col("n") > 1)
-    kept = materialize(attach(logged.drop("value"), contested, COUNTRY_DAY, "semi"))
+    logged = materialize(claims.select("sheet_id", *COUNTRY_DAY, log_count("value").alias("x")))
+    n_days = logged.select(*COUNTRY_DAY).distinct().count()
 
-    weights = kept.groupBy("sheet_id").agg(F.count("*").alias("n_claims"), F.lit(1.0).alias("weight"))
-    for _ in range(iterations):
+    def reweigh(weighted: DataFrame) -> DataFrame:
         consensus = (
-            attach(kept, weights, SHEET)
-            .groupBy(*COUNTRY_DAY)
-            .agg((F.sum(weight * x) / F.sum(weight)).alias("consensus"))
+            weighted.groupBy(*COUNTRY_DAY)
+            .agg((F.sum(weight * x) / F.sum(weight)).alias("consensus"), F.count("*").alias("n"))
+            .where(F.col("n") > 1)
         )
         error = F.avg(F.pow(x - F.col("consensus"), 2))
-        weights = materialize(
-            attach(kept, consensus, COUNTRY_DAY)
+        return materialize(
+            attach(logged, broadcast_if_few(consensus, n_days), COUNTRY_DAY, "inner")
             .groupBy("sheet_id")
             .agg(F.count("*").alias("n_claims"), (1 / (ERROR_FLOOR + error)).alias("weight"))
         )
+
+    weights = reweigh(logged.withColumn("weight", F.lit(1.0)))
+    for _ in range(iterations - 1):
+        weights = reweigh(attach(logged, weights, SHEET))
     return weights

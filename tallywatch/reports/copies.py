@@ -13,7 +13,7 @@ from tallywatch.sources.scratch import materialize
 
 ENTRY = ("rec_dt", "rec_territory", "rec_value")
 
-# Two sheets with a similarity of 0.6 agree in some band with a chance of 1 - (1 - 0.6^3)^24 = 99.7%.
+# Sheets with a similarity of 0.6 agree in some band with a chance of 1 - (1 - 0.6^3)^24 = 99.7%.
 BANDS = 24
 HASHES_PER_BAND = 3
 
@@ -58,7 +58,8 @@ def mirror_families(snapshot: DataFrame, links: DataFrame) -> DataFrame:
     """Every sheet with its group of linked sheets: least id, size, and its own number of links."""
     links = materialize(links)
     groups = connected_components(links).toDF("sheet_id", "group_id")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("sheet_id")).groupBy("sheet_id").count()
+    ends = links.select(F.explode(F.array("a", "b")).alias("sheet_id"))
+    degrees = ends.groupBy("sheet_id").count()
     sizes = groups.groupBy("group_id").agg((F.count("*") + 1).alias("n_sheets"))
     members = (
         snapshot.select("sheet_id")
@@ -117,7 +118,8 @@ def _candidate_pairs(held: DataFrame, min_similarity: float) -> DataFrame:
         .agg(F.array(F.min(other), F.max(other)).alias("ends"), F.count("*").alias("n_sheets"))
         .where(F.col("n_sheets") > 1)
     )
-    sizes_allow = F.least("n_entries", "n_other") >= min_similarity * F.greatest("n_entries", "n_other")
+    sizes = ("n_entries", "n_other")
+    sizes_allow = F.least(*sizes) >= min_similarity * F.greatest(*sizes)
     return (
         attach(buckets, ends, ["bucket"], "inner")
         .select("sheet_id", "n_entries", F.inline("ends"))

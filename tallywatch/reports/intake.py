@@ -90,7 +90,7 @@ def label_guesses(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFr
     headers = grid.where(F.col("row_idx") == layout.header_row).select(*POLL, "cells").distinct()
     rejected = inspect_polls(grid, layout).where(F.col("verdict") == "bad_label")
     col_idx = F.col("offset") + layout.first_date_position
-    guessed = F.col("guess.date")
+    guessed, neighbour = F.col("guess.date"), F.get("dates", F.col("offset") - 1)
     return (
         headers.join(rejected, list(POLL))
         .select("*", F.posexplode("dates").alias("offset", "strict_dt"))
@@ -103,7 +103,7 @@ def label_guesses(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFr
             "label",
             guessed.alias("guessed_dt"),
             "guess.style",
-            (F.datediff(guessed, F.get("dates", F.col("offset") - 1)) == 1).alias("follows_neighbour"),
+            (F.datediff(guessed, neighbour) == 1).alias("follows_neighbour"),
             F.min(guessed.isNotNull()).over(Window.partitionBy(*POLL)).alias("rescued"),
         )
     )
@@ -166,7 +166,9 @@ def ignored_dates(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFr
     )
 
 
-def idle_polls(grids: Mapping[str, DataFrame], first_row: int = DAILY_LAYOUT.header_row) -> DataFrame:
+def idle_polls(
+    grids: Mapping[str, DataFrame], first_row: int = DAILY_LAYOUT.header_row
+) -> DataFrame:
     """Per sheet and tab, how many polls showed exactly what the poll before did.
 
     Title rows above ``first_row`` don't count. Polls are compared by a 128-bit fingerprint that is

@@ -52,7 +52,9 @@ def alert_reasons(
     )
 
 
-def unannounced(snapshot: DataFrame, ledger: DataFrame, max_changes: int = MAX_CHANGES) -> DataFrame:
+def unannounced(
+    snapshot: DataFrame, ledger: DataFrame, max_changes: int = MAX_CHANGES
+) -> DataFrame:
     """Ended days that now show more cases than were ever announced, with the ``cause``.
 
     Days before a sheet's first post don't count, since nothing was watching it yet.

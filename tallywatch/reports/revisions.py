@@ -169,7 +169,7 @@ def revisions_by_delay(daily_history: DataFrame) -> DataFrame:
 def timeline(
     daily_history: DataFrame, ledger: DataFrame, snapshot: DataFrame, territory: str
 ) -> DataFrame:
-    """Every value of one territory that was seen, posted or is shown, numbered per sheet and date."""
+    """All that was seen, posted or is shown for one territory, numbered per sheet and date."""
 
     def events(rows: DataFrame, source: str, ts: Column) -> DataFrame:
         return rows.where(F.col("rec_territory") == F.lit(territory)).select(

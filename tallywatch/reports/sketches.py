@@ -26,7 +26,7 @@ BITS_PER_TUPLE = 6
 
 
 def history_growth(polls: DailyPolls) -> DataFrame:
-    """Per day of polling: its facts, and about how many distinct values it and all days so far had."""
+    """Per day of polling: its facts, and the distinct tuples of that day and up to it."""
     so_far = Window.orderBy("day")
     # The unpartitioned window sees one sketch per day.
     return (

@@ -73,7 +73,8 @@ def daily_leaders(snapshot: DataFrame, places: int = 10) -> DataFrame:
     counts = daily_counts(snapshot).where(F.col("new_cases") > 0)
     ranking = Window.partitionBy(*sheet_day).orderBy(F.desc("new_cases"), "rec_territory")
     # Spark applies the limit on the rank in each task, before the window's shuffle.
-    leaders = counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = counts.withColumn("place", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("place") <= places)
     all_cases = counts.groupBy(*sheet_day).agg(F.sum("new_cases").alias("all_cases"))
     return leaders.join(all_cases, sheet_day).select(
         *sheet_day,

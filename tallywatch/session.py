@@ -29,7 +29,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` to ``spark-submit`` on a cluster."""
+    """A session with the recommended settings. On a cluster, leave ``master`` to spark-submit."""
     builder = SparkSession.builder.appName("tallywatch")
     if master:
         builder = builder.master(master)

@@ -66,12 +66,17 @@ MAX_MESSAGE_LENGTH = 240
 
 @dataclass(frozen=True)
 class Wording:
-    """The four sentences of an alert. Each may use ``{value}``, ``{total}`` and ``{place}``."""
+    """The four sentences of an alert. Each may use ``{value}``, ``{total}`` and ``{place}``.
+
+    A place gets a flag if its name is a country's; with ``flags_inside_names``, also if its name
+    only contains one, like ``Avia (mainland)``.
+    """
 
     first_case: str = "First case reported in {place}."
     one_more: str = "A new case reported today in {place}. Raises total to {total}."
     first_cases: str = "First {value} cases reported in {place}."
     several_more: str = "{value} new cases reported today in {place}. Raises total to {total}."
+    flags_inside_names: bool = False
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ def grid_rows(replies: DataFrame) -> DataFrame:
 def receipts(replies: DataFrame) -> DataFrame:
     """One row per reply, saying whether it was good and how much it held."""
     n_cells = F.aggregate(
-        "values", F.lit(0).cast("bigint"), lambda n, row: n + F.coalesce(F.array_size(row), F.lit(0))
+        F.array_compact("values"), F.lit(0).cast("bigint"), lambda n, row: n + F.array_size(row)
     )
     return replies.select(
         *PAYLOAD,

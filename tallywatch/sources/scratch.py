@@ -26,8 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/tallywatch/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, below one folder for this application."""
+    application = f"{shared_folder(spark)}/tallywatch-{spark.sparkContext.applicationId}"
+    return f"{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The monitor's tables, as plain Parquet folders.
 
-Each run of a job writes to folders of its own, ``<table>/run=<id>``, and ends by publishing one
+Each run of a job writes to folders of its own, ``<table>/write=<id>``, and ends by publishing one
 small index file that lists the folders of every table. Readers follow the newest index, so they
 see all of a run's writes or none: a job can be stopped anywhere and simply started again.
 
@@ -29,7 +29,10 @@ MAX_LISTED_SHEETS = 200
 
 
 class Index(NamedTuple):
-    """A published state of a store: how many runs led to it, and each table's folders."""
+    """A published state of a store: how many runs led to it, and each table's folders.
+
+    Folders are relative to the store, so that it can be moved. Data taken over in place has a URI.
+    """
 
     version: int
     tables: dict[str, list[str]]
@@ -73,15 +76,23 @@ class Store:
         reader = self.spark.read.schema(table.schema)
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).select(*table.columns)
+        own = f"{table.name}/"
+        paths = [f"{self.root}/{path}" if path.startswith(own) else path for path in folders]
+        return reader.parquet(*paths).select(*table.columns)
+
+    def written_folders(self, table: Table, write: str = "*") -> list[str]:
+        """The folders that one write, or all, left in a table, whether published or not."""
+        levels = [table.name, *[f"{column}=*" for column in table.partition_by], f"write={write}"]
+        found = files.matching(self.spark, "/".join([self.root, *levels]))
+        return ["/".join(path.split("/")[-len(levels) :]) for path in found]
 
     def unused_folders(self, table: Table) -> list[str]:
         """A table's folders that were superseded or never published.
 
         They may be deleted once no job is writing and no reader still uses an older index.
         """
-        written = files.matching(self.spark, _folder_pattern(self.root, table, "*"))
-        return sorted(set(written) - set(self.index().folders(table)))
+        unused = set(self.written_folders(table)) - set(self.index().folders(table))
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream that feeds this store saves its progress."""
@@ -98,22 +109,24 @@ class Store:
             run = Run(self, published, _sheet_filter(sheets_of), cleanup)
             yield run
         if run.folders != published.tables:
-            index = Index(published.version + 1, run.folders)
-            files.publish_text(
-                self.spark,
-                f"{self.root}/_index/{index.version:012d}.json",
-                json.dumps(index._asdict(), indent=1),
-                draft_path=f"{self.root}/_index/{run.id}.draft",
-            )
-            changed = [name for name, now in index.tables.items() if now != published.tables.get(name)]
-            log.info("published version %d of %s: %s", index.version, self.root, ", ".join(changed))
+            self._publish(published, run.folders)
+
+    def _publish(self, before: Index, tables: dict[str, list[str]]) -> None:
+        index = Index(before.version + 1, tables)
+        files.publish_text(
+            self.spark,
+            f"{self.root}/_index/{index.version:012d}.json",
+            json.dumps(index._asdict(), indent=1),
+            draft_path=f"{self.root}/_index/{uuid.uuid4().hex}.draft",
+        )
+        changed = [name for name in tables if tables[name] != before.tables.get(name)]
+        log.info("published version %d of %s: %s", index.version, self.root, ", ".join(changed))
 
 
 class Run:
     """One job's unpublished writes. Different tables may be written from different threads."""
 
     def __init__(self, store: Store, published: Index, sheets: Column, cleanup: ExitStack) -> None:
-        self.id = f"r{uuid.uuid4().hex}"
         self.spark = store.spark
         self.folders = dict(published.tables)
         self._store = store
@@ -126,12 +139,12 @@ class Run:
         return self._cleanup.enter_context(materialized(rows))
 
     def stored(self, table: Table) -> DataFrame:
-        """What earlier runs stored. Rows of sheets that this run doesn't concern may be left out."""
+        """What earlier runs stored, perhaps without the sheets that this run doesn't concern."""
         return self._store.read_folders(table, self._published.folders(table)).where(self._sheets)
 
-    def writes_to(self, table: Table) -> int:
-        """How many published writes a table is made of."""
-        return len({folder.rpartition("/")[2] for folder in self._published.folders(table)})
+    def recent_appends(self, table: Table) -> list[str]:
+        """The published folders of a table that have not been through a rewrite."""
+        return [folder for folder in self._published.folders(table) if "/write=append-" in folder]
 
     def create(self, table: Table, existing: Sequence[str] = ()) -> None:
         """Create a table if it is missing: empty, or starting from Parquet data read in place."""
@@ -139,37 +152,45 @@ class Run:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, "append")
         self.folders[table.name] = [*self.folders.get(table.name, []), *written]
         return self._store.read_folders(table, written)
 
-    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """:meth:`append` the rows whose key no earlier run has stored. Nulls match nothing."""
-        return self.append(table, rows.join(self.stored(table).select(*key), list(key), "anti"))
+    def append_unseen(
+        self, table: Table, rows: DataFrame, key: Sequence[str], within: Column | None = None
+    ) -> DataFrame:
+        """:meth:`append` the rows whose key no earlier run has stored. Nulls match nothing.
+
+        ``within`` is a condition that all their keys meet, which spares reading the other keys.
+        """
+        seen = self.stored(table) if within is None else self.stored(table).where(within)
+        return self.append(table, rows.join(seen.select(*key), list(key), "anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make rows the table's whole content, and return them as read back."""
-        self.folders[table.name] = self._write(table, rows)
+        self.folders[table.name] = self._write(table, rows, "rewrite")
         return self._store.read_folders(table, self.folders[table.name])
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def merge(self, table: Table, folders: Sequence[str]) -> None:
+        """Rewrite some of a table's folders into as few files as their size allows."""
+        rows = self._store.read_folders(table, folders).hint("rebalance", *table.partition_by)
+        others = [folder for folder in self.folders[table.name] if folder not in folders]
+        self.folders[table.name] = [*others, *self._write(table, rows, "rewrite")]
+
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> list[str]:
         rows = rows.select(*table.columns)
         require_schema(rows, table)
-        part = f"{self.id}-{uuid.uuid4().hex[:8]}"
+        write = f"{kind}-{uuid.uuid4().hex}"
         # Files in order of sheet let a run over few sheets skip most of what they hold.
         clustering = ["sheet_id"] if "sheet_id" in table.columns else []
         (
             rows.withColumns({name: _filled(table, name) for name in table.required})
-            .withColumn("run", F.lit(part))
-            .sortWithinPartitions(*table.partition_by, "run", *clustering)
-            .write.partitionBy(*table.partition_by, "run")
+            .withColumn("write", F.lit(write))
+            .sortWithinPartitions(*table.partition_by, "write", *clustering)
+            .write.partitionBy(*table.partition_by, "write")
             .parquet(f"{self._store.root}/{table.name}", mode="append")
         )
-        return files.matching(self.spark, _folder_pattern(self._store.root, table, part))
-
-
-def _folder_pattern(root: str, table: Table, part: str) -> str:
-    return "/".join([root, table.name, *[f"{name}=*" for name in table.partition_by], f"run={part}"])
+        return self._store.written_folders(table, write)
 
 
 def _filled(table: Table, column: str) -> Column:

@@ -19,6 +19,10 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return files.exists(spark, table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table with its declared schema."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.functions.clock import micros, micros_between
+from tallywatch.functions.clock import micros_between
 from tallywatch.schemas import Table
 from tallywatch.sources import files
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import empty_table
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, up_to
 
 DEADLINE = timedelta(minutes=10)
 
@@ -35,21 +35,21 @@ def prompt_deliveries(
     sent = (
         attempts.where(F.col("outcome") == "sent")
         .select("send_id", "post_id", "channel", "sent_ts")
-        .dropDuplicates(["send_id"])
+        .dropDuplicates(["send_id", "sent_ts"])
         .withColumn("salt", F.pmod(F.hash("send_id"), F.lit(salts)))
     )
-    salted_posts = posts.select(
-        F.col("id").alias("post_id"),
+    salted = posts.select(
+        "id",
         "ts",
         "sheet_id",
         "rec_territory",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("post_salt"),
     )
-    latency = micros_between("ts", "sent_ts")
+    same_post = (F.col("post_id") == F.col("id")) & (F.col("salt") == F.col("post_salt"))
+    in_time = F.col("sent_ts").between(F.col("ts"), F.col("ts") + F.lit(deadline))
     return (
-        sent.join(salted_posts, ["post_id", "salt"])
-        .where(latency.between(0, micros(deadline)))
-        .withColumn("latency_ms", F.floor(latency / 1_000))
+        sent.join(salted, same_post & in_time)
+        .withColumn("latency_ms", F.floor(micros_between("ts", "sent_ts") / 1_000))
         .select(*PROMPT_DELIVERIES.columns)
     )
 
@@ -59,9 +59,11 @@ def start_deliveries(
     attempts: DataFrame,
     store: Store,
     deadline: timedelta = DEADLINE,
+    max_lateness: timedelta | None = None,
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
     """Append :func:`prompt_deliveries` to a folder in the store, exactly once."""
+    posts, attempts = up_to(posts, "ts", max_lateness), up_to(attempts, "sent_ts", max_lateness)
     writer = prompt_deliveries(posts, attempts, deadline).writeStream.format("parquet")
     return launch(writer.option("path", _folder(store)), store, "deliveries", interval)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.clock import hour_start
 from tallywatch.schemas import FETCH_HEALTH
 from tallywatch.sources.store import Store
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, up_to
 
 TOO_MANY_REQUESTS = 429
 
@@ -18,7 +18,7 @@ def hourly_health(fetch_log: DataFrame) -> DataFrame:
     """Fetches, failures and mean response time per tab and UTC hour. Each fetch counts once."""
     ok = F.col("outcome") == "ok"
     return (
-        fetch_log.dropDuplicates(["fetch_id"])
+        fetch_log.dropDuplicates(["fetch_id", "poll_ts"])
         .groupBy("tab", hour_start("poll_ts").alias("hour_start"))
         .agg(
             F.count("*").alias("n_fetches"),
@@ -31,9 +31,12 @@ def hourly_health(fetch_log: DataFrame) -> DataFrame:
 
 
 def start_fetch_health(
-    fetch_log: DataFrame, store: Store, interval: timedelta | None = POLLING_INTERVAL
+    fetch_log: DataFrame,
+    store: Store,
+    max_lateness: timedelta | None = None,
+    interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the store's table of :func:`hourly_health` current. No row is too late to count.
+    """Keep the store's table of :func:`hourly_health` current. By default no row is too late.
 
     The table has a row per tab and hour however many fetches there are, so it is replaced whole.
     """
@@ -42,5 +45,6 @@ def start_fetch_health(
         with store.run() as run:
             run.replace(FETCH_HEALTH, hours)
 
-    writer = hourly_health(fetch_log).writeStream.outputMode("complete").foreachBatch(publish)
+    health = hourly_health(up_to(fetch_log, "poll_ts", max_lateness))
+    writer = health.writeStream.outputMode("complete").foreachBatch(publish)
     return launch(writer, store, "fetch_health", interval)

@@ -15,18 +15,14 @@ from tallywatch.operators.daily import DailyPolls, inspect_polls
 from tallywatch.plans import daily, home
 from tallywatch.plans.ingest import ingest
 from tallywatch.plans.monitor import Monitor
-from tallywatch.plans.snapshots import HOME_BY_LINE, SNAPSHOTS
+from tallywatch.plans.snapshots import HOME_BY_LINE
 from tallywatch.plans.startup import create_tables
-from tallywatch.plans.upkeep import compact
-from tallywatch.schemas import DAILY_GRID, HOME_GRID, POLL, POLL_ROUTES
+from tallywatch.schemas import DAILY_GRID, HOME_GRID, POLL, POLL_ROUTES, Table
 from tallywatch.settings import DEFAULTS, MonitorSettings
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import stream_table
 from tallywatch.streaming.runner import POLLING_INTERVAL, for_each_batch
 
-# Every batch leaves a sheet's earlier snapshot rows behind. They are shed after this many.
-SNAPSHOT_WRITES_KEPT = 16
-
 
 def start_monitor(
     store: Store,
@@ -40,7 +36,7 @@ def start_monitor(
     Sheet settings and aliases are read anew for each batch, so they can change while it runs.
     """
 
-    def tab(table) -> DataFrame:
+    def tab(table: Table) -> DataFrame:
         rows = stream_table(store.spark, data_dir, table, files_per_batch)
         return rows.withColumn("is_daily", F.lit(table == DAILY_GRID))
 
@@ -48,12 +44,27 @@ def start_monitor(
         is_daily = F.col("is_daily")
         monitor = Monitor.start(store, data_dir, settings)
         monitor.apply_grids(batch.where(is_daily), batch.where(~is_daily))
-        _shed_old_snapshots(store)
 
     create_tables(store, data_dir)
     return for_each_batch(tab(DAILY_GRID).union(tab(HOME_GRID)), store, "monitor", apply, interval)
 
 
+def start_payload_monitor(
+    payloads: DataFrame,
+    store: Store,
+    data_dir: str,
+    settings: MonitorSettings = DEFAULTS,
+    interval: timedelta | None = POLLING_INTERVAL,
+) -> StreamingQuery:
+    """As :func:`start_monitor`, but on a stream of raw replies, where a poll is always whole."""
+
+    def apply(batch: DataFrame) -> None:
+        Monitor.start(store, data_dir, settings).apply_payloads(batch)
+
+    create_tables(store, data_dir)
+    return for_each_batch(payloads, store, "payload_monitor", apply, interval)
+
+
 def start_ingest(
     payloads: DataFrame, store: Store, interval: timedelta | None = POLLING_INTERVAL
 ) -> StreamingQuery:
@@ -104,7 +115,6 @@ def start_home_lines(
     def apply(batch: DataFrame) -> None:
         with store.run(sheets_of=batch) as run:
             home.replace_snapshot(run, home.HomePolls.of(batch, settings.home_layout), HOME_BY_LINE)
-        _shed_old_snapshots(store)
 
     return for_each_batch(grid, store, "home_lines", apply, interval)
 
@@ -128,11 +138,5 @@ def start_daily_job_as_landed(
             routes = polls.polls.join(posts, list(POLL), "left")
             n_posts = F.coalesce("count", F.lit(0))
             run.append_unseen(POLL_ROUTES, routes.withColumn("n_posts", n_posts), POLL)
-        _shed_old_snapshots(store)
 
     return for_each_batch(grid, store, "daily_as_landed", apply, interval)
-
-
-def _shed_old_snapshots(store: Store) -> None:
-    tables = [table for snapshot in SNAPSHOTS for table in (snapshot.rows, snapshot.polls)]
-    compact(store, tables, min_writes=SNAPSHOT_WRITES_KEPT)

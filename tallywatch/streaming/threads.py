@@ -52,7 +52,9 @@ def merge_threads(pieces: DataFrame, gap: timedelta = REVISION_WINDOW) -> DataFr
     )
 
 
-def add_posts(store: Store, posts: DataFrame, batch_id: int, gap: timedelta = REVISION_WINDOW) -> None:
+def add_posts(
+    store: Store, posts: DataFrame, batch_id: int, gap: timedelta = REVISION_WINDOW
+) -> None:
     """Merge one batch of posts into the stored threads, unless that batch is already in."""
     with store.run(sheets_of=posts) as run:
         stored = run.stored(POST_THREADS)

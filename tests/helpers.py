@@ -134,10 +134,10 @@ def stopped_before(doomed: Table):
     """Stop any job just as it is about to write to one table."""
     write = Run._write
 
-    def write_others(run, table, new_rows):
+    def write_others(run, table, *args):
         if table == doomed:
             raise Stopped
-        return write(run, table, new_rows)
+        return write(run, table, *args)
 
     with mock.patch.object(Run, "_write", write_others):
         yield

@@ -19,7 +19,7 @@ NAMES = [
     "AVIA*",
     "North Avia",
     "Bréland",
-    "Bréland",
+    "Bre\u0301land",
     'Quote "Q", Isle\'s',
     "ΘΕΡΜΟΣ",
     "Ａvia",
@@ -27,12 +27,12 @@ NAMES = [
     "1 2 3",
     "0",
     " ",
-    " ",
+    "\u00a0",
     "Two\nlines",
     "Long " * 50,
 ]
 CELLS = ["0", "1", "2", "3", "+5", "8", "+1,234", "5+", "2,5", "-2", "0.5", ".4", "7.", " 9\t", ""]
-ODD_CELLS = [None, " ", "n/a", "8d", "1 2", "4.5E+09", "2e19", "1e40", "٣", "0.0000005", "3\n"]
+ODD_CELLS = [None, "\u00a0", "n/a", "8d", "1 2", "4.5E+09", "2e19", "1e40", "٣", "0.0000005", "3\n"]
 VALUES = [None, 0, -2, 0.5, 1, 1, 2, 3, 5, 5, 8, 1234, 20_000_000_000_000_000_000]
 BAD_LABELS = ["", None, "soon", "2/30/2024", "17/3/2024", " 3/17/2024", "2024-3-17", "Mar 17"]
 BAD_BODIES = [
@@ -155,7 +155,8 @@ def _payloads(rng):
         for sheet, poll_ts, cells in _polls(rng, cells_of):
             style = {"indent": rng.choice([None, 1]), "ensure_ascii": rng.random() < 0.5}
             body = json.dumps({"range": "A1:Z9", "values": cells}, **style)
-            payloads.append((sheet, tab, poll_ts, rng.choice([body] * 3 + [rng.choice(BAD_BODIES)])))
+            body = rng.choice([body] * 3 + [rng.choice(BAD_BODIES)])
+            payloads.append((sheet, tab, poll_ts, body))
     return _with_copies(rng, payloads)
 
 
@@ -179,13 +180,16 @@ def _polled(rng, values):
 
 
 def _fetch(rng, fetch_id):
-    outcome, status = rng.choice([("ok", 200)] * 3 + [("OK", 200), ("timeout", None), ("error", 429)])
+    failures = [("OK", 200), ("timeout", None), ("error", 429)]
+    outcome, status = rng.choice([("ok", 200)] * 3 + failures)
     tab = rng.choice(["daily", "home"])
-    return fetch_id, rng.choice([1, 2]), tab, _moment(rng), outcome, status, rng.choice([None, 80, 95])
+    sheet, poll_ts, duration_ms = rng.choice([1, 2]), _moment(rng), rng.choice([None, 80, 95])
+    return fetch_id, sheet, tab, poll_ts, outcome, status, duration_ms
 
 
 def _attempt(rng, send_id, ledger):
     post_id, posted_ts, *_ = rng.choice(ledger)
     delay = timedelta(microseconds=rng.choice([-1, 0, 1_999, 600_000_000, 600_000_001]))
-    channel, outcome = rng.choice(["chat", "social", "Chat"]), rng.choice(["sent", "sent", "failed"])
+    channel = rng.choice(["chat", "social", "Chat"])
+    outcome = rng.choice(["sent", "sent", "failed"])
     return send_id, rng.choice([post_id] * 9 + [99_999]), channel, posted_ts + delay, outcome, None

@@ -9,7 +9,7 @@ from tallywatch.operators.alerts import guard_bursts, snapshot_alerts
 from tallywatch.operators.changes import high_water, replay, snapshot_changes
 from tallywatch.operators.cooldown import replay_with_cooldown
 from tallywatch.schemas import DAILY_SNAPSHOT, LEDGER, NUMBER
-from tests.helpers import TODAY, at, bag, frame, rows
+from tests.helpers import TODAY, at, bag, frame
 
 CASES = (
     "sheet_id bigint, rec_dt date, col_idx int, row_idx int, "
@@ -41,7 +41,8 @@ def cases_frame(sightings):
 
 
 def ledger_frame(posts):
-    return frame(LEDGER, [(n, ts, 1, TODAY, name, value) for n, (name, ts, value) in enumerate(posts)])
+    numbered = enumerate(posts)
+    return frame(LEDGER, [(n, ts, 1, TODAY, name, value) for n, (name, ts, value) in numbered])
 
 
 def one_poll_at_a_time(sightings, in_time, earlier_posts=()):
@@ -113,4 +114,5 @@ def test_totals_cover_every_date_and_are_cut_after_summing():
     snapshot = [(1, at("12:00"), TODAY + timedelta(days=n), "Avia", v) for n, v in values.items()]
     snapshot = frame(DAILY_SNAPSHOT, snapshot + [(1, at("12:00"), TODAY, "Vast", 9 * 10**31)] * 2)
     alerts = snapshot_alerts(guard_bursts(snapshot_changes(snapshot, ledger_frame([]))), snapshot)
-    assert bag(alerts, "territory", "value", "total") == {("Avia", 0, 8): 1, ("Vast", None, None): 2}
+    expected = {("Avia", 0, 8): 1, ("Vast", None, None): 2}
+    assert bag(alerts, "territory", "value", "total") == expected

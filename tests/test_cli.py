@@ -8,11 +8,10 @@ from tests.helpers import at, bag, daily_poll, rows, write_tables
 @pytest.fixture
 def input_dir(tmp_path):
     polls = [
-        *daily_poll(at("09:00"), ["Mar 17"], ["Avia", "1"]),
-        *daily_poll(at("11:00"), ["3/17/24"], ["Avia", "4"]),
+        *daily_poll(at("09:00"), ["Mar 17"], ["Chile", "1"]),
+        *daily_poll(at("11:00"), ["3/17/24"], ["Chile", "4"]),
     ]
-    tables = dict.fromkeys([schemas.HOME_GRID, schemas.SHEETS, schemas.COUNTRY_ALIASES], [])
-    return write_tables(tmp_path / "input", tables | {schemas.DAILY_GRID: polls})
+    return write_tables(tmp_path / "input", {schemas.DAILY_GRID: polls, schemas.HOME_GRID: []})
 
 
 @pytest.mark.parametrize("command", [["monitor"], ["watch", "--once"]])
@@ -20,8 +19,8 @@ def test_rule_options_reach_the_monitor(store, input_dir, command):
     options = ["--free-form-labels", "--window-minutes", "180"]
     main([*command, "--input", input_dir, "--store", store.root, *options])
     assert bag(store.read(schemas.OUTBOX), "status") == {
-        ("First case reported in  #avia.",): 2,
-        ("First 4 cases reported in  #avia.",): 2,
+        ("First case reported in 🇨🇱 #chile.",): 2,
+        ("First 4 cases reported in 🇨🇱 #chile.",): 2,
     }
 
 
@@ -33,7 +32,7 @@ def test_from_an_empty_store_to_a_report(spark, store, input_dir, tmp_path):
         main([command, "--store", store.root])
     main(["export", "--store", store.root, "--output", exported])
     main(["query", "territory_totals", "--input", exported, "--output", report])
-    assert rows(spark.read.parquet(report), "rec_territory", "total") == [("Avia", 4)]
+    assert rows(spark.read.parquet(report), "rec_territory", "total") == [("Chile", 4)]
 
 
 def test_polls_are_looked_for_every_minute_by_default():

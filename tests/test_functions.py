@@ -32,7 +32,8 @@ def test_daily_counts_ignore_every_plus_and_comma():
 
 
 def test_home_counts_allow_a_plus_only_as_a_sign():
-    assert_maps(lambda cell: read_count(cell, ","), {"+1,234": 1234, "5+": 0, "1+2": 0, "1e+2": 100})
+    counts = {"+1,234": 1234, "5+": 0, "1+2": 0, "1e+2": 100}
+    assert_maps(lambda cell: read_count(cell, ","), counts)
 
 
 def test_counts_keep_sign_and_fraction_to_six_places():
@@ -52,18 +53,18 @@ def test_counts_keep_sign_and_fraction_to_six_places():
 
 
 def test_what_is_no_number_counts_as_zero():
-    junk = [None, "", " ", " 5", "5\x00", "n/a", "8d", "1 200", "1_000", "NaN", "Infinity"]
+    junk = [None, "", " ", "\u00a05", "5\x00", "n/a", "8d", "1 200", "1_000", "NaN", "Infinity"]
     junk += ["٣", "0x10", ".", "-", "1e", "1" + "0" * 32, "1e999999999", "1e-999999999"]
     assert_maps(read_count, dict.fromkeys(junk, 0))
 
 
 def test_blank_covers_unicode_white_space():
-    assert_maps(is_blank, {"": True, " \t\n": True, "  ": True, "x\n": False, None: None})
+    assert_maps(is_blank, {"": True, " \t\n": True, "\u00a0\u2003": True, "x\n": False, None: None})
 
 
 def test_numbers_are_cut_toward_zero():
     assert_maps(whole, {0.5: 0, 2.7: 2, -2.7: -2, 2**63 - 1: 2**63 - 1, 2**63: None}, NUMBER)
-    texts = {1234.9: "1,234", -1234.9: "-1,234", -0.5: "0", 10**20 + 1: "100,000,000,000,000,000,001"}
+    texts = {1234.9: "1,234", -1234.9: "-1,234", -0.5: "0", 10**20 + 1: f"{10**20 + 1:,}"}
     assert_maps(with_thousands, texts, NUMBER)
 
 
@@ -73,8 +74,8 @@ def test_plain_decimals_have_no_padding():
 
 
 def test_days_and_hours_are_those_of_utc():
-    before_epoch = date(1969, 12, 31)
-    days = {at("00:00"): TODAY, at("23:59:59.999999"): TODAY, at("23:59:59.5", before_epoch): before_epoch}
+    old_day = date(1969, 12, 31)
+    days = {at(clock, day): day for clock in ("00:00", "23:59:59.5") for day in (TODAY, old_day)}
     assert_maps(utc_date, days, "timestamp")
     assert_maps(hour_start, {at("09:59:59.9"): at("09:00"), at("10:00"): at("10:00")}, "timestamp")
 
@@ -91,7 +92,8 @@ def test_free_form_labels():
     same_day += ["2024 Mar 17", "17th of March", "17MAR2024", "17/3/2024", "17.03.24", "3-17-2024"]
     same_day += ["2024/3/17", "20240317", "2024-03-17T08:30:00Z", "3/17/2024 8:30 pm", " 3/17 "]
     same_day += ["17/3", "45368"]
-    none = [None, "", "next", "#VALUE!", "March", "Marketing 17", "31/31/2024", "17", "12345", "Feb 30"]
+    none = [None, "", "next", "#VALUE!", "March", "Marketing 17"]
+    none += ["31/31/2024", "17", "12345", "Feb 30"]
     ambiguous = {"3/4/2024": date(2024, 3, 4), "Dec 30": date(2023, 12, 30)}
     expected = dict.fromkeys(same_day, TODAY) | dict.fromkeys(none) | ambiguous
     assert_maps(lambda label: guess_date(label, F.lit(TODAY))["date"], expected)
@@ -104,7 +106,7 @@ def test_hashtags_keep_only_letters():
         " A 123 day at Hong Kong": "#adayathongkong",
         "1 2 3": "1 2 3",
         "Côte d'Ivoire": "#côtedivoire",
-        "Côte": "#cote",
+        "Co\u0302te": "#cote",
         "İzmir": "#izmir",
         "東京*": "#東京",
     }
@@ -113,7 +115,7 @@ def test_hashtags_keep_only_letters():
 
 def test_flags_and_accents():
     assert_maps(flag, {"DE": "🇩🇪", "AZ": "🇦🇿", None: ""})
-    assert_maps(without_accents, {"São Tomé": "Sao Tome", "São": "Sao", "Việt": "Viet"})
+    assert_maps(without_accents, {"São Tomé": "Sao Tome", "Sa\u0303o": "Sao", "Việt": "Viet"})
 
 
 def test_only_a_long_text_loses_its_tag():

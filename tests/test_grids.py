@@ -79,7 +79,8 @@ def test_free_form_labels_rescue_a_poll_only_if_all_can_be_read():
         *daily_poll(at("13:00"), ["Mar 16", "next"], ["Avia", "4", "5"]),
     ]
     assert not facts(grid)
-    assert facts(grid, DailyLayout(free_form_labels=True)) == Counter(zip(["Avia"] * 3, DAYS, [1, 2, 3]))
+    rescued = facts(grid, DailyLayout(free_form_labels=True))
+    assert rescued == Counter(zip(["Avia"] * 3, DAYS, [1, 2, 3]))
     guesses = label_guesses(frame(DAILY_GRID, grid * 2)).orderBy("poll_ts", "col_idx")
     assert rows(guesses.drop("sheet_id", "poll_ts")) == [
         (3, "16/3/2024", DAYS[1], "day_first", True, True),
@@ -125,7 +126,7 @@ def test_home_lines():
     lines = [
         home_line("Avia", "1,234", "5", "", "n/a", "10,000", "1,229"),
         home_line("TOTAL ", "7"),
-        *[home_line(name, *["1"] * 6) for name in ("", "  ", "0", None)],
+        *[home_line(name, *["1"] * 6) for name in ("", " \u00a0", "0", None)],
         [],
         None,
     ]

@@ -42,7 +42,8 @@ def test_the_monitor_keeps_every_table(monitored, messy, messy_dir):
 
     assert_matches_sql(DAILY.read(monitored), "daily_snapshot", messy_dir)
     assert_matches_sql(HOME.read(monitored), "home_snapshot", messy_dir)
-    for table, name in ((schemas.DAILY_HISTORY, "daily_history"), (schemas.HOME_HISTORY, "home_history")):
+    histories = {"daily_history": schemas.DAILY_HISTORY, "home_history": schemas.HOME_HISTORY}
+    for name, table in histories.items():
         assert bag(monitored.read(table), *table.columns[1:]) == expected(name, *table.columns[1:])
 
     change = ("poll_ts", *schemas.DAILY_TUPLE)
@@ -180,11 +181,13 @@ def test_archiving_loses_no_post_and_changes_no_alert(store, messy, messy_dir):
 
     assert store.index() == archived
     assert all("/rec_dt=" in folder for folder in archived.folders(schemas.LEDGER_ARCHIVE))
-    assert bag(store.read(LEDGER).union(store.read(schemas.LEDGER_ARCHIVE))) == Counter(messy[LEDGER])
+    everywhere = store.read(LEDGER).union(store.read(schemas.LEDGER_ARCHIVE))
+    assert bag(everywhere) == Counter(messy[LEDGER])
     assert bag(snapshot_changes(snapshot, store.read(LEDGER))) == changes
 
 
-def test_the_sorted_export_is_in_order_across_its_files(spark, messy_dir, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_the_sorted_export_is_in_order_across_its_files(spark, messy_dir, tmp_path):
     exports.export_sorted(read_table(spark, messy_dir, DAILY_SNAPSHOT), str(tmp_path / "sorted"))
     parts = sorted((tmp_path / "sorted").glob("part-*"))
     positions = [n for part in parts for (n,) in rows(pq.read_table(part), "position")]

@@ -4,9 +4,11 @@ from math import ceil
 
 import pytest
 
+from tallywatch.operators import countries
 from tallywatch.queries import matching
-from tallywatch.reports import copies, countries, renames
+from tallywatch.reports import copies, renames
 from tallywatch.schemas import COUNTRY_ALIASES, DAILY_GRID, DAILY_SNAPSHOT
+from tallywatch.sources.aliases import aliases_from_spellings, iso_aliases
 from tallywatch.sources.tables import read_table
 from tests.helpers import TODAY, at, bag, daily_poll, frame, rows
 
@@ -17,7 +19,7 @@ def names_frame(names):
 
 def snapshot_of(values_by_sheet):
     facts = [(sheet, value) for sheet, values in values_by_sheet.items() for value in values]
-    return frame(DAILY_SNAPSHOT, [(sheet, at("12:00"), TODAY, "Avia", value) for sheet, value in facts])
+    return frame(DAILY_SNAPSHOT, [(sheet, at("12:00"), TODAY, "Avia", n) for sheet, n in facts])
 
 
 def edit_distance(a, b):
@@ -73,7 +75,7 @@ def test_countries_inside_longer_names():
         ("BL", "Bréland", "The Isles"),
         ("NA", "North Avia", "the isles"),
     ]
-    aliases = countries.aliases_from_names(
+    aliases = aliases_from_spellings(
         frame("iso2 string, country_name string, spelling string", spellings)
     )
     expected = {
@@ -83,7 +85,7 @@ def test_countries_inside_longer_names():
         "note " * 300 + "Avia": ("contained", "AV"),
         "南アビア州": ("contained", "AV"),
         "Upper North-Avia County": ("contained", "NA"),
-        "Bréland": ("contained", "BL"),
+        "Bre\u0301land": ("contained", "BL"),
         "Avia and North Avia": ("ambiguous", None),
         "Moravia": ("none", None),
         "The Isles": ("none", None),
@@ -93,6 +95,20 @@ def test_countries_inside_longer_names():
     assert bag(found, "rec_territory", "match", "iso2") == {(k, *v): 1 for k, v in expected.items()}
 
 
+def test_built_in_aliases(spark):
+    expected = {
+        "Germany": "🇩🇪",
+        "Deutschland": "🇩🇪",
+        "Hong Kong": "🇭🇰",
+        "U.S.A.": "🇺🇸",
+        "Cote d'Ivoire": "🇨🇮",
+        "Saint Kitts and Nevis": "🇰🇳",
+        "Mordor": "",
+    }
+    found = countries.with_country(names_frame(expected), iso_aliases(spark, ["en", "de"]))
+    assert bag(found, "rec_territory", "flag") == dict.fromkeys(expected.items(), 2)
+
+
 def test_patterns_only_add_to_the_exact_lookup(spark, medium_dir):
     exact, loose = (
         set(rows(query(spark, medium_dir).where("flag != ''"), "rec_territory", "flag"))

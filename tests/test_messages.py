@@ -35,7 +35,8 @@ def test_header_and_footer_are_optional_and_nothing_is_shortened():
         (1, None, None, None, "Head", footer, "#tag", None),
         (2, None, None, None, None, "", None, None),
     ]
-    worded = messages([(n, "Avia", 1, 1) for n in (1, 2, 3)], sheets, Wording(first_case="{place}!"))
+    alerts = [(sheet, "Avia", 1, 1) for sheet in (1, 2, 3)]
+    worded = messages(alerts, sheets, Wording(first_case="{place}!"))
     assert dict(rows(worded, "sheet_id", "status")) == {
         1: f"Head\n\n #avia!\n\n{footer}",
         2: " #avia!\n\n",
@@ -43,9 +44,16 @@ def test_header_and_footer_are_optional_and_nothing_is_shortened():
     }
 
 
+def test_a_country_inside_a_name_gets_its_flag_on_request():
+    for loose, status in ((False, " #hongkongsar"), (True, "🇭🇰 #hongkongsar")):
+        wording = Wording(first_case="{place}", flags_inside_names=loose)
+        worded = messages([(1, "Hong Kong SAR", 1, 1)], wording=wording)
+        assert rows(worded, "status") == [(status,)]
+
+
 def test_a_channel_is_on_only_for_exactly_true():
     switches = ["true", "True", "true ", "1", "", None]
-    sheets = [(n, None, switch, "true", None, None, None, None) for n, switch in enumerate(switches)]
+    sheets = [(n, None, chat, "true", None, None, None, None) for n, chat in enumerate(switches)]
     outbox = fan_out(messages([(n, "Avia", 1, 1) for n in range(7)], sheets))
     assert outbox.count() == 14
     assert set(rows(outbox.where("enabled"), "sheet_id", "channel")) == {
@@ -58,5 +66,6 @@ def test_payloads_survive_parsing():
     sheets = [(1, None, "true", "true", 'A "quoted" \\ header', "📊", None, "image.jpg")]
     worded = messages([(1, "Hong Kong", 1, 1)], sheets)
     [(status,)] = rows(worded, "status")
-    payloads = {name: json.loads(text) for name, text in rows(fan_out(worded), "channel", "payload")}
-    assert payloads == {"chat": {"text": status}, "social": {"status": status, "media": "image.jpg"}}
+    payloads = dict(rows(fan_out(worded), "channel", "payload"))
+    assert json.loads(payloads["chat"]) == {"text": status}
+    assert json.loads(payloads["social"]) == {"status": status, "media": "image.jpg"}

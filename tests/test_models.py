@@ -28,7 +28,8 @@ def scores(result, score, *key):
 
 def with_other_values(table, cells, condition):
     """The table with different values in the given cells, where a condition holds."""
-    marked = table.join(cells.select(*CELL, F.lit(True).alias("hit")).distinct(), list(CELL), "left")
+    hits = cells.select(*CELL, F.lit(True).alias("hit")).distinct()
+    marked = table.join(hits, list(CELL), "left")
     value = F.col("rec_value")
     changed = F.when(F.col("hit") & condition, (value / 3).cast(NUMBER)).otherwise(value)
     return marked.withColumn("rec_value", changed).select(*table.columns)
@@ -65,7 +66,8 @@ def test_the_forecast_beats_repeating_the_day_before(spark, medium_dir):
     repeated = snapshot.groupBy(*SERIES, F.date_add("rec_dt", 1).alias("rec_dt")).agg(
         F.coalesce(F.sum("rec_value"), F.lit(0)).alias("naive")
     )
-    actual, predicted, naive = levels(forecast.join(repeated, list(CELL)), "actual", "predicted", "naive")
+    compared = forecast.join(repeated, list(CELL))
+    actual, predicted, naive = levels(compared, "actual", "predicted", "naive")
     assert np.abs(predicted - actual).mean() <= 0.8 * np.abs(naive - actual).mean()
 
     blind = forecast_yesterday(with_other_values(snapshot, forecast, F.lit(True)))
@@ -101,7 +103,8 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
     points = np.array(shapes["shape"].to_pylist())
     own = np.array([clusters[series] for series in rows(shapes, *SERIES, "cases")])
     centres = np.array([points[own == cluster].mean(axis=0) for cluster in range(4)])
-    assert ((points - centres[own]) ** 2).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
+    scatter = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[own]) ** 2).sum() <= 0.35 * scatter
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == own).mean() >= 0.97
 
 
@@ -120,4 +123,5 @@ def test_clusters_go_by_shape_from_fading_to_rising():
 
 @pytest.mark.parametrize("days", [8, 9, 12], ids=["no training", "one example", "no variation"])
 def test_a_steady_series_is_forecast_to_stay_steady(days):
-    assert rows(forecast_yesterday(curves({"Avia": [6] * days})), "predicted") == [(pytest.approx(6),)]
+    [(predicted,)] = rows(forecast_yesterday(curves({"Avia": [6] * days})), "predicted")
+    assert predicted == pytest.approx(6)

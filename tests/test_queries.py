@@ -12,6 +12,7 @@ from tests.helpers import assert_matches_sql, plan_of, write_tables
 QUERIES = all_queries()
 STATEMENTS = {name: name for name in QUERIES if name in sql.names()} | {
     "stream_monitor": "monitor_run",
+    "stream_monitor_from_payloads": "monitor_from_payloads",
     "stream_daily_history": "unseen_daily_values",
     "stream_home_history": "unseen_home_figures",
 }
@@ -33,7 +34,8 @@ def started(request, spark, data_dir):
     specs = [getattr(item, "callspec", None) for item in request.session.items]
     selected = {spec.params.get("query") for spec in specs if spec}
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, spark, data_dir) for name, run in QUERIES.items() if name in selected}
+    names = [name for name in QUERIES if name in selected]
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

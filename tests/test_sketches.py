@@ -32,7 +32,8 @@ def assert_finds_frequent_names(found, ledger):
 
 def test_history_size(spark, data_dir):
     by_day = defaultdict(list)
-    for poll_ts, *fact in rows(run_sql(statement("normalize_daily"), data_dir), "poll_ts", *DAILY_TUPLE):
+    exact = run_sql(statement("normalize_daily"), data_dir)
+    for poll_ts, *fact in rows(exact, "poll_ts", *DAILY_TUPLE):
         by_day[poll_ts.date()].append(tuple(fact))
     found, so_far = sorted(rows(estimates.approx_history_size(spark, data_dir))), set()
     assert [row[:2] for row in found] == sorted((day, len(facts)) for day, facts in by_day.items())

@@ -15,7 +15,7 @@ from tallywatch.operators.components import connected_components
 from tallywatch.queries import alerts, timelines
 from tallywatch.schemas import NUMBER
 from tallywatch.session import overridden
-from tests.helpers import at, bag, frame, plan_of, rows
+from tests.helpers import at, bag, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -33,7 +33,8 @@ def hot_key(rng):
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000)
-    facts = spark.range(200_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    ids = spark.range(200_000, numPartitions=8)
+    facts = ids.select(key.alias("key"), F.xxhash64("id").alias("x"))
     with overridden(spark, LARGE_TABLES):
         joined = skew.attach(facts, facts.groupBy("key").agg(F.max("x").alias("top")), ["key"])
         counted = joined.groupBy("key", F.col("x") < F.col("top")).count()
@@ -50,7 +51,8 @@ def test_a_scan_equals_a_window_over_the_whole_key():
     )
     x, window = F.col("x"), Window.partitionBy("key").orderBy("ts", "id")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    plain = [F.lag(x).over(window), F.lead(x).over(window), F.max(x).over(earlier), F.sum(x).over(earlier)]
+    plain = [F.lag(x).over(window), F.lead(x).over(window)]
+    plain += [F.max(x).over(earlier), F.sum(x).over(earlier)]
     split = [skew.previous(x), skew.following(x), skew.highest_before(x), skew.sum_before(x)]
     scanned = skew.scan(events, ["key"], ["ts", "id"], **dict(zip("abcd", split)))
     assert bag(scanned) == bag(events.select("*", *plain))
@@ -66,7 +68,7 @@ def test_runs_are_joined_across_blocks(block_size):
         end = start + len(list(run))
         expected.append((x, times[start], [*times, None][end], end - start))
         start = end
-    polls = frame("key int, poll_ts timestamp, x string", [(0, *poll) for poll in zip(times, shown)])
+    polls = frame("key int, poll_ts timestamp, x string", zip([0] * len(shown), times, shown))
     runs = skew.poll_runs(skew.sequence_polls(polls, ["key"]), ["x"], block_size)
     assert bag(runs) == Counter(expected)
 
@@ -98,7 +100,8 @@ def test_components_of_a_long_chain_a_large_star_and_a_ring():
     chain = random.Random(5).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *[(900, n) for n in range(500, 900)]]
     links += [(301, 302), (302, 303), (303, 301), (301, 302), (400, 400)]
-    expected = {n: 0 for n in range(1, 200)} | {n: 500 for n in range(501, 901)} | {302: 301, 303: 301}
+    groups = {0: range(1, 200), 500: range(501, 901), 301: [302, 303]}
+    expected = {node: root for root, nodes in groups.items() for node in nodes}
     assert bag(connected_components(frame("a int, b int", links))) == Counter(expected.items())
 
 

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ from tallywatch.plans.upkeep import compact
 from tallywatch.schemas import Table
 from tallywatch.session import overridden, side_by_side
 from tallywatch.sources.scratch import materialize, shared_folder
-from tallywatch.sources.store import MAX_LISTED_SHEETS
+from tallywatch.sources.store import MAX_LISTED_SHEETS, Store
 from tallywatch.sources.tables import SchemaError
 from tests.helpers import bag, frame, plan_of, rows
 
@@ -47,6 +48,14 @@ def test_a_table_can_be_replaced_from_itself_under_a_reader(store):
     assert (before.count(), rows(store.read(NOTES))) == (2, [(2, "b")])
 
 
+def test_a_copied_store_stands_on_its_own(spark, store, tmp_path):
+    append(store, BY_TEXT, (1, "a"))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "a copy")))
+    assert rows(copy.read(BY_TEXT)) == [(1, "a")]
+    assert set(copy.read(BY_TEXT).inputFiles()).isdisjoint(store.read(BY_TEXT).inputFiles())
+    assert copy.unused_folders(BY_TEXT) == []
+
+
 def test_a_run_that_another_overtook_publishes_nothing(store):
     with pytest.raises(FileExistsError), store.run() as slow:
         slow.append(NOTES, frame(NOTES, [(1, "slow")]))
@@ -71,13 +80,18 @@ def test_a_run_over_few_sheets_reads_only_theirs(store):
         assert run.stored(NOTES).count() == len(sheets)
 
 
-def test_compaction_keeps_the_rows(store):
+def test_compaction_keeps_the_rows_and_rewrites_only_new_files(store):
     for n in range(3):
         append(store, BY_TEXT, (n, "a"), (n, "b"))
     before = bag(store.read(BY_TEXT))
     compact(store, [BY_TEXT])
     assert bag(store.read(BY_TEXT)) == before
-    assert len(store.read(BY_TEXT).inputFiles()) == 2
+    merged = set(store.read(BY_TEXT).inputFiles())
+    assert len(merged) == 2
+
+    append(store, BY_TEXT, (3, "a"), (3, "b"))
+    compact(store, [BY_TEXT])
+    assert merged < set(store.read(BY_TEXT).inputFiles())
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_run(spark, store):

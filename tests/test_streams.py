@@ -3,6 +3,7 @@
 import random
 import time
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from tallywatch.plans.startup import create_tables
 from tallywatch.queries.sql import statement
 from tallywatch.schemas import DAILY_GRID, FETCH_LOG, HOME_GRID, LEDGER, PAYLOADS, SEND_LOG
 from tallywatch.sources.tables import stream_table
-from tallywatch.streaming import deliveries, fetches, ledger, monitor, threads
+from tallywatch.streaming import deliveries, fetches, ledger, monitor, runner, threads
 from tallywatch.streaming.runner import CATCH_UP
 from tests.helpers import (
     TODAY,
@@ -68,7 +69,8 @@ def feed(spark, store, landing):
             write_tables(landing, {table: parts[n] for table, parts in waves.items()})
             streams = [stream_table(spark, landing, table) for table in waves]
             if crash and n == 1:
-                with stopped_after_publishing(), pytest.raises(StreamingQueryException, match="Stopped"):
+                crashes = pytest.raises(StreamingQueryException, match="Stopped")
+                with stopped_after_publishing(), crashes:
                     start(*streams, store, interval=CATCH_UP).awaitTermination()
             start(*streams, store, interval=CATCH_UP).awaitTermination()
 
@@ -78,7 +80,7 @@ def feed(spark, store, landing):
 def test_the_streaming_monitor_ends_with_the_tables_of_one_batch_run(
     feed, store, landing, messy, monitored, monkeypatch
 ):
-    monkeypatch.setattr(monitor, "SNAPSHOT_WRITES_KEPT", 2)
+    monkeypatch.setattr(runner, "FOLDERS_BEFORE_COMPACTION", 2)
     grids = (DAILY_GRID, HOME_GRID)
     write_tables(landing, {table: values for table, values in messy.items() if table not in grids})
     feed(
@@ -102,6 +104,13 @@ def test_the_monitor_picks_up_polls_while_it_runs(store, landing, messy):
     assert bag(store.read(schemas.OUTBOX), "status") == {("First case reported in  #avia.",): 2}
 
 
+def test_the_monitor_on_raw_replies(feed, store, messy, messy_dir):
+    waves = with_first_wave_again(in_waves(messy[PAYLOADS], lambda row: row[2]))
+    feed(partial(monitor.start_payload_monitor, data_dir=messy_dir), {PAYLOADS: waves})
+    outbox = store.read(schemas.OUTBOX).drop("post_id", "media", "payload")
+    assert_matches_sql(outbox, "monitor_from_payloads", messy_dir)
+
+
 def test_payloads_in_any_order(feed, store, messy, messy_dir):
     feed(monitor.start_ingest, {PAYLOADS: scattered(messy[PAYLOADS])})
     assert_matches_sql(store.read(schemas.PAYLOAD_RECEIPTS), "stream_payloads", messy_dir)
@@ -169,3 +178,18 @@ def test_attempts_may_come_before_their_posts(feed, store, messy, messy_dir):
     waves = {table: scattered(messy[table]) for table in (LEDGER, SEND_LOG)}
     feed(deliveries.start_deliveries, waves, crash=False)
     assert_matches_sql(deliveries.read_deliveries(store), "stream_delivery_join", messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("start", "tables", "per_row_state"),
+    [
+        (fetches.start_fetch_health, [FETCH_LOG], {"dedupe"}),
+        (deliveries.start_deliveries, [LEDGER, SEND_LOG], {"dedupe", "symmetricHashJoin"}),
+    ],
+)
+def test_a_bound_on_lateness_frees_state(spark, store, messy_dir, start, tables, per_row_state):
+    streams = [stream_table(spark, messy_dir, table) for table in tables]
+    stream = start(*streams, store, max_lateness=timedelta(hours=1), interval=CATCH_UP)
+    stream.awaitTermination()
+    states = stream.lastProgress.stateOperators
+    assert {state.operatorName for state in states if state.numRowsRemoved > 0} == per_row_state
