@@ -41,7 +41,7 @@ def broadcast_if_few(lookup: DataFrame, n_rows: int) -> DataFrame:
 
 
 class Neighbour(NamedTuple):
-    """The ``value`` of an adjacent row, which lies in another block for rows on ``edge``."""
+    """The ``value`` of an adjacent row, which lies in another hour for rows on ``edge``."""
 
     value: Column
     shift: Callable[[Column], Column]

@@ -109,22 +109,26 @@ def outliers(daily_history: DataFrame, min_values: int = 7, spreads: int = 10) -
     constant series doesn't flag every small step.
     """
     filled = daily_history.where(F.col("rec_value") != 0)
-    values = filled.groupBy(*SERIES, F.col("rec_value").alias("value")).agg(F.count("*").alias("n"))
-    centres = materialize(
+    value = F.col("rec_value").alias("value")
+    values = materialize(filled.groupBy(*SERIES, value).agg(F.count("*").alias("n")))
+    centres = (
         lower_median(values, SERIES)
         .where(F.col("n_values") >= min_values)
         .select(*SERIES, F.col("median").alias("median_value"))
     )
-    centred = attach(filled, centres, SERIES, "inner")
-    deviation = F.abs(F.col("rec_value") - F.col("median_value"))
-    deviations = centred.groupBy(*SERIES, deviation.alias("value")).agg(F.count("*").alias("n"))
-    usual = lower_median(deviations, SERIES).select(
-        *SERIES, F.greatest("median", F.lit(1).cast(NUMBER)).alias("spread")
+    centred, median = (*SERIES, "median_value"), F.col("median_value")
+    deviations = materialize(
+        attach(values, centres, SERIES, "inner")
+        .groupBy(*centred, F.abs(F.col("value") - median).alias("value"))
+        .agg(F.sum("n").alias("n"))
+    )
+    usual = lower_median(deviations, centred).select(
+        *centred, F.greatest("median", F.lit(1).cast(NUMBER)).alias("spread")
     )
     return (
-        attach(centred, usual, SERIES)
-        .where(deviation > F.try_multiply("spread", F.lit(spreads)))
-        .select("id", *DAILY_TUPLE, "median_value", "spread")
+        attach(filled, usual, SERIES)
+        .where(F.abs(F.col("rec_value") - median) > F.try_multiply("spread", F.lit(spreads)))
+        .select("id", *DAILY_TUPLE, median, "spread")
     )
 
 

@@ -13,9 +13,14 @@ from tallywatch.sources.scratch import materialize
 
 ENTRY = ("rec_dt", "rec_territory", "rec_value")
 
-# Sheets with a similarity of 0.6 agree in some band with a chance of 1 - (1 - 0.6^3)^24 = 99.7%.
-BANDS = 24
-HASHES_PER_BAND = 3
+# Each MinHash band gives a bucket per length. Short ones catch nearly every similar pair; long ones
+# stay small when thousands of sheets have their most popular lines in common.
+BANDS = 48
+HASHES_PER_BAND = 8
+BUCKET_LENGTHS = (3, 5, HASHES_PER_BAND)
+
+# One bit of every hash estimates a similarity with a standard error of about this much.
+ESTIMATE_ERROR = 0.05
 
 
 def entries(snapshot: DataFrame) -> DataFrame:
@@ -82,9 +87,11 @@ def near_duplicates(snapshot: DataFrame, min_similarity: float = 0.5) -> DataFra
     The search is approximate and the reported similarity exact. MinHash bands put similar sheets
     in one bucket. One partner is all that a sheet needs, so each is paired with its buckets' first
     and last sheets rather than with all: a thousand copies of a sheet make two thousand pairs.
+    Sheets whose best partner is only just similar enough may be missed.
     """
     held = materialize(entries(snapshot))
-    pairs = materialize(_candidate_pairs(held, min_similarity))
+    signatures = materialize(_signatures(held))
+    pairs = materialize(_promising(_bucket_pairs(signatures), signatures, min_similarity))
     n_shared = F.col("count")
     similarity = n_shared / (F.col("n_entries") + F.col("n_other") - n_shared)
     in_other = held.withColumnRenamed("sheet_id", "other_id")
@@ -104,25 +111,51 @@ def near_duplicates(snapshot: DataFrame, min_similarity: float = 0.5) -> DataFra
     )
 
 
-def _candidate_pairs(held: DataFrame, min_similarity: float) -> DataFrame:
-    minima = [F.min(F.xxhash64("entry", "band", F.lit(n))) for n in range(HASHES_PER_BAND)]
-    buckets = materialize(
+def _signatures(held: DataFrame) -> DataFrame:
+    """Each sheet's ``n_entries``, its fixed number of ``buckets``, and one bit of each hash."""
+    hashes = [f"hash_{n}" for n in range(HASHES_PER_BAND)]
+    low_bits = [F.call_function("shiftleft", F.col(name).bitwiseAND(1), "band") for name in hashes]
+    buckets = F.array(*[F.xxhash64(*hashes[:length]) for length in BUCKET_LENGTHS])
+    return (
         held.select("sheet_id", F.xxhash64(*ENTRY).alias("entry"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .withColumn("seed", F.xxhash64("entry", "band"))
         .groupBy("sheet_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"), F.count("*").alias("n_entries"))
+        .agg(
+            F.count("*").alias("n_entries"),
+            *[F.min(F.xxhash64("seed", F.lit(n))).alias(name) for n, name in enumerate(hashes)],
+        )
+        .groupBy("sheet_id", "n_entries")
+        .agg(
+            F.flatten(F.collect_list(buckets)).alias("buckets"),
+            F.array(*map(F.bit_or, low_bits)).alias("bits"),
+        )
     )
-    other = F.struct(F.col("sheet_id").alias("other_id"), F.col("n_entries").alias("n_other"))
+
+
+def _bucket_pairs(signatures: DataFrame) -> DataFrame:
+    members = signatures.select("sheet_id", F.explode("buckets").alias("bucket"))
     ends = (
-        buckets.groupBy("bucket")
-        .agg(F.array(F.min(other), F.max(other)).alias("ends"), F.count("*").alias("n_sheets"))
-        .where(F.col("n_sheets") > 1)
+        members.groupBy("bucket")
+        .agg(F.min("sheet_id").alias("first_id"), F.max("sheet_id").alias("last_id"))
+        .where(F.col("first_id") < F.col("last_id"))
     )
-    sizes = ("n_entries", "n_other")
-    sizes_allow = F.least(*sizes) >= min_similarity * F.greatest(*sizes)
     return (
-        attach(buckets, ends, ["bucket"], "inner")
-        .select("sheet_id", "n_entries", F.inline("ends"))
-        .where((F.col("sheet_id") != F.col("other_id")) & sizes_allow)
+        attach(members, ends, ["bucket"])
+        .select("sheet_id", F.explode(F.array("first_id", "last_id")).alias("other_id"))
+        .where(F.col("sheet_id") != F.col("other_id"))
         .distinct()
     )
+
+
+def _promising(pairs: DataFrame, signatures: DataFrame, min_similarity: float) -> DataFrame:
+    own = signatures.select("sheet_id", "n_entries", "bits")
+    other = own.toDF("other_id", "n_other", "other_bits")
+    words = [F.col("bits")[n].bitwiseXOR(F.col("other_bits")[n]) for n in range(HASHES_PER_BAND)]
+    # A bit differs in half of the hashes on which two sheets disagree.
+    estimate = 1 - 2 * sum(map(F.bit_count, words)) / (BANDS * HASHES_PER_BAND)
+    return (
+        attach(attach(pairs, own, SHEET), other, ["other_id"])
+        .where(estimate >= min_similarity - ESTIMATE_ERROR)
+        .drop("bits", "other_bits")
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import or_zero
@@ -217,7 +217,7 @@ def backtest(cases: DataFrame, windows_minutes: Sequence[int], limits: Sequence[
         for minutes in windows_minutes
     }
 
-    def outcome(minutes: int, limit: int):
+    def outcome(minutes: int, limit: int) -> Column:
         n = F.col(f"posts_{minutes}")
         return F.struct(
             F.lit(minutes).alias("window_minutes"),

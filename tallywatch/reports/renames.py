@@ -1,6 +1,6 @@
 """Following territories through renames, which otherwise split their history and alert again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.comparison import comparison_roles
@@ -43,7 +43,7 @@ def name_groups(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
     """
     names = materialize(territory_lines(grid, layout).select(*GRID_ROW, "rec_territory"))
 
-    def node(name: str):
+    def node(name: str) -> Column:
         return F.struct("sheet_id", F.col(name).alias("name"))
 
     groups = connected_components(

@@ -148,13 +148,21 @@ def revised_cells(daily_history: DataFrame) -> DataFrame:
 
 
 def revisions_by_delay(daily_history: DataFrame) -> DataFrame:
-    """Over all sheets, the cases added to and removed from each date, by days of delay."""
-    rows = daily_history.where(F.col("rec_value").isNotNull())
-    step = F.col("rec_value") - F.col("before.rec_value")
+    """Over all sheets, the cases added to and removed from each date, by days of delay.
+
+    Values stored at one moment come from repeated lines, not from a revision. So only a moment's
+    first value is compared, with the last of the moment before.
+    """
+    moments = (
+        daily_history.where(F.col("rec_value").isNotNull())
+        .groupBy(*CELL, "ts")
+        .agg(F.min_by("rec_value", "id").alias("first"), F.max_by("rec_value", "id").alias("last"))
+    )
+    step = F.col("first") - F.col("before")
     by_delay = Window.partitionBy("rec_dt").orderBy("delay_days")
     return (
-        scan(rows, CELL, ["ts", "id"], before=previous(F.struct("ts", "rec_value")))
-        .where((F.col("ts") != F.col("before.ts")) & (step != 0))
+        scan(moments, CELL, ["ts"], before=previous(F.col("last")))
+        .where(step != 0)
         .groupBy("rec_dt", F.datediff(utc_date("ts"), "rec_dt").alias("delay_days"))
         .agg(
             F.count("*").alias("n_revisions"),

@@ -8,32 +8,47 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results depend on none of these.
-DEFAULT_SETTINGS = {
+# Results depend on none of these settings. The first ones cannot change once a session has started.
+START_UP_SETTINGS = {
+    # Every batch of a stream builds the same plans again, from several hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Adaptive execution is what splits hot keys in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where the lookup's share of each task is this small, wide rows are joined without sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Polls compress about thirtyfold, so a few megabytes of them are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Every batch of a stream builds the same plans again, from several hundred generated classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. On a cluster, leave ``master`` to spark-submit."""
+    """A session with the recommended settings. SQL settings that the cluster makes are kept.
+
+    On a cluster, leave ``master`` to spark-submit.
+    """
     builder = SparkSession.builder.appName("tallywatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in not_yet_set(spark, SQL_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that nobody has chosen a value for."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -12,6 +12,8 @@ from tallywatch.sources import files
 from tallywatch.sources.tables import empty_table
 
 _LINE_SCHEMA = "sheet_id bigint, poll_micros bigint, body string, damaged string, tab string"
+# Unless told otherwise, the JSON parser gives up on a string of over 20 million characters.
+_LINE_OPTIONS = {"columnNameOfCorruptRecord": "damaged", "maxStringLen": 2**31 - 1}
 _LANDED = Table(
     "landed",
     "sheet_id bigint, tab string, poll_ts timestamp, body string, file_name string, intact boolean",
@@ -36,7 +38,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """
     if files.last_matching(spark, f"{folder}/tab=*/[!_.]*") is None:
         return empty_table(spark, _LANDED)
-    lines = spark.read.schema(_LINE_SCHEMA).json(folder, columnNameOfCorruptRecord="damaged")
+    lines = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).json(folder)
     addressed = F.col("sheet_id").isNotNull() & F.col("poll_micros").isNotNull()
     return lines.select(
         "sheet_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.plans.upkeep import compact
-from tallywatch.session import overridden
+from tallywatch.session import not_yet_set, overridden
 from tallywatch.sources.store import Store
 
 POLLING_INTERVAL = timedelta(seconds=60)
@@ -45,9 +45,7 @@ def launch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
-    conf = store.spark.conf
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-    with overridden(store.spark, unset):
+    with overridden(store.spark, not_yet_set(store.spark, _STATE_SETTINGS)):
         return writer.option("checkpointLocation", store.progress_folder(name)).start()
 
 
