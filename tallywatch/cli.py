@@ -23,7 +23,9 @@ from tallywatch.streaming.runner import CATCH_UP, POLLING_INTERVAL
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the polls in the input to the store, and write their messages to its outbox."""
     watcher = Monitor.start(Store(spark, args.store), args.input, _settings(args))
-    if args.from_payloads:
+    if args.from_landing:
+        watcher.apply_landing(args.from_landing)
+    elif args.from_payloads:
         watcher.apply_payloads(read_table(spark, args.input, PAYLOADS))
     else:
         watcher.apply_grids(*read_tables(spark, args.input, DAILY_GRID, HOME_GRID))
@@ -102,7 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
     batch, stream, restart = (add(run, "input", "store") for run in (monitor, watch, resume))
     for command in (batch, stream, restart):
         _add_rule_options(command)
-    for command in (batch, stream):
+    source = batch.add_mutually_exclusive_group()
+    source.add_argument("--from-landing", metavar="FOLDER", help="read replies from JSON files")
+    for command in (source, stream):
         command.add_argument("--from-payloads", action="store_true", help="read replies, not grids")
     stream.add_argument(
         "--interval",

@@ -9,13 +9,14 @@ from tallywatch.operators.changes import snapshot_changes
 from tallywatch.operators.messages import fan_out, with_status
 from tallywatch.operators.stamps import stamp_snapshot_changes
 from tallywatch.plans import daily, home
-from tallywatch.plans.ingest import take_in
+from tallywatch.plans.ingest import scan_landing, take_in
 from tallywatch.plans.snapshots import DAILY
 from tallywatch.plans.startup import create_tables
 from tallywatch.schemas import COUNTRY_ALIASES, LEDGER, OUTBOX, POLL, SHEETS
 from tallywatch.session import side_by_side
 from tallywatch.settings import DEFAULTS, MonitorSettings
 from tallywatch.sources.aliases import iso_aliases
+from tallywatch.sources.scratch import materialized
 from tallywatch.sources.store import Run, Store
 from tallywatch.sources.tables import empty_table, has_table, read_table
 
@@ -59,8 +60,12 @@ class Monitor:
     def apply_payloads(self, payloads: DataFrame) -> None:
         """Apply raw replies of the tabs ``daily`` and ``home``. A failed fetch is no poll."""
         with self.store.run(sheets_of=payloads) as run:
-            rows = take_in(run, payloads)
-            self._apply(run, rows.where("tab = 'daily'"), rows.where("tab = 'home'"))
+            self._apply(run, *_by_tab(take_in(run, payloads)))
+
+    def apply_landing(self, folder: str) -> None:
+        """Apply everything in a landing area of JSON files, listing what is corrupt."""
+        with materialized(scan_landing(self.store, folder)) as rows:
+            self.apply_grids(*_by_tab(rows))
 
     def announce_snapshot(self) -> None:
         """Put the stored snapshot's alerts in the outbox, unless they are there already.
@@ -102,3 +107,7 @@ class Monitor:
 
     def _addressed(self, alerts: DataFrame) -> DataFrame:
         return fan_out(with_status(alerts, self.aliases, self.sheets, self.settings.wording))
+
+
+def _by_tab(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("tab = 'daily'"), rows.where("tab = 'home'")

@@ -1,8 +1,11 @@
+import json
+
 import pytest
 
 from tallywatch import schemas
 from tallywatch.cli import build_parser, main
-from tests.helpers import at, bag, daily_poll, rows, write_tables
+from tallywatch.sources.landing import write_landing
+from tests.helpers import at, bag, daily_poll, frame, rows, write_tables
 
 
 @pytest.fixture
@@ -24,6 +27,15 @@ def test_rule_options_reach_the_monitor(store, input_dir, command):
     }
 
 
+def test_from_landed_json_files(store, tmp_path):
+    cells = [row[3] for row in daily_poll(at("09:00"), ["3/17/24"], ["Chile", "1"])]
+    reply = (1, "daily", at("09:00"), json.dumps({"values": cells}))
+    landing = str(tmp_path / "landing")
+    write_landing(frame(schemas.PAYLOADS, [reply]), landing)
+    main(["monitor", "--input", str(tmp_path), "--store", store.root, "--from-landing", landing])
+    assert bag(store.read(schemas.OUTBOX), "status") == {("First case reported in 🇨🇱 #chile.",): 2}
+
+
 def test_from_an_empty_store_to_a_report(spark, store, input_dir, tmp_path):
     exported, report = str(tmp_path / "exported"), str(tmp_path / "report")
     for command in ("bootstrap", "resume", "monitor"):

@@ -1,5 +1,6 @@
-from datetime import date
-from decimal import Decimal
+import random
+from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,19 @@ def test_what_is_no_number_counts_as_zero():
     assert_maps(read_count, dict.fromkeys(junk, 0))
 
 
+def test_random_texts_are_read_as_decimal_arithmetic_reads_them():
+    def exactly(text):
+        try:
+            number = Decimal(text.replace(",", ""))
+            return number.quantize(Decimal("1e-6"), ROUND_HALF_UP, Context(prec=38))
+        except InvalidOperation:
+            return 0
+
+    rng, pieces = random.Random(1), [*"0159", "000000", "4999999", "9" * 16, *"+-.,eE \t"]
+    texts = {"".join(rng.choices(pieces, k=rng.randint(1, 7))) for _ in range(30_000)}
+    assert_maps(lambda cell: read_count(cell, ","), {text: exactly(text) for text in texts})
+
+
 def test_blank_covers_unicode_white_space():
     assert_maps(is_blank, {"": True, " \t\n": True, "\u00a0\u2003": True, "x\n": False, None: None})
 
@@ -87,6 +101,15 @@ def test_strict_labels():
     assert_maps(strict_date, good | dict.fromkeys(bad) | {"1/1/99": date(2099, 1, 1)})
 
 
+def test_every_day_near_the_poll_survives_being_written_and_read():
+    days = [TODAY + timedelta(days=n) for n in range(-180, 180)]
+    strict = ["{0}", "{0.month}/{0.day}/{0.year}", "{0:%m/%d/%y}"]
+    assert_maps(strict_date, {style.format(day): day for style in strict for day in days})
+    free = [*strict, "{0:%A, %d %B %Y}", "{0:%b} {0.day}", "{0.month}/{0.day}", "{0:%Y%m%d}"]
+    labels = {style.format(day): day for style in free for day in days}
+    assert_maps(lambda label: guess_date(label, F.lit(TODAY))["date"], labels)
+
+
 def test_free_form_labels():
     same_day = ["Mar 17", "17 March 2024", "March 17th, 2024", "Sun, 17 Mar 24", "17-Mar-24"]
     same_day += ["2024 Mar 17", "17th of March", "17MAR2024", "17/3/2024", "17.03.24", "3-17-2024"]

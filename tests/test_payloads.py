@@ -62,6 +62,7 @@ def test_landed_files_give_the_same_grid_rows(spark, store, messy_dir, tmp_path)
 
 def test_corrupt_landings_are_listed_with_their_file(store, tmp_path):
     landing = tmp_path / "landing"
+    # A cut-off reply and a torn file, both made up for the test.
     write_landing(payloads([GOOD, '{"values": [["cut']), str(landing))
     (landing / "tab=daily" / "torn.json").write_text('{"sheet_id": 5, "poll_mi\n{"body": "{}"}\n')
 
