@@ -27,12 +27,14 @@ from tallywatch.schemas import (
     SEND_LOG,
     Table,
 )
+from tallywatch.sources import files
 from tallywatch.sources.store import Store
-from tallywatch.sources.tables import stream_table
+from tallywatch.sources.tables import stream_table, table_path
 from tallywatch.streaming import deliveries, fetches, ledger, monitor, threads
 from tallywatch.streaming.runner import CATCH_UP
 
 FILES_PER_BATCH = 1_000
+INPUT_BYTES_PER_STATE_PARTITION = 64 * 2**20
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,8 @@ def stream_late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and response times per tab and hour, kept current over the stream of fetches."""
     store, log = Store.scratch(spark), _in_batches(spark, data_dir, FETCH_LOG)
-    fetches.start_fetch_health(log, store, interval=CATCH_UP).awaitTermination()
+    n = _state_partitions(spark, data_dir, FETCH_LOG)
+    fetches.start_fetch_health(log, store, state_partitions=n, interval=CATCH_UP).awaitTermination()
     return store.read(FETCH_HEALTH)
 
 
@@ -111,9 +114,17 @@ def stream_delivery_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that went out within ten minutes, from the streams of posts and attempts."""
     store = Store.scratch(spark)
     posts, attempts = _in_batches(spark, data_dir, LEDGER), _in_batches(spark, data_dir, SEND_LOG)
-    deliveries.start_deliveries(posts, attempts, store, interval=CATCH_UP).awaitTermination()
+    n = _state_partitions(spark, data_dir, LEDGER, SEND_LOG)
+    deliveries.start_deliveries(
+        posts, attempts, store, state_partitions=n, interval=CATCH_UP
+    ).awaitTermination()
     return deliveries.read_deliveries(store)
 
 
 def _in_batches(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return stream_table(spark, data_dir, table, FILES_PER_BATCH)
+
+
+def _state_partitions(spark: SparkSession, data_dir: str, *tables: Table) -> int:
+    size = sum(files.size_in_bytes(spark, table_path(data_dir, table)) for table in tables)
+    return max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)

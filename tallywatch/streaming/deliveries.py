@@ -11,7 +11,7 @@ from tallywatch.schemas import Table
 from tallywatch.sources import files
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import empty_table
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch, up_to
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, state_on_disk, up_to
 
 DEADLINE = timedelta(minutes=10)
 
@@ -60,12 +60,14 @@ def start_deliveries(
     store: Store,
     deadline: timedelta = DEADLINE,
     max_lateness: timedelta | None = None,
+    state_partitions: int | None = None,
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
     """Append :func:`prompt_deliveries` to a folder in the store, exactly once."""
     posts, attempts = up_to(posts, "ts", max_lateness), up_to(attempts, "sent_ts", max_lateness)
     writer = prompt_deliveries(posts, attempts, deadline).writeStream.format("parquet")
-    return launch(writer.option("path", _folder(store)), store, "deliveries", interval)
+    with state_on_disk(store.spark, state_partitions):
+        return launch(writer.option("path", _folder(store)), store, "deliveries", interval)
 
 
 def read_deliveries(store: Store) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.clock import hour_start
 from tallywatch.schemas import FETCH_HEALTH
 from tallywatch.sources.store import Store
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch, up_to
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, state_on_disk, up_to
 
 TOO_MANY_REQUESTS = 429
 
@@ -34,6 +34,7 @@ def start_fetch_health(
     fetch_log: DataFrame,
     store: Store,
     max_lateness: timedelta | None = None,
+    state_partitions: int | None = None,
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
     """Keep the store's table of :func:`hourly_health` current. By default no row is too late.
@@ -47,4 +48,5 @@ def start_fetch_health(
 
     health = hourly_health(up_to(fetch_log, "poll_ts", max_lateness))
     writer = health.writeStream.outputMode("complete").foreachBatch(publish)
-    return launch(writer, store, "fetch_health", interval)
+    with state_on_disk(store.spark, state_partitions):
+        return launch(writer, store, "fetch_health", interval)

@@ -1,9 +1,10 @@
 """What all streams share: triggers, saved progress and the handling of a batch."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.plans.upkeep import compact
@@ -45,8 +46,19 @@ def launch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
-    with overridden(store.spark, not_yet_set(store.spark, _STATE_SETTINGS)):
-        return writer.option("checkpointLocation", store.progress_folder(name)).start()
+    return writer.option("checkpointLocation", store.progress_folder(name)).start()
+
+
+def state_on_disk(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """The settings under which to start a stream that keeps state in Spark's own operators.
+
+    The state stays split into as many ``partitions`` as it first had, by default as many as a
+    shuffle. Adaptive execution cannot change that, and each costs time in every batch.
+    """
+    settings = not_yet_set(spark, _STATE_SETTINGS)
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return overridden(spark, settings)
 
 
 def for_each_batch(
