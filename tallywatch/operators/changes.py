@@ -18,6 +18,8 @@ from tallywatch.settings import REVISION_WINDOW
 
 CHANGE_REASONS = ("new", "raised")
 
+CELL_POLL = (*CELL, "poll_ts")
+
 
 def high_water(ledger: DataFrame) -> DataFrame:
     """Each cell's highest ``posted_value`` and latest ``posted_ts``, which may be of two posts."""
@@ -71,31 +73,41 @@ def rises(cases: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     microseconds, between two rises of its cell so far. Facts of one poll don't see each other.
 
     Only a value's first sighting can be a rise, so polls that repeat it are merged before the
-    shuffle. The window then holds the distinct values that one cell showed on one day.
+    shuffle, and so are repeated lines. The window then has one row for each poll of a single day
+    that edited the cell.
     """
     sightings = cases.groupBy(*DAILY_TUPLE, "row_idx", "col_idx").agg(
         F.min("poll_ts").alias("poll_ts")
     )
+    peaks = poll_peaks(sightings)
     if marks is None:
-        marked = sightings.withColumns(
+        marked = peaks.withColumns(
             {"posted_value": F.lit(None).cast(NUMBER), "posted_ts": F.lit(None).cast("timestamp")}
         )
     else:
-        marked = sightings.join(marks, list(CELL), "left")
-
-    up_to_now = Window.partitionBy(*CELL).orderBy("poll_micros")
-    earlier_polls = up_to_now.rangeBetween(Window.unboundedPreceding, -1)
-    previous = F.col("previous_value")
-    last_post = F.greatest("posted_ts", F.max("poll_ts").over(earlier_polls))
-    return (
-        marked.withColumn("poll_micros", F.unix_micros("poll_ts"))
-        .withColumn(
-            "previous_value", F.greatest("posted_value", F.max("rec_value").over(earlier_polls))
-        )
-        .where(previous.isNull() | (F.col("rec_value") > previous))
-        .withColumn("wait", F.when(previous.isNotNull(), micros_between(last_post, "poll_ts")))
-        .select(*sightings.columns, previous, F.max("wait").over(up_to_now).alias("longest_wait"))
+        marked = peaks.join(marks, list(CELL), "left")
+
+    up_to_now = Window.partitionBy(*CELL).orderBy("poll_ts")
+    earlier_peak = F.max("peak").over(up_to_now.rowsBetween(Window.unboundedPreceding, -1))
+    last_post = F.greatest("posted_ts", F.lag("poll_ts").over(up_to_now))
+    wait = F.when(F.col("previous_value").isNotNull(), micros_between(last_post, "poll_ts"))
+    rising_polls = (
+        marked.withColumn("previous_value", F.greatest("posted_value", earlier_peak))
+        .where(_exceeds_previous("peak"))
+        .withColumn("wait", wait)
+        .select(*CELL_POLL, "previous_value", F.max("wait").over(up_to_now).alias("longest_wait"))
     )
+    return above_previous(sightings, rising_polls)
+
+
+def poll_peaks(cases: DataFrame) -> DataFrame:
+    """Each cell's ``peak`` in each poll: its highest value, if its territory is listed twice."""
+    return cases.groupBy(*CELL_POLL).agg(F.max("rec_value").alias("peak"))
+
+
+def above_previous(cases: DataFrame, chosen_polls: DataFrame) -> DataFrame:
+    """The cases in the chosen polls of each cell that exceed that poll's ``previous_value``."""
+    return attach(cases, chosen_polls, CELL_POLL, "inner").where(_exceeds_previous("rec_value"))
 
 
 def within(window: timedelta) -> Column:
@@ -112,3 +124,8 @@ def replay(
     window never posts again, so its posts are its rises up to the first one that came too late.
     """
     return rises(cases, marks).where(within(window)).drop("longest_wait")
+
+
+def _exceeds_previous(value: str) -> Column:
+    previous = F.col("previous_value")
+    return previous.isNull() | (F.col(value) > previous)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import micros, micros_between
+from tallywatch.operators.changes import above_previous, poll_peaks
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import CELL, DAILY_TUPLE, NUMBER
 from tallywatch.settings import REVISION_WINDOW
@@ -36,7 +37,7 @@ def replay_with_cooldown(
     if cooldown <= timedelta(0):
         raise ValueError("the cooldown must be longer than zero")
     facts = materialize(cases.select(*DAILY_TUPLE, "poll_ts"))
-    peaks = facts.groupBy(*CELL, "poll_ts").agg(F.max("rec_value").alias("peak"))
+    peaks = poll_peaks(facts)
     busy = facts.groupBy(*CELL).count().where(F.col("count") > max_folded).select(*CELL)
     if busy.isEmpty():
         posting = _fold(peaks, cooldown)
@@ -44,12 +45,7 @@ def replay_with_cooldown(
         posting = _fold(attach(peaks, busy, CELL, "anti"), cooldown).unionByName(
             _advance(attach(peaks, busy, CELL, "semi"), cooldown)
         )
-    previous = F.col("previous_value")
-    return (
-        attach(facts, posting, [*CELL, "poll_ts"], "inner")
-        .where(previous.isNull() | (F.col("rec_value") > previous))
-        .select(*facts.columns)
-    )
+    return above_previous(facts, posting).select(*facts.columns)
 
 
 def _may_post(poll: Column, last_post: Column, cooldown: timedelta) -> Column:

@@ -164,7 +164,7 @@ class Run:
         ``within`` is a condition that all their keys meet, which spares reading the other keys.
         """
         seen = self.stored(table) if within is None else self.stored(table).where(within)
-        return self.append(table, rows.join(seen.select(*key), list(key), "anti"))
+        return self.append(table, rows.join(seen.select(*key).distinct(), list(key), "anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make rows the table's whole content, and return them as read back."""

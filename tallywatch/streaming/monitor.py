@@ -43,7 +43,12 @@ def start_monitor(
     def apply(batch: DataFrame) -> None:
         is_daily = F.col("is_daily")
         monitor = Monitor.start(store, data_dir, settings)
-        monitor.apply_grids(batch.where(is_daily), batch.where(~is_daily))
+        # Filters don't reach a batch's files, so each look at one tab would read both again.
+        batch.persist()
+        try:
+            monitor.apply_grids(batch.where(is_daily), batch.where(~is_daily))
+        finally:
+            batch.unpersist()
 
     create_tables(store, data_dir)
     return for_each_batch(tab(DAILY_GRID).union(tab(HOME_GRID)), store, "monitor", apply, interval)

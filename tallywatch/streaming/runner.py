@@ -68,17 +68,13 @@ def for_each_batch(
     apply: Callable[[DataFrame], object],
     interval: timedelta | None,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch, read once, to ``apply``.
+    """Start a stream that hands each batch to ``apply``, and keeps the store compact.
 
     After a stop Spark may hand over the last batch again, which must then change nothing.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch)
-        finally:
-            batch.unpersist()
+        apply(batch)
         compact(store, min_folders=FOLDERS_BEFORE_COMPACTION)
 
     return launch(stream.writeStream.foreachBatch(handle), store, name, interval)

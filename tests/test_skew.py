@@ -115,3 +115,10 @@ def test_the_ledger_is_cut_by_date_at_its_scan(spark, small_dir):
 def test_leaders_are_cut_before_their_shuffle(spark, small_dir):
     plan = plan_of(timelines.top_territories(spark, small_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_a_replay_reads_the_lines_once(spark, small_dir):
+    outcomes = alerts.rule_backtest(spark, small_dir)
+    outcomes.collect()
+    executed = plan_of(outcomes).partition("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan" in line and "cells#" in line for line in executed) == 1
