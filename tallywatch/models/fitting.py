@@ -77,7 +77,7 @@ def classify(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     n, n_ones = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_ones in (0, n):
         return scored.withColumn("chance", F.lit((n_ones + 1) / (n + 2)))
-    model = LogisticRegression(regParam=RIDGE).fit(training)
+    model = LogisticRegression(regParam=RIDGE, tol=1e-4).fit(training)
     chance = F.round(vector_to_array("probability")[1], DECIMALS)
     return model.transform(scored).withColumn("chance", chance)
 

@@ -205,7 +205,7 @@ class DailyPolls:
             .groupBy(*in_stretch)
             .agg(F.collect_set("poll_ts").alias("wanted_at"))
         )
-        lines = attach(self.lines(), asked, in_stretch, "inner").withColumn(
+        lines = attach(self.lines(), asked, in_stretch).withColumn(
             "shown_at", F.array_intersect("shown_at", "wanted_at")
         )
         return (

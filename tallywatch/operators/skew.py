@@ -25,7 +25,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     Spark leaves a skewed join alone when one side is an aggregate on the join keys, or when the
     next step reuses the join's partitioning. Joining on a hash of the keys as well gives the join
     shuffles of its own, which rules out both. A lookup under the broadcast threshold is still
-    broadcast.
+    broadcast. Only an inner join may broadcast ``rows`` instead, which look small if they compress.
     """
     route = F.hash(*keys)
     return (

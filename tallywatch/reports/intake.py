@@ -125,6 +125,7 @@ def cell_kinds(polls: DailyPolls) -> DataFrame:
         .otherwise("formatted")
     )
     group = ["sheet_id", "kind"]
+    # One pass counts the cells both by their text and by the polls that showed them.
     by_text = F.col("poll_ts").isNull()
     return (
         polls.cells()

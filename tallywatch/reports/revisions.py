@@ -35,7 +35,7 @@ def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
         .agg(F.collect_set("poll_ts").alias("touched_at"))
     )
     compared = (
-        attach(lines, touched, [*SERIES, "block"], "inner")
+        attach(lines, touched, [*SERIES, "block"])
         .withColumn("poll_ts", F.explode(F.array_intersect(on_either_side, "touched_at")))
         .withColumn("in_old", F.array_contains("before", F.col("poll_ts")))
         .withColumn("in_new", F.array_contains("at", F.col("poll_ts")))

@@ -7,7 +7,7 @@ from tallywatch.functions.evaluation import computed_once
 from tallywatch.schemas import PAYLOAD
 
 # Spark's JSON reader stops after the first value and ignores what follows. A body is therefore
-# read inside an envelope, which only comes out complete if the body is exactly one JSON value.
+# read inside an envelope, which a cut-off body or trailing text breaks.
 _ENVELOPE_START, _ENVELOPE_END = '{"replies":[', '],"complete":true}'
 _ENVELOPE_SCHEMA = (
     "replies array<struct<values: array<array<string>>, error: variant>>, "

@@ -61,6 +61,11 @@ def state_on_disk(spark: SparkSession, partitions: int | None) -> AbstractContex
     return overridden(spark, settings)
 
 
+def tidy_up(store: Store) -> None:
+    """Between batches, compact the tables that have gathered many folders."""
+    compact(store, min_folders=FOLDERS_BEFORE_COMPACTION)
+
+
 def for_each_batch(
     stream: DataFrame,
     store: Store,
@@ -75,6 +80,6 @@ def for_each_batch(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         apply(batch)
-        compact(store, min_folders=FOLDERS_BEFORE_COMPACTION)
+        tidy_up(store)
 
     return launch(stream.writeStream.foreachBatch(handle), store, name, interval)

@@ -15,7 +15,7 @@ from tallywatch.functions.clock import micros, micros_between
 from tallywatch.schemas import CELL, POST_THREADS
 from tallywatch.settings import REVISION_WINDOW
 from tallywatch.sources.store import Store
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, tidy_up
 
 
 def thread_pieces(posts: DataFrame, gap: timedelta = REVISION_WINDOW) -> DataFrame:
@@ -78,8 +78,12 @@ def start_threads(
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
     """Keep the store's threads current as posts stream in, in any order."""
-    writer = posts.writeStream.foreachBatch(lambda batch, n: add_posts(store, batch, n, gap))
-    return launch(writer, store, "threads", interval)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_posts(store, batch, batch_id, gap)
+        tidy_up(store)
+
+    return launch(posts.writeStream.foreachBatch(handle), store, "threads", interval)
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -91,13 +92,20 @@ def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(rows(result, *columns))
 
 
+@cache
+def _database(data_dir: str):
+    database = duckdb.connect()
+    database.execute("SET GLOBAL TimeZone = 'UTC'")
+    database.execute("SET threads = 2")
+    for path in Path(data_dir).glob("*.parquet"):
+        parts = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{parts}')")
+    return database
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for path in Path(data_dir).glob("*.parquet"):
-            parts = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{parts}')")
-        return database.sql(sql).to_arrow_table()
+    with _database(data_dir).cursor() as connection:
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
