@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.names import flag, hashtag, name_key, without_accents
 from tallywatch.operators.skew import attach
+from tallywatch.sources.scratch import materialize
 
 # In scripts written without spaces, every letter counts as a word.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
@@ -34,8 +35,7 @@ def nearest_aliases(rows: DataFrame, aliases: DataFrame, max_distance: int = 2)
     """
     key = F.col("key")
     unknown = (
-        rows.select("rec_territory")
-        .distinct()
+        _distinct_names(rows)
         .withColumn("key", name_key(F.col("rec_territory")))
         .where(key != "")
         .join(aliases.select(F.col("name_key").alias("key")), "key", "anti")
@@ -83,7 +83,7 @@ def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     isn't taken for Avia. A name with two countries is ``ambiguous`` and, like one with ``none``,
     gets no flag.
     """
-    names = rows.select("rec_territory").distinct()
+    names = _distinct_names(rows)
     plain_aliases = aliases.select(
         without_accents(F.col("name_key")).alias("phrase"), "iso2", "country_name"
     )
@@ -131,3 +131,8 @@ def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
             flag(iso2).alias("flag"),
         )
     )
+
+
+def _distinct_names(rows: DataFrame) -> DataFrame:
+    """Written out, or the optimizer would move the work on names back to every row."""
+    return materialize(rows.select("rec_territory").distinct())
