@@ -52,14 +52,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
-    """Create a file that readers see whole or not at all. Fails if it already exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. Fails if it already exists."""
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, draft_path)
-    stream = file_system.create(draft, False)
+    stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def publish_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
+    """Create a file that readers see whole or not at all. Fails if it already exists."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, draft_path)
+    write_bytes(spark, draft_path, text.encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
