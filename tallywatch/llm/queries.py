@@ -6,17 +6,20 @@ Results carry digests in place of long texts, so that two runs are cheap to stor
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm import bpe, warc
+from tallywatch.llm import bpe, extraction, pii, warc
+from tallywatch.llm.decontamination import find_contamination
 from tallywatch.llm.exact_dedup import group_copies
+from tallywatch.llm.jaccard import Similarity, similarity_classes
 from tallywatch.llm.rows import or_empty
 from tallywatch.llm.sharding import assign_shards
-from tallywatch.llm.tables import DOCUMENTS, PAGES
+from tallywatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from tallywatch.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 from tallywatch.llm.warc.writer import PAGE_ID_FIELD
 from tallywatch.sources.scratch import materialize, new_folder
-from tallywatch.sources.tables import read_table
+from tallywatch.sources.tables import read_table, read_tables
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -25,6 +28,11 @@ N_SHARDS = 24
 # What a record takes up in a shard besides its text.
 ID_BYTES = 8
 
+# Pages of the corpus itself that the content model learns from, besides the starter pages.
+OWN_TRAINING_PAGES = 200
+
+CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.9)
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report from the archives each page's payload and how it is stored."""
@@ -50,7 +58,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text they decode to.
+    """Each document's packed ids, their number, and digests of them and of what they decode to.
 
     The tokenizer is by default ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -61,12 +69,13 @@ def token_digests(documents: DataFrame, tokenizer_path: str | None = None) -> Da
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`token_digests` of all documents."""
-    return token_digests(read_table(spark, data_dir, DOCUMENTS))
+    """:func:`token_digests` of all documents, without the ids themselves."""
+    return token_digests(read_table(spark, data_dir, DOCUMENTS)).drop("token_ids")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,76 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without its boilerplate."""
+    pages = read_table(spark, data_dir, PAGES)
+    own = extraction.label_by_markup(pages, OWN_TRAINING_PAGES)
+    model = extraction.train_content_model(extraction.starter_pages(spark).unionByName(own))
+    return extraction.extract_main_text(pages, model).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat a benchmark passage, and of how many items."""
+    found = find_contamination(*read_tables(spark, data_dir, DOCUMENTS, BENCHMARK))
+    items = F.coalesce(F.col("contamination.item_ids").cast("array<string>"), F.array())
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.coalesce("contamination.n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(items), ","), 256).alias("items_sha256"),
+        F.col("contamination").isNotNull().alias("contaminated"),
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A third of the documents are held out to test them."""
+    return read_table(spark, data_dir, LABELS).where(~_is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    model = train_toxicity(documents, training_labels(spark, data_dir))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and digest of the kinds known by their form, and all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(each, ",")
+
+    seed_kinds = [kind for kind in pii.FORMS if kind != pii.DISCOVERED]
+    return pii.find_personal_data(read_table(spark, data_dir, DOCUMENTS)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in seed_kinds],
+        F.sha2(spelled(of_kinds(*seed_kinds)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with its text."""
     groups = group_copies(read_table(spark, data_dir, DOCUMENTS))
     return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first of all that are close copies of it, directly or in a chain."""
+    return similarity_classes(read_table(spark, data_dir, DOCUMENTS), CLOSE_COPIES)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
