@@ -14,7 +14,7 @@ from tallywatch.llm.rows import broadcast_if_small, or_empty
 from tallywatch.llm.tasks import in_python
 from tallywatch.llm.toxicity.label_model import LabelModel, fit_label_model
 from tallywatch.llm.toxicity.mining import mine_terms
-from tallywatch.llm.toxicity.voters import VOTERS, SignReader
+from tallywatch.llm.toxicity.voters import VOTERS, MinedTerms, SignReader
 from tallywatch.operators.skew import broadcast_if_few
 from tallywatch.sources.scratch import materialized
 
@@ -31,7 +31,7 @@ class ToxicityModel:
     ``label_model`` tells what was found out about each of ``VOTERS``; scoring doesn't use it.
     """
 
-    learned_terms: list[str]
+    terms: MinedTerms
     bias: float
     weights: dict[str, float]
     label_model: LabelModel
@@ -93,7 +93,7 @@ def drop_toxic(
 
 
 def _score(model: ToxicityModel, text_column: str) -> Column:
-    terms, bias, weights = model.learned_terms, model.bias, model.weights
+    terms, bias, weights = model.terms, model.bias, model.weights
 
     def start() -> Callable[[list], list]:
         read = SignReader(terms)

@@ -83,9 +83,7 @@ def _most_likely(votes: np.ndarray, mass: np.ndarray, guesses: np.ndarray) -> La
     gain = (together * np.log((together + 1e-9) / (apart + 1e-9))).sum(axis=(0, 2, 4))
     parents = _best_forest(gain - np.log(totals.sum() + 2))
     with_parent = together[:, parents, :, voters, :]
-    # Where a label and a parent's value never meet, the voter is taken to say nothing new.
-    pooled = (with_parent[..., 1].sum(axis=1) + 0.01) / (with_parent.sum(axis=(1, 3)) + 0.02)
-    given = (with_parent[..., 1] + pooled[:, None, :]) / (with_parent.sum(axis=3) + 1)
+    given = (with_parent[..., 1] + rates[:, :, None]) / (with_parent.sum(axis=3) + 1)
     given[parents == voters] = rates[parents == voters, :, None]
 
     covariances = (together - apart)[:, :, 1, :, 1].sum(axis=0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.tasks import in_python, ship_code, slices
-from tallywatch.llm.toxicity.voters import words_of
+from tallywatch.llm.toxicity.voters import MinedTerms, words_of
 
 STEM_LENGTHS = range(3, 8)
 MAX_WORD_LENGTH = 40
@@ -20,18 +20,21 @@ MIN_EVIDENCE = 5
 EVIDENCE_PER_TEXT = 3
 MIN_PRECISION = 0.9
 
-NOMINATIONS_PER_TEXT = 4
-MIN_NOMINATIONS = 2
+# A learned term has that evidence and is among the first choices of enough texts. A suspect one
+# need only be among their choices.
+FIRST_CHOICES = 4
+CHOICES = 8
+MIN_TEXTS = 2
 
 # A task passes its counts on whenever it holds so many terms.
 _MAX_HELD_TERMS = 500_000
 
 
-def mine_terms(labelled: DataFrame, max_terms: int) -> list[str]:
+def mine_terms(labelled: DataFrame, max_terms: int) -> MinedTerms:
     """Up to ``max_terms`` words and stems that mark a ``text`` as ``toxic``.
 
     Candidates are the terms found almost only in toxic texts. But so is every rare word of a toxic
-    text that was often copied. So each toxic text nominates only its few strongest candidates.
+    text that was often copied. So each toxic text chooses only its few strongest candidates.
     """
     spark = labelled.sparkSession
     ship_code(spark)
@@ -41,32 +44,36 @@ def mine_terms(labelled: DataFrame, max_terms: int) -> list[str]:
     candidates = (
         counted.groupBy("term")
         .agg(*[F.sum(name).alias(name) for name in ("n_texts", "n_toxic", "evidence")])
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .where(F.col("n_toxic") >= MIN_TEXTS)
         .where(F.col("n_toxic") >= MIN_PRECISION * F.col("n_texts"))
         .orderBy(F.expr("evidence / (n_texts - n_toxic + 1)").desc(), F.desc("term"))
         .limit(max_terms)
     )
-    strongest_first = [row.term for row in candidates.collect()]
-    shared = spark.sparkContext.broadcast({term: at for at, term in enumerate(strongest_first)})
+    ranked = candidates.collect()
+    shared = spark.sparkContext.broadcast({row.term: rank for rank, row in enumerate(ranked)})
 
     def start() -> Callable[[list], list]:
         ranks = shared.value
 
-        def nominate(text: str) -> list[int]:
+        def choose(text: str) -> list[int]:
             matching = (ranks.keys() & _terms_of(word) for word in set(words_of(text)))
-            best_of_words = (min(map(ranks.get, terms)) for terms in matching if terms)
-            return list(set(nsmallest(NOMINATIONS_PER_TEXT, best_of_words)))
+            return nsmallest(CHOICES, {min(map(ranks.get, terms)) for terms in matching if terms})
 
-        return lambda texts: list(map(nominate, texts))
+        return lambda texts: list(map(choose, texts))
 
-    nominated = (
+    chosen = (
         labelled.where("toxic")
-        .select(F.explode(in_python(F.col("text"), "array<int>", start)).alias("rank"))
+        .select(F.posexplode(in_python(F.col("text"), "array<int>", start)).alias("place", "rank"))
         .groupBy("rank")
-        .count()
-        .where(F.col("count") >= MIN_NOMINATIONS)
+        .agg(F.count("*").alias("n_texts"), F.count_if(F.col("place") < FIRST_CHOICES))
+        .where(F.col("n_texts") >= MIN_TEXTS)
     )
-    return sorted(strongest_first[row.rank] for row in nominated.collect())
+    is_learned = {
+        ranked[rank].term: n_first >= MIN_TEXTS and ranked[rank].evidence >= MIN_EVIDENCE
+        for rank, _, n_first in chosen.collect()
+    }
+    learned = frozenset(filter(is_learned.get, is_learned))
+    return MinedTerms(learned, frozenset(is_learned) - learned)
 
 
 def _terms_of(word: str) -> list[str]:

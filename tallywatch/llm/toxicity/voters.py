@@ -6,8 +6,9 @@ A term is matched against the text's lower-case words with a space on either sid
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -17,10 +18,18 @@ from tallywatch.llm.toxicity.lexicons import ABUSE, CIVILITY, PATTERNS
 
 ANY_ABUSE = "any abuse"
 LEARNED = "learned terms"
+SUSPECT = "different learned or suspect terms"
 
 _WORD = re.compile(r"[^\W_]+")
 
 
+class MinedTerms(NamedTuple):
+    """Terms from labelled texts. A ``suspect`` one was seen too seldom to count on its own."""
+
+    learned: frozenset[str] = frozenset()
+    suspect: frozenset[str] = frozenset()
+
+
 @dataclass(frozen=True)
 class Voter:
     """Votes if a text has enough hits of one lexicon or pattern, and otherwise abstains.
@@ -44,10 +53,10 @@ VOTERS = (
     *[Voter(name, (0.1, 0.05)) for name in CIVILITY],
     *[Voter(name, (0.03, 0.08)) for name in PATTERNS],
     Voter(ANY_ABUSE, (0.005, 0.3), min_hits=2),
-    Voter(ANY_ABUSE, (0.005, 0.3), min_density=0.005),
+    Voter(ANY_ABUSE, (0.005, 0.3), min_hits=3, min_density=0.005),
     Voter(LEARNED, (0.01, 0.5)),
     Voter(LEARNED, (0.005, 0.4), min_hits=2),
-    Voter(LEARNED, (0.005, 0.4), min_density=0.005),
+    Voter(SUSPECT, (0.005, 0.4), min_hits=2, min_density=0.004),
 )
 
 
@@ -58,15 +67,16 @@ def words_of(text: str) -> list[str]:
 class SignReader:
     """Finds the terms of all lexicons in one pass over each text."""
 
-    def __init__(self, learned_terms: Collection[str]):
+    def __init__(self, mined: MinedTerms):
+        self._mined = mined.learned | mined.suspect
         self._sources = defaultdict(list)
         for name, listed in (ABUSE | CIVILITY).items():
             for term in listed.split(", "):
                 self._sources[f" {term} "] += [name, ANY_ABUSE] if name in ABUSE else [name]
-        for term in learned_terms:
+        for term in mined.learned:
             self._sources[term].append(LEARNED)
         self._automaton = ahocorasick.Automaton()
-        for term in self._sources:
+        for term in self._sources.keys() | self._mined:
             self._automaton.add_word(term, term)
         self._automaton.make_automaton()
 
@@ -78,8 +88,10 @@ class SignReader:
 
     def _signs(self, text: str, patterns_found: list[bool]) -> list[str]:
         words = words_of(text)
-        terms = Counter(term for _, term in self._automaton.iter(f" {' '.join(words)} "))
+        found = Counter(term for _, term in self._automaton.iter(f" {' '.join(words)} "))
+        terms = {term: n_hits for term, n_hits in found.items() if term in self._sources}
         hits = defaultdict(int, zip(PATTERNS, patterns_found))
+        hits[SUSPECT] = _n_unrelated(self._mined.intersection(found))
         for term, n_hits in terms.items():
             for source in self._sources[term]:
                 hits[source] += n_hits
@@ -89,3 +101,8 @@ class SignReader:
             if hits[voter.source] >= max(voter.min_hits, voter.min_density * len(words))
         )
         return sorted([*terms, *voting])
+
+
+def _n_unrelated(terms: frozenset[str]) -> int:
+    """How many terms there are, not counting a stem of another, which one word may have set off."""
+    return len(terms) - sum(longer.startswith(term) for term, longer in pairwise(sorted(terms)))

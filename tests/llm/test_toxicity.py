@@ -9,7 +9,7 @@ import pytest
 from tallywatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tallywatch.llm.toxicity.label_model import fit_label_model
 from tallywatch.llm.toxicity.lexicons import PATTERNS
-from tallywatch.llm.toxicity.voters import SignReader
+from tallywatch.llm.toxicity.voters import MinedTerms, SignReader
 from tests.helpers import bag, frame, rows
 from tests.llm.corpus import (
     TEXTS,
@@ -94,4 +94,4 @@ def test_whole_texts_count_and_odd_rows_are_scored(model):
 
 def test_each_pattern_has_a_voter():
     texts = ["You're nothing but talk", "f**k", "WHY ARE THEY ALL HERE", "what?!?"]
-    assert SignReader([])(texts) == [[f"{name}: 1 or more"] for name in PATTERNS]
+    assert SignReader(MinedTerms())(texts) == [[f"{name}: 1 or more"] for name in PATTERNS]
