@@ -7,11 +7,11 @@ from tallywatch.functions.evaluation import computed_once
 from tallywatch.schemas import PAYLOAD
 
 # Spark's JSON reader stops after the first value and ignores what follows. A body is therefore
-# read inside an envelope, which a cut-off body or trailing text breaks.
-_ENVELOPE_START, _ENVELOPE_END = '{"replies":[', '],"complete":true}'
+# read as the middle one of three objects in a list, which a cut-off body or trailing text breaks.
+# The outer two hold a hash of the body, so no body can close that list and forge another.
+_ENVELOPE = '{"replies":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}'
 _ENVELOPE_SCHEMA = (
-    "replies array<struct<values: array<array<string>>, error: variant>>, "
-    "complete boolean, unreadable string"
+    "replies array<struct<values: array<array<string>>, seal: string>>, unreadable string"
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -26,13 +26,17 @@ def parse_replies(payloads: DataFrame) -> DataFrame:
     The reasons are ``no_body``, ``malformed``, ``error_reply`` (with the service's
     ``error_code``), ``no_values`` and ``empty_grid``. A bad body never raises.
     """
-    text = F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END))
+    text = F.format_string(_ENVELOPE, "seal", "body")
     envelope = F.from_json(text, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    parsed = payloads.withColumn("envelope", computed_once(envelope)).select("*", "envelope.*")
-
-    reply = F.get("replies", 0)
-    readable = F.col("complete") & F.col("unreadable").isNull() & (F.array_size("replies") == 1)
-    is_error = F.schema_of_variant(reply["error"]).startswith("OBJECT")
+    parsed = (
+        payloads.withColumn("seal", F.sha2("body", 256))
+        .withColumn("envelope", computed_once(envelope))
+        .select("*", "envelope.*")
+    )
+    opening, reply, closing = (F.get("replies", place) for place in range(3))
+    is_sealed = (opening["seal"] == F.col("seal")) & (closing["seal"] == F.col("seal"))
+    readable = is_sealed & F.col("unreadable").isNull() & (F.array_size("replies") == 3)
+    is_error = _error("string").isNotNull()
     reason = (
         F.when(F.coalesce("body", F.lit("")) == "", "no_body")
         .when(~F.coalesce(readable, F.lit(False)) | reply.isNull(), "malformed")
@@ -43,7 +47,7 @@ def parse_replies(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).select(
         *payloads.columns,
         "reason",
-        F.when(F.col("reason") == "error_reply", _error_code(reply["error"])).alias("error_code"),
+        F.when(F.col("reason") == "error_reply", _error("int")["code"]).alias("error_code"),
         F.when(F.col("reason").isNull(), reply["values"]).alias("values"),
     )
 
@@ -66,6 +70,6 @@ def receipts(replies: DataFrame) -> DataFrame:
     )
 
 
-def _error_code(error: Column) -> Column:
-    code = F.try_variant_get(error, "$.code", "variant")
-    return F.when(F.schema_of_variant(code) == "BIGINT", code.try_cast("int"))
+def _error(code_type: str) -> Column:
+    """The body's ``error``, if that is an object. Any code reads as a string."""
+    return F.from_json("body", f"error struct<code: {code_type}>")["error"]

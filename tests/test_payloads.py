@@ -23,6 +23,14 @@ REASONS = {
     '[{"values": [["a"]]}]': "malformed",
     "{'values': [['a']]}": "malformed",
     '{"n": NaN, "values": [["a"]]}': "malformed",
+    '{"values": [["a", oops]]}': "malformed",
+    '{"values":[["a"]]}],"x":[1': "malformed",
+    '{"values":[["a"]]}],"complete":true} junk': "malformed",
+    '{}],"replies":[{},{"values":[["a"]]}': "malformed",
+    '{"values":[["a"]]},{}]} junk': "malformed",
+    '{"error":{"code":429,"m":1,"m":2}}': "error_reply",
+    '{"error": {"code": {"a": 1, "a": 2}}}': "error_reply",
+    '{"error": []}': "no_values",
     '{"error": {}}': "error_reply",
     '{"error": "{}"}': "no_values",
     '{"Values": [["a"]]}': "no_values",
@@ -40,6 +48,12 @@ def test_only_one_complete_object_with_rows_is_good():
     assert rows(replies.dropna(subset="values"), "values") == [((["é ", None], []),)]
 
 
+def test_repeated_keys_in_an_error_spoil_neither_grid_nor_code():
+    bodies = ['{"values":[["%s"]],"error":{"a":1,"a":2}}', '{"error":{"code":429,"m":1,"m":2}}']
+    replies = rows(parse_replies(payloads(bodies)), "reason", "error_code", "values")
+    assert replies == [(None, None, (["%s"],)), ("error_reply", 429, None)]
+
+
 def test_ingest_splits_by_tab_and_takes_each_payload_once(store):
     landed = payloads([GOOD, "<html>"]).union(payloads([GOOD], "home"))
     ingest(store, landed.union(landed))
