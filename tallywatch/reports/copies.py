@@ -3,11 +3,11 @@
 A sheet's *entries* are its distinct dates, territories and values above 0.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.components import connected_components
-from tallywatch.operators.skew import attach
+from tallywatch.operators.skew import attach, numbered
 from tallywatch.schemas import DAILY_TUPLE, SHEET
 from tallywatch.sources.scratch import materialize
 
@@ -81,17 +81,32 @@ def mirror_families(snapshot: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(snapshot: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+def near_duplicates(
+    snapshot: DataFrame, min_similarity: float = 0.5, certain_from: float = 0.6
+) -> DataFrame:
     """Sheets with another whose entries overlap theirs by ``min_similarity`` (Jaccard) or more.
 
-    The search is approximate and the reported similarity exact. MinHash bands put similar sheets
-    in one bucket. One partner is all that a sheet needs, so each is paired with its buckets' first
-    and last sheets rather than with all: a thousand copies of a sheet make two thousand pairs.
-    Sheets whose best partner is only just similar enough may be missed.
+    Every sheet with a partner at ``certain_from`` or more is found, and the reported similarity is
+    exact. A cheap pass comes first: MinHash bands put similar sheets in one bucket, and as one
+    partner is all that a sheet needs, each meets only its buckets' first and last sheets. The
+    sheets that this leaves without a partner then get a search that can miss none.
     """
     held = materialize(entries(snapshot))
     signatures = materialize(_signatures(held))
-    pairs = materialize(_promising(_bucket_pairs(signatures), signatures, min_similarity))
+    likely = _promising(_bucket_pairs(signatures), signatures, min_similarity)
+    found = materialize(_verified(likely, held, min_similarity))
+    remaining = _prefix_pairs(held, found, certain_from)
+    return (
+        found.union(_verified(remaining, held, min_similarity))
+        .groupBy("sheet_id")
+        .agg(F.max(F.struct("similarity", "other_id")).alias("best"))
+        .select("sheet_id", F.col("best.other_id").alias("similar_id"), "best.similarity")
+    )
+
+
+def _verified(candidates: DataFrame, held: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that are similar enough, in both directions."""
+    pairs = materialize(candidates)
     n_shared = F.col("count")
     similarity = n_shared / (F.col("n_entries") + F.col("n_other") - n_shared)
     in_other = held.withColumnRenamed("sheet_id", "other_id")
@@ -105,9 +120,46 @@ def near_duplicates(snapshot: DataFrame, min_similarity: float = 0.5) -> DataFra
         .count()
         .where(similarity >= min_similarity)
         .select(F.inline(directions), similarity.alias("similarity"))
-        .groupBy("sheet_id")
-        .agg(F.max(F.struct("similarity", "other_id")).alias("best"))
-        .select("sheet_id", F.col("best.other_id").alias("similar_id"), "best.similarity")
+    )
+
+
+def _prefix_pairs(held: DataFrame, matched: DataFrame, threshold: float) -> DataFrame:
+    """Each sheet that isn't ``matched`` with every sheet that may be that similar to it.
+
+    With all entries ordered rarest first, the first one that two similar sheets share comes early
+    in both, so popular entries seldom pair anything. Of sheets with equal entries, one is enough.
+    """
+
+    def is_early(position: str, size: str, overlap: Column) -> Column:
+        # The margin keeps a pair exactly at the threshold from being lost to rounding.
+        return F.col(size) - F.col(position) + 1 >= overlap - 1e-6
+
+    hashed = held.select("sheet_id", F.xxhash64(*ENTRY).alias("entry"))
+    different = (
+        hashed.groupBy("sheet_id")
+        .agg(F.count("*").alias("n_entries"), F.bit_xor("entry").alias("fingerprint"))
+        .groupBy("n_entries", "fingerprint")
+        .agg(F.min("sheet_id").alias("sheet_id"))
+    )
+    counted = attach(
+        attach(hashed, different, SHEET, "inner"), hashed.groupBy("entry").count(), ["entry"]
+    )
+    prefixes = materialize(
+        numbered(counted, "position", ["count", "entry"], SHEET)
+        .where("count > 1")
+        .where(is_early("position", "n_entries", threshold * F.col("n_entries")))
+        .select("entry", "sheet_id", "n_entries", "position")
+    )
+    searching = attach(prefixes, matched.select("sheet_id").distinct(), SHEET, "anti")
+    others = prefixes.toDF("entry", "other_id", "n_other", "other_position")
+    overlap = threshold / (1 + threshold) * (F.col("n_entries") + F.col("n_other"))
+    return (
+        attach(searching, others, ["entry"], "inner")
+        .where(F.col("sheet_id") != F.col("other_id"))
+        .where(is_early("position", "n_entries", overlap))
+        .where(is_early("other_position", "n_other", overlap))
+        .select("sheet_id", "other_id", "n_entries", "n_other")
+        .distinct()
     )
 
 

@@ -1,6 +1,5 @@
 import random
 from collections import Counter, defaultdict
-from math import ceil
 
 import pytest
 
@@ -9,6 +8,7 @@ from tallywatch.queries import matching
 from tallywatch.reports import copies, renames
 from tallywatch.schemas import COUNTRY_ALIASES, DAILY_GRID, DAILY_SNAPSHOT
 from tallywatch.sources.aliases import aliases_from_spellings, iso_aliases
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import read_table
 from tests.helpers import TODAY, at, bag, daily_poll, frame, rows
 
@@ -44,7 +44,7 @@ def assert_finds_similar_sheets(found, snapshot):
         assert sheet != other
         assert reported == pytest.approx(similarity(sheet, other)) and reported >= 0.5
     close = {a for a in held if any(similarity(a, b) >= 0.6 for b in held if b != a)}
-    assert close and len(close - {row[0] for row in found}) <= ceil(0.02 * len(close))
+    assert close and close <= {row[0] for row in found}
     assert len(found) == len({row[0] for row in found})
 
 
@@ -154,6 +154,16 @@ def test_similar_sheets_among_a_crowd_of_copies():
     assert_finds_similar_sheets(copies.near_duplicates(snapshot), snapshot)
 
 
+@pytest.mark.parametrize("n_sheets", [4_000, 12_000])
+def test_sheets_that_are_similar_only_in_what_everyone_has(n_sheets):
+    """All hold the same 18 entries. Twenty add 6 of their own, and so are at 0.6; others add 15."""
+    similar = set(range(7, n_sheets, n_sheets // 20))
+    own = {n: range(100 * n + 20, 100 * n + (26 if n in similar else 35)) for n in range(n_sheets)}
+    snapshot = snapshot_of({sheet: [*range(1, 19), *values] for sheet, values in own.items()})
+    found = copies.near_duplicates(materialize(snapshot).repartition(8))
+    assert bag(found, "sheet_id", "similarity") == Counter((sheet, 0.6) for sheet in similar)
+
+
 def test_similar_sheets_in_realistic_tables(spark, medium_dir):
     snapshot = read_table(spark, medium_dir, DAILY_SNAPSHOT)
     assert_finds_similar_sheets(matching.similar_sheets(spark, medium_dir), snapshot)
