@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallywatch.functions.evaluation import let
+
 _YEAR = r"(?!0000)[0-9]{4}"
 
 # The strict formats: yyyy-MM-dd, and M/d/yyyy or M/d/yy.
@@ -34,9 +36,40 @@ def strict_date(label: Column) -> Column:
     return iso.when(label.rlike(_ISO_DATE), label).try_cast("date")
 
 
-def free_form_date(label: Column, near: Column) -> Column:
-    """The date of a label in a strict format, or else the best guess; null if there is none."""
-    return F.coalesce(strict_date(label), guess_date(label, near)["date"])
+def free_form_dates(labels: Column, near: Column) -> Column:
+    """A header's dates: the strict ones if every label has one, else :func:`guess_header`'s."""
+    return let(
+        F.transform(labels, strict_date),
+        lambda strict: F.when(F.forall(strict, lambda date: date.isNotNull()), strict).otherwise(
+            guess_header(labels, near)["date"]
+        ),
+    )
+
+
+def guess_header(labels: Column, near: Column) -> Column:
+    """:func:`guess_date` of each label of a header, with doubts settled by the other labels.
+
+    A label such as ``1.3.2024`` reads both ways. It takes the reading that best continues, at a
+    day per column, the nearest label that reads only one way. If there is none, the whole header
+    takes the order that keeps its dates closest together and to ``near``.
+    """
+
+    def settle(options: Column) -> Column:
+        def certain(readings: Column, at: Column) -> Column:
+            first, last = _ends(readings["date"])
+            return F.when(first == last, F.struct(at.alias("at"), first.alias("date")))
+
+        def spread(end: int) -> Column:
+            dates = F.array_append(F.transform(options, lambda own: _ends(own["date"])[end]), near)
+            return F.datediff(F.array_max(dates), F.array_min(dates))
+
+        header = F.struct(
+            F.array_compact(F.transform(options, certain)).alias("certain"),
+            (spread(1) < spread(0)).alias("is_day_first"),
+        )
+        return let(header, lambda whole: F.transform(options, lambda a, at: _choose(a, at, whole)))
+
+    return let(F.transform(labels, lambda label: _readings(label, near)), settle)
 
 
 def guess_date(label: Column, near: Column) -> Column:
@@ -46,6 +79,27 @@ def guess_date(label: Column, near: Column) -> Column:
     first only if that gives no date. A label without a year gets the year that puts it closest to
     the date ``near``. The result is null for anything else.
     """
+    return F.get(_readings(label, near), 0)
+
+
+def _ends(values: Column) -> tuple[Column, Column]:
+    return F.get(values, 0), F.try_element_at(values, F.lit(-1))
+
+
+def _choose(readings: Column, at: Column, header: Column) -> Column:
+    def implied(other: Column) -> Column:
+        away = at - other["at"]
+        return F.struct(F.abs(away), F.date_add(other["date"], away).alias("date"))
+
+    first, last = _ends(readings)
+    expected = F.array_min(F.transform(header["certain"], implied))["date"]
+    first_off, last_off = (F.abs(F.datediff(end["date"], expected)) for end in (first, last))
+    is_day_first = F.coalesce(last_off < first_off, header["is_day_first"])
+    return F.when((first["date"] != last["date"]) & is_day_first, last).otherwise(first)
+
+
+def _readings(label: Column, near: Column) -> Column:
+    """Every ``date`` that a label can mean, with its ``style``; month first before day first."""
     text = F.regexp_replace(F.lower(label), "|".join([_TIME_OF_DAY, _WEEKDAY, _FILLER]), " ")
     month_name = F.substring(F.regexp_extract(text, _MONTH, 1), 1, 3)
     digits = F.trim(F.regexp_replace(F.regexp_replace(text, _MONTH, " "), _SEPARATORS, " "))
@@ -53,11 +107,10 @@ def guess_date(label: Column, near: Column) -> Column:
     parts = F.struct(
         F.find_in_set(month_name, F.lit(_MONTH_PREFIXES)).alias("month"), digits.alias("digits")
     )
-    # Going through a one-element array cleans the label once instead of once per reading.
-    return F.transform(F.array(parts), lambda part: _first_reading(part, near))[0]
+    return let(parts, lambda cleaned: _readings_of_parts(cleaned, near))
 
 
-def _first_reading(parts: Column, near: Column) -> Column:
+def _readings_of_parts(parts: Column, near: Column) -> Column:
     month, digits = parts["month"], parts["digits"]
     a, b, c = (F.get(F.split(digits, " "), position).try_cast("int") for position in range(3))
 
@@ -69,7 +122,7 @@ def _first_reading(parts: Column, near: Column) -> Column:
     small, year = "[0-9]{1,2}", f"(?:{_YEAR}|[0-9]{{2}})"
     serial = F.date_add(F.lit(_SERIAL_EPOCH).cast("date"), a)
     within_reach = F.abs(F.datediff(serial, near)) <= _SERIAL_REACH_DAYS
-    return F.coalesce(
+    readings = F.array(
         reading("month_name", f"{small} {year}", _date(_full_year(b), month, a)),
         reading("month_name", f"{_YEAR} {small}", _date(a, month, b)),
         reading("month_name", small, _closest(month, a, near)),
@@ -80,6 +133,7 @@ def _first_reading(parts: Column, near: Column) -> Column:
         reading("day_first", f"{small} {small}", _closest(b, a, near)),
         reading("serial_number", "[0-9]{5}", F.when(within_reach, serial)),
     )
+    return F.array_compact(readings)
 
 
 def _full_year(year: Column) -> Column:

@@ -5,20 +5,20 @@ date from the header above it.
 
 Every poll is a full copy of the tab, so nearly all rows repeat the poll before. An *edition* is one
 state of a row, together with the polls that showed it. Rows are merged into editions before they
-are unpivoted, so each count is parsed once rather than once per poll.
+are shuffled, meet their header or are unpivoted, so that none of it is done once per poll.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import read_count
-from tallywatch.functions.clock import hour_number, utc_date
+from tallywatch.functions.clock import utc_date
 from tallywatch.functions.evaluation import computed_once
-from tallywatch.functions.labels import free_form_date, strict_date
-from tallywatch.operators.skew import attach
+from tallywatch.functions.labels import free_form_dates, strict_date
+from tallywatch.operators.skew import MAX_BROADCAST_ROWS, attach
 from tallywatch.schemas import DAILY_TUPLE, GRID_ROW, POLL, SERIES
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout
 from tallywatch.sources.scratch import materialize
@@ -27,16 +27,19 @@ ACCEPTED = "accepted"
 
 FACT_COLUMNS = (*GRID_ROW, "col_idx", "rec_dt", "rec_territory", "rec_value")
 
-# An edition never spans two stretches. A stretch takes at most this many of a sheet's polls from
-# each hour of one day, so no list of polls is longer than 1,536, however often a sheet is polled.
-STRETCH_POLLS_PER_HOUR = 64
+# An edition never spans two stretches. A sheet's polls of one day are dealt into stretches of about
+# this many at most, so lists of polls stay short and a busy sheet is shared between tasks.
+STRETCH_POLLS = 512
 STRETCH = ("poll_day", "stretch_no")
 
+# Sheets are hashed into so many classes, and the busiest sheet of each sets its stretches per day.
+SHEET_CLASSES = 1_024
+
 
 def inspect_polls(
     grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT, with_landing: bool = False
 ) -> DataFrame:
-    """One row per poll, with the ``dates`` of its header, a ``verdict`` and its stretch.
+    """One row per poll, with the ``dates`` of its header, a ``verdict`` and its ``poll_day``.
 
     ``dates`` has an entry for every date position that any row of the poll reaches. The verdict is
     ``no_header``, ``bad_label`` if one of those positions lacks a readable date (the first is
@@ -58,12 +61,11 @@ def inspect_polls(
     has_header, labels = F.col("labels").isNotNull(), F.coalesce("labels", F.array())
     n_positions = F.least(F.col("width") - layout.first_date_position, F.lit(layout.max_dates))
     dates = F.concat(
-        F.transform(labels, _label_reader(layout)),
+        _read_labels(labels, layout),
         F.array_repeat(F.lit(None).cast("date"), n_positions - F.array_size(labels)),
     )
     first_gap = F.array_position(F.transform("dates", lambda date: date.isNull()), True) - 1
     bad = F.col("bad")
-    hour = Window.partitionBy("sheet_id", hour_number("poll_ts")).orderBy("poll_ts")
     return (
         polls.withColumn("dates", computed_once(dates))
         .withColumn("bad", F.when(has_header & (first_gap >= 0), first_gap.cast("int")))
@@ -77,7 +79,6 @@ def inspect_polls(
             (bad + layout.first_date_position).alias("bad_position"),
             F.get("labels", bad).alias("bad_label"),
             utc_date("poll_ts").alias("poll_day"),
-            F.floor((F.row_number().over(hour) - 1) / STRETCH_POLLS_PER_HOUR).alias("stretch_no"),
             *landing,
         )
     )
@@ -121,14 +122,10 @@ class DailyPolls:
 
     In ``editions``, ``shown_at`` lists the polls that had the row and agree in all their other
     columns, which the edition keeps. Repeated grid rows count once.
-
-    ``sightings`` has each edition at its first ``poll_ts``, and perhaps again. That is cheaper to
-    get from a grid, and enough wherever only the first sight of a value matters.
     """
 
     polls: DataFrame
     editions: DataFrame
-    sightings: DataFrame
     layout: DailyLayout
 
     @classmethod
@@ -138,24 +135,45 @@ class DailyPolls:
         """All polls of a grid, or the given ones from :func:`inspect_polls`."""
         if polls is None:
             polls = materialize(inspect_polls(grid, layout))
-        rows = attach(grid.select(*GRID_ROW, "cells"), polls, POLL, "inner")
-        rows = rows.where(~is_accepted() | _is_line(layout))
-        # Rows are sorted by these keys to be merged, so the arrays come last.
-        plain = [column for column in rows.columns if column not in ("poll_ts", "dates", "cells")]
-        shown_at = F.collect_set("poll_ts").alias("shown_at")
-        editions = rows.groupBy(*plain, "cells", "dates").agg(shown_at)
-        return cls(polls, editions, rows, layout)
+        return cls._merged(grid, layout, polls, _stretch_no(polls))
+
+    @classmethod
+    def picked(cls, grid: DataFrame, layout: DailyLayout, polls: DataFrame) -> "DailyPolls":
+        """As :meth:`of`, for at most one poll per sheet and day. Others go before any merging."""
+        if polls.count() <= MAX_BROADCAST_ROWS:
+            grid = grid.join(F.broadcast(polls.select(*POLL)), list(POLL), "semi")
+        return cls._merged(grid, layout, polls, F.lit(0))
+
+    @classmethod
+    def _merged(
+        cls, grid: DataFrame, layout: DailyLayout, polls: DataFrame, stretch_no: Column
+    ) -> "DailyPolls":
+        stretch = ["sheet_id", *STRETCH]
+        polls = polls.withColumn("stretch_no", stretch_no)
+        alike = polls.groupBy(*polls.drop("poll_ts").columns).agg(
+            F.collect_list("poll_ts").alias("alike_at")
+        )
+        # Rows are sorted by these keys to be merged, so the array comes last.
+        merged = (
+            grid.withColumns({"poll_day": utc_date("poll_ts"), "stretch_no": stretch_no})
+            .groupBy(*stretch, "row_idx", "cells")
+            .agg(F.collect_set("poll_ts").alias("shown_at"))
+        )
+        editions = (
+            merged.join(alike, stretch, "left")
+            .withColumn("shown_at", computed_once(F.array_intersect("shown_at", "alike_at")))
+            .where((F.array_size("shown_at") > 0) & (~is_accepted() | _is_line(layout)))
+            .drop("alike_at")
+        )
+        return cls(polls, editions, layout)
 
     def condensed(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> "DailyPolls":
         """The same polls with their editions kept, so that no later step reads the grid again."""
-        editions = keep(self.editions)
-        sightings = editions.withColumn("poll_ts", F.array_min("shown_at"))
-        return DailyPolls(self.polls, editions, sightings, self.layout)
+        return DailyPolls(self.polls, keep(self.editions), self.layout)
 
     def where(self, condition: Column) -> "DailyPolls":
         """The polls that meet a condition on any of their columns but ``poll_ts``."""
-        parts = (self.polls, self.editions, self.sightings)
-        return DailyPolls(*[part.where(condition) for part in parts], self.layout)
+        return DailyPolls(self.polls.where(condition), self.editions.where(condition), self.layout)
 
     def rejected_rows(self) -> DataFrame:
         """All grid rows of the rejected polls, with the ``reason``."""
@@ -181,20 +199,15 @@ class DailyPolls:
 
     def first_seen(self) -> DataFrame:
         """Each distinct sheet, date, territory and value, with the ``ts`` of its first poll."""
-        distinct_lines = (
-            self._sighted_lines()
-            .groupBy(*SERIES, "dates", "counts")
-            .agg(F.min("poll_ts").alias("ts"))
-        )
-        values = unpivot(distinct_lines, self.layout)
-        return values.groupBy(*DAILY_TUPLE).agg(F.min("ts").alias("ts"))
+        values = unpivot(self._sighted_lines(), self.layout)
+        return values.groupBy(*DAILY_TUPLE).agg(F.min("poll_ts").alias("ts"))
 
     def cases(self) -> DataFrame:
         """The facts that could alert: above 0, and dated the UTC day of their poll."""
         return _per_poll(self._could_alert(self.lines())).select(*FACT_COLUMNS)
 
     def sighted_cases(self) -> DataFrame:
-        """As :meth:`cases`, but from the sightings: repeats may be missing, and copies stay."""
+        """As :meth:`cases`, but with each edition only at its first poll."""
         return self._could_alert(self._sighted_lines()).select(*FACT_COLUMNS)
 
     def totals(self, wanted: DataFrame) -> DataFrame:
@@ -215,7 +228,7 @@ class DailyPolls:
         )
 
     def _sighted_lines(self) -> DataFrame:
-        return territory_lines(self.sightings.where(is_accepted()), self.layout)
+        return self.lines().withColumn("poll_ts", F.array_min("shown_at"))
 
     def _could_alert(self, lines: DataFrame) -> DataFrame:
         # The date is tested first, so that no other cell is parsed.
@@ -232,7 +245,24 @@ def _is_line(layout: DailyLayout) -> Column:
     return (F.col("row_idx") > layout.header_row) & named
 
 
-def _label_reader(layout: DailyLayout) -> Callable[[Column], Column]:
+def _read_labels(labels: Column, layout: DailyLayout) -> Column:
     if layout.free_form_labels:
-        return lambda label: free_form_date(label, utc_date("poll_ts"))
-    return strict_date
+        return free_form_dates(labels, utc_date("poll_ts"))
+    return F.transform(labels, strict_date)
+
+
+def _stretch_no(polls: DataFrame) -> Column:
+    """A poll's stretch, from its sheet and time alone, so that grid rows need no join to get it."""
+    sheet_class = F.pmod(F.xxhash64("sheet_id"), F.lit(SHEET_CLASSES))
+    busy = dict(
+        polls.groupBy("sheet_id", "poll_day")
+        .count()
+        .where(F.col("count") > STRETCH_POLLS)
+        .groupBy(sheet_class)
+        .agg(F.ceil(F.max("count") / STRETCH_POLLS))
+        .collect()
+    )
+    if not busy:
+        return F.lit(0)
+    n_stretches = ", ".join(str(busy.get(number, 1)) for number in range(SHEET_CLASSES))
+    return F.pmod(F.hash("poll_ts"), F.expr(f"array({n_stretches})")[sheet_class])

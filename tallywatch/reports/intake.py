@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import is_blank, try_number
 from tallywatch.functions.clock import micros, micros_between, utc_date
-from tallywatch.functions.labels import guess_date, strict_date
+from tallywatch.functions.evaluation import computed_once
+from tallywatch.functions.labels import guess_header, strict_date
 from tallywatch.operators.daily import DailyPolls, date_cells, inspect_polls, territory_lines
 from tallywatch.operators.skew import highest_before, poll_runs, scan, sequence_polls
 from tallywatch.schemas import PAYLOAD, POLL
@@ -83,6 +84,7 @@ def verdicts(grid: DataFrame, polls: DataFrame, layout: DailyLayout = DAILY_LAYO
 def label_guesses(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
     """Every header label that got its poll rejected, with the date it probably means.
 
+    A header is read as a whole, so a valid label that it gives another date is listed too.
     ``follows_neighbour`` says whether the guess is the day after the label to its left, which is
     good evidence for it. A poll is ``rescued`` if all its bad labels have a guess: the monitor
     accepts it when its layout allows free-form labels.
@@ -90,13 +92,14 @@ def label_guesses(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFr
     headers = grid.where(F.col("row_idx") == layout.header_row).select(*POLL, "cells").distinct()
     rejected = inspect_polls(grid, layout).where(F.col("verdict") == "bad_label")
     col_idx = F.col("offset") + layout.first_date_position
-    guessed, neighbour = F.col("guess.date"), F.get("dates", F.col("offset") - 1)
+    guessed, neighbour = F.col("guess.date"), F.get("guesses", F.col("offset") - 1)["date"]
     return (
         headers.join(rejected, list(POLL))
+        .withColumn("guesses", computed_once(guess_header(date_cells(layout), F.col("poll_day"))))
         .select("*", F.posexplode("dates").alias("offset", "strict_dt"))
-        .where(F.col("strict_dt").isNull())
         .withColumn("label", F.get("cells", col_idx))
-        .withColumn("guess", guess_date(F.col("label"), utc_date("poll_ts")))
+        .withColumn("guess", F.get("guesses", "offset"))
+        .where(F.coalesce(F.col("strict_dt") != guessed, F.lit(True)))
         .select(
             *POLL,
             col_idx.alias("col_idx"),

@@ -1,15 +1,17 @@
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.comparison import compare_with_previous
-from tallywatch.operators.daily import STRETCH_POLLS_PER_HOUR, DailyPolls, inspect_polls
+from tallywatch.operators.daily import STRETCH_POLLS, DailyPolls, inspect_polls
 from tallywatch.operators.metrics import metrics_rows
 from tallywatch.queries import cleaning
 from tallywatch.reports.intake import ignored_dates, label_guesses
 from tallywatch.reports.revisions import change_feed
 from tallywatch.schemas import DAILY_GRID, HOME_GRID, MEASURES
+from tallywatch.session import overridden
 from tallywatch.settings import HOME_LAYOUT, DailyLayout
 from tests.helpers import TODAY, at, bag, daily_poll, frame, home_line, home_poll, rows
 
@@ -84,12 +86,54 @@ def test_free_form_labels_rescue_a_poll_only_if_all_can_be_read():
     guesses = label_guesses(frame(DAILY_GRID, grid * 2)).orderBy("poll_ts", "col_idx")
     assert rows(guesses.drop("sheet_id", "poll_ts")) == [
         (3, "16/3/2024", DAYS[1], "day_first", True, True),
-        (4, "Mar 17", DAYS[2], "month_name", None, True),
+        (4, "Mar 17", DAYS[2], "month_name", True, True),
         (2, "Mar 16", DAYS[1], "month_name", None, False),
         (3, "next", None, None, None, False),
     ]
 
 
+@pytest.mark.parametrize(
+    "header",
+    [
+        "28.2.2024|29.2.2024|1.3.2024|2.3.2024",
+        "28/2/2024|29/2/2024|1/3/2024|2/3/2024",
+        "2-28-2024|2-29-2024|3-1-2024|3-2-2024",
+        "28. 2.|Thu 2/29|1. 3.|3/2/2024",
+        "1.3.24|2.3.24",
+        "3-1-24|3-2-24",
+        "2.3.2024",
+    ],
+)
+def test_a_header_is_read_as_a_whole(header):
+    labels, last = header.split("|"), date(2024, 3, 2)
+    grid = frame(DAILY_GRID, daily_poll(at("12:00", last), labels))
+    days = tuple(last - timedelta(days=back) for back in reversed(range(len(labels))))
+    assert rows(inspect_polls(grid, DailyLayout(free_form_labels=True)), "dates") == [(days,)]
+    guesses = rows(label_guesses(grid), "col_idx", "guessed_dt", "follows_neighbour")
+    assert len(guesses) == len(labels) - header.count("3/2/2024")
+    assert all(row == (row[0], days[row[0] - 2], row[0] > 2 or None) for row in guesses)
+
+
+def test_a_header_that_is_valid_as_it_stands_is_not_guessed_at():
+    poll = daily_poll(at("12:00"), ["11/3/2024", "12/3/2024"], ["Avia", "1", "2"])
+    assert facts(poll, DailyLayout(free_form_labels=True)) == facts(poll)
+
+
+def test_repeated_rows_are_merged_before_any_shuffle_even_without_a_broadcast(spark):
+    times = [at("09:00") + timedelta(minutes=n) for n in range(300)]
+    grid = frame(DAILY_GRID, [row for ts in times for row in daily_poll(ts, LABELS, ["Avia", "1"])])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, settings):
+        editions = DailyPolls.of(grid.coalesce(2)).editions
+        assert [len(edition.shown_at) for edition in editions.collect()] == [300]
+    nodes, shuffled = [editions._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange" and "cells" in list(node.schema().fieldNames()):
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+    assert shuffled == [5, 2 * 5]
+
+
 def test_free_form_labels_add_just_the_rescued_polls(spark, messy_dir):
     strict = bag(cleaning.normalize_daily(spark, messy_dir))
     lenient = bag(cleaning.normalize_daily_free_form(spark, messy_dir))
@@ -99,14 +143,15 @@ def test_free_form_labels_add_just_the_rescued_polls(spark, messy_dir):
 
 
 def test_a_sheet_polled_every_second_keeps_lists_short_and_loses_nothing():
-    counts = {at("09:00") + timedelta(seconds=n): n // 256 for n in range(600)}
+    counts = {at("09:00") + timedelta(seconds=n): n // 1_024 for n in range(2_100)}
     grid = [row for ts, n in counts.items() for row in daily_poll(ts, LABELS[2:], ["Avia", str(n)])]
     polls = DailyPolls.of(frame(DAILY_GRID, grid))
-    assert rows(polls.editions.agg(F.max(F.size("shown_at")))) == [(STRETCH_POLLS_PER_HOUR,)]
+    assert polls.editions.agg(F.max(F.size("shown_at"))).first()[0] <= STRETCH_POLLS
+    assert polls.editions.select("stretch_no").distinct().count() == 5
     assert bag(polls.facts(), "poll_ts", "rec_value") == Counter(counts.items())
     assert bag(polls.totals(polls.facts()), "poll_ts", "total") == Counter(counts.items())
     feed = change_feed(frame(DAILY_GRID, grid)).orderBy("poll_ts")
-    assert rows(feed, "poll_ts", "new_value") == [(at("09:04:16"), 1), (at("09:08:32"), 2)]
+    assert rows(feed, "poll_ts", "new_value") == [(at("09:17:04"), 1), (at("09:34:08"), 2)]
 
 
 def test_comparisons_reach_across_blocks():
