@@ -1,6 +1,6 @@
 """Reading numbers out of hand-typed cells, and writing them back as text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.schemas import NUMBER
@@ -32,6 +32,18 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0).cast(NUMBER))
 
 
+def total(number: Column | str) -> Column:
+    """The sum of numbers, with null as 0. It is null if it is too large to hold."""
+    return F.try_sum(or_zero(number))
+
+
+def grand_total(part: Column | str, window: WindowSpec | None = None) -> Column:
+    """The sum of totals, or 0 of none. It is null if it or any of them is too large to hold."""
+    figures = [F.try_sum(part), F.count(part), F.count("*")]
+    summed, n_known, n_parts = [one.over(window) for one in figures] if window else figures
+    return F.when(n_parts == 0, 0).when(n_known == n_parts, summed)
+
+
 def read_count(cell: Column, ignore: str = "") -> Column:
     """A cell's number. Missing, blank and unreadable cells count as 0."""
     return or_zero(try_number(cell, ignore))

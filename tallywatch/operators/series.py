@@ -6,15 +6,15 @@ A *series* is one territory of one sheet.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.cells import or_zero
+from tallywatch.functions.cells import total
 from tallywatch.functions.clock import utc_date
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import CELL, SHEET
 
 
 def daily_counts(snapshot: DataFrame) -> DataFrame:
-    """Each series' ``new_cases`` per date: repeated rows added up, with null as 0."""
-    return snapshot.groupBy(*CELL).agg(or_zero(F.sum("rec_value")).alias("new_cases"))
+    """Each series' ``new_cases`` per date: its rows' sum, with null as 0; null if too large."""
+    return snapshot.groupBy(*CELL).agg(total("rec_value").alias("new_cases"))
 
 
 def counts_by_age(snapshot: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ RUN_BLOCK = 4_096
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# To find hot keys, keys are hashed into so many classes. One is hot if it exceeds twice the mean
+# by so many rows.
+KEY_CLASSES = 4_096
+HOT_EXCESS = 10_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` to ``rows`` so that adaptive execution can split a hot key.
@@ -127,6 +132,30 @@ def scan(
     )
 
 
+def scan_in_one(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **terms: Neighbour
+) -> DataFrame:
+    """:func:`scan` for neighbours in a single window, where no key is hot."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: n.shift(n.value).over(window) for name, n in terms.items()})
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Callable], DataFrame]
+) -> DataFrame:
+    """Run a job that handles each key by itself, where nearly all keys have just a few rows.
+
+    The job takes rows and a function to scan them with. Ordinary keys come to it partitioned, so
+    that none of its steps shuffles them again. Only hot keys pay for :func:`scan`.
+    """
+    key_class = F.pmod(F.xxhash64(*keys), F.lit(KEY_CLASSES))
+    sizes = dict(rows.groupBy(key_class).count().collect())
+    most = 2 * sum(sizes.values()) / KEY_CLASSES + HOT_EXCESS
+    is_hot = key_class.isin([number for number, size in sizes.items() if size > most])
+    ordinary = job(rows.where(~is_hot).repartition(*keys), scan_in_one)
+    return ordinary.unionByName(job(rows.where(is_hot), scan))
+
+
 def sequence_polls(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each key's polls from 0 as ``poll_no``, and add the ``next_poll_ts`` after each.
 

@@ -34,10 +34,10 @@ def export_sorted(snapshot: DataFrame, folder: str) -> DataFrame:
 def as_matrix(snapshot: DataFrame) -> DataFrame:
     """Each sheet in its own wide shape: a header as ``line`` 0, then its territories by name.
 
-    Repeated rows are added up. ``cells`` holds one entry per date of the sheet, so its length is
-    bounded by the calendar.
+    Repeated rows are added up, and a sum too large to hold is left blank. ``cells`` holds one entry
+    per date of the sheet, so its length is bounded by the calendar.
     """
-    sums = snapshot.groupBy(*CELL).agg(plain_decimal(F.sum("rec_value")).alias("text"))
+    sums = snapshot.groupBy(*CELL).agg(plain_decimal(F.try_sum("rec_value")).alias("text"))
     territories = sums.groupBy(*SERIES).agg(
         F.map_from_entries(F.collect_list(F.struct("rec_dt", "text"))).alias("texts")
     )

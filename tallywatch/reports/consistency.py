@@ -64,15 +64,16 @@ def constraint_violations(
 def contradictions(home_history: DataFrame) -> DataFrame:
     """One row per home history row and rule that it breaks, with the size of the ``gap``.
 
-    Unknown figures are stored as 0, so a 0 contradicts nothing.
+    Unknown figures are stored as 0, so a 0 contradicts nothing. Nor does a gap too large to hold.
     """
     cases, deaths, recovered, severe, tested, active = map(F.col, MEASURES)
+    closed_over_cases = F.try_subtract(F.try_add(deaths, recovered), cases)
     gaps = {
         "negative": -F.least(*MEASURES),
-        "closed_over_cases": deaths + recovered - cases,
-        "active_mismatch": F.when(active != 0, F.abs(active - (cases - deaths - recovered))),
-        "severe_over_active": F.when(active > 0, severe - active),
-        "cases_over_tested": F.when(tested > 0, cases - tested),
+        "closed_over_cases": closed_over_cases,
+        "active_mismatch": F.when(active != 0, F.abs(F.try_add(active, closed_over_cases))),
+        "severe_over_active": F.when(active > 0, F.try_subtract(severe, active)),
+        "cases_over_tested": F.when(tested > 0, F.try_subtract(cases, tested)),
     }
     return (
         home_history.select("id", *SERIES, F.explode(_by_rule(gaps)).alias("rule", "gap"))
@@ -82,21 +83,31 @@ def contradictions(home_history: DataFrame) -> DataFrame:
 
 
 def compare_tabs(daily_snapshot: DataFrame, home_snapshot: DataFrame) -> DataFrame:
-    """Each territory's cases on the home tab beside the sum of its daily counts."""
+    """Each territory's cases on the home tab beside the sum of its daily counts.
+
+    A sum that is too large to hold is null, and so is any verdict that would need it.
+    """
     daily_total, home_cases = F.col("daily_total"), F.col("home_cases")
     return (
         daily_snapshot.select(*SERIES, or_zero("rec_value").alias("rec_value"))
         .unionByName(home_snapshot.select(*SERIES, "cases"), allowMissingColumns=True)
         .groupBy(*SERIES)
-        .agg(F.sum("rec_value").alias("daily_total"), F.sum("cases").alias("home_cases"))
+        .agg(
+            F.try_sum("rec_value").alias("daily_total"),
+            F.try_sum("cases").alias("home_cases"),
+            F.count("rec_value").alias("n_daily"),
+            F.count("cases").alias("n_home"),
+        )
         .select(
-            "*",
-            (home_cases - daily_total).alias("difference"),
-            F.when(home_cases.isNull(), "daily_only")
-            .when(daily_total.isNull(), "home_only")
+            *SERIES,
+            daily_total,
+            home_cases,
+            F.try_subtract(home_cases, daily_total).alias("difference"),
+            F.when(F.col("n_home") == 0, "daily_only")
+            .when(F.col("n_daily") == 0, "home_only")
             .when(home_cases == daily_total, "equal")
             .when(home_cases > daily_total, "home_higher")
-            .otherwise("daily_higher")
+            .when(home_cases < daily_total, "daily_higher")
             .alias("verdict"),
         )
     )
@@ -119,7 +130,7 @@ def outliers(daily_history: DataFrame, min_values: int = 7, spreads: int = 10) -
     centred, median = (*SERIES, "median_value"), F.col("median_value")
     deviations = materialize(
         attach(values, centres, SERIES, "inner")
-        .groupBy(*centred, F.abs(F.col("value") - median).alias("value"))
+        .groupBy(*centred, _distance(F.col("value"), median).alias("value"))
         .agg(F.sum("n").alias("n"))
     )
     usual = lower_median(deviations, centred).select(
@@ -127,10 +138,15 @@ def outliers(daily_history: DataFrame, min_values: int = 7, spreads: int = 10) -
     )
     return (
         attach(filled, usual, SERIES)
-        .where(F.abs(F.col("rec_value") - median) > F.try_multiply("spread", F.lit(spreads)))
+        .where(_distance(F.col("rec_value"), median) > F.try_multiply("spread", F.lit(spreads)))
         .select("id", *DAILY_TUPLE, median, "spread")
     )
 
 
+def _distance(a: Column, b: Column) -> Column:
+    """How far two numbers lie apart, or the largest number if that is too far to hold."""
+    return F.coalesce(F.abs(F.try_subtract(a, b)), F.lit("9" * 32).cast(NUMBER))
+
+
 def _by_rule(results: dict[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(results)), F.array(*results.values()))

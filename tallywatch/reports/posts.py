@@ -141,7 +141,7 @@ def retractions(ledger: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.when(F.col("current_value").isNull(), "removed").otherwise("lowered").alias("kind"),
         posted,
         "current_value",
-        (posted - shown).alias("excess"),
+        F.try_subtract(posted, shown).alias("excess"),
         "first_wrong_ts",
     )
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.comparison import comparison_roles
+from tallywatch.operators.comparison import compare_with_previous
 from tallywatch.operators.components import connected_components
 from tallywatch.operators.daily import territory_lines
-from tallywatch.operators.skew import attach, sequence_polls
-from tallywatch.schemas import GRID_ROW, POLL, SERIES, SHEET
+from tallywatch.operators.skew import attach
+from tallywatch.schemas import GRID_ROW, POLL, SERIES
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout
 from tallywatch.sources.scratch import materialize
 
@@ -17,20 +17,19 @@ def find_renames(names: DataFrame) -> DataFrame:
 
     ``names`` has a row per line of each poll. ``poll_ts`` is the first poll with the new name.
     """
-    polls = sequence_polls(names.select(*POLL).distinct(), SHEET)
-    sides = attach(names, materialize(comparison_roles(polls)), POLL, "inner")
-    name = (*SERIES, "compared_ts")
-    on_one_side = (
-        sides.groupBy(*name)
-        .agg((F.min("is_before") == F.max("is_before")).alias("one_sided"))
-        .where("one_sided")
+    lines = compare_with_previous(names, names.select(*POLL).distinct())
+    anywhere = lines.groupBy(*SERIES, "block").agg(
+        *[F.flatten(F.collect_set(side)).alias(f"any_{side}") for side in ("at", "before")]
     )
+    gone, come = F.array_except("before", "any_at"), F.array_except("at", "any_before")
     return (
-        attach(sides, on_one_side, name, "semi")
-        .groupBy("sheet_id", F.col("compared_ts").alias("poll_ts"), "row_idx")
+        attach(lines, anywhere, [*SERIES, "block"])
+        .select("*", F.posexplode(F.array(gone, come)).alias("is_new", "polls"))
+        .withColumn("poll_ts", F.explode("polls"))
+        .groupBy(*GRID_ROW)
         .agg(
-            F.max(F.when(F.col("is_before"), F.col("rec_territory"))).alias("old_name"),
-            F.max(F.when(~F.col("is_before"), F.col("rec_territory"))).alias("new_name"),
+            F.max(F.when(F.col("is_new") == 0, F.col("rec_territory"))).alias("old_name"),
+            F.max(F.when(F.col("is_new") == 1, F.col("rec_territory"))).alias("new_name"),
         )
         .dropna()
     )

@@ -1,9 +1,14 @@
-"""How figures changed over time: from poll to poll, from day to day, and in the history."""
+"""How figures changed over time: from poll to poll, from day to day, and in the history.
+
+A sum or difference that is too large to hold is null.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.cells import or_zero
+from tallywatch.functions.cells import grand_total
 from tallywatch.functions.clock import utc_date
 from tallywatch.operators.comparison import compare_with_previous
 from tallywatch.operators.daily import (
@@ -14,7 +19,7 @@ from tallywatch.operators.daily import (
     unpivot,
 )
 from tallywatch.operators.metrics import pick_cells, read_measures
-from tallywatch.operators.skew import attach, numbered, poll_runs, previous, scan, sequence_polls
+from tallywatch.operators.skew import attach, numbered, per_key, poll_runs, previous, sequence_polls
 from tallywatch.schemas import CELL, DAILY_TUPLE, GRID_ROW, POLL, SERIES, SHEET
 from tallywatch.settings import DAILY_LAYOUT, HOME_LAYOUT, DailyLayout, MetricsLayout
 from tallywatch.sources.scratch import materialize
@@ -40,22 +45,26 @@ def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
         .withColumn("in_old", F.array_contains("before", F.col("poll_ts")))
         .withColumn("in_new", F.array_contains("at", F.col("poll_ts")))
     )
-    old, new = F.col("old_value"), F.col("new_value")
+    old, new, value = F.col("old_value"), F.col("new_value"), F.col("rec_value")
+    direction = F.col("in_new").cast("int") - F.col("in_old").cast("int")
     return (
         unpivot(compared, layout)
         .groupBy(*POLL, "rec_dt", "rec_territory")
         .agg(
-            F.sum(F.when(F.col("in_old"), F.col("rec_value"))).alias("old_value"),
-            F.sum(F.when(F.col("in_new"), F.col("rec_value"))).alias("new_value"),
+            F.try_sum(F.when(F.col("in_old"), value)).alias("old_value"),
+            F.try_sum(F.when(F.col("in_new"), value)).alias("new_value"),
+            F.max("in_old").alias("was_shown"),
+            F.max("in_new").alias("is_shown"),
+            F.sum(direction * value.cast("double")).alias("rough_rise"),
         )
-        .where(~old.eqNullSafe(new))
+        .where(~old.eqNullSafe(new) | (F.col("was_shown") != F.col("is_shown")))
         .select(
             *POLL,
             "rec_dt",
             "rec_territory",
-            F.when(old.isNull(), "added")
-            .when(new.isNull(), "removed")
-            .when(new > old, "raised")
+            F.when(~F.col("was_shown"), "added")
+            .when(~F.col("is_shown"), "removed")
+            .when(F.coalesce(new > old, F.col("rough_rise") > 0), "raised")
             .otherwise("lowered")
             .alias("kind"),
             old,
@@ -101,16 +110,16 @@ def day_ends(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
     published, dated = F.col("day") == F.col("poll_day"), F.col("day") == F.col("rec_dt")
     value = F.col("rec_value")
     return (
-        DailyPolls.of(grid, layout, closing)
+        DailyPolls.picked(grid, layout, closing)
         .cells()
         .withColumn("day", F.explode(days))
         .where(F.col("day").isNotNull())
         .groupBy("sheet_id", "day", "rec_territory")
         .agg(
             F.max(F.when(published, F.col("shown_at")[0])).alias("poll_ts"),
-            F.sum(F.when(published, value)).alias("published_total"),
-            F.sum(F.when(published & dated, value)).alias("published_value"),
-            F.sum(F.when(F.col("is_final") & dated, value)).alias("final_value"),
+            F.try_sum(F.when(published, value)).alias("published_total"),
+            F.try_sum(F.when(published & dated, value)).alias("published_value"),
+            F.try_sum(F.when(F.col("is_final") & dated, value)).alias("final_value"),
         )
         .where(F.col("poll_ts").isNotNull())
     )
@@ -121,10 +130,13 @@ def revised_cells(daily_history: DataFrame) -> DataFrame:
 
     Zeros stand for empty cells and are ignored.
     """
+    return per_key(daily_history.where(F.col("rec_value") != 0), CELL, _revised_cells)
+
+
+def _revised_cells(filled: DataFrame, scan: Callable) -> DataFrame:
     value, before = F.col("rec_value"), F.col("value_before")
     sightings = (
-        daily_history.where(value != 0)
-        .groupBy(*DAILY_TUPLE)
+        filled.groupBy(*DAILY_TUPLE)
         .agg(F.min(F.struct("ts", "id")).alias("first"))
         .select(*DAILY_TUPLE, "first.*")
     )
@@ -153,25 +165,31 @@ def revisions_by_delay(daily_history: DataFrame) -> DataFrame:
     Values stored at one moment come from repeated lines, not from a revision. So only a moment's
     first value is compared, with the last of the moment before.
     """
-    moments = (
-        daily_history.where(F.col("rec_value").isNotNull())
-        .groupBy(*CELL, "ts")
-        .agg(F.min_by("rec_value", "id").alias("first"), F.max_by("rec_value", "id").alias("last"))
-    )
-    step = F.col("first") - F.col("before")
+    now, before = F.col("first"), F.col("before")
+
+    def excess(larger: Column, smaller: Column) -> Column:
+        return grand_total(F.when(larger > smaller, F.try_subtract(larger, smaller)).otherwise(0))
+
     by_delay = Window.partitionBy("rec_dt").orderBy("delay_days")
     return (
-        scan(moments, CELL, ["ts"], before=previous(F.col("last")))
-        .where(step != 0)
+        per_key(daily_history.where(F.col("rec_value").isNotNull()), CELL, _moments)
+        .where(now != before)
         .groupBy("rec_dt", F.datediff(utc_date("ts"), "rec_dt").alias("delay_days"))
         .agg(
             F.count("*").alias("n_revisions"),
             F.count_distinct("sheet_id").alias("n_sheets"),
-            or_zero(F.sum(F.when(step > 0, step))).alias("added"),
-            or_zero(F.sum(F.when(step < 0, -step))).alias("removed"),
+            excess(now, before).alias("added"),
+            excess(before, now).alias("removed"),
         )
-        .withColumn("net_so_far", F.sum(F.col("added") - F.col("removed")).over(by_delay))
+        .withColumn("net_so_far", grand_total(F.col("added") - F.col("removed"), by_delay))
+    )
+
+
+def _moments(values: DataFrame, scan: Callable) -> DataFrame:
+    moments = values.groupBy(*CELL, "ts").agg(
+        F.min_by("rec_value", "id").alias("first"), F.max_by("rec_value", "id").alias("last")
     )
+    return scan(moments, CELL, ["ts"], before=previous(F.col("last")))
 
 
 def timeline(

@@ -1,13 +1,13 @@
 """Curves, digests and growth rates.
 
 Rows are first reduced to one per series and date, so a window over a series is bounded by the
-calendar however many rows the series has.
+calendar however many rows the series has. A sum or difference that is too large to hold is null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.cells import or_zero
+from tallywatch.functions.cells import grand_total, total
 from tallywatch.functions.clock import utc_date
 from tallywatch.operators.series import counts_by_age, daily_counts
 from tallywatch.schemas import SERIES
@@ -18,7 +18,7 @@ def running_sums(snapshot: DataFrame) -> DataFrame:
     by_day = Window.partitionBy(*SERIES).orderBy("day_no")
 
     def cases(first: int, last: int) -> Column:
-        return or_zero(F.sum("new_cases").over(by_day.rangeBetween(first, last)))
+        return grand_total("new_cases", by_day.rangeBetween(first, last))
 
     return (
         daily_counts(snapshot)
@@ -44,7 +44,7 @@ def weekly_totals(snapshot: DataFrame) -> DataFrame:
     territory_weeks = snapshot.groupBy(
         "sheet_id", F.date_sub("rec_dt", weekday).alias("week_start"), "rec_territory"
     ).agg(
-        or_zero(F.sum("rec_value")).alias("cases"),
+        total("rec_value").alias("cases"),
         F.bit_or(F.call_function("shiftleft", F.lit(1), weekday)).alias("weekdays"),
         F.max(F.col("rec_value") > 0).alias("affected"),
     )
@@ -56,7 +56,7 @@ def weekly_totals(snapshot: DataFrame) -> DataFrame:
     )
     totals = territory_weeks.groupingSets(levels, *levels[0]).agg(
         level.alias("level"),
-        F.sum("cases").alias("cases"),
+        grand_total("cases").alias("cases"),
         F.bit_count(F.bit_or("weekdays")).cast("bigint").alias("n_weekdays"),
         F.count_distinct(F.when(F.col("affected"), F.col("rec_territory"))).alias("n_affected"),
     )
@@ -75,7 +75,7 @@ def daily_leaders(snapshot: DataFrame, places: int = 10) -> DataFrame:
     # Spark applies the limit on the rank in each task, before the window's shuffle.
     ranked = counts.withColumn("place", F.row_number().over(ranking))
     leaders = ranked.where(F.col("place") <= places)
-    all_cases = counts.groupBy(*sheet_day).agg(F.sum("new_cases").alias("all_cases"))
+    all_cases = counts.groupBy(*sheet_day).agg(grand_total("new_cases").alias("all_cases"))
     return leaders.join(all_cases, sheet_day).select(
         *sheet_day,
         "place",
@@ -120,7 +120,7 @@ def daily_differences(home_history: DataFrame) -> DataFrame:
             "day",
             "cases",
             "deaths",
-            *[(F.col(name) - F.lag(name).over(by_day)).alias(f"new_{name}") for name in running],
+            *[F.try_subtract(one, F.lag(one).over(by_day)).alias(f"new_{one}") for one in running],
             F.datediff("day", F.lag("day").over(by_day)).alias("gap_days"),
             _ratio("deaths", "cases").alias("fatality_rate"),
         )
