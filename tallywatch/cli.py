@@ -4,45 +4,68 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
+from tallywatch.operators.messages import CHANNEL_SWITCHES
+from tallywatch.plans import dispatch as dispatching
 from tallywatch.plans import exports, startup, upkeep
+from tallywatch.plans.journal import log_trouble
 from tallywatch.plans.monitor import Monitor
 from tallywatch.queries.catalog import all_queries
 from tallywatch.schemas import DAILY_GRID, HOME_GRID, PAYLOADS, STORED_TABLES
 from tallywatch.session import build_session
 from tallywatch.settings import DEFAULTS, DailyLayout, MonitorSettings, Wording
-from tallywatch.sources.store import Store
+from tallywatch.sources.landing import read_landing, stream_landing
+from tallywatch.sources.store import KEPT_VERSIONS, Store
 from tallywatch.sources.tables import read_table, read_tables, stream_table
-from tallywatch.streaming.monitor import start_monitor, start_payload_monitor
+from tallywatch.streaming.monitor import start_landing_monitor, start_monitor, start_payload_monitor
 from tallywatch.streaming.runner import CATCH_UP, POLLING_INTERVAL
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the polls in the input to the store, and write their messages to its outbox."""
     watcher = Monitor.start(Store(spark, args.store), args.input, _settings(args))
+    before = watcher.store.index()
     if args.from_landing:
-        watcher.apply_landing(args.from_landing)
+        watcher.apply_landed(read_landing(spark, args.from_landing))
     elif args.from_payloads:
         watcher.apply_payloads(read_table(spark, args.input, PAYLOADS))
     else:
-        watcher.apply_grids(*read_tables(spark, args.input, DAILY_GRID, HOME_GRID))
+        daily_grid = replace(DAILY_GRID, name=args.daily_table)
+        watcher.apply_grids(*read_tables(spark, args.input, daily_grid, HOME_GRID))
+    log_trouble(watcher.store, before)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the monitor continuously on the polls that land in the input."""
+    """Run the monitor continuously on the polls that land in the input or a landing area."""
     interval = CATCH_UP if args.once else timedelta(seconds=args.interval)
-    store, settings = Store(spark, args.store), _settings(args)
-    if args.from_payloads:
+    common = Store(spark, args.store, args.kept_versions), args.input, _settings(args), interval
+    if args.from_landing:
+        lines = stream_landing(spark, args.from_landing, args.files_per_batch)
+        stream = start_landing_monitor(lines, *common)
+    elif args.from_payloads:
         payloads = stream_table(spark, args.input, PAYLOADS, args.files_per_batch)
-        stream = start_payload_monitor(payloads, store, args.input, settings, interval)
+        stream = start_payload_monitor(payloads, *common)
+    elif args.files_per_batch:
+        raise SystemExit("--files-per-batch is for replies only: it could cut a grid's poll in two")
     else:
-        stream = start_monitor(store, args.input, settings, interval, args.files_per_batch)
+        stream = start_monitor(*common)
     stream.awaitTermination()
 
 
+def dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hand the outbox's new messages to the senders named, and log what became of each."""
+    named = {channel: getattr(args, channel) for channel in CHANNEL_SWITCHES}
+    senders = {channel: resolve_name(name) for channel, name in named.items() if name}
+    if not senders:
+        raise SystemExit("name the sender of at least one channel")
+    dispatching.dispatch(Store(spark, args.store), senders)
+
+
 def bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the store's missing tables, with checked copies of the state tables in the input."""
     startup.load_tables(Store(spark, args.store), startup.read_state(spark, args.input))
@@ -63,7 +86,7 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the store's small files, and print the folders that it no longer uses."""
     store = Store(spark, args.store)
-    upkeep.compact(store)
+    upkeep.compact(store, fully=args.fully)
     for table in STORED_TABLES:
         for folder in store.unused_folders(table):
             print(folder)
@@ -76,7 +99,13 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over the input, and show its first rows or write all as Parquet."""
-    result = all_queries()[args.name](spark, args.input)
+    run = all_queries()[args.name]
+    if args.territory is None:
+        result = run(spark, args.input)
+    elif "territory" in inspect.signature(run).parameters:
+        result = run(spark, args.input, territory=args.territory)
+    else:
+        raise SystemExit(f"{args.name} takes no territory")
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -104,10 +133,13 @@ def build_parser() -> argparse.ArgumentParser:
     batch, stream, restart = (add(run, "input", "store") for run in (monitor, watch, resume))
     for command in (batch, stream, restart):
         _add_rule_options(command)
-    source = batch.add_mutually_exclusive_group()
-    source.add_argument("--from-landing", metavar="FOLDER", help="read replies from JSON files")
-    for command in (source, stream):
-        command.add_argument("--from-payloads", action="store_true", help="read replies, not grids")
+    for command in (batch, stream):
+        source = command.add_mutually_exclusive_group()
+        source.add_argument("--from-landing", metavar="FOLDER", help="read replies from JSON files")
+        source.add_argument("--from-payloads", action="store_true", help="read replies, not grids")
+    batch.add_argument(
+        "--daily-table", default=DAILY_GRID.name, help="the daily grid (default: %(default)s)"
+    )
     stream.add_argument(
         "--interval",
         type=float,
@@ -115,11 +147,21 @@ def build_parser() -> argparse.ArgumentParser:
         help="seconds between looks for new polls (default: %(default)g)",
     )
     stream.add_argument("--once", action="store_true", help="stop after catching up")
-    stream.add_argument("--files-per-batch", type=int, help="most files of a tab in one batch")
+    stream.add_argument("--files-per-batch", type=int, help="most files of replies in one batch")
+    stream.add_argument(
+        "--kept-versions",
+        type=int,
+        default=KEPT_VERSIONS,
+        help="superseded states of the store to keep for its readers (default: %(default)s)",
+    )
 
+    sending = add(dispatch, "store")
+    for channel in CHANNEL_SWITCHES:
+        sending.add_argument(f"--{channel}", metavar="MODULE:FUNCTION", help="its sender")
     add(bootstrap, "input", "store")
     add(archive, "store")
-    add(compact, "store")
+    merging = add(compact, "store")
+    merging.add_argument("--fully", action="store_true", help="rewrite old files too")
     add(export, "store", "output")
 
     queries = all_queries()
@@ -132,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     ready_made.add_argument("name", choices=queries, metavar="name", help="one of those below")
     ready_made.add_argument("--output", help=folders["output"])
+    ready_made.add_argument("--territory", help="for the queries that look at one")
     return parser
 
 

@@ -1,5 +1,7 @@
 """Which country a territory's spelling means: exactly, despite a typo, or inside a longer name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def nearest_aliases(rows: DataFrame, aliases: DataFrame, max_distance: int = 2)
     """
     key = F.col("key")
     unknown = (
-        _distinct_names(rows)
+        _distinct_names(rows, materialize)
         .withColumn("key", name_key(F.col("rec_territory")))
         .where(key != "")
         .join(aliases.select(F.col("name_key").alias("key")), "key", "anti")
@@ -75,7 +77,9 @@ def nearest_aliases(rows: DataFrame, aliases: DataFrame, max_distance: int = 2)
     )
 
 
-def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def countries_in_names(
+    rows: DataFrame, aliases: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Every distinct territory with the country that it names, even among other words.
 
     ``match`` is ``exact`` if the whole name is an alias. It is ``contained`` if some run of whole
@@ -83,7 +87,7 @@ def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     isn't taken for Avia. A name with two countries is ``ambiguous`` and, like one with ``none``,
     gets no flag.
     """
-    names = _distinct_names(rows)
+    names = _distinct_names(rows, keep)
     plain_aliases = aliases.select(
         without_accents(F.col("name_key")).alias("phrase"), "iso2", "country_name"
     )
@@ -133,6 +137,6 @@ def countries_in_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_names(rows: DataFrame) -> DataFrame:
+def _distinct_names(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Written out, or the optimizer would move the work on names back to every row."""
-    return materialize(rows.select("rec_territory").distinct())
+    return keep(rows.select("rec_territory").distinct())

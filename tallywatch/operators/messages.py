@@ -1,5 +1,7 @@
 """Wording alerts, and addressing each message to the chat and social channels."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallywatch.operators.countries import countries_in_names, with_country
 from tallywatch.operators.skew import attach
 from tallywatch.schemas import SHEET
 from tallywatch.settings import DEFAULTS, MAX_MESSAGE_LENGTH, Wording
+from tallywatch.sources.scratch import materialize
 
 # Each channel, with the column of the sheets table that switches it on.
 CHANNEL_SWITCHES = {"chat": "post_chat", "social": "post_social"}
@@ -21,11 +24,15 @@ def is_enabled(channel: str) -> Column:
 
 
 def with_status(
-    alerts: DataFrame, aliases: DataFrame, sheets: DataFrame, wording: Wording = DEFAULTS.wording
+    alerts: DataFrame,
+    aliases: DataFrame,
+    sheets: DataFrame,
+    wording: Wording = DEFAULTS.wording,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add each alert's message as ``status``, along with the settings of its sheet."""
     if wording.flags_inside_names:
-        found = countries_in_names(alerts.select("territory").toDF("rec_territory"), aliases)
+        found = countries_in_names(alerts.select("territory").toDF("rec_territory"), aliases, keep)
         flags = found.select(F.col("rec_territory").alias("territory"), "flag")
         flagged = attach(alerts, flags, ["territory"])
     else:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.alerts import guard_bursts
-from tallywatch.operators.changes import marks_for, replay
+from tallywatch.operators.changes import high_water, replay
 from tallywatch.operators.daily import DailyPolls, inspect_polls
 from tallywatch.operators.routing import APPLIED, route_in_landing_order, route_in_poll_order
-from tallywatch.operators.stamps import stamp_poll_changes, stamp_tuples
+from tallywatch.operators.stamps import stamp_poll_changes
 from tallywatch.plans.snapshots import DAILY
 from tallywatch.schemas import (
     DAILY_HISTORY,
@@ -50,16 +50,14 @@ def quarantine_rejected(run: Run, polls: DailyPolls) -> None:
 
 
 def replace_snapshot(run: Run, polls: DailyPolls) -> None:
-    """Replace each sheet's snapshot with the facts of its newest applied poll."""
+    """Replace each sheet's snapshot with its newest applied poll, beside :func:`extend_history`."""
     applied = polls.where(F.col("route") == APPLIED)
-    DAILY.replace(run, applied.polls, applied.newest_facts)
+    DAILY.replace(run, applied.polls, applied.newest_facts, in_history=True)
 
 
 def extend_history(run: Run, polls: DailyPolls) -> DataFrame:
     """Add the values never seen before to the history, and return them."""
-    tuples = stamp_tuples(polls.first_seen(), DAILY_TUPLE)
-    first_date = polls.polls.select(F.min(F.array_min("dates"))).scalar()
-    return run.append_unseen(DAILY_HISTORY, tuples, DAILY_TUPLE, F.col("rec_dt") >= first_date)
+    return DAILY.extend_history(run, DAILY_HISTORY, polls.first_seen(), DAILY_TUPLE)
 
 
 def record_changes(run: Run, polls: DailyPolls, settings: MonitorSettings = DEFAULTS) -> DataFrame:
@@ -69,7 +67,8 @@ def record_changes(run: Run, polls: DailyPolls, settings: MonitorSettings = DEFA
     listed apart, for someone to look at.
     """
     applied = polls.where(F.col("route") == APPLIED)
-    marks = marks_for(applied.polls, run.stored(LEDGER))
+    open_days = applied.polls.select("sheet_id", F.col("poll_day").alias("rec_dt"))
+    marks = high_water(run.stored(LEDGER, like=open_days)).drop("n_posts")
     changes = replay(applied.sighted_cases(), marks, settings.revision_window)
     posts = run.append(LEDGER, stamp_poll_changes(changes))
     guarded = guard_bursts(
@@ -104,7 +103,8 @@ def refresh_snapshot(store: Store, grid: DataFrame, layout: DailyLayout = DAILY_
         applied = route(run, grid, layout).where(F.col("route") == APPLIED)
 
         def facts(newest: DataFrame) -> DataFrame:
-            return DailyPolls.of(grid, layout, applied.join(newest, list(POLL), "semi")).facts()
+            chosen = applied.join(newest, list(POLL), "semi")
+            return DailyPolls.picked(grid, layout, chosen).facts()
 
         DAILY.replace(run, applied, facts)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallywatch.operators.metrics import count_metrics_rows, line_spans
 from tallywatch.operators.routing import mark_newer, newest_polls
 from tallywatch.operators.skew import attach
-from tallywatch.operators.stamps import stamp_tuples
 from tallywatch.plans.snapshots import HOME, Snapshot
 from tallywatch.schemas import GRID_ROW, HOME_GRID, HOME_HISTORY, HOME_TUPLE, POLL
 from tallywatch.session import side_by_side
@@ -36,23 +35,27 @@ def prepare(run: Run, grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> H
     return polls._replace(spans=run.materialize(polls.spans))
 
 
-def replace_snapshot(run: Run, polls: HomePolls, snapshot: Snapshot = HOME) -> None:
+def replace_snapshot(
+    run: Run, polls: HomePolls, snapshot: Snapshot = HOME, in_history: bool = False
+) -> None:
     """Replace the snapshot of each sheet whose newest poll is later than the stored one."""
     newer = mark_newer(polls.newest, snapshot.stored_polls(run)).where("newer")
     last_shown = polls.spans.withColumnRenamed("last_ts", "poll_ts")
-    snapshot.replace(run, newer, lambda newest: attach(last_shown, newest, POLL, "semi"))
+    snapshot.replace(run, newer, lambda last: attach(last_shown, last, POLL, "semi"), in_history)
 
 
 def extend_history(run: Run, polls: HomePolls) -> DataFrame:
     """Add the figures never seen before to the history, and return them."""
     tuples = polls.spans.groupBy(*HOME_TUPLE).agg(F.min("first_ts").alias("ts"))
-    return run.append_unseen(HOME_HISTORY, stamp_tuples(tuples, HOME_TUPLE), HOME_TUPLE)
+    return HOME.extend_history(run, HOME_HISTORY, tuples, HOME_TUPLE)
 
 
 def apply_polls(run: Run, polls: HomePolls) -> DataFrame:
     """Bring snapshot and history up to date, and return the rows that the history gained."""
     _, added = side_by_side(
-        run.spark, lambda: replace_snapshot(run, polls), lambda: extend_history(run, polls)
+        run.spark,
+        lambda: replace_snapshot(run, polls, in_history=True),
+        lambda: extend_history(run, polls),
     )
     return added
 

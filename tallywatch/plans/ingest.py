@@ -9,27 +9,40 @@ from tallywatch.schemas import (
     GRID_ROWS,
     PAYLOAD,
     PAYLOAD_RECEIPTS,
+    PAYLOADS,
 )
 from tallywatch.session import side_by_side
 from tallywatch.sources.landing import read_landing
 from tallywatch.sources.payloads import grid_rows, parse_replies, receipts
-from tallywatch.sources.scratch import materialized
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.store import Run, Store
 
+UNREADABLE_LINE = "unreadable_line"
+
 
 def take_in(run: Run, payloads: DataFrame) -> DataFrame:
-    """Store the payloads that have no receipt yet, and return their grid rows."""
-    unseen = payloads.join(run.stored(PAYLOAD_RECEIPTS), list(PAYLOAD), "anti").distinct()
+    """Store the payloads that have no receipt yet, and return them parsed, for the run's use."""
+    unseen = run.unseen(PAYLOAD_RECEIPTS, payloads.select(*PAYLOADS.columns), PAYLOAD).distinct()
     failed = F.col("reason").isNotNull()
     parsed = parse_replies(unseen).withColumn("body", F.when(failed, F.col("body")))
-    with materialized(parsed) as replies:
-        run.append(FAILED_PAYLOADS, replies.where(failed))
-        rows, _ = side_by_side(
-            run.spark,
-            lambda: run.append(GRID_ROWS, grid_rows(replies)),
-            lambda: run.append(PAYLOAD_RECEIPTS, receipts(replies)),
-        )
-    return rows
+    replies = run.materialize(parsed)
+    run.append(FAILED_PAYLOADS, replies.where(failed))
+    side_by_side(
+        run.spark,
+        lambda: run.append(GRID_ROWS, grid_rows(replies)),
+        lambda: run.append(PAYLOAD_RECEIPTS, receipts(replies)),
+    )
+    return replies
+
+
+def take_in_landed(run: Run, lines: DataFrame) -> DataFrame:
+    """:func:`take_in` the lines of whole landed files, and list corrupt ones with their file."""
+    intact = lines.where("intact")
+    replies = take_in(run, intact)
+    failed = intact.join(replies.select(*PAYLOAD, "reason").dropna(), list(PAYLOAD))
+    unreadable = lines.where("NOT intact").withColumn("reason", F.lit(UNREADABLE_LINE))
+    run.append_unseen(CORRUPT_LANDINGS, failed.unionByName(unreadable).distinct(), ["file_name"])
+    return replies
 
 
 def ingest(store: Store, payloads: DataFrame) -> None:
@@ -44,8 +57,9 @@ def scan_landing(store: Store, folder: str) -> DataFrame:
     Lines that give no rows become the store's list of corrupt landings, with their file's name.
     """
     landed = parse_replies(read_landing(store.spark, folder))
-    reason = F.when(F.col("intact"), F.col("reason")).otherwise("unreadable_line")
-    landed = landed.withColumn("reason", reason)
+    reason = F.when(F.col("intact"), F.col("reason")).otherwise(UNREADABLE_LINE)
+    kept_body = F.when(reason.isNotNull(), F.col("body"))
+    landed = materialize(landed.withColumns({"reason": reason, "body": kept_body}))
     with store.run() as run:
         run.replace(CORRUPT_LANDINGS, landed.where(F.col("reason").isNotNull()).distinct())
     return grid_rows(landed.where(F.col("reason").isNull()).dropDuplicates(list(PAYLOAD)))

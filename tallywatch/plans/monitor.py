@@ -9,10 +9,11 @@ from tallywatch.operators.changes import snapshot_changes
 from tallywatch.operators.messages import fan_out, with_status
 from tallywatch.operators.stamps import stamp_snapshot_changes
 from tallywatch.plans import daily, home
-from tallywatch.plans.ingest import scan_landing, take_in
+from tallywatch.plans.ingest import take_in, take_in_landed
+from tallywatch.plans.journal import write_journal
 from tallywatch.plans.snapshots import DAILY
 from tallywatch.plans.startup import create_tables
-from tallywatch.schemas import COUNTRY_ALIASES, LEDGER, OUTBOX, POLL, SHEETS
+from tallywatch.schemas import COUNTRY_ALIASES, GRID_ROWS, LEDGER, OUTBOX, POLL, SHEETS
 from tallywatch.session import side_by_side
 from tallywatch.settings import DEFAULTS, MonitorSettings
 from tallywatch.sources.aliases import iso_aliases
@@ -25,7 +26,7 @@ from tallywatch.sources.tables import empty_table, has_table, read_table
 class Monitor:
     """Watches any number of sheets, each with state of its own in ``store``.
 
-    Nothing is sent anywhere: messages end in the store's outbox, for a sender to pick up.
+    Messages end in the store's outbox, from where :mod:`tallywatch.plans.dispatch` hands them on.
     """
 
     store: Store
@@ -53,19 +54,22 @@ class Monitor:
 
     def apply_grids(self, daily_grid: DataFrame, home_grid: DataFrame) -> None:
         """Apply whole polls in order of ``poll_ts``. Polls applied before change nothing."""
-        polled = daily_grid.select("sheet_id").union(home_grid.select("sheet_id"))
+        polled = daily_grid.select(*POLL).union(home_grid.select(*POLL))
         with self.store.run(sheets_of=polled) as run:
             self._apply(run, daily_grid, home_grid)
 
     def apply_payloads(self, payloads: DataFrame) -> None:
-        """Apply raw replies of the tabs ``daily`` and ``home``. A failed fetch is no poll."""
+        """Apply raw replies of the tabs ``daily`` and ``home``, and journal what became of each.
+
+        A failed fetch is no poll, and a reply taken in before changes nothing.
+        """
         with self.store.run(sheets_of=payloads) as run:
-            self._apply(run, *_by_tab(take_in(run, payloads)))
+            self._apply_replies(run, take_in(run, payloads))
 
-    def apply_landing(self, folder: str) -> None:
-        """Apply everything in a landing area of JSON files, listing what is corrupt."""
-        with materialized(scan_landing(self.store, folder)) as rows:
-            self.apply_grids(*_by_tab(rows))
+    def apply_landed(self, lines: DataFrame) -> None:
+        """:meth:`apply_payloads` to the lines of landed files, which are read only once."""
+        with materialized(lines) as landed, self.store.run(sheets_of=landed) as run:
+            self._apply_replies(run, take_in_landed(run, landed))
 
     def announce_snapshot(self) -> None:
         """Put the stored snapshot's alerts in the outbox, unless they are there already.
@@ -79,12 +83,18 @@ class Monitor:
             changes = snapshot_changes(snapshot, run.stored(LEDGER), settings.revision_window)
             posts = stamp_snapshot_changes(changes).withColumnRenamed("id", "post_id")
             alerts = snapshot_alerts(guard_bursts(posts, settings.max_changes), snapshot)
-            run.append_unseen(OUTBOX, self._addressed(alerts), [*POLL, "post_id"])
+            run.append_unseen(OUTBOX, self._addressed(run, alerts), [*POLL, "post_id"])
 
     def outbox(self) -> DataFrame:
         return self.store.read(OUTBOX)
 
-    def _apply(self, run: Run, daily_grid: DataFrame, home_grid: DataFrame) -> None:
+    def _apply_replies(self, run: Run, replies: DataFrame) -> None:
+        rows = run.added(GRID_ROWS)
+        daily_polls = self._apply(run, rows.where("tab = 'daily'"), rows.where("tab = 'home'"))
+        write_journal(run, replies, daily_polls, self.settings.max_changes)
+
+    def _apply(self, run: Run, daily_grid: DataFrame, home_grid: DataFrame) -> DataFrame:
+        """Returns the daily polls with their routes."""
         settings = self.settings
         polls, home_polls = side_by_side(
             run.spark,
@@ -94,7 +104,7 @@ class Monitor:
 
         def record_and_announce() -> None:
             alerts = poll_alerts(daily.record_changes(run, polls, settings), polls)
-            run.append(OUTBOX, self._addressed(alerts))
+            run.append(OUTBOX, self._addressed(run, alerts))
 
         daily.quarantine_rejected(run, polls)
         home.apply_polls(run, home_polls)
@@ -104,10 +114,8 @@ class Monitor:
             lambda: daily.extend_history(run, polls),
             record_and_announce,
         )
+        return polls.polls
 
-    def _addressed(self, alerts: DataFrame) -> DataFrame:
-        return fan_out(with_status(alerts, self.aliases, self.sheets, self.settings.wording))
-
-
-def _by_tab(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows.where("tab = 'daily'"), rows.where("tab = 'home'")
+    def _addressed(self, run: Run, alerts: DataFrame) -> DataFrame:
+        wording = self.settings.wording
+        return fan_out(with_status(alerts, self.aliases, self.sheets, wording, run.materialize))

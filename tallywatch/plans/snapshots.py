@@ -4,7 +4,7 @@ A replacement writes only the polled sheets, and notes the poll that it came fro
 for each sheet, the rows of its newest noted poll. Compaction drops the superseded rows for good.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.routing import newest_polls
 from tallywatch.operators.skew import attach
+from tallywatch.operators.stamps import stamp_tuples
 from tallywatch.schemas import (
     DAILY_SNAPSHOT,
     DAILY_SNAPSHOT_POLLS,
@@ -43,17 +44,52 @@ class Snapshot:
         )
 
     def stored_polls(self, run: Run) -> DataFrame:
-        """Each sheet's newest stored poll, which a poll must beat to replace the snapshot."""
-        return newest_polls(run.stored(self.rows).select(*POLL).union(run.stored(self.polls)))
+        """Each sheet's newest stored poll, which a poll must beat to replace the snapshot.
+
+        The polls of rows that were taken over are noted once, so that no later run reads the rows.
+        """
+        first_polls = Table(f"{self.rows.name}_first_polls", "sheet_id bigint, poll_ts timestamp")
+        if first_polls.name not in run.folders:
+            run.create(first_polls)
+            if run.has_stored(self.rows):
+                run.append(first_polls, newest_polls(run.whole(self.rows)))
+        noted = run.stored(self.polls).select(*POLL)
+        return newest_polls(noted.union(run.stored(first_polls)).union(run.added(first_polls)))
 
     def replace(
-        self, run: Run, polls: DataFrame, rows_of: Callable[[DataFrame], DataFrame]
+        self,
+        run: Run,
+        polls: DataFrame,
+        rows_of: Callable[[DataFrame], DataFrame],
+        in_history: bool = False,
     ) -> None:
         """Replace each sheet's rows with the ``rows_of`` its newest poll among ``polls``.
 
-        All of ``polls`` must be later than :meth:`stored_polls`.
+        All of ``polls`` must be later than :meth:`stored_polls`. ``in_history`` promises that the
+        run also adds their values to the history.
         """
-        run.append(self.rows, rows_of(run.append(self.polls, newest_polls(polls))))
+        newest = newest_polls(polls).withColumn("in_history", F.lit(in_history))
+        run.append(self.rows, rows_of(run.append(self.polls, newest).select(*POLL)))
+
+    def extend_history(
+        self, run: Run, history: Table, tuples: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """Add to this snapshot's history the tuples that it lacks, and return them.
+
+        Nearly all that a poll shows is in the snapshot, and so is known to be in the history. Only
+        the rest is looked up, in the folders of its own dates and sheets, and if it is little it is
+        brought to the history rather than the history shuffled to it.
+        """
+        if run.has_stored(self.polls):
+            recorded = _newest_notes(run.stored(self.polls)).where("in_history")
+            since = recorded.select(F.min("poll_ts")).scalar()
+            recent = run.stored(self.rows).where(F.col("poll_ts") >= since)
+            tuples = tuples.join(attach(recent, recorded, POLL, "semi"), list(key), "anti")
+        if run.has_stored(history):
+            tuples = run.materialize(tuples)
+            seen = run.stored(history, like=tuples).join(tuples, list(key), "semi")
+            tuples = tuples.join(seen, list(key), "anti")
+        return run.append(history, stamp_tuples(tuples, key))
 
 
 DAILY = Snapshot(DAILY_SNAPSHOT, DAILY_SNAPSHOT_POLLS)
@@ -70,5 +106,10 @@ def read_current(store: Store, table: Table) -> DataFrame:
         if table == snapshot.rows:
             return snapshot.read(store)
         if table == snapshot.polls:
-            return newest_polls(store.read(table))
+            return _newest_notes(store.read(table))
     return store.read(table)
+
+
+def _newest_notes(polls: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("poll_ts", "in_history")).alias("newest")
+    return polls.groupBy("sheet_id").agg(newest).select("sheet_id", "newest.*")

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.cells import or_zero
+from tallywatch.functions.cells import total
 from tallywatch.plans.snapshots import read_current
 from tallywatch.schemas import STATE_TABLES, Table
 from tallywatch.session import side_by_side
@@ -42,7 +42,7 @@ def load_tables(store: Store, state: Mapping[Table, DataFrame]) -> Store:
     with store.run() as run:
         for table in STATE_TABLES:
             run.create(table)
-        side_by_side(store.spark, *[partial(run.append, t, rows) for t, rows in missing.items()])
+        side_by_side(store.spark, *[partial(run.load, t, rows) for t, rows in missing.items()])
     return store
 
 
@@ -79,6 +79,6 @@ def inventory(store: Store) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_distinct("rec_territory").alias("n_territories"),
             F.max("stamp").alias("newest_ts"),
-            or_zero(F.sum("value")).alias("value_sum"),
+            total("value").alias("value_sum"),
         )
     )

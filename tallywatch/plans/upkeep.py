@@ -1,8 +1,10 @@
 """Looking after a store: finishing interrupted polls, archiving old posts, merging small files."""
 
+from collections import Counter
 from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from tallywatch.schemas import (
 )
 from tallywatch.session import side_by_side
 from tallywatch.settings import REVISION_WINDOW
-from tallywatch.sources.store import Store
+from tallywatch.sources.store import Store, tier
 
 
 def finish_stopped_polls(store: Store, window: timedelta = REVISION_WINDOW) -> DataFrame:
@@ -61,20 +63,41 @@ def archive_old_posts(store: Store) -> None:
             run.replace(LEDGER, posts.where(~ended))
 
 
-def compact(store: Store, tables: Iterable[Table] = STORED_TABLES, min_folders: int = 2) -> None:
-    """Merge the small folders of each table that has gained ``min_folders`` since the last time.
+def compact(
+    store: Store, tables: Iterable[Table] = STORED_TABLES, min_folders: int = 2, fully: bool = False
+) -> None:
+    """Merge a table's folders wherever ``min_folders`` of one tier lie side by side.
 
-    No table's content changes. A snapshot is rewritten whole, to shed its superseded rows; of any
-    other table only the new folders are, so the cost doesn't grow with its history. The old
-    folders stay on disk for readers still using them; see :meth:`Store.unused_folders`.
+    So the number of folders, and of times that a row is rewritten, grow only with the logarithm of
+    the number of batches. With ``fully``, all of a table is rewritten unless that was just done,
+    data read in place included. A snapshot is always rewritten whole, to shed superseded rows.
+
+    No table's content changes. The old folders stay on disk for readers still using them; see
+    :meth:`Store.unused_folders`.
     """
     with store.run() as run:
 
-        def rewrite(table: Table) -> None:
+        def rewrite(table: Table, folders: list[str]) -> None:
             if table in SNAPSHOT_TABLES:
-                run.replace(table, read_current(store, table).hint("rebalance"))
+                run.folders[table.name] = []
+                run.load(table, read_current(store, table))
             else:
-                run.merge(table, run.recent_appends(table))
+                run.merge(table, folders)
+
+        choose = _unless_one_merge if fully else partial(_crowded_tier, min_folders=min_folders)
+        due = {table: choose(run.folders.get(table.name, [])) for table in tables}
+        side_by_side(store.spark, *[partial(rewrite, *one) for one in due.items() if one[1]])
+
+
+def _crowded_tier(folders: list[str], min_folders: int) -> list[str]:
+    """The folders of the highest tier in which some have enough neighbours."""
+    places = {path: (tier(path), dirname(path)) for path in folders if tier(path) is not None}
+    sizes = Counter(places.values())
+    crowded = [path for path, place in places.items() if sizes[place] >= min_folders]
+    highest = max(map(tier, crowded), default=None)
+    return [path for path in crowded if tier(path) == highest]
+
 
-        due = [table for table in tables if len(run.recent_appends(table)) >= min_folders]
-        side_by_side(store.spark, *[partial(rewrite, table) for table in due])
+def _unless_one_merge(folders: list[str]) -> list[str]:
+    is_one_merge = len(set(map(basename, folders))) == 1 and tier(folders[0])
+    return [] if is_one_merge else folders

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.plans import daily, exports, home, startup, upkeep
+from tallywatch.plans.dispatch import REHEARSAL, dispatch
 from tallywatch.plans.monitor import Monitor
 from tallywatch.plans.snapshots import DAILY, HOME
 from tallywatch.queries.cleaning import daily_polls
@@ -12,6 +13,8 @@ from tallywatch.schemas import (
     DAILY_HISTORY,
     DAILY_SNAPSHOT,
     DAILY_TUPLE,
+    DISPATCH_LOG,
+    FREE_FORM_GRID,
     HOME_GRID,
     HOME_HISTORY,
     LEDGER,
@@ -21,9 +24,10 @@ from tallywatch.schemas import (
     POLL,
     RECORDED_POLL,
 )
+from tallywatch.settings import LENIENT
 from tallywatch.sources.scratch import new_folder
 from tallywatch.sources.store import Store
-from tallywatch.sources.tables import read_table
+from tallywatch.sources.tables import empty_table, read_table, read_tables
 
 FACT = ("rec_dt", "rec_territory", "rec_value")
 MESSAGE = (*POLL, "day", "territory", "channel", "enabled", "status")
@@ -50,6 +54,21 @@ def monitor_from_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.outbox().select(*MESSAGE)
 
 
+def monitor_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole monitor on freely typed sheets, guessing dates and countries inside names."""
+    monitor = Monitor.start(Store.scratch(spark), data_dir, LENIENT)
+    monitor.apply_grids(*read_tables(spark, data_dir, FREE_FORM_GRID, HOME_GRID))
+    return monitor.outbox().select(*MESSAGE)
+
+
+def dispatch_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse announcing all daily polls, down to the senders, and return the dispatch log."""
+    monitor = Monitor.start(Store.scratch(spark), data_dir)
+    monitor.apply_grids(read_table(spark, data_dir, DAILY_GRID), empty_table(spark, HOME_GRID))
+    dispatch(monitor.store, REHEARSAL)
+    return monitor.store.read(DISPATCH_LOG).drop("post_id", "receipt", "error")
+
+
 def outbox_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored snapshot's messages to the outbox of each channel, with JSON payloads."""
     monitor = Monitor.start(Store.scratch(spark), data_dir)

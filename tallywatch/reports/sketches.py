@@ -1,7 +1,9 @@
 """Estimates from small, mergeable summaries, where exact answers would shuffle whole tables."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +22,12 @@ QUANTILE_ACCURACY = 1_000
 TRACKED_NAMES = 10_000
 NAME_SHARDS = 64
 
-# A Bloom filter with these settings wrongly recognizes about 0.4% of new tuples.
-TUPLES_PER_WORD = 4
-BITS_PER_TUPLE = 6
+# A block is one of Spark's bitmaps. A full first layer wrongly recognizes 0.8% of new tuples; each
+# later one spends more bits on a tuple, so that all together stay under 1.5%.
+BLOCK_BITS = 32_768
+PROBES = 7
+FIRST_BITS_PER_TUPLE = 10
+MORE_BITS_PER_LAYER = 2
 
 
 def history_growth(polls: DailyPolls) -> DataFrame:
@@ -64,9 +69,8 @@ def count_quantiles(daily_history: DataFrame, percents: Sequence[int] = (50, 90,
         .select("rec_dt", "n_values", F.posexplode("quantiles").alias("place", "roughly"))
         .withColumn("percent", F.lit(list(percents))[F.col("place")])
     )
-    # A few rows per calendar date.
     return (
-        counts.join(F.broadcast(estimates), ["rec_dt", "roughly"])
+        attach(counts, estimates, ["rec_dt", "roughly"], "inner")
         .groupBy("rec_dt", "percent", "n_values")
         .agg(F.min("rec_value").alias("estimate"))
     )
@@ -91,40 +95,60 @@ def dominant_territories(ledger: DataFrame, min_share: float = 0.0045) -> DataFr
     )
 
 
-def summarize_history(daily_history: DataFrame) -> DataFrame:
-    """A Bloom filter of the history's tuples, as a table of 64-bit words.
+def summarize_history(daily_history: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """A Bloom filter of the history's tuples, or the rows to append to a ``summary`` for new ones.
 
-    All bits of a tuple lie in one word, so the filter is built by an aggregate and probed by a
-    join. It grows with the history and never has to fit on one machine.
+    All bits of a tuple lie in one block, so the filter is built by an aggregate and probed by a
+    join, and never has to fit on one machine. Blocks form layers, each known by its ``n_blocks``.
+    New tuples go into the last layer until it is full, and then into one at least twice as large.
     """
     tuples = daily_history.where(F.col("rec_value").isNotNull())
-    n_words = tuples.count() // TUPLES_PER_WORD + 1
+    n_new, loads = tuples.count(), {} if summary is None else _layer_loads(summary)
+
+    def blocks_needed(n_tuples: int, layer: int) -> int:
+        bits_per_tuple = FIRST_BITS_PER_TUPLE + MORE_BITS_PER_LAYER * layer
+        return max(math.ceil(n_tuples * bits_per_tuple / BLOCK_BITS), 1)
+
+    n_blocks = max(loads, default=0)
+    if blocks_needed(loads.get(n_blocks, 0) + n_new, len(loads) - 1) > n_blocks:
+        n_blocks = max(2 * n_blocks, blocks_needed(n_new, len(loads)))
     return (
-        tuples.groupBy(_word(n_words).alias("word"))
-        .agg(F.bit_or(_bits()).alias("bits"))
-        .withColumn("n_words", F.lit(n_words).cast("bigint"))
+        tuples.select(_block(n_blocks).alias("block"), F.explode(F.array(*_bits())).alias("bit"))
+        .groupBy(F.lit(n_blocks).cast("bigint").alias("n_blocks"), "block")
+        .agg(
+            F.floor(F.count("*") / PROBES).alias("n_tuples"),
+            F.bitmap_construct_agg("bit").alias("bits"),
+        )
     )
 
 
 def maybe_seen(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Each distinct tuple of ``rows``; where ``maybe_seen`` is false, it is certainly new."""
-    any_word = summary.select("n_words").first()
-    n_words = any_word.n_words if any_word else 1
+
+    def is_set(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, 1)), 16, 10)
+        return F.getbit(byte.cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+
     tuples = rows.where(F.col("rec_value").isNotNull()).select(*DAILY_TUPLE).distinct()
-    wanted = F.col("wanted")
-    probes = tuples.withColumns({"word": _word(n_words), "wanted": _bits()})
-    return attach(probes, summary, ["word"]).select(
-        *DAILY_TUPLE, F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted).alias("maybe_seen")
-    )
+    probed = tuples.withColumn("maybe_seen", F.lit(False))
+    for n_blocks in _layer_loads(summary):
+        layer = summary.where(F.col("n_blocks") == n_blocks)
+        blocks = layer.groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
+        seen = F.col("maybe_seen") | reduce(and_, map(is_set, _bits()))
+        probed = attach(probed.withColumn("block", _block(n_blocks)), blocks, ["block"]).select(
+            *DAILY_TUPLE, seen.alias("maybe_seen")
+        )
+    return probed
+
+
+def _layer_loads(summary: DataFrame) -> dict[int, int]:
+    return dict(summary.groupBy("n_blocks").sum("n_tuples").collect())
 
 
-def _word(n_words: int) -> Column:
-    return F.pmod(F.xxhash64(*DAILY_TUPLE), F.lit(n_words))
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(*DAILY_TUPLE), F.lit(n_blocks))
 
 
-def _bits() -> Column:
-    digest = F.xxhash64(F.lit("bits"), *DAILY_TUPLE)
-    one = F.lit(1).cast("bigint")
-    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_TUPLE)]
-    single_bits = [F.call_function("shiftleft", one, place) for place in places]
-    return reduce(lambda bits, bit: bits.bitwiseOR(bit), single_bits)
+def _bits() -> list[Column]:
+    digest = F.xxhash64(*DAILY_TUPLE)
+    return [F.pmod(F.xxhash64(digest, F.lit(n)), F.lit(BLOCK_BITS)) for n in range(PROBES)]

@@ -20,14 +20,22 @@ DAILY_TUPLE = (*CELL, "rec_value")
 HOME_TUPLE = (*SERIES, *MEASURES)
 RECORDED_POLL = ("sheet_id", "ts")
 
+# Not stored in any row, but computed from its sheet.
+SHEET_BUCKET = "sheet_bucket"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and the columns that split it into folders."""
+    """A table's name, its columns as DDL, and the columns that split it into folders.
+
+    ``spread_by`` splits it too, but only when it is loaded or merged, so that a batch of a few new
+    rows still writes a few files.
+    """
 
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
+    spread_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -66,6 +74,7 @@ COUNTRY_ALIASES = Table(
 PAYLOADS = Table("payloads", f"{_PAYLOAD}, body string")
 DAILY_GRID = Table("daily_grid", f"{_POLL}, {_ROW}, landed_ts timestamp NOT NULL")
 HOME_GRID = Table("home_grid", DAILY_GRID.ddl)
+FREE_FORM_GRID = Table("free_form_grid", DAILY_GRID.ddl)
 FETCH_LOG = Table(
     "fetch_log",
     f"fetch_id bigint NOT NULL, {_PAYLOAD}, outcome string NOT NULL, "
@@ -80,16 +89,17 @@ SEND_LOG = Table(
 # What the monitor remembers between polls.
 
 DAILY_SNAPSHOT = Table("latest_daily_data", f"{_POLL}, {_FACT}")
-DAILY_HISTORY = Table("raw_daily_data", f"{_STAMP}, {_FACT}")
-LEDGER = Table("post_daily_data", f"{_STAMP}, {_FACT}")
+DAILY_HISTORY = Table("raw_daily_data", f"{_STAMP}, {_FACT}", spread_by=("rec_dt",))
+LEDGER = Table("post_daily_data", f"{_STAMP}, {_FACT}", spread_by=("rec_dt",))
 HOME_SNAPSHOT = Table("latest_home_data", f"{_POLL}, {_METRICS}")
-HOME_HISTORY = Table("raw_home_data", f"{_STAMP}, {_METRICS}")
+HOME_HISTORY = Table("raw_home_data", f"{_STAMP}, {_METRICS}", spread_by=(SHEET_BUCKET,))
 
 STATE_TABLES = (DAILY_SNAPSHOT, DAILY_HISTORY, LEDGER, HOME_SNAPSHOT, HOME_HISTORY)
 
 # The polls that replaced a snapshot. A poll without rows empties its sheet and shows only here.
-DAILY_SNAPSHOT_POLLS = Table("latest_daily_polls", _POLL)
-HOME_SNAPSHOT_POLLS = Table("latest_home_polls", _POLL)
+# in_history says that the poll's values went into the history too.
+DAILY_SNAPSHOT_POLLS = Table("latest_daily_polls", f"{_POLL}, in_history boolean")
+HOME_SNAPSHOT_POLLS = Table("latest_home_polls", DAILY_SNAPSHOT_POLLS.ddl)
 
 # What the monitor hands on or sets aside.
 
@@ -100,6 +110,16 @@ OUTBOX = Table(
     "payload string",
     partition_by=("channel",),
 )
+DISPATCH_LOG = Table(
+    "dispatch_log",
+    f"post_id bigint NOT NULL, {_POLL}, day date NOT NULL, territory string NOT NULL, "
+    "channel string NOT NULL, status string, outcome string NOT NULL, receipt string, error string",
+)
+JOURNAL = Table(
+    "journal",
+    f"{_PAYLOAD}, outcome string NOT NULL, reason string, n_changes bigint NOT NULL, "
+    "n_messages bigint NOT NULL",
+)
 WITHHELD_CHANGES = Table(
     "withheld_changes", f"post_id bigint NOT NULL, {_POLL}, {_FACT}, n_changes bigint NOT NULL"
 )
@@ -121,7 +141,8 @@ CORRUPT_LANDINGS = Table(
 )
 LEDGER_ARCHIVE = Table("post_daily_archive", LEDGER.ddl, partition_by=("rec_dt",))
 HISTORY_SUMMARY = Table(
-    "history_summary", "word bigint NOT NULL, bits bigint NOT NULL, n_words bigint NOT NULL"
+    "history_summary",
+    "n_blocks bigint NOT NULL, block bigint NOT NULL, n_tuples bigint NOT NULL, bits binary",
 )
 
 # What the single-purpose streams keep.
@@ -131,7 +152,7 @@ HOME_LINES = Table(
     "home_lines",
     f"sheet_id bigint NOT NULL, row_idx int NOT NULL, poll_ts timestamp NOT NULL, {_METRICS}",
 )
-HOME_LINES_POLLS = Table("home_lines_polls", _POLL)
+HOME_LINES_POLLS = Table("home_lines_polls", DAILY_SNAPSHOT_POLLS.ddl)
 OPEN_MARKS = Table(
     "open_marks", f"sheet_id bigint NOT NULL, {_CELL}, posted_value {NUMBER}, posted_ts timestamp"
 )
@@ -152,6 +173,8 @@ STORED_TABLES = (
     DAILY_SNAPSHOT_POLLS,
     HOME_SNAPSHOT_POLLS,
     OUTBOX,
+    DISPATCH_LOG,
+    JOURNAL,
     WITHHELD_CHANGES,
     REJECTED_ROWS,
     GRID_ROWS,

@@ -91,3 +91,8 @@ class MonitorSettings:
 
 
 DEFAULTS = MonitorSettings()
+
+# For sheets that are typed freely.
+LENIENT = MonitorSettings(
+    daily_layout=DailyLayout(free_form_labels=True), wording=Wording(flags_inside_names=True)
+)

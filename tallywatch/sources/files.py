@@ -67,6 +67,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this process made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
     """Create a file that readers see whole or not at all. Fails if it already exists."""
     file_system, location = _locate(spark, path)

@@ -21,13 +21,10 @@ _LANDED = Table(
 
 
 def write_landing(payloads: DataFrame, folder: str) -> None:
-    """Add the payloads that have a body to a landing area."""
-    (
-        payloads.where(F.col("body").isNotNull())
-        .select("tab", "sheet_id", F.unix_micros("poll_ts").alias("poll_micros"), "body")
-        .write.partitionBy("tab")
-        .json(folder, mode="append")
-    )
+    """Add payloads to a landing area. A null body lands empty."""
+    body = F.coalesce("body", F.lit("")).alias("body")
+    lines = payloads.select("tab", "sheet_id", F.unix_micros("poll_ts").alias("poll_micros"), body)
+    lines.write.partitionBy("tab").json(folder, mode="append")
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +35,24 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """
     if files.last_matching(spark, f"{folder}/tab=*/[!_.]*") is None:
         return empty_table(spark, _LANDED)
-    lines = spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).json(folder)
+    return _as_payloads(spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).json(folder))
+
+
+def stream_landing(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """:func:`read_landing` as a stream of the files that land, oldest first, each read once.
+
+    A file must appear whole: write it under a name that starts with a dot, and then rename it.
+    """
+    files.make_folder(spark, folder)
+    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_payloads(reader.json(folder))
+
+
+def _as_payloads(lines: DataFrame) -> DataFrame:
     addressed = F.col("sheet_id").isNotNull() & F.col("poll_micros").isNotNull()
     return lines.select(
         "sheet_id",

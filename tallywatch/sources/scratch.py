@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,8 +50,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, folder)
     finally:
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        files.remove_own(spark, folder)
 
 
 def freeze(rows: DataFrame) -> DataFrame:

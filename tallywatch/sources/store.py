@@ -4,28 +4,33 @@ Each run of a job writes to folders of its own, ``<table>/write=<id>``, and ends
 small index file that lists the folders of every table. Readers follow the newest index, so they
 see all of a run's writes or none: a job can be stopped anywhere and simply started again.
 
-Nothing is overwritten or deleted. One job may write to a store at a time.
+Nothing is overwritten. A long-running job removes the folders and indexes that it wrote itself once
+they are long superseded, and leaves all others. One job may write to a store at a time.
 """
 
 import json
 import logging
+import re
 import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.schemas import Table
+from tallywatch.schemas import SHEET_BUCKET, Table
 from tallywatch.sources import files
+from tallywatch.sources.scope import Scope, sheet_bucket
 from tallywatch.sources.scratch import materialized, new_folder
 from tallywatch.sources.tables import empty_table, require_schema
 
 log = logging.getLogger(__name__)
 
-# Up to this many sheet ids are pushed into scans as a filter; a run with more reads all sheets.
-MAX_LISTED_SHEETS = 200
+# A reader can go on using an index until so many newer ones are published.
+KEPT_VERSIONS = 60
 
 
 class Index(NamedTuple):
@@ -44,9 +49,12 @@ class Index(NamedTuple):
 class Store:
     """The tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, kept_versions: int = KEPT_VERSIONS) -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._kept_versions = kept_versions
+        self._made_here: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -73,16 +81,23 @@ class Store:
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.schema)
-        if table.partition_by:
-            reader = reader.option("basePath", f"{self.root}/{table.name}")
-        own = f"{table.name}/"
-        paths = [f"{self.root}/{path}" if path.startswith(own) else path for path in folders]
-        return reader.parquet(*paths).select(*table.columns)
-
-    def written_folders(self, table: Table, write: str = "*") -> list[str]:
+
+        def read(paths: list[str], **options: str) -> DataFrame:
+            reader = self.spark.read.schema(table.schema).options(**options)
+            return reader.parquet(*paths).select(*table.columns)
+
+        split, whole = [], []
+        for folder in folders:
+            is_own = folder.startswith(f"{table.name}/")
+            alike = split if is_own and folder.count("/") > 1 else whole
+            alike.append(f"{self.root}/{folder}" if is_own else folder)
+        parts = [read(whole)] if whole else []
+        parts += [read(split, basePath=f"{self.root}/{table.name}")] if split else []
+        return reduce(DataFrame.union, parts)
+
+    def written_folders(self, table: Table, split_by: Sequence[str], write: str = "*") -> list[str]:
         """The folders that one write, or all, left in a table, whether published or not."""
-        levels = [table.name, *[f"{column}=*" for column in table.partition_by], f"write={write}"]
+        levels = [table.name, *[f"{column}=*" for column in split_by], f"write={write}"]
         found = files.matching(self.spark, "/".join([self.root, *levels]))
         return ["/".join(path.split("/")[-len(levels) :]) for path in found]
 
@@ -91,7 +106,9 @@ class Store:
 
         They may be deleted once no job is writing and no reader still uses an older index.
         """
-        unused = set(self.written_folders(table)) - set(self.index().folders(table))
+        layouts = {table.partition_by, table.partition_by + table.spread_by}
+        written = {path for split_by in layouts for path in self.written_folders(table, split_by)}
+        unused = written - set(self.index().folders(table))
         return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
     def progress_folder(self, stream_name: str) -> str:
@@ -102,49 +119,78 @@ class Store:
     def run(self, sheets_of: DataFrame | None = None) -> Iterator["Run"]:
         """Group writes so that they are published together, unless the block raises.
 
-        ``sheets_of`` promises that the run only concerns the sheets in those rows.
+        ``sheets_of`` promises that the run only concerns the sheets and polls in those rows.
         """
         published = self.index()
         with ExitStack() as cleanup:
-            run = Run(self, published, _sheet_filter(sheets_of), cleanup)
+            run = Run(self, published, sheets_of, cleanup)
             yield run
         if run.folders != published.tables:
+            self._made_here.update(run.written)
             self._publish(published, run.folders)
 
     def _publish(self, before: Index, tables: dict[str, list[str]]) -> None:
         index = Index(before.version + 1, tables)
-        files.publish_text(
-            self.spark,
-            f"{self.root}/_index/{index.version:012d}.json",
-            json.dumps(index._asdict(), indent=1),
-            draft_path=f"{self.root}/_index/{uuid.uuid4().hex}.draft",
-        )
+        path = f"{self.root}/{_index_file(index)}"
+        if self.index().version != before.version:
+            raise FileExistsError(path)
+        draft_path = f"{self.root}/_index/{uuid.uuid4().hex}.draft"
+        files.publish_text(self.spark, path, json.dumps(index._asdict(), indent=1), draft_path)
         changed = [name for name in tables if tables[name] != before.tables.get(name)]
         log.info("published version %d of %s: %s", index.version, self.root, ", ".join(changed))
+        self._made_here.add(_index_file(index))
+        self._expire(_paths(before) - _paths(index))
+
+    def _expire(self, superseded: set[str]) -> None:
+        self._superseded.append(superseded & self._made_here)
+        self._made_here -= superseded
+        while len(self._superseded) > self._kept_versions:
+            for path in self._superseded.popleft():
+                files.remove_own(self.spark, f"{self.root}/{path}")
 
 
 class Run:
     """One job's unpublished writes. Different tables may be written from different threads."""
 
-    def __init__(self, store: Store, published: Index, sheets: Column, cleanup: ExitStack) -> None:
+    def __init__(
+        self, store: Store, published: Index, sheets_of: DataFrame | None, cleanup: ExitStack
+    ) -> None:
         self.spark = store.spark
         self.folders = dict(published.tables)
+        self.written: list[str] = []
         self._store = store
         self._published = published
-        self._sheets = sheets
         self._cleanup = cleanup
+        self._scope = Scope()
+        if sheets_of is not None and any(published.tables.values()):
+            self._scope = Scope.of(sheets_of.drop("rec_dt"))
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, into scratch space that lasts until the run ends."""
         return self._cleanup.enter_context(materialized(rows))
 
-    def stored(self, table: Table) -> DataFrame:
-        """What earlier runs stored, perhaps without the sheets that this run doesn't concern."""
-        return self._store.read_folders(table, self._published.folders(table)).where(self._sheets)
+    def stored(self, table: Table, like: DataFrame | None = None) -> DataFrame:
+        """What earlier runs stored, perhaps without the sheets that this run doesn't concern.
 
-    def recent_appends(self, table: Table) -> list[str]:
-        """The published folders of a table that have not been through a rewrite."""
-        return [folder for folder in self._published.folders(table) if "/write=append-" in folder]
+        With ``like``, other sheets and dates than those rows have may be missing too. The folders
+        of such rows are not even listed.
+        """
+        folders = self._published.folders(table)
+        scope = self._scope if like is None or not folders else Scope.of(like)
+        wanted = [folder for folder in folders if tier(folder) is None or scope.covers(folder)]
+        return scope.narrow(self._store.read_folders(table, wanted), ["sheet_id", "rec_dt"])
+
+    def whole(self, table: Table) -> DataFrame:
+        """All that earlier runs stored, of every sheet."""
+        return self._store.read_folders(table, self._published.folders(table))
+
+    def has_stored(self, table: Table) -> bool:
+        return bool(self._published.folders(table))
+
+    def added(self, table: Table) -> DataFrame:
+        """What this run has written to a table so far."""
+        own = set(self.folders.get(table.name, [])) - set(self._published.folders(table))
+        return self._store.read_folders(table, sorted(own))
 
     def create(self, table: Table, existing: Sequence[str] = ()) -> None:
         """Create a table if it is missing: empty, or starting from Parquet data read in place."""
@@ -152,55 +198,72 @@ class Run:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back."""
-        written = self._write(table, rows, "append")
+        written = self._write(table, rows, level=0)
         self.folders[table.name] = [*self.folders.get(table.name, []), *written]
         return self._store.read_folders(table, written)
 
-    def append_unseen(
-        self, table: Table, rows: DataFrame, key: Sequence[str], within: Column | None = None
-    ) -> DataFrame:
-        """:meth:`append` the rows whose key no earlier run has stored. Nulls match nothing.
+    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """:meth:`append` the :meth:`unseen` rows."""
+        return self.append(table, self.unseen(table, rows, key))
 
-        ``within`` is a condition that all their keys meet, which spares reading the other keys.
-        """
-        seen = self.stored(table) if within is None else self.stored(table).where(within)
-        return self.append(table, rows.join(seen.select(*key).distinct(), list(key), "anti"))
+    def unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of this run's polls whose key no earlier run has stored. Nulls match nothing."""
+        seen = self._scope.narrow(self.whole(table), list(key))
+        return rows.join(seen.select(*key).distinct(), list(key), "anti")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make rows the table's whole content, and return them as read back."""
-        self.folders[table.name] = self._write(table, rows, "rewrite")
-        return self._store.read_folders(table, self.folders[table.name])
+        self.folders[table.name] = []
+        return self.append(table, rows)
+
+    def load(self, table: Table, rows: DataFrame, level: int = 1) -> None:
+        """Add many rows, spread over folders and in as few files as their size allows."""
+        written = self._write(table, rows, level)
+        self.folders[table.name] = [*self.folders.get(table.name, []), *written]
 
     def merge(self, table: Table, folders: Sequence[str]) -> None:
-        """Rewrite some of a table's folders into as few files as their size allows."""
-        rows = self._store.read_folders(table, folders).hint("rebalance", *table.partition_by)
-        others = [folder for folder in self.folders[table.name] if folder not in folders]
-        self.folders[table.name] = [*others, *self._write(table, rows, "rewrite")]
+        """:meth:`load` some of a table's folders anew, a tier above the highest of them."""
+        merged = set(folders)
+        self.folders[table.name] = [path for path in self.folders[table.name] if path not in merged]
+        level = max(tier(folder) or 0 for folder in folders) + 1
+        self.load(table, self._store.read_folders(table, folders), level)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, level: int) -> list[str]:
         rows = rows.select(*table.columns)
         require_schema(rows, table)
-        write = f"{kind}-{uuid.uuid4().hex}"
-        # Files in order of sheet let a run over few sheets skip most of what they hold.
-        clustering = ["sheet_id"] if "sheet_id" in table.columns else []
+        rows = rows.withColumns({name: _filled(table, name) for name in table.required})
+        split_by = table.partition_by + (table.spread_by if level else ())
+        if SHEET_BUCKET in split_by:
+            rows = rows.withColumn(SHEET_BUCKET, sheet_bucket())
+        if level:
+            rows = rows.hint("rebalance", *split_by)
+        # Files in this order let a run over few dates or sheets skip most of what they hold.
+        clustering = [name for name in (*table.spread_by, "sheet_id") if name in table.columns]
+        write = f"tier{level}-{uuid.uuid4().hex}"
         (
-            rows.withColumns({name: _filled(table, name) for name in table.required})
-            .withColumn("write", F.lit(write))
-            .sortWithinPartitions(*table.partition_by, "write", *clustering)
-            .write.partitionBy(*table.partition_by, "write")
+            rows.withColumn("write", F.lit(write))
+            .sortWithinPartitions(*split_by, "write", *clustering)
+            .write.partitionBy(*split_by, "write")
             .parquet(f"{self._store.root}/{table.name}", mode="append")
         )
-        return self._store.written_folders(table, write)
+        written = self._store.written_folders(table, split_by, write)
+        self.written.extend(written)
+        return written
 
 
-def _filled(table: Table, column: str) -> Column:
-    return F.coalesce(column, F.raise_error(f"{table.name}: null in not-null column {column}"))
+def tier(folder: str) -> int | None:
+    """How often a folder's rows were merged; None for data that is read in place."""
+    own = re.fullmatch(r"[^:]+/write=tier([0-9]+)-[0-9a-f]+", folder)
+    return int(own[1]) if own else None
+
 
+def _index_file(index: Index) -> str:
+    return f"_index/{index.version:012d}.json"
 
-def _sheet_filter(rows: DataFrame | None) -> Column:
-    if rows is None:
-        return F.lit(True)
-    listed = rows.select("sheet_id").distinct().take(MAX_LISTED_SHEETS + 1)
-    if len(listed) > MAX_LISTED_SHEETS:
-        return F.lit(True)
-    return F.col("sheet_id").isin([row.sheet_id for row in listed])
+
+def _paths(index: Index) -> set[str]:
+    return {_index_file(index)}.union(*index.tables.values())
+
+
+def _filled(table: Table, column: str) -> Column:
+    return F.coalesce(column, F.raise_error(f"{table.name}: null in not-null column {column}"))

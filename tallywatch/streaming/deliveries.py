@@ -11,13 +11,10 @@ from tallywatch.schemas import Table
 from tallywatch.sources import files
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import empty_table
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch, state_on_disk, up_to
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, state_on_disk
 
 DEADLINE = timedelta(minutes=10)
 
-# Adaptive execution cannot split a stateful join, so one post's attempts are salted this many ways.
-SALTS = 4
-
 PROMPT_DELIVERIES = Table(
     "prompt_deliveries",
     "send_id bigint, post_id bigint, channel string, sheet_id bigint, rec_territory string, "
@@ -26,11 +23,13 @@ PROMPT_DELIVERIES = Table(
 
 
 def prompt_deliveries(
-    posts: DataFrame, attempts: DataFrame, deadline: timedelta = DEADLINE, salts: int = SALTS
+    posts: DataFrame, attempts: DataFrame, deadline: timedelta = DEADLINE, salts: int = 1
 ) -> DataFrame:
     """The successful attempts made from their post's ``ts`` up to ``deadline`` after it.
 
-    Either side may come first, by any margin, and each attempt counts once.
+    Either side may come first, by any margin, and each attempt counts once. Adaptive execution
+    cannot split a stateful join, so if single posts get very many attempts, spread them over
+    several ``salts``, at the price of keeping that many copies of every post.
     """
     sent = (
         attempts.where(F.col("outcome") == "sent")
@@ -59,13 +58,12 @@ def start_deliveries(
     attempts: DataFrame,
     store: Store,
     deadline: timedelta = DEADLINE,
-    max_lateness: timedelta | None = None,
+    salts: int = 1,
     state_partitions: int | None = None,
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
     """Append :func:`prompt_deliveries` to a folder in the store, exactly once."""
-    posts, attempts = up_to(posts, "ts", max_lateness), up_to(attempts, "sent_ts", max_lateness)
-    writer = prompt_deliveries(posts, attempts, deadline).writeStream.format("parquet")
+    writer = prompt_deliveries(posts, attempts, deadline, salts).writeStream.format("parquet")
     with state_on_disk(store.spark, state_partitions):
         return launch(writer.option("path", _folder(store)), store, "deliveries", interval)
 

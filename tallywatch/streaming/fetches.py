@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.clock import hour_start
 from tallywatch.schemas import FETCH_HEALTH
 from tallywatch.sources.store import Store
-from tallywatch.streaming.runner import POLLING_INTERVAL, launch, state_on_disk, up_to
+from tallywatch.streaming.runner import POLLING_INTERVAL, launch, state_on_disk
 
 TOO_MANY_REQUESTS = 429
 
@@ -33,11 +33,10 @@ def hourly_health(fetch_log: DataFrame) -> DataFrame:
 def start_fetch_health(
     fetch_log: DataFrame,
     store: Store,
-    max_lateness: timedelta | None = None,
     state_partitions: int | None = None,
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the store's table of :func:`hourly_health` current. By default no row is too late.
+    """Keep the store's table of :func:`hourly_health` current. No row is ever too late.
 
     The table has a row per tab and hour however many fetches there are, so it is replaced whole.
     """
@@ -46,7 +45,6 @@ def start_fetch_health(
         with store.run() as run:
             run.replace(FETCH_HEALTH, hours)
 
-    health = hourly_health(up_to(fetch_log, "poll_ts", max_lateness))
-    writer = health.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = hourly_health(fetch_log).writeStream.outputMode("complete").foreachBatch(publish)
     with state_on_disk(store.spark, state_partitions):
         return launch(writer, store, "fetch_health", interval)

@@ -5,7 +5,9 @@ in one piece. No watermark is set: a correction to a past date belongs in the hi
 it comes. The state is in the store's tables, where the batch jobs find it too.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.operators.daily import DailyPolls, inspect_polls
 from tallywatch.plans import daily, home
 from tallywatch.plans.ingest import ingest
+from tallywatch.plans.journal import log_trouble
 from tallywatch.plans.monitor import Monitor
 from tallywatch.plans.snapshots import HOME_BY_LINE
 from tallywatch.plans.startup import create_tables
 from tallywatch.schemas import DAILY_GRID, HOME_GRID, POLL, POLL_ROUTES, Table
 from tallywatch.settings import DEFAULTS, MonitorSettings
 from tallywatch.sources.store import Store
-from tallywatch.sources.tables import stream_table
+from tallywatch.sources.tables import empty_table, stream_table
 from tallywatch.streaming.runner import POLLING_INTERVAL, for_each_batch
 
 
@@ -29,29 +32,31 @@ def start_monitor(
     data_dir: str,
     settings: MonitorSettings = DEFAULTS,
     interval: timedelta | None = POLLING_INTERVAL,
-    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Run the whole monitor on the files that land in the two grid tables of ``data_dir``.
 
-    Sheet settings and aliases are read anew for each batch, so they can change while it runs.
+    A poll may be spread over several files, so each batch takes all that have landed. Sheet
+    settings and aliases are read anew for each batch, so they can change while it runs.
     """
+    spark = store.spark
 
-    def tab(table: Table) -> DataFrame:
-        rows = stream_table(store.spark, data_dir, table, files_per_batch)
-        return rows.withColumn("is_daily", F.lit(table == DAILY_GRID))
+    def files_of(table: Table) -> DataFrame:
+        rows = stream_table(spark, data_dir, table)
+        return rows.select(F.lit(table.name), "_metadata.file_path")
 
-    def apply(batch: DataFrame) -> None:
-        is_daily = F.col("is_daily")
-        monitor = Monitor.start(store, data_dir, settings)
-        # Filters don't reach a batch's files, so each look at one tab would read both again.
-        batch.persist()
-        try:
-            monitor.apply_grids(batch.where(is_daily), batch.where(~is_daily))
-        finally:
-            batch.unpersist()
+    # Filters and projections don't reach the files behind a batch, so these are read directly.
+    def apply(monitor: Monitor, batch: DataFrame) -> None:
+        landed = batch.distinct().collect()
 
-    create_tables(store, data_dir)
-    return for_each_batch(tab(DAILY_GRID).union(tab(HOME_GRID)), store, "monitor", apply, interval)
+        def grid(table: Table) -> DataFrame:
+            paths = [unquote(uri) for name, uri in landed if name == table.name]
+            reader = spark.read.schema(table.schema)
+            return reader.parquet(*paths) if paths else empty_table(spark, table)
+
+        monitor.apply_grids(grid(DAILY_GRID), grid(HOME_GRID))
+
+    both_tabs = files_of(DAILY_GRID).union(files_of(HOME_GRID))
+    return _watch(both_tabs, "monitor", apply, store, data_dir, settings, interval)
 
 
 def start_payload_monitor(
@@ -62,12 +67,20 @@ def start_payload_monitor(
     interval: timedelta | None = POLLING_INTERVAL,
 ) -> StreamingQuery:
     """As :func:`start_monitor`, but on a stream of raw replies, where a poll is always whole."""
+    apply = Monitor.apply_payloads
+    return _watch(payloads, "payload_monitor", apply, store, data_dir, settings, interval)
 
-    def apply(batch: DataFrame) -> None:
-        Monitor.start(store, data_dir, settings).apply_payloads(batch)
 
-    create_tables(store, data_dir)
-    return for_each_batch(payloads, store, "payload_monitor", apply, interval)
+def start_landing_monitor(
+    lines: DataFrame,
+    store: Store,
+    data_dir: str,
+    settings: MonitorSettings = DEFAULTS,
+    interval: timedelta | None = POLLING_INTERVAL,
+) -> StreamingQuery:
+    """As :func:`start_payload_monitor`, on :func:`tallywatch.sources.landing.stream_landing`."""
+    apply = Monitor.apply_landed
+    return _watch(lines, "landing_monitor", apply, store, data_dir, settings, interval)
 
 
 def start_ingest(
@@ -145,3 +158,21 @@ def start_daily_job_as_landed(
             run.append_unseen(POLL_ROUTES, routes.withColumn("n_posts", n_posts), POLL)
 
     return for_each_batch(grid, store, "daily_as_landed", apply, interval)
+
+
+def _watch(
+    stream: DataFrame,
+    name: str,
+    apply: Callable[[Monitor, DataFrame], None],
+    store: Store,
+    data_dir: str,
+    settings: MonitorSettings,
+    interval: timedelta | None,
+) -> StreamingQuery:
+    def handle(batch: DataFrame) -> None:
+        monitor, before = Monitor.start(store, data_dir, settings), store.index()
+        apply(monitor, batch)
+        log_trouble(store, before)
+
+    create_tables(store, data_dir)
+    return for_each_batch(stream, store, name, handle, interval)

@@ -16,8 +16,8 @@ POLLING_INTERVAL = timedelta(seconds=60)
 # As an interval: take everything that has landed, then stop.
 CATCH_UP = None
 
-# Each batch adds a folder to every table that it changes. They are merged once there are this many.
-FOLDERS_BEFORE_COMPACTION = 32
+# Each batch adds a folder to every table that it changes. So many of one tier are merged.
+FOLDERS_BEFORE_COMPACTION = 16
 
 # State without a watermark only grows, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -28,16 +28,6 @@ _STATE_SETTINGS = {
 }
 
 
-def up_to(stream: DataFrame, event_time: str, max_lateness: timedelta | None) -> DataFrame:
-    """Let Spark forget state, and drop rows, that lag the newest by more than ``max_lateness``.
-
-    Without such a bound no row is ever dropped, and the state grows for as long as the stream runs.
-    """
-    if max_lateness is None:
-        return stream
-    return stream.withWatermark(event_time, f"{max_lateness.total_seconds()} seconds")
-
-
 def launch(
     writer: DataStreamWriter, store: Store, name: str, interval: timedelta | None
 ) -> StreamingQuery:

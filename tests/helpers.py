@@ -142,10 +142,10 @@ def stopped_before(doomed: Table):
     """Stop any job just as it is about to write to one table."""
     write = Run._write
 
-    def write_others(run, table, *args):
+    def write_others(run, table, *args, **options):
         if table == doomed:
             raise Stopped
-        return write(run, table, *args)
+        return write(run, table, *args, **options)
 
     with mock.patch.object(Run, "_write", write_others):
         yield

@@ -73,6 +73,7 @@ def messy_tables(seed: int) -> dict:
         ],
         schemas.DAILY_GRID: daily,
         schemas.HOME_GRID: home,
+        schemas.FREE_FORM_GRID: daily,
         schemas.PAYLOADS: _payloads(rng),
         schemas.FETCH_LOG: _with_copies(rng, [_fetch(rng, n) for n in range(400)]),
         schemas.SEND_LOG: _with_copies(rng, [_attempt(rng, n, ledger) for n in range(500)]),

@@ -27,13 +27,29 @@ def test_rule_options_reach_the_monitor(store, input_dir, command):
     }
 
 
-def test_from_landed_json_files(store, tmp_path):
+@pytest.mark.parametrize("command", [["monitor"], ["watch", "--once", "--files-per-batch", "1"]])
+def test_from_landed_json_files_to_a_sender(store, tmp_path, command):
     cells = [row[3] for row in daily_poll(at("09:00"), ["3/17/24"], ["Chile", "1"])]
     reply = (1, "daily", at("09:00"), json.dumps({"values": cells}))
     landing = str(tmp_path / "landing")
     write_landing(frame(schemas.PAYLOADS, [reply]), landing)
-    main(["monitor", "--input", str(tmp_path), "--store", store.root, "--from-landing", landing])
+    main([*command, "--input", str(tmp_path), "--store", store.root, "--from-landing", landing])
     assert bag(store.read(schemas.OUTBOX), "status") == {("First case reported in 🇨🇱 #chile.",): 2}
+    main(["dispatch", "--store", store.root, "--chat", "tallywatch.plans.dispatch:rehearse_chat"])
+    assert rows(store.read(schemas.DISPATCH_LOG), "channel", "outcome") == [("chat", "dry_run")]
+
+
+def test_grids_take_no_bound_that_could_cut_a_poll(store, input_dir):
+    with pytest.raises(SystemExit, match="replies only"):
+        main(["watch", "--input", input_dir, "--store", store.root, "--files-per-batch", "1"])
+
+
+def test_a_query_takes_a_territory(spark, messy, messy_dir, tmp_path):
+    output = str(tmp_path / "timeline")
+    main(["query", "territory_timeline", "--input", messy_dir, "--output", output, "--territory=0"])
+    tables = (schemas.DAILY_HISTORY, schemas.LEDGER, schemas.DAILY_SNAPSHOT)
+    n_rows = sum(row[-2] == "0" for table in tables for row in messy[table])
+    assert spark.read.parquet(output).count() == n_rows > 0
 
 
 def test_from_an_empty_store_to_a_report(spark, store, input_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,8 @@ from tallywatch.plans.monitor import Monitor
 from tallywatch.plans.snapshots import DAILY, HOME
 from tallywatch.queries.sql import statement
 from tallywatch.schemas import DAILY_GRID, DAILY_SNAPSHOT, HOME_GRID, LEDGER, OUTBOX
-from tallywatch.sources.store import Store
+from tallywatch.settings import LENIENT
+from tallywatch.sources.store import Run, Store
 from tallywatch.sources.tables import SchemaError, read_table, read_tables
 from tests.helpers import (
     Stopped,
@@ -25,6 +27,8 @@ from tests.helpers import (
     contents,
     daily_poll,
     frame,
+    home_line,
+    home_poll,
     rows,
     run_sql,
     stopped_before,
@@ -112,6 +116,55 @@ def test_the_history_is_a_set_and_the_snapshot_is_the_last_poll(store):
     assert rows(DAILY.read(store), "rec_value", "poll_ts") == [(5, at("09:03"))]
 
 
+def test_only_values_that_the_snapshot_lacks_are_looked_up(store, monkeypatch):
+    def poll(clock, *counts):
+        return frame(DAILY_GRID, daily_poll(at(clock), ["3/16/24", "3/17/24"], ["Avia", *counts]))
+
+    daily.run_daily_job(store, poll("09:00", "1", "2"))
+    looked_up, stored = [], Run.stored
+
+    def recording(run, table, like=None):
+        if table == schemas.DAILY_HISTORY:
+            looked_up.append(sorted(value for value, in rows(like, "rec_value")))
+        return stored(run, table, like)
+
+    monkeypatch.setattr(Run, "stored", recording)
+    daily.run_daily_job(store, poll("09:01", "1", "3"))
+    daily.refresh_snapshot(store, poll("09:02", "1", "4"))
+    daily.run_daily_job(store, poll("09:03", "1", "4"))
+    assert looked_up == [[3], [1, 4]]
+    assert sorted(rows(store.read(schemas.DAILY_HISTORY), "rec_value")) == list(zip([1, 2, 3, 4]))
+
+
+def test_the_lenient_monitor_reaches_the_outbox_and_leaves_no_scratch(spark, store, tmp_path):
+    def scratch():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tallywatch-*/table-*"))
+
+    labels, before = ["12.3.2024", "13.3.2024", "17. 3."], scratch()
+    Monitor.start(store, str(tmp_path), LENIENT).apply_grids(
+        frame(DAILY_GRID, daily_poll(at("09:00"), labels, ["Off Chile", "1", "", "2"])),
+        frame(HOME_GRID, home_poll(at("09:00"), home_line("Chile", "3"))),
+    )
+    status = "2 new cases reported today in 🇨🇱 #offchile. Raises total to 3."
+    assert bag(store.read(OUTBOX), "status") == {(status,): 2}
+    assert scratch() == before
+
+
+def test_a_full_compaction_changes_no_row_and_is_done_once(spark, store, messy_dir, monitored):
+    grids = read_tables(spark, messy_dir, DAILY_GRID, HOME_GRID)
+    for until in (at("10:00"), at("23:00")):
+        earlier = [grid.where(F.col("poll_ts") < until) for grid in grids]
+        Monitor.start(store, messy_dir).apply_grids(*earlier)
+    upkeep.compact(store)
+    run_monitor(store, messy_dir)
+    upkeep.compact(store, fully=True)
+    compacted = store.index()
+    upkeep.compact(store, fully=True)
+    assert store.index() == compacted
+    assert contents(store) == contents(monitored)
+    assert store.read(DAILY_SNAPSHOT).count() == DAILY.read(store).count()
+
+
 def test_an_older_poll_does_not_refill_an_emptied_sheet(store):
     for clock, lines in (("09:00", [["Avia", "1"]]), ("11:00", []), ("10:00", [["Avia", "2"]])):
         daily.refresh_snapshot(store, frame(DAILY_GRID, daily_poll(at(clock), ["3/17/24"], *lines)))

@@ -2,12 +2,23 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
+from tallywatch import schemas
 from tallywatch.queries import sql
 from tallywatch.queries.catalog import all_queries
-from tests.helpers import assert_matches_sql, plan_of, write_tables
+from tests.helpers import (
+    TODAY,
+    assert_matches_sql,
+    at,
+    daily_poll,
+    home_line,
+    home_poll,
+    plan_of,
+    write_tables,
+)
 
 QUERIES = all_queries()
 STATEMENTS = {name: name for name in QUERIES if name in sql.names()} | {
@@ -17,6 +28,8 @@ STATEMENTS = {name: name for name in QUERIES if name in sql.names()} | {
     "stream_home_history": "unseen_home_figures",
 }
 
+OVERSIZED_SHEET = 99
+
 
 @pytest.fixture(scope="module")
 def empty_dir(messy, tmp_path_factory):
@@ -47,3 +60,44 @@ def test_query(query, data_dir, started):
         assert_matches_sql(result, STATEMENTS[query], data_dir)
     else:
         result.toArrow().validate(full=True)
+
+
+def test_counts_too_large_to_add_up_stop_no_query_and_touch_no_other_sheet(
+    spark, messy, messy_dir, tmp_path
+):
+    huge, sheet = 9 * 10**31, OVERSIZED_SHEET
+    days = [TODAY - timedelta(days=back) for back in range(4)]
+    values = {"Twice": [huge, huge], "Once": [huge], "Also": [huge], "Both": [huge, -huge] * 2}
+    facts = [(day, name, n) for day in days for name, counts in values.items() for n in counts]
+    metrics = [(name, n, huge, huge, -huge, 1, -n) for _, name, n in facts[:6]]
+    shown = [*facts, (TODAY, "X", -huge)]
+    lines = [["Twice", "9e31", "9e31"]] * 2
+
+    def stamped(rows):
+        return [(50_000 + n, at("09:00", days[n % 4]), sheet, *row) for n, row in enumerate(rows)]
+
+    extra = {
+        schemas.DAILY_GRID: [
+            row
+            for n, clock in enumerate(["09:00", "09:10", "09:20"])
+            for row in daily_poll(at(clock), ["3/16/24", "3/17/24"], *lines[:n], sheet=sheet)
+        ],
+        schemas.HOME_GRID: home_poll(at("09:00"), *[home_line("Twice", "9e31")] * 2, sheet=sheet),
+        schemas.DAILY_SNAPSHOT: [(sheet, at("08:00"), *row) for row in shown],
+        schemas.HOME_SNAPSHOT: [(sheet, at("08:00"), *row) for row in metrics],
+        schemas.DAILY_HISTORY: stamped(facts),
+        schemas.HOME_HISTORY: stamped(metrics[1:]),
+        schemas.LEDGER: stamped([*facts, (TODAY, "X", huge)]),
+    }
+    folder = write_tables(tmp_path, {table: messy[table] + extra.get(table, []) for table in messy})
+
+    def check(name):
+        result = QUERIES[name](spark, folder)
+        result.toArrow()
+        # A position in the sorted export counts the rows of all sheets.
+        if name in STATEMENTS and "sheet_id" in result.columns and name != "sort_daily":
+            assert_matches_sql(result.where(f"sheet_id != {sheet}"), STATEMENTS[name], messy_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        checked = {name: pool.submit(check, name) for name in QUERIES}
+    assert not {name: one.exception() for name, one in checked.items() if one.exception()}

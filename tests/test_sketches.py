@@ -10,6 +10,7 @@ from tallywatch.queries import estimates
 from tallywatch.queries.sql import statement
 from tallywatch.reports import sketches
 from tallywatch.schemas import DAILY_HISTORY, DAILY_SNAPSHOT, DAILY_TUPLE, LEDGER
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import read_table, read_tables
 from tests.helpers import TODAY, at, bag, frame, rows, run_sql
 
@@ -86,3 +87,20 @@ def test_the_prefilter_never_calls_a_stored_value_new(spark, data_dir):
     assert bag(found.where("maybe_seen IS NOT NULL"), *DAILY_TUPLE) == Counter(shown)
     assert shown & stored <= recognized
     assert len(recognized - stored) <= 0.02 * len(shown - stored) + 1
+
+
+def test_the_summary_is_compact_and_later_polls_extend_it(spark):
+    def tuples(start, end):
+        return spark.range(start, end).select(
+            F.lit(1), F.lit(TODAY), F.lit("Avia"), F.col("id").cast("decimal(38,6)")
+        ).toDF(*DAILY_TUPLE)
+
+    summary = materialize(sketches.summarize_history(tuples(0, 30_000)))
+    assert summary.agg(F.sum(F.bit_length("bits"))).first()[0] <= 11 * 30_000
+    for start, end in ((30_000, 32_000), (32_000, 85_000)):
+        added = sketches.summarize_history(tuples(start, end), summary)
+        summary = summary.union(materialize(added))
+    assert set(rows(summary, "n_blocks")) == {(10,), (20,)}
+    probed = sketches.maybe_seen(tuples(0, 135_000), summary).where("maybe_seen")
+    recognized = dict(probed.groupBy(F.col("rec_value") < 85_000).count().collect())
+    assert recognized[True] == 85_000 and recognized[False] <= 0.015 * 50_000

@@ -1,16 +1,18 @@
 import shutil
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tallywatch.plans.upkeep import compact
-from tallywatch.schemas import Table
+from tallywatch.schemas import DAILY_HISTORY, SHEET_BUCKET, Table
 from tallywatch.session import overridden, side_by_side
+from tallywatch.sources.scope import NEIGHBOURS
 from tallywatch.sources.scratch import materialize, shared_folder
-from tallywatch.sources.store import MAX_LISTED_SHEETS, Store
+from tallywatch.sources.store import Store
 from tallywatch.sources.tables import SchemaError
-from tests.helpers import bag, frame, plan_of, rows
+from tests.helpers import TODAY, at, bag, frame, plan_of, rows
 
 NOTES = Table("notes", "sheet_id bigint NOT NULL, text string")
 BY_TEXT = Table("by_text", NOTES.ddl, partition_by=("text",))
@@ -71,13 +73,47 @@ def test_rows_that_break_the_schema_are_refused(store):
     assert not store.has(NOTES)
 
 
-def test_a_run_over_few_sheets_reads_only_theirs(store):
-    sheets = [(n, "a") for n in range(MAX_LISTED_SHEETS + 2)]
-    append(store, NOTES, *sheets)
-    with store.run(sheets_of=frame(NOTES, sheets[:2])) as run:
-        assert "PushedFilters: [In(sheet_id" in plan_of(run.stored(NOTES))
-    with store.run(sheets_of=frame(NOTES, sheets[1:])) as run:
-        assert run.stored(NOTES).count() == len(sheets)
+def test_a_run_over_many_sheets_reads_only_their_buckets(store):
+    by_sheet = Table("by_sheet", NOTES.ddl, spread_by=(SHEET_BUCKET,))
+    sheets = [(n, "a") for n in range(10 * NEIGHBOURS)]
+    with store.run() as run:
+        run.load(by_sheet, frame(NOTES, sheets))
+    append(store, by_sheet, (1, "new"), (5 * NEIGHBOURS, "new"))
+    polled = sheets[: 3 * NEIGHBOURS] + sheets[-NEIGHBOURS:]
+    with store.run(sheets_of=frame(NOTES, polled)) as run:
+        stored = run.stored(by_sheet)
+    assert sorted(rows(stored)) == sorted([*polled, (1, "new")])
+    folders = {Path(path).parents[1].name for path in stored.inputFiles()}
+    assert folders == {by_sheet.name, *[f"{SHEET_BUCKET}={n}" for n in (0, 1, 2, 9)]}
+    assert "GreaterThanOrEqual(sheet_id" in plan_of(stored)
+
+
+def test_a_lookup_reads_only_the_dates_that_it_asks_for(store):
+    days = [TODAY - timedelta(days=back) for back in range(5)]
+    facts = [(1, at("09:00"), sheet, day, "Avia", 1) for day in days for sheet in range(300)]
+    for _ in range(2):
+        append(store, DAILY_HISTORY, *facts)
+    compact(store)
+    with store.run() as run:
+        stored = run.stored(DAILY_HISTORY, like=frame(DAILY_HISTORY, facts[:300] + facts[-300:]))
+        assert run.stored(DAILY_HISTORY, like=frame(DAILY_HISTORY, [])).inputFiles() == []
+    assert bag(stored, "rec_dt") == {(days[0],): 600, (days[-1],): 600}
+    folders = {Path(path).parents[1].name for path in stored.inputFiles()}
+    assert folders == {f"rec_dt={days[0]}", f"rec_dt={days[-1]}"}
+
+
+def test_many_batches_leave_few_files_and_those_of_other_jobs(spark, store, tmp_path):
+    append(store, NOTES, (0, "from an earlier job"))
+    earlier = set((tmp_path / "store").rglob("*.*"))
+    running, most = Store(spark, store.root, kept_versions=2), 0
+    for n in range(1, 30):
+        append(running, NOTES, (n, "a"))
+        compact(running, [NOTES], min_folders=3)
+        most = max(most, len(list((tmp_path / "store").glob("notes/write=*"))))
+    assert sorted(rows(store.read(NOTES), "sheet_id")) == list(zip(range(30)))
+    assert len(store.index().folders(NOTES)) <= 4 and most <= 12
+    assert len(list((tmp_path / "store").glob("_index/*.json"))) == 4
+    assert all(path.exists() for path in earlier)
 
 
 def test_compaction_keeps_the_rows_and_rewrites_only_new_files(store):

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, and wherever they are stopped."""
 
+import json
 import random
 import time
 from datetime import timedelta
@@ -13,6 +14,7 @@ from tallywatch.plans.snapshots import HOME_BY_LINE
 from tallywatch.plans.startup import create_tables
 from tallywatch.queries.sql import statement
 from tallywatch.schemas import DAILY_GRID, FETCH_LOG, HOME_GRID, LEDGER, PAYLOADS, SEND_LOG
+from tallywatch.sources.landing import stream_landing, write_landing
 from tallywatch.sources.tables import stream_table
 from tallywatch.streaming import deliveries, fetches, ledger, monitor, runner, threads
 from tallywatch.streaming.runner import CATCH_UP
@@ -27,6 +29,7 @@ from tests.helpers import (
     rows,
     run_sql,
     stopped_after_publishing,
+    stopped_before,
     write_tables,
 )
 
@@ -111,6 +114,60 @@ def test_the_monitor_on_raw_replies(feed, store, messy, messy_dir):
     assert_matches_sql(outbox, "monitor_from_payloads", messy_dir)
 
 
+def test_a_burst_spread_over_two_files_is_withheld_whole(store, tmp_path, caplog):
+    poll = daily_poll(at("09:00"), ["3/17/24"], *[[f"t{n}", "1"] for n in range(12)])
+    for part in (poll[:9], poll[9:]):
+        folder = write_tables(tmp_path / "two words", {DAILY_GRID: part, HOME_GRID: []})
+    monitor.start_monitor(store, folder, interval=CATCH_UP).awaitTermination()
+    assert (store.read(LEDGER).count(), store.read(schemas.OUTBOX).count()) == (12, 0)
+    assert "withheld 12 changes of sheet 1" in caplog.text
+
+
+def test_a_watched_landing_area_is_journalled_once(spark, store, landing, tmp_path, caplog):
+    def land(*replies):
+        payloads = [(1, tab, at(clock), body) for tab, clock, body in replies]
+        write_landing(frame(PAYLOADS, payloads), landing)
+
+    def body(label, n_lines):
+        poll = daily_poll(at("09:00"), [label], *[[f"t{n}", "1"] for n in range(n_lines)])
+        return json.dumps({"values": [row[3] for row in poll]})
+
+    def start(interval):
+        lines = stream_landing(spark, landing)
+        return monitor.start_landing_monitor(lines, store, str(tmp_path), interval=interval)
+
+    stream, good = start(timedelta(milliseconds=200)), ("daily", "09:00", body("3/17/24", 2))
+    try:
+        land(good, ("home", "09:00", body("", 1)), ("other", "09:00", None))
+        while store.read(schemas.PAYLOAD_RECEIPTS).count() < 3:
+            stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    land(
+        good,
+        ("home", "08:00", body("", 1)),
+        ("daily", "09:01", None),
+        ("daily", "09:02", body("soon", 2)),
+        ("daily", "09:03", body("3/17/24", 13)),
+    )
+    with stopped_before(schemas.JOURNAL), pytest.raises(StreamingQueryException, match="Stopped"):
+        start(CATCH_UP).awaitTermination()
+    start(CATCH_UP).awaitTermination()
+
+    assert rows(store.read(schemas.JOURNAL).orderBy("tab", "poll_ts").drop(*schemas.POLL)) == [
+        ("daily", "applied", None, 2, 4),
+        ("daily", "failed", "no_body", 0, 0),
+        ("daily", "rejected", "bad_label", 0, 0),
+        ("daily", "withheld", None, 11, 0),
+        ("home", "history_only", None, 0, 0),
+        ("home", "applied", None, 0, 0),
+    ]
+    assert store.read(schemas.OUTBOX).count() == 4
+    assert bag(store.read(schemas.CORRUPT_LANDINGS), "tab") == {("daily",): 1, ("other",): 1}
+    assert "1 fetches failed, 1 polls rejected, 1 polls withheld" in caplog.text
+
+
 def test_payloads_in_any_order(feed, store, messy, messy_dir):
     feed(monitor.start_ingest, {PAYLOADS: scattered(messy[PAYLOADS])})
     assert_matches_sql(store.read(schemas.PAYLOAD_RECEIPTS), "stream_payloads", messy_dir)
@@ -176,20 +233,5 @@ def test_late_posts_join_up_threads(feed, store, messy, messy_dir):
 
 def test_attempts_may_come_before_their_posts(feed, store, messy, messy_dir):
     waves = {table: scattered(messy[table]) for table in (LEDGER, SEND_LOG)}
-    feed(deliveries.start_deliveries, waves, crash=False)
+    feed(partial(deliveries.start_deliveries, salts=3), waves, crash=False)
     assert_matches_sql(deliveries.read_deliveries(store), "stream_delivery_join", messy_dir)
-
-
-@pytest.mark.parametrize(
-    ("start", "tables", "per_row_state"),
-    [
-        (fetches.start_fetch_health, [FETCH_LOG], {"dedupe"}),
-        (deliveries.start_deliveries, [LEDGER, SEND_LOG], {"dedupe", "symmetricHashJoin"}),
-    ],
-)
-def test_a_bound_on_lateness_frees_state(spark, store, messy_dir, start, tables, per_row_state):
-    streams = [stream_table(spark, messy_dir, table) for table in tables]
-    stream = start(*streams, store, max_lateness=timedelta(hours=1), interval=CATCH_UP)
-    stream.awaitTermination()
-    states = stream.lastProgress.stateOperators
-    assert {state.operatorName for state in states if state.numRowsRemoved > 0} == per_row_state
