@@ -141,7 +141,8 @@ class Encoder:
 
         A token stays at the position of its first byte.
         """
-        rank_of, merges, lengths = self._ranks.get, self._vocabulary.merges, self._vocabulary.lengths
+        rank_of = self._ranks.get
+        merges, lengths = self._vocabulary.merges, self._vocabulary.lengths
         ranked = enumerate(map(rank_of, pairwise(symbols)))
         queue = [(rank, at) for at, rank in ranked if rank is not None]
         heapify(queue)

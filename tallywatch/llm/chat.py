@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.llm.rows import among, heavy_keys, let, not_among, or_empty
+from tallywatch.functions.evaluation import let
+from tallywatch.llm.rows import among, heavy_keys, not_among, or_empty
 
 EVENTS = (
     "conv_id bigint, message_id bigint, seq bigint, kind string, turn bigint, role string, "

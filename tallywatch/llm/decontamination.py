@@ -19,8 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.evaluation import computed_once
-from tallywatch.llm.rows import broadcast_if_small, let, look_up, not_among, or_empty, row_key
+from tallywatch.functions.evaluation import computed_once, let
+from tallywatch.llm.rows import broadcast_if_small, look_up, not_among, or_empty, row_key
 from tallywatch.sources.scratch import materialize, materialized
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"

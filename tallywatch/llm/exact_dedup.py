@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.llm.rows import heavy_keys, look_up, or_empty
-from tallywatch.llm.tasks import ship_code, slices
+from tallywatch.llm.tasks import slices
 from tallywatch.operators.skew import attach
 from tallywatch.sources.scratch import materialize
+from tallywatch.sources.shipping import ship_code
 
 SALTS = 256
 

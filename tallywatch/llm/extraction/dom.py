@@ -64,10 +64,10 @@ class Node:
 
 
 def parse(html: str) -> list[Node]:
-    """The nodes in page order. Tags left open end with their parents; stray end tags are ignored."""
+    """The nodes in page order. Open tags end with their parents; stray end tags are ignored."""
     builder = _TreeBuilder()
     # Browsers take a marked section for a comment, whereas the parser refuses unknown ones.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    builder.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     builder.close()
     builder.end_block()
     return builder.nodes

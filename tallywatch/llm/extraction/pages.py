@@ -71,7 +71,8 @@ def label_by_markup(
 
 def _sample(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
     small = pages.where(F.octet_length("html") <= max_page_bytes)
-    return small.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(max_pages).drop("draw")
+    drawn = small.withColumn("draw", F.xxhash64("html"))
+    return drawn.orderBy("draw").limit(max_pages).drop("draw")
 
 
 def _marked_article(nodes: Sequence[Node]) -> str | None:

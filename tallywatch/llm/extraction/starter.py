@@ -117,7 +117,8 @@ class _Page:
 
     def sidebar(self) -> str:
         def box() -> str:
-            return self.wrapped(self.caption() + self.chance.choice([self.links(8), self.blurb(70)]))
+            inner = self.caption() + self.chance.choice([self.links(8), self.blurb(70)])
+            return self.wrapped(inner)
 
         return self.part("sidebar", self.several(1, 3, box))
 

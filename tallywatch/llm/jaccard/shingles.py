@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tallywatch.llm.tasks import in_python, ship_code, slices
+from tallywatch.llm.tasks import in_python, slices
+from tallywatch.sources.shipping import ship_code
 
 # Prefixes are long enough that similar sets share so many shingles in them, which texts that only
 # happen to have a phrase in common do not (Wang, Li and Feng, "Can we beat the prefix filtering?").

@@ -19,8 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.evaluation import computed_once
-from tallywatch.llm.rows import broadcast_if_small, let, look_up, or_empty, row_key
+from tallywatch.functions.evaluation import computed_once, let
+from tallywatch.llm.rows import broadcast_if_small, look_up, or_empty, row_key
 from tallywatch.operators.skew import attach
 from tallywatch.sources.scratch import materialize, materialized
 

@@ -1,7 +1,5 @@
 """Bringing what an operator found back to the caller's rows, whatever other columns they have."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +18,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, even if ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def row_key(id_column: str, text_column: str) -> Column:
     """Identifies a document also where ids are null or repeat. Repeated rows share their key."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))

@@ -1,10 +1,6 @@
-"""Running Python inside tasks: getting the code there, and keeping its memory bounded."""
+"""Running Python inside tasks with bounded memory."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -12,33 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import tallywatch
-from tallywatch.sources import files
-from tallywatch.sources.scratch import new_folder
-
-CODE_ARCHIVE = "tallywatch-code.zip"
+from tallywatch.sources.shipping import ship_code
 
 # Input that is turned into Python objects at a time.
 SLICE_BYTES = 1 << 20
 
-_shipping = Lock()
-
-
-def ship_code(spark: SparkSession) -> None:
-    """Let executors import this package even if it is not installed there."""
-    package = Path(tallywatch.__file__).parent
-    with _shipping:
-        shipped = any(path.endswith(CODE_ARCHIVE) for path in spark.sparkContext.listFiles)
-        if shipped or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in package.rglob("*.py"):
-                archive.write(source, source.relative_to(package.parent))
-        path = f"{new_folder(spark, 'code')}/{CODE_ARCHIVE}"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-
 
 def slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
     """The same rows in pieces of at most ``SLICE_BYTES``; a larger row is a piece of its own."""

@@ -30,7 +30,7 @@ CIVILITY = {
 
 # Ways of writing that hint at a toxic text, in the syntax of RE2.
 PATTERNS = {
-    "name put to the reader": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a total|a complete)\b",
+    "personal attack": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a total|a complete)\b",
     "masked swearing": r"(?i)\b[a-z][*#]{1,3}(?:ck|k|t|tch|hole)(?:ing|er|s)?\b",
     "shouting": r"(?:[A-Z]{3,}[!?, ]+){4}",
     "piled-up marks": r"[!?]{3}",

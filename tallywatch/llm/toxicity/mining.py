@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.tasks import in_python, ship_code, slices
+from tallywatch.llm.tasks import in_python, slices
 from tallywatch.llm.toxicity.voters import MinedTerms, words_of
+from tallywatch.sources.shipping import ship_code
 
 STEM_LENGTHS = range(3, 8)
 MAX_WORD_LENGTH = 40

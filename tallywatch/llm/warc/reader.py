@@ -12,8 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywatch.llm.rows import look_up
-from tallywatch.llm.tasks import SLICE_BYTES, ship_code
+from tallywatch.llm.tasks import SLICE_BYTES
 from tallywatch.llm.warc.members import Member, members_starting_in
+from tallywatch.sources.shipping import ship_code
 
 RECORDS = (
     "path string, offset bigint, length bigint, damaged boolean, record_type string, "

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.rows import broadcast_if_small, look_up, or_empty
-from tallywatch.llm.tasks import ship_code, slices
+from tallywatch.llm.tasks import slices
 from tallywatch.llm.warc.members import BLANK_LINE, GZIP_FRAMING
 from tallywatch.sources import files
 from tallywatch.sources.scratch import materialized
+from tallywatch.sources.shipping import ship_code
 
 PAGE_ID_FIELD = "Page-ID"
 UNKNOWN_URL = "about:blank"

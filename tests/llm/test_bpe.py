@@ -23,8 +23,8 @@ from tests.llm.corpus import (
 FRAGMENTS = [
     *"a e t r s ll ve THE ing ' '' 's 'RE ! ... 7 42 ² é É ß İ Σ ΟΔΟΣ 漢字 🙂 🇩🇪 </w>".split(),
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "endoftext", "|>"],
-    *[" ", "   ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", " ", "​", "﻿"],
-    *["́", "̣", "̸", "ᄀ", "ᅡ", "ᆨ", "Å"],
+    *[" ", "   ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "\u200b", "\ufeff"],
+    *["\u0301", "\u0323", "\u0338", "\u1100", "\u1161", "\u11a8", "\u212b"],
 ]
 
 

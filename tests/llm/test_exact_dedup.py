@@ -16,7 +16,7 @@ from tests.llm.corpus import TEXTS, assert_clashing_columns_kept, documents, wit
 GROUPING = ("doc_id", "keep_id", "group_size", "kept")
 LONG = "long text " * 200_000
 ODD_ROWS = [
-    *enumerate(["a b", "a \t\n\x0b\x0c\r b", "a\nb", " a b", "a b ", "A b", "a b", "a\x1cb"]),
+    *enumerate(["a b", "a \t\n\x0b\x0c\r b", "a\nb", " a b", "a b ", "A b", "a\u00a0b", "a\x1cb"]),
     *[(10, None), (11, ""), (12, " "), (13, "\n\n")],
     *[(20, LONG), (21, LONG.replace(" ", "  ")), (22, LONG + "!")],
     *[(30, "twice"), (30, "twice"), (31, "twice")],

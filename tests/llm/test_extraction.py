@@ -77,7 +77,7 @@ def test_held_out_pages_keep_their_lines_and_little_else(spark, model):
 
 
 def test_blocks_are_decoded_and_tidied():
-    html = """﻿<p> A&nbsp;&amp;\n\t<b>b</b>old&#x21; &lt;p&gt; <!-- gone --><p><i>open<br>next
+    html = """\ufeff<p> A&nbsp;&amp;\n\t<b>b</b>old&#x21; &lt;p&gt; <!-- gone --><p><i>open<br>next
         </span></div><![odd]><div hidden><p>gone</div><span style="display: none">gone</span>
         <svg><title>gone</title></svg><noscript><p>gone</p></noscript><ul><li>one<li>two &am"""
     lines = ["A & bold! <p>", "open", "next", "one", "two &am"]

@@ -5,8 +5,14 @@ from itertools import combinations
 
 import pytest
 
-from tallywatch.llm.jaccard import Similarity, drop_near_copies, similar_pairs, similarity_classes
-from tallywatch.llm.jaccard import groups, join
+from tallywatch.llm.jaccard import (
+    Similarity,
+    drop_near_copies,
+    groups,
+    join,
+    similar_pairs,
+    similarity_classes,
+)
 from tests.helpers import bag, frame, rows
 from tests.llm.corpus import (
     TEXTS,
@@ -74,11 +80,12 @@ def test_no_link_depends_on_the_leaders(drifting, monkeypatch):
 def test_all_pairs_of_different_sets_are_listed(drifting):
     sets = [shingles(text, 2) for text in drifting]
     pairs, members = similar_pairs(documents(drifting), Similarity(2, 0.8))
-    assert dict(rows(members)) == {at: sets.index(own) if own else at for at, own in enumerate(sets)}
+    firsts = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    assert bag(members) == Counter(enumerate(firsts))
     assert Counter((*sorted(row[:2]), *row[2:]) for row in rows(pairs)) == Counter(
         (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in all_links(sets, Similarity(2, 0.8))
-        if sets.index(sets[a]) == a and sets.index(sets[b]) == b
+        if firsts[a] == a and firsts[b] == b
     )
 
 

@@ -1,4 +1,4 @@
-"""The ready-made queries and the pipeline, on sample, odd and empty tables. Odd rows are made up."""
+"""The ready-made queries and the pipeline, on sample tables, made-up odd ones and empty ones."""
 
 import hashlib
 import random
@@ -104,7 +104,8 @@ def test_every_document_has_a_place_in_a_shard(spark, small_dir, texts):
 def test_main_texts_are_the_articles(spark, medium_dir):
     articles = run_sql(
         """SELECT page_id, regexp_replace(regexp_extract(html, '(?s)<article>.*</article>'),
-            '<[^>]*>', ' ', 'g') FROM pages WHERE NOT regexp_matches(html, '&(amp|quot|lt|gt|#)')""",
+            '<[^>]*>', ' ', 'g')
+        FROM pages WHERE NOT regexp_matches(html, '&(amp|quot|lt|gt|#)')""",
         medium_dir,
     )
     found = dict(rows(queries.main_texts(spark, medium_dir), "page_id", "text"))

@@ -1,7 +1,6 @@
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.llm import sharding
@@ -50,7 +49,8 @@ def test_the_number_of_ranges_does_not_change_the_result():
 def test_overfull_ranges_are_split_again(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_FAN_OUT", 8)
     size = F.when(F.col("id") < 2_000, 50).otherwise(1).cast("long").alias("size")
-    ranges = sharding._find_ranges(spark.range(20_000).select(F.struct("id", size).alias("key")), 64)
+    keys = spark.range(20_000).select(F.struct("id", size).alias("key"))
+    ranges = sharding._find_ranges(keys, 64)
     assert sum(ranges.n_rows) == 20_000
     assert max(ranges.n_bytes) < sharding.OVERFULL * sum(ranges.n_bytes) / 64
 

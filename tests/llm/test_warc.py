@@ -14,8 +14,8 @@ from tests.llm.corpus import prose, with_clashing_columns
 
 
 def member(block: bytes, level: int = 6) -> bytes:
-    head = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\nContent-Length: %d" % len(block)
-    return gzip.compress(head + b"\r\n\r\n" + block + b"\r\n\r\n", level)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\nContent-Length: %d"
+    return gzip.compress(head % len(block) + b"\r\n\r\n" + block + b"\r\n\r\n", level)
 
 
 def read_in_splits(data: bytes, split: int) -> list:
@@ -57,7 +57,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     pages = [
         *[(1, "http://a.example/", large), (3, None, large), (2, "http://b.example/", large)],
         *[(4, "http://c.example/", small), (5, "http://d.example/a b\r\nWARC-Type: x", small)],
-        *[(6, "", None), (7, "http://e.example/", ""), (8, "http://f.example/", "\r\n\r\nWARC/1.1")],
+        *[(6, "", None), (7, "http://e.example/", ""), (8, None, "\r\n\r\nWARC/1.1")],
         *[(9, "http://g.example/", long)] * 2,
         (None, "http://h.example/", long),
     ]
