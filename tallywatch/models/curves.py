@@ -20,10 +20,11 @@ STARTS = 4
 def curve_shapes(snapshot: DataFrame, days: int = 14) -> DataFrame:
     """The series with cases and a row on each of the days before today, with their ``shape``.
 
-    A shape is the running share of the period's ``cases``, day by day. Negative counts are 0.
+    A shape is the running share of the period's ``cases``, day by day. Negative counts are 0. A
+    series whose cases are too many to hold is left out.
     """
     count = F.greatest("new_cases", F.lit(0).cast(NUMBER))
-    running = [F.sum(F.when(F.col("age") >= age, count)) for age in range(days, 0, -1)]
+    running = [F.try_sum(F.when(F.col("age") >= age, count)) for age in range(days, 0, -1)]
     cases = F.col("cases").cast("double")
     return (
         counts_by_age(snapshot)
