@@ -31,6 +31,9 @@ MIN_IDENTIFIER_LENGTH = 6
 PATTERN_WORDS = 3
 PATTERN_REACH = 120
 
+# Words that commonly announce an identifier or a credential.
+CUES = ("account number", "api key", "iban", "passport", "password", "ssn", "token", "username")
+
 # Rows of 64 bits in the filter that spares most phrases of the corpus from being counted.
 SIEVE_ROWS = 1 << 18
 
@@ -45,12 +48,16 @@ class Bootstrap:
     (support + 1 + unknown_weight * unknown values)``, where the support sums the confidence of its
     known values. By default that takes three seeds at least. A value is taken on if ``min_share``
     of its mentions are with one trusted pattern, which keeps dates and common numbers out.
+
+    ``cues`` are lower-case patterns that need no support, though they too must be used for little
+    else. They start discovery where seeds are few, and for kinds that no seed stands beside.
     """
 
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
     min_share: float = 0.1
     max_turns: int = 4
+    cues: tuple[str, ...] = CUES
 
 
 class Form(NamedTuple):
@@ -256,7 +263,10 @@ def _bootstrap(
     known = materialize(seeds.distinct())
 
     support, n_unknown = F.sum("confidence"), F.count_if(F.col("confidence").isNull())
-    purity = support / (support + 1 + settings.unknown_weight * n_unknown)
+    cues = [F.xxhash64(F.lit(cue.split())) for cue in settings.cues]
+    purity = F.when((F.col("side") == "before") & F.col("phrase").isin(cues), 1.0).otherwise(
+        support / (support + 1 + settings.unknown_weight * n_unknown)
+    )
     for _ in range(settings.max_turns):
         trusted = (
             attach(graph, known, ["value"])

@@ -92,6 +92,12 @@ def test_common_words_and_copies_make_no_patterns():
     assert not discovered(texts)
 
 
+def test_a_cue_counts_only_where_it_is_used_for_little_else():
+    texts = [f"API key: made_up_{n}" for n in range(3)] + ["token 1000001", "token 1000002"]
+    texts += ["a token of thanks"] * 5
+    assert discovered(texts) == Counter(f"made_up_{n}" for n in range(3))
+
+
 def test_odd_rows():
     runs = f"{'a' * 300_000} {'1 ' * 100_000}x{'.b' * 100_000} {'7' * 100_000} {'a--' * 100_000} "
     docs = [(1, None), (2, ""), (3, "a@b.c"), (3, "a@b.c"), (3, "none"), (None, "é a@b.c")]
