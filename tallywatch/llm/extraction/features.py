@@ -55,16 +55,6 @@ class Look(NamedTuple):
         return [f"{'text' if self.is_leaf else 'element'}: {fact}" for fact in sorted(facts)]
 
 
-def nearest_cues(nodes: Sequence[Node]) -> list[frozenset[str]]:
-    """What each node is part of. A comment's own ``content`` or ``article`` is still a comment."""
-    nearest = [frozenset()]
-    for node in nodes[1:]:
-        above = nearest[node.parent]
-        keeps_above = not node.cues or "comments" in above
-        nearest.append(above if keeps_above else node.cues)
-    return nearest
-
-
 def describe(nodes: Sequence[Node]) -> list[Look]:
     n_chars, n_linked = [len(node.text) for node in nodes], [node.n_linked for node in nodes]
     ends = list(range(1, len(nodes) + 1))
@@ -74,12 +64,15 @@ def describe(nodes: Sequence[Node]) -> list[Look]:
         n_linked[parent] += n_linked[at]
         ends[parent] = max(ends[parent], ends[at])
 
-    nearest = nearest_cues(nodes)
     all_cues = [frozenset()]
     for node in nodes[1:]:
         all_cues.append(all_cues[node.parent] | node.cues if node.cues else all_cues[node.parent])
-    page_cues = frozenset().union(*(cues for cues in set(nearest) if cues <= CONTENT_CUES))
     title = _title(nodes, all_cues)
+    is_wrapper = [
+        at <= title < ends[at] if title else n_chars[at] == n_chars[0] for at in range(len(nodes))
+    ]
+    nearest = _nearest_cues(nodes, is_wrapper)
+    page_cues = frozenset().union(*(cues for cues in set(nearest) if cues <= CONTENT_CUES))
     core = _core(nodes, nearest, title)
 
     def relation(at: int, landmark: int | None) -> str:
@@ -112,6 +105,21 @@ def describe(nodes: Sequence[Node]) -> list[Look]:
     ]
 
 
+def _nearest_cues(nodes: Sequence[Node], is_wrapper: Sequence[bool]) -> list[frozenset[str]]:
+    """What each node is part of.
+
+    The ``content`` or ``article`` of a sidebar or comment is still that. A name on an element that
+    wraps the title or the whole page, like a form around it all, doesn't reach so far.
+    """
+    nearest, is_settled = [frozenset()], [False]
+    for at, node in enumerate(nodes[1:], start=1):
+        inherits = is_settled[node.parent] or not node.cues
+        nearest.append(nearest[node.parent] if inherits else node.cues)
+        settles = not (node.cues <= CONTENT_CUES or is_wrapper[at])
+        is_settled.append(is_settled[node.parent] or settles)
+    return nearest
+
+
 def _title(nodes: Sequence[Node], all_cues: Sequence[frozenset[str]]) -> int | None:
     """The main heading likeliest to be the article's rather than the site's."""
 

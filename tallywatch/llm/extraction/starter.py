@@ -9,7 +9,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.llm.extraction.dom import CUES
+from tallywatch.llm.extraction.dom import CONTENT_CUES, CUES
 
 # The element that HTML has for a part, where it has one.
 TAGS = {
@@ -53,7 +53,7 @@ class _Page:
             body = [*top, self.maybe(0.8, self.menu), self.wrapped("".join(columns)), *bottom]
             html = self.wrapped("".join(body) + self.maybe(0.2, self.notice))
             if self.chance.random() < 0.04:
-                html = f"<form>{html}</form>"
+                html = self.chance.choice([f"<form>{html}</form>", f'<div id="side">{html}</div>'])
         return {"html": html, "main_text": "\n".join(self.lines)}
 
     def maybe(self, probability: float, make) -> str:
@@ -68,9 +68,14 @@ class _Page:
     def part(self, cue: str, inner: str) -> str:
         if self.naming == "none":
             return f"<div>{inner}</div>"
+        if cue not in CONTENT_CUES and self.chance.random() < 0.15:
+            inner = self.part(self.chance.choice(["article", "main"]), inner)
         if self.naming == "tags" and cue in TAGS and self.chance.random() < 0.85:
             return f"<{TAGS[cue]}>{inner}</{TAGS[cue]}>"
-        return f'<div class="{self.chance.choice(CUES[cue].split())}">{inner}</div>'
+        name = self.chance.choice(CUES[cue].split())
+        if "<" not in inner and self.chance.random() < 0.5:
+            return f'<br><span class="{name}">{inner}</span><br>'
+        return f'<div class="{name}">{inner}</div>'
 
     def words(self, least: int, most: int) -> str:
         n_words = self.chance.randint(least, most)

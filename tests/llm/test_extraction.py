@@ -38,6 +38,9 @@ LAYOUTS = {
         <div class="x4"><h3>More</h3>{MENU}</div></div><div class="x5">© 2024 The Site</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>© 2024 The Site</table>",
     "whole page in a form": f"<form><nav>{MENU}</nav><div id='content'>{STORY}</div></form>",
+    "misleading names": f"""<div class="modal"><div class="body"><p>{OPINION}</p></div></div>
+        <div class="content-sidebar-wrap"><div class="content">{STORY}</div>
+        <aside><article><h2>Other story</h2><p>{OPINION}</p></article></aside></div>""",
     "bare": STORY,
 }
 
