@@ -25,7 +25,8 @@ def encode_texts(
 ) -> DataFrame:
     """Set ``token_ids``: an array, or if ``packed`` little-endian unsigned 32-bit integers.
 
-    A special token in a text becomes its id, and none is added.
+    A special token in a text becomes its id, and none is added. The ids are those of the tokenizers
+    library, except around characters so new that its Unicode tables and Python's differ.
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
