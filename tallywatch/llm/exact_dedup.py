@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.llm.rows import heavy_keys, look_up, or_empty
-from tallywatch.llm.tasks import slices
+from tallywatch.llm.tasks import prepare_workers, slices
 from tallywatch.operators.skew import attach
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.shipping import ship_code
 
 SALTS = 256
 
@@ -108,7 +107,7 @@ def _merge_salted(
     digest: Callable[[Column], Column],
 ) -> DataFrame:
     """The first two steps. ``salt`` is null for a digest whose rows all meet in the second."""
-    ship_code(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     rows = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), *carried
     )

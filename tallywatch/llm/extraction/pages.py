@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.extraction.dom import CONTENT_CUES, Node, parse
 from tallywatch.llm.extraction.tree_model import ContentModel, Forest
-from tallywatch.llm.rows import or_empty
+from tallywatch.llm.rows import or_empty, training_sample
 from tallywatch.llm.tasks import in_python
 
 MAX_TRAINING_PAGES = 1_000
@@ -70,9 +70,7 @@ def label_by_markup(
 
 
 def _sample(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
-    small = pages.where(F.octet_length("html") <= max_page_bytes)
-    drawn = small.withColumn("draw", F.xxhash64("html"))
-    return drawn.orderBy("draw").limit(max_pages).drop("draw")
+    return training_sample(pages.where(F.octet_length("html") <= max_page_bytes), "html", max_pages)
 
 
 def _marked_article(nodes: Sequence[Node]) -> str | None:

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tallywatch.llm.tasks import in_python, slices
-from tallywatch.sources.shipping import ship_code
+from tallywatch.llm.tasks import in_python, prepare_workers, slices
 
 # Prefixes are long enough that similar sets share so many shingles in them, which texts that only
 # happen to have a phrase in common do not (Wang, Li and Feng, "Can we beat the prefix filtering?").
@@ -106,7 +105,7 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 def _frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """How many texts have a shingle of each cell. They shape the work, and never the result."""
-    ship_code(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << CELL_BITS, np.uint32)

@@ -70,6 +70,14 @@ def heavy_keys(rows: DataFrame, key: Column, min_rows: int) -> DataFrame:
     return F.broadcast(materialize(counts.where(F.col("count") >= needed).select("key")))
 
 
+def training_sample(rows: DataFrame, by: str, max_rows: int) -> DataFrame:
+    """Up to so many different rows, chosen by a hash of one column, without sorting the others."""
+    share = min((2 * max_rows + 100) / (rows.count() + 1), 1)
+    draw = F.pmod(F.xxhash64(by), F.lit(1 << 53))
+    likely = rows.where(draw < share * (1 << 53)).distinct()
+    return materialize(likely.orderBy(draw, *rows.columns).limit(max_rows))
+
+
 def _join(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> DataFrame:
     """Null keys match. Joining on their hash too lets a hot key be split, as in ``skew.attach``."""
     own, theirs = spare_name(rows, "key"), spare_name(rows, "found_key")

@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallywatch.session import not_yet_set
 from tallywatch.sources.shipping import ship_code
 
 # Input that is turned into Python objects at a time.
 SLICE_BYTES = 1 << 20
 
+# By default a batch is 10,000 whole texts. Executors and their workers each hold several copies of
+# it, outside the heap, and keep that memory after the task.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and make the session's Arrow batches small unless a size was chosen."""
+    ship_code(spark)
+    for name, value in not_yet_set(spark, _BATCH_SETTINGS).items():
+        spark.conf.set(name, value)
+
 
 def slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
     """The same rows in pieces of at most ``SLICE_BYTES``; a larger row is a piece of its own."""
@@ -29,7 +41,7 @@ def in_python(value: Column, returns: str, start: Callable[[], Callable[[list],
 
     Each task calls ``start`` once, for a function from a list of values to their results.
     """
-    ship_code(SparkSession.active())
+    prepare_workers(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.rows import broadcast_if_small, or_empty
+from tallywatch.llm.rows import broadcast_if_small, or_empty, training_sample
 from tallywatch.llm.tasks import in_python
 from tallywatch.llm.toxicity.label_model import LabelModel, fit_label_model
 from tallywatch.llm.toxicity.mining import mine_terms
@@ -60,16 +61,16 @@ def train_toxicity(
         .agg(F.avg("toxic").alias("label"))
         .where("label IN (0, 1)")
     )
-    with materialized(agreed.orderBy(F.xxhash64("id")).limit(max_labels)) as known:
-        labelled = texts.join(broadcast_if_small(known), "id", "left")
-        examples = labelled.where("label IS NOT NULL").selectExpr("text", "label = 1 AS toxic")
-        with materialized(examples.distinct()) as distinct_examples:
-            terms = mine_terms(distinct_examples, max_terms)
-        signs = in_python(F.col("text"), "array<string>", lambda: SignReader(terms))
-        tallied = labelled.select(signs.alias("signs"), "label").groupBy("signs", "label").count()
-        with materialized(tallied) as tallies:
-            label_model, believed = _posterior_labels(tallies)
-            return ToxicityModel(terms, *_fit_linear(believed, label_model), label_model)
+    known = training_sample(agreed, "id", max_labels)
+    labelled = texts.join(broadcast_if_small(known), "id", "left")
+    examples = labelled.where("label IS NOT NULL").selectExpr("text", "label = 1 AS toxic")
+    with materialized(examples.distinct()) as distinct_examples:
+        terms = mine_terms(distinct_examples, max_terms)
+    signs = in_python(F.col("text"), "array<string>", lambda: SignReader(terms))
+    tallied = labelled.select(signs.alias("signs"), "label").groupBy("signs", "label").count()
+    with materialized(tallied) as tallies:
+        label_model, believed = _posterior_labels(tallies)
+        return ToxicityModel(terms, *_fit_linear(believed, label_model), label_model)
 
 
 def score_toxicity(
@@ -117,8 +118,9 @@ def _posterior_labels(tallies: DataFrame) -> tuple[LabelModel, DataFrame]:
     votes = combinations[:, None] >> np.arange(len(VOTERS)) & 1
     model = fit_label_model(votes, n_texts, labels, np.array([one.guess for one in VOTERS]))
 
-    posteriors = dict(zip(combinations.tolist(), model.posterior(votes).tolist()))
-    lookup = tallies.sparkSession.createDataFrame(posteriors.items(), "votes long, belief double")
+    distinct, first = np.unique(combinations, return_index=True)
+    posteriors = pa.table({"votes": distinct, "belief": model.posterior(votes[first])})
+    lookup = tallies.sparkSession.createDataFrame(posteriors)
     believed = voted.join(broadcast_if_few(lookup, len(posteriors)), "votes")
     return model, believed.select("signs", "count", F.coalesce("label", "belief").alias("belief"))
 

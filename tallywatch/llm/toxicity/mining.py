@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.tasks import in_python, slices
+from tallywatch.llm.tasks import in_python, prepare_workers, slices
 from tallywatch.llm.toxicity.voters import MinedTerms, words_of
-from tallywatch.sources.shipping import ship_code
 
 STEM_LENGTHS = range(3, 8)
 MAX_WORD_LENGTH = 40
@@ -28,7 +27,7 @@ CHOICES = 8
 MIN_TEXTS = 2
 
 # A task passes its counts on whenever it holds so many terms.
-_MAX_HELD_TERMS = 500_000
+_MAX_HELD_TERMS = 200_000
 
 
 def mine_terms(labelled: DataFrame, max_terms: int) -> MinedTerms:
@@ -38,7 +37,7 @@ def mine_terms(labelled: DataFrame, max_terms: int) -> MinedTerms:
     text that was often copied. So each toxic text chooses only its few strongest candidates.
     """
     spark = labelled.sparkSession
-    ship_code(spark)
+    prepare_workers(spark)
     counted = labelled.select("text", "toxic").mapInArrow(
         _count_terms, "term string, n_texts bigint, n_toxic bigint, evidence bigint"
     )

@@ -12,9 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywatch.llm.rows import look_up
-from tallywatch.llm.tasks import SLICE_BYTES
+from tallywatch.llm.tasks import SLICE_BYTES, prepare_workers
 from tallywatch.llm.warc.members import Member, members_starting_in
-from tallywatch.sources.shipping import ship_code
 
 RECORDS = (
     "path string, offset bigint, length bigint, damaged boolean, record_type string, "
@@ -37,7 +36,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int | None = None) ->
     and reading goes on behind them. Empty files and folders give no rows. Tasks open files with
     PyArrow, so these must be on a shared mount, HDFS, S3, GCS or Azure.
     """
-    ship_code(spark)
+    prepare_workers(spark)
     split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     archives = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True

@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.rows import broadcast_if_small, look_up, or_empty
-from tallywatch.llm.tasks import slices
+from tallywatch.llm.tasks import prepare_workers, slices
 from tallywatch.llm.warc.members import BLANK_LINE, GZIP_FRAMING
 from tallywatch.sources import files
 from tallywatch.sources.scratch import materialized
-from tallywatch.sources.shipping import ship_code
 
 PAGE_ID_FIELD = "Page-ID"
 UNKNOWN_URL = "about:blank"
@@ -53,7 +52,7 @@ def write_warc(
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    ship_code(spark)
+    prepare_workers(spark)
     files.make_folder(spark, folder)
     uri = quote(files.qualified(spark, folder), safe=":/@")
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
