@@ -100,6 +100,15 @@ def test_members_of_one_group_are_verified_and_the_threshold_is_inclusive():
     assert {(0, 60, 0), (2, 60, 1), (14, 10, 13), (16, 9, 16)} <= found.keys()
 
 
+def test_a_group_of_several_sets_meets_the_only_other_group_with_its_rare_words():
+    rare, frequent = ([f"{name}{n}" for n in range(40)] for name in ("rare", "frequent"))
+    texts = [rare + frequent[1:], rare + frequent[:-1], rare + frequent, *[frequent] * 5]
+    texts = [" ".join(words) for words in texts]
+    found = bag(similarity_classes(documents(texts), Similarity(1, 0.9)))
+    assert found == brute_force(texts, Similarity(1, 0.9))
+    assert {(0, 79, 0), (1, 79, 0), (2, 80, 0)} <= found.keys()
+
+
 def test_near_copies_of_one_original_are_not_compared_with_each_other(monkeypatch):
     """Only copies that fall just short of the original have to meet many of the others."""
     chance = random.Random(13)
