@@ -35,12 +35,13 @@ def collapse(profiles: DataFrame) -> DataFrame:
 def shared_postings(profiles: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings that can lead to a pair. Most shingles are in one prefix only, and go here.
 
-    Shingles that may be frequent stay without being counted, so that none gathers in one task.
+    Shingles that may be frequent stay without being compared, so that none gathers in one task.
+    Those of a group of several nodes always stay, since its parts may have to meet each other.
     """
     followers = rows.where("row != group")
     heads = not_among(profiles, F.col("row"), broadcast_if_small(followers.select("row")))
     with_several = followers.where("row = node").select("group", F.lit(True)).distinct()
-    stays = F.col("has_several_nodes") | (F.col("position") >= F.col("n_rare"))
+    stays = F.col("has_several_nodes") | F.col("own").isNotNull()
     of_group = Window.partitionBy("group")
     least_overlap = _rounded_up(
         F.col("size").cast("long") * similarity.ratio.numerator, similarity.ratio.denominator
@@ -49,9 +50,9 @@ def shared_postings(profiles: DataFrame, rows: DataFrame, similarity: Similarity
         look_up(heads, F.col("row"), broadcast_if_small(with_several), "has_several_nodes")
         .select("*", F.posexplode("prefix").alias("position", "shingle"))
         .withColumnRenamed("row", "group")
-        .select("shingle", "group", "size", "position", F.when(stays, F.col("group")).alias("own"))
+        .withColumn("own", F.when(F.col("position") >= F.col("n_rare"), F.col("group")))
         .withColumn("n_groups", F.count("*").over(Window.partitionBy("shingle", "own")))
-        .where("n_groups > 1 OR own IS NOT NULL")
+        .where(stays | (F.col("n_groups") > 1))
         .withColumn("first_shared", F.min("position").over(of_group))
         .withColumn("n_shared", F.count("*").over(of_group))
         .where(F.col("n_shared") >= F.least(least_overlap, F.lit(REQUIRED_MATCHES)))
