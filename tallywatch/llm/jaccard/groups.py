@@ -33,7 +33,7 @@ def collapse(profiles: DataFrame) -> DataFrame:
 
 
 def shared_postings(profiles: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings that can lead to a pair. Most shingles are in one prefix only, and go here.
+    """The postings that can lead to a pair. Most are in no other prefix of like size, and go here.
 
     Shingles that may be frequent stay without being compared, so that none gathers in one task.
     Those of a group of several nodes always stay, since its parts may have to meet each other.
@@ -42,20 +42,25 @@ def shared_postings(profiles: DataFrame, rows: DataFrame, similarity: Similarity
     heads = not_among(profiles, F.col("row"), broadcast_if_small(followers.select("row")))
     with_several = followers.where("row = node").select("group", F.lit(True)).distinct()
     stays = F.col("has_several_nodes") | F.col("own").isNotNull()
+
+    size, by_size = F.col("size"), Window.partitionBy("shingle", "own").orderBy("size")
+    fits_smaller = F.lag(size).over(by_size) >= _least_partner(size, similarity)
+    fits_larger = size >= _least_partner(F.lead(size).over(by_size), similarity)
+    most_spare = size - _overlap(size, F.min(size).over(by_size), similarity)
+    may_meet = (fits_smaller | fits_larger) & (F.col("position") < most_spare + REQUIRED_MATCHES)
+
     of_group = Window.partitionBy("group")
-    least_overlap = _rounded_up(
-        F.col("size").cast("long") * similarity.ratio.numerator, similarity.ratio.denominator
-    )
+    n_needed = F.least(_least_partner(size, similarity), F.lit(REQUIRED_MATCHES))
     return (
         look_up(heads, F.col("row"), broadcast_if_small(with_several), "has_several_nodes")
         .select("*", F.posexplode("prefix").alias("position", "shingle"))
         .withColumnRenamed("row", "group")
         .withColumn("own", F.when(F.col("position") >= F.col("n_rare"), F.col("group")))
-        .withColumn("n_groups", F.count("*").over(Window.partitionBy("shingle", "own")))
-        .where(stays | (F.col("n_groups") > 1))
+        .withColumn("may_meet", may_meet)
+        .where(stays | F.col("may_meet"))
         .withColumn("first_shared", F.min("position").over(of_group))
         .withColumn("n_shared", F.count("*").over(of_group))
-        .where(F.col("n_shared") >= F.least(least_overlap, F.lit(REQUIRED_MATCHES)))
+        .where(F.col("n_shared") >= n_needed)
         .select("shingle", "group", "size", "position", "first_shared")
     )
 
@@ -105,6 +110,17 @@ def _posting() -> Column:
     return F.struct("position", "first_shared", "size", "group")
 
 
+def _least_partner(size: Column, similarity: Similarity) -> Column:
+    """The size of the smallest set that can be similar to one of this size."""
+    return _rounded_up(size.cast("long") * similarity.ratio.numerator, similarity.ratio.denominator)
+
+
+def _overlap(size: Column, other_size: Column, similarity: Similarity) -> Column:
+    """How many shingles similar sets of these sizes share at least."""
+    ratio, both_sizes = similarity.ratio, size.cast("long") + other_size
+    return _rounded_up(both_sizes * ratio.numerator, ratio.numerator + ratio.denominator)
+
+
 def _rounded_up(numerator: Column, denominator: int) -> Column:
     return F.call_function("div", numerator + (denominator - 1), F.lit(denominator))
 
@@ -115,9 +131,7 @@ def _passing(met: DataFrame, similarity: Similarity, n_matches: int) -> DataFram
     A set shares at least ``overlap`` shingles with a similar one. So at most its size less that
     many come before the first shared one, one more before the second, and so on.
     """
-    ratio = similarity.ratio
-    both_sizes = F.col("a.size").cast("long") + F.col("b.size")
-    overlap = _rounded_up(both_sizes * ratio.numerator, ratio.numerator + ratio.denominator)
+    overlap = _overlap(F.col("a.size"), F.col("b.size"), similarity)
 
     def is_early(posting: Column) -> Column:
         spare = posting["size"] - overlap
