@@ -3,8 +3,8 @@
 Documents with equal sets are one *node*. Nodes with equal size and prefix are one *group*: no
 filter on prefixes can tell them apart, so they pass or fail together (Bouros, Ge and Mamoulis,
 "Spatio-Textual Similarity Joins", 2012). A *posting* is one ``shingle`` of a group's prefix, with
-its ``position``, the group's ``size``, and the position ``first_shared`` of the group's first
-shingle that may be in another prefix too.
+its ``position`` and the group's ``size``. Of the shingles before it, ``n_private`` are in no set
+that may be similar, and each of the others sets one of the 64 bits of ``earlier``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +50,8 @@ def shared_postings(profiles: DataFrame, rows: DataFrame, similarity: Similarity
     may_meet = (fits_smaller | fits_larger) & (F.col("position") < most_spare + REQUIRED_MATCHES)
 
     of_group = Window.partitionBy("group")
+    so_far = of_group.orderBy("position")
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
     n_needed = F.least(_least_partner(size, similarity), F.lit(REQUIRED_MATCHES))
     return (
         look_up(heads, F.col("row"), broadcast_if_small(with_several), "has_several_nodes")
@@ -58,10 +60,11 @@ def shared_postings(profiles: DataFrame, rows: DataFrame, similarity: Similarity
         .withColumn("own", F.when(F.col("position") >= F.col("n_rare"), F.col("group")))
         .withColumn("may_meet", may_meet)
         .where(stays | F.col("may_meet"))
-        .withColumn("first_shared", F.min("position").over(of_group))
+        .withColumn("n_private", F.col("position") + 1 - F.row_number().over(so_far))
+        .withColumn("earlier", F.bit_or(bit).over(so_far))
         .withColumn("n_shared", F.count("*").over(of_group))
         .where(F.col("n_shared") >= n_needed)
-        .select("shingle", "group", "size", "position", "first_shared")
+        .select("shingle", "group", "size", "position", "n_private", "earlier")
     )
 
 
@@ -107,7 +110,7 @@ def expand(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _posting() -> Column:
-    return F.struct("position", "first_shared", "size", "group")
+    return F.struct("position", "n_private", "size", "group", "earlier")
 
 
 def _least_partner(size: Column, similarity: Similarity) -> Column:
@@ -128,17 +131,20 @@ def _rounded_up(numerator: Column, denominator: int) -> Column:
 def _passing(met: DataFrame, similarity: Similarity, n_matches: int) -> DataFrame:
     """The pairs of groups whose postings met often and early enough.
 
-    A set shares at least ``overlap`` shingles with a similar one. So at most its size less that
-    many come before the first shared one, one more before the second, and so on.
+    A set shares at least ``overlap`` shingles with a similar one, and can spare the rest. So no
+    more than those come before a shared shingle and are missing from the other set.
     """
     overlap = _overlap(F.col("a.size"), F.col("b.size"), similarity)
 
-    def is_early(posting: Column) -> Column:
-        spare = posting["size"] - overlap
-        return (posting["first_shared"] <= spare) & (posting["position"] < spare + REQUIRED_MATCHES)
+    def is_early(own: Column, other: Column) -> Column:
+        spare = own["size"] - overlap
+        surely_missing = own["n_private"] + F.bit_count(
+            own["earlier"].bitwiseAND(F.bitwise_not(other["earlier"]))
+        )
+        return (own["position"] < spare + REQUIRED_MATCHES) & (surely_missing <= spare)
 
     return (
-        met.where(is_early(F.col("a")) & is_early(F.col("b")))
+        met.where(is_early(F.col("a"), F.col("b")) & is_early(F.col("b"), F.col("a")))
         .groupBy(
             F.least("a.group", "b.group").alias("a"),
             F.greatest("a.group", "b.group").alias("b"),
