@@ -102,11 +102,13 @@ def pairs_across_families(postings: DataFrame, similarity: Similarity) -> DataFr
 
 
 def expand(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of groups as the pairs ``a``, ``b`` of their nodes, each once."""
+    """Pairs of groups as the pairs ``a``, ``b`` of their nodes, each once and the lesser first."""
     members = nodes.select("group", "node")
     for side in ("a", "b"):
         pairs = attach(pairs, members.toDF(side, f"node_{side}"), [side], "inner")
-    return pairs.where("a != b OR node_a < node_b").select("node_a", "node_b").toDF("a", "b")
+    return pairs.where("a != b OR node_a < node_b").selectExpr(
+        "least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b"
+    )
 
 
 def _posting() -> Column:

@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.evaluation import computed_once
 from tallywatch.llm.jaccard import groups
-from tallywatch.llm.jaccard.shingles import Similarity, profiles, shingle_set
+from tallywatch.llm.jaccard.shingles import Similarity, compare_sets, profiles
 from tallywatch.llm.rows import among, broadcast_if_small, not_among, or_empty, row_key
 from tallywatch.operators.components import connected_components
 from tallywatch.operators.skew import attach
@@ -73,7 +72,7 @@ def similar_pairs(
             index.postings.withColumn("family", F.col("group")), similarity
         )
         within = index.nodes.where("node != group").select("group", "group").distinct()
-        links = index.verified(groups.expand(across.union(within), index.nodes))
+        links = index.verified(groups.expand(across.union(within), index.nodes)).where("is_link")
     rows = _with_first(index.rows, "node")
     names = rows.where("row = node").select("node", "first.id")
     for side in ("a", "b"):
@@ -96,27 +95,24 @@ class _PrefixIndex:
         return self.rows.where("row = node").select("key", "node", "group")
 
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The pairs of nodes that are linked. Sets outweigh their texts, so none were kept."""
-        with materialized(candidates) as pairs, materialized(self._sets_for(pairs)) as sets:
+        """Whether each pair of nodes ``is_link``. Sets outweigh their texts, so texts travel."""
+        sizes = compare_sets(F.col("text_a"), F.col("text_b"), self.similarity)
+        ratio = self.similarity.ratio
+        is_link = F.col("n_common") * ratio.denominator >= F.col("n_either") * ratio.numerator
+        with materialized(candidates) as pairs:
+            texts = self._texts_for(pairs)
             for side in ("a", "b"):
-                pairs = attach(pairs, sets.toDF(side, f"set_{side}"), [side])
-            common = computed_once(F.size(F.array_intersect("set_a", "set_b")).cast("long"))
-            ratio = self.similarity.ratio
-            return materialize(
-                pairs.withColumn("n_common", common)
-                .withColumn("n_either", F.size("set_a") - F.col("n_common") + F.size("set_b"))
-                .where(F.col("n_common") * ratio.denominator >= F.col("n_either") * ratio.numerator)
-                .select("a", "b", "n_common", "n_either")
-            )
-
-    def _sets_for(self, pairs: DataFrame) -> DataFrame:
+                pairs = attach(pairs, texts.toDF(side, f"text_{side}"), [side])
+            compared = pairs.withColumn("sizes", sizes).select("a", "b", "sizes.*")
+            return materialize(compared.withColumn("is_link", is_link))
+
+    def _texts_for(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         needed = materialize(self.nodes.join(ends, "node").select("key", "node"))
         return (
             self.texts.join(broadcast_if_small(needed), "key")
             .select("node", "text")
             .dropDuplicates(["node"])
-            .select("node", shingle_set(F.col("text"), self.similarity).alias("shingles"))
         )
 
 
@@ -147,14 +143,16 @@ def _classify(
     with _prefix_index(documents, similarity, id_column, text_column) as index:
         with_heads = index.nodes.where("node != group").select("group", "node")
         likely = groups.leader_pairs(index.postings, similarity).union(with_heads)
-        roots = connected_components(index.verified(likely))
+        tried = index.verified(likely)
+        roots = connected_components(tried.where("is_link"))
 
         nodes = _with_family(index.nodes, roots)
         parts = nodes.select("group", "family").distinct()
         part = F.struct("group", "family")
         with materialized(attach(index.postings, parts, ["group"])) as postings:
             rest = groups.pairs_across_families(postings.withColumn("group", part), similarity)
-            links = index.verified(groups.expand(rest, nodes.withColumn("group", part)))
+            members = groups.expand(rest, nodes.withColumn("group", part))
+            links = index.verified(members.join(tried, ["a", "b"], "left_anti")).where("is_link")
     if not links.isEmpty():
         roots = connected_components(links.select("a", "b").union(roots))
     return _with_first(_with_family(index.rows, roots), "family")

@@ -9,7 +9,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ CHUNKS = 1_024
 
 PROFILE = "size int, set_digest binary, group_digest binary, prefix array<bigint>, n_rare int"
 
+# A text that is compared with many others is cut into shingles only once in a while.
+_REMEMBERED_SETS = 16
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,11 +69,20 @@ class Similarity:
         return size - math.ceil(self.ratio * size) + REQUIRED_MATCHES
 
 
-def shingle_set(text: Column, similarity: Similarity) -> Column:
-    def sets(texts: list[bytes]) -> list[np.ndarray]:
-        return [similarity.shingles(text).view(np.int64) for text in texts]
+def compare_sets(text: Column, other_text: Column, similarity: Similarity) -> Column:
+    """The shingles ``n_common`` to two binary texts, and those in ``n_either``."""
+
+    def start() -> Callable[[list], list]:
+        shingles = lru_cache(_REMEMBERED_SETS)(similarity.shingles)
+
+        def compare(texts: list[bytes]) -> tuple[int, int]:
+            one, other = map(shingles, texts)
+            n_common = len(np.intersect1d(one, other, assume_unique=True))
+            return n_common, len(one) + len(other) - n_common
+
+        return lambda pairs: list(map(compare, pairs))
 
-    return in_python(text, "array<bigint>", lambda: sets)
+    return in_python(F.array(text, other_text), "n_common bigint, n_either bigint", start)
 
 
 def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
