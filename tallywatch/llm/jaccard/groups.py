@@ -24,7 +24,7 @@ def collapse(profiles: DataFrame) -> DataFrame:
 
     Empty sets have neither.
     """
-    rows = profiles.where("size > 0").select("row", "key", "size", "set_digest", "group_digest")
+    rows = profiles.where("size > 0").drop("prefix", "n_rare")
     named = rows
     for digest, name in (("set_digest", "node"), ("group_digest", "group")):
         named = attach(named, rows.groupBy(digest).agg(F.min("row").alias(name)), [digest])
@@ -101,13 +101,19 @@ def pairs_across_families(postings: DataFrame, similarity: Similarity) -> DataFr
     return _passing(once, similarity, REQUIRED_MATCHES)
 
 
-def expand(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of groups as the pairs ``a``, ``b`` of their nodes, each once and the lesser first."""
-    members = nodes.select("group", "node")
+def expand(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of groups as pairs ``a`` < ``b`` of their nodes, unless their bitmaps rule them out."""
+    members = nodes.select("group", F.struct("node", "size", "bitmap"))
     for side in ("a", "b"):
-        pairs = attach(pairs, members.toDF(side, f"node_{side}"), [side], "inner")
-    return pairs.where("a != b OR node_a < node_b").selectExpr(
-        "least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b"
+        pairs = attach(pairs, members.toDF(side, f"member_{side}"), [side], "inner")
+    one, other = F.col("member_a"), F.col("member_b")
+    unequal = F.zip_with(one["bitmap"], other["bitmap"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    allowed = one["size"] + other["size"] - 2 * _overlap(one["size"], other["size"], similarity)
+    ends = one["node"], other["node"]
+    return (
+        pairs.where((F.col("a") != F.col("b")) | (one["node"] < other["node"]))
+        .where(F.aggregate(unequal, F.lit(0), lambda total, n: total + n) <= allowed)
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     )
 
 

@@ -29,7 +29,7 @@ def similarity_classes(
 
     No link between two classes is missed. Pairs already known to be in one class are not compared,
     so a crowd of near copies of one original costs about as much as it has members. Only a text
-    that falls just short of the crowd is compared with many of them.
+    that falls just short of the crowd meets many of them, and bitmaps settle most such meetings.
     """
     return _classify(documents, similarity, id_column, text_column).select(
         F.col("key.id").alias(id_column),
@@ -72,7 +72,8 @@ def similar_pairs(
             index.postings.withColumn("family", F.col("group")), similarity
         )
         within = index.nodes.where("node != group").select("group", "group").distinct()
-        links = index.verified(groups.expand(across.union(within), index.nodes)).where("is_link")
+        members = groups.expand(across.union(within), index.nodes, similarity)
+        links = index.verified(members).where("is_link")
     rows = _with_first(index.rows, "node")
     names = rows.where("row = node").select("node", "first.id")
     for side in ("a", "b"):
@@ -92,7 +93,7 @@ class _PrefixIndex:
 
     @property
     def nodes(self) -> DataFrame:
-        return self.rows.where("row = node").select("key", "node", "group")
+        return self.rows.where("row = node")
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """Whether each pair of nodes ``is_link``. Sets outweigh their texts, so texts travel."""
@@ -151,7 +152,7 @@ def _classify(
         part = F.struct("group", "family")
         with materialized(attach(index.postings, parts, ["group"])) as postings:
             rest = groups.pairs_across_families(postings.withColumn("group", part), similarity)
-            members = groups.expand(rest, nodes.withColumn("group", part))
+            members = groups.expand(rest, nodes.withColumn("group", part), similarity)
             links = index.verified(members.join(tried, ["a", "b"], "left_anti")).where("is_link")
     if not links.isEmpty():
         roots = connected_components(links.select("a", "b").union(roots))

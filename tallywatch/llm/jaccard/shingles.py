@@ -27,7 +27,14 @@ REQUIRED_MATCHES = 4
 CELL_BITS = 22
 CHUNKS = 1_024
 
-PROFILE = "size int, set_digest binary, group_digest binary, prefix array<bigint>, n_rare int"
+# Each shingle flips one bit of its set's bitmap, so bitmaps differ in no more places than their
+# sets do (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+BITMAP_BITS = 512
+
+PROFILE = (
+    "size int, set_digest binary, group_digest binary, prefix array<bigint>, n_rare int, "
+    "bitmap array<bigint>"
+)
 
 # A text that is compared with many others is cut into shingles only once in a while.
 _REMEMBERED_SETS = 16
@@ -103,7 +110,8 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             first = np.argsort(counts, kind="stable")[: similarity.prefix_length(size)]
             prefix = shingles[first].view(np.int64)
             n_rare = np.count_nonzero(counts[first] <= rare_up_to)
-            return size, xxh3_128_digest(shingles), xxh3_128_digest(prefix, size), prefix, n_rare
+            digests = xxh3_128_digest(shingles), xxh3_128_digest(prefix, size)
+            return size, *digests, prefix, n_rare, _bitmap(shingles)
 
         return lambda values: list(map(profile, values))
 
@@ -115,6 +123,11 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - CELL_BITS)).view(np.int64)
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    flips = np.bincount(shingles.view(np.int64) & (BITMAP_BITS - 1), minlength=BITMAP_BITS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """How many texts have a shingle of each cell. They shape the work, and never the result."""
     prepare_workers(texts.sparkSession)
