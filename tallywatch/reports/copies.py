@@ -3,11 +3,11 @@
 A sheet's *entries* are its distinct dates, territories and values above 0.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.operators.components import connected_components
-from tallywatch.operators.skew import attach, numbered
+from tallywatch.operators.skew import attach
 from tallywatch.schemas import DAILY_TUPLE, SHEET
 from tallywatch.sources.scratch import materialize
 
@@ -22,6 +22,9 @@ BUCKET_LENGTHS = (3, 5, HASHES_PER_BAND)
 # One bit of every hash estimates a similarity with a standard error of about this much.
 ESTIMATE_ERROR = 0.05
 
+# Each entry sets one bit in its sheet's bitmap of so many 64-bit words.
+BITMAP_WORDS = 16
+
 
 def entries(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("rec_value") > 0).select(*DAILY_TUPLE).distinct()
@@ -91,11 +94,11 @@ def near_duplicates(
     partner is all that a sheet needs, each meets only its buckets' first and last sheets. The
     sheets that this leaves without a partner then get a search that can miss none.
     """
-    held = materialize(entries(snapshot))
+    held = materialize(entries(snapshot.repartition(*SHEET)))
     signatures = materialize(_signatures(held))
     likely = _promising(_bucket_pairs(signatures), signatures, min_similarity)
     found = materialize(_verified(likely, held, min_similarity))
-    remaining = _prefix_pairs(held, found, certain_from)
+    remaining = _prefix_pairs(held, found, certain_from, min_similarity)
     return (
         found.union(_verified(remaining, held, min_similarity))
         .groupBy("sheet_id")
@@ -105,10 +108,16 @@ def near_duplicates(
 
 
 def _verified(candidates: DataFrame, held: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs that are similar enough, in both directions."""
-    pairs = materialize(candidates)
+    """The pairs that are similar enough, in both directions. Each is compared only once."""
+    pairs = materialize(
+        candidates.select(
+            F.least("sheet_id", "other_id").alias("sheet_id"),
+            F.greatest("sheet_id", "other_id").alias("other_id"),
+            (F.col("n_entries") + F.col("n_other")).alias("n_both"),
+        ).distinct()
+    )
     n_shared = F.col("count")
-    similarity = n_shared / (F.col("n_entries") + F.col("n_other") - n_shared)
+    similarity = n_shared / (F.col("n_both") - n_shared)
     in_other = held.withColumnRenamed("sheet_id", "other_id")
     directions = F.array(
         F.struct("sheet_id", "other_id"),
@@ -123,11 +132,17 @@ def _verified(candidates: DataFrame, held: DataFrame, min_similarity: float) ->
     )
 
 
-def _prefix_pairs(held: DataFrame, matched: DataFrame, threshold: float) -> DataFrame:
+def _prefix_pairs(
+    held: DataFrame, matched: DataFrame, threshold: float, min_similarity: float
+) -> DataFrame:
     """Each sheet that isn't ``matched`` with every sheet that may be that similar to it.
 
     With all entries ordered rarest first, the first one that two similar sheets share comes early
     in both, so popular entries seldom pair anything. Of sheets with equal entries, one is enough.
+
+    Sheets that share an early entry by chance still grow with the square of all sheets. They are
+    dropped inside the join, before any pair is shuffled: each bit in which two bitmaps differ
+    proves an entry that only one sheet has, and too many of those rule out ``min_similarity``.
     """
 
     def is_early(position: str, size: str, overlap: Column) -> Column:
@@ -137,32 +152,52 @@ def _prefix_pairs(held: DataFrame, matched: DataFrame, threshold: float) -> Data
     hashed = held.select("sheet_id", F.xxhash64(*ENTRY).alias("entry"))
     different = (
         hashed.groupBy("sheet_id")
-        .agg(F.count("*").alias("n_entries"), F.bit_xor("entry").alias("fingerprint"))
-        .groupBy("n_entries", "fingerprint")
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.bit_xor("entry").alias("fingerprint"),
+            _bitmap(F.col("entry")).alias("bitmap"),
+        )
+        .groupBy("n_entries", "fingerprint", "bitmap")
         .agg(F.min("sheet_id").alias("sheet_id"))
+        .join(matched.groupBy("sheet_id").agg(F.count("*").alias("n_partners")), "sheet_id", "left")
     )
-    counted = attach(
-        attach(hashed, different, SHEET, "inner"), hashed.groupBy("entry").count(), ["entry"]
-    )
+    shared = attach(hashed, hashed.groupBy("entry").count().where("count > 1"), ["entry"], "inner")
+    # The entries that no other sheet has would come first, so positions are counted from the end.
+    commonest_first = Window.partitionBy("sheet_id").orderBy(F.desc("count"), F.desc("entry"))
     prefixes = materialize(
-        numbered(counted, "position", ["count", "entry"], SHEET)
-        .where("count > 1")
+        shared.withColumn("from_end", F.row_number().over(commonest_first))
+        .join(different, "sheet_id")
+        .withColumn("position", F.col("n_entries") - F.col("from_end") + 1)
         .where(is_early("position", "n_entries", threshold * F.col("n_entries")))
-        .select("entry", "sheet_id", "n_entries", "position")
+        .select("entry", "sheet_id", "n_entries", "position", "bitmap", "n_partners")
+    )
+    searching = prefixes.where(F.col("n_partners").isNull())
+    others = prefixes.drop("n_partners").toDF(
+        "entry", "other_id", "n_other", "other_position", "other_bitmap"
     )
-    searching = attach(prefixes, matched.select("sheet_id").distinct(), SHEET, "anti")
-    others = prefixes.toDF("entry", "other_id", "n_other", "other_position")
-    overlap = threshold / (1 + threshold) * (F.col("n_entries") + F.col("n_other"))
+    n_both = F.col("n_entries") + F.col("n_other")
+    overlap = threshold / (1 + threshold) * n_both
+    most_shared = (n_both - _differing_bits("bitmap", "other_bitmap", BITMAP_WORDS)) / 2
     return (
         attach(searching, others, ["entry"], "inner")
         .where(F.col("sheet_id") != F.col("other_id"))
         .where(is_early("position", "n_entries", overlap))
         .where(is_early("other_position", "n_other", overlap))
+        .where(most_shared >= min_similarity / (1 + min_similarity) * n_both - 1e-6)
         .select("sheet_id", "other_id", "n_entries", "n_other")
-        .distinct()
     )
 
 
+def _bitmap(entry: Column) -> Column:
+    word = F.pmod(F.shiftright(entry, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), entry.bitwiseAND(63).cast("int"))
+    return F.array(*[F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(BITMAP_WORDS)])
+
+
+def _differing_bits(bits: str, other_bits: str, n_words: int) -> Column:
+    return sum(F.bit_count(F.col(bits)[n].bitwiseXOR(F.col(other_bits)[n])) for n in range(n_words))
+
+
 def _signatures(held: DataFrame) -> DataFrame:
     """Each sheet's ``n_entries``, its fixed number of ``buckets``, and one bit of each hash."""
     hashes = [f"hash_{n}" for n in range(HASHES_PER_BAND)]
@@ -170,6 +205,7 @@ def _signatures(held: DataFrame) -> DataFrame:
     buckets = F.array(*[F.xxhash64(*hashes[:length]) for length in BUCKET_LENGTHS])
     return (
         held.select("sheet_id", F.xxhash64(*ENTRY).alias("entry"))
+        .repartition(*SHEET)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
         .withColumn("seed", F.xxhash64("entry", "band"))
         .groupBy("sheet_id", "band")
@@ -203,9 +239,9 @@ def _bucket_pairs(signatures: DataFrame) -> DataFrame:
 def _promising(pairs: DataFrame, signatures: DataFrame, min_similarity: float) -> DataFrame:
     own = signatures.select("sheet_id", "n_entries", "bits")
     other = own.toDF("other_id", "n_other", "other_bits")
-    words = [F.col("bits")[n].bitwiseXOR(F.col("other_bits")[n]) for n in range(HASHES_PER_BAND)]
+    n_differing = _differing_bits("bits", "other_bits", HASHES_PER_BAND)
     # A bit differs in half of the hashes on which two sheets disagree.
-    estimate = 1 - 2 * sum(map(F.bit_count, words)) / (BANDS * HASHES_PER_BAND)
+    estimate = 1 - 2 * n_differing / (BANDS * HASHES_PER_BAND)
     return (
         attach(attach(pairs, own, SHEET), other, ["other_id"])
         .where(estimate >= min_similarity - ESTIMATE_ERROR)

@@ -8,18 +8,20 @@ from datetime import UTC, date, datetime, time
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from tallywatch.plans.snapshots import read_current
 from tallywatch.queries.sql import statement
 from tallywatch.schemas import STORED_TABLES, Table
+from tallywatch.session import overridden
 from tallywatch.sources import files
 from tallywatch.sources.store import Run, Store
 
@@ -127,6 +129,36 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    columns: set[str]
+    n_rows: int
+    n_bytes: int
+
+
+@contextmanager
+def recorded_shuffles():
+    """List the shuffles behind all that a block writes, with no table broadcast for its size."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, *args, **options):
+        nodes = [writer._df._jdf.queryExecution().executedPlan()]
+        nodes[0].execute().count()
+        for node in nodes:
+            nodes += [node.children().apply(n) for n in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                metric = node.metrics().apply
+                sizes = metric("shuffleRecordsWritten").value(), metric("dataSize").value()
+                shuffles.append(Shuffle(set(node.schema().fieldNames()), *sizes))
+        write(writer, *args, **options)
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with (
+        overridden(SparkSession.active(), settings),
+        mock.patch.object(DataFrameWriter, "parquet", measure_and_write),
+    ):
+        yield shuffles
+
+
 def contents(store: Store, tables=STORED_TABLES) -> dict[str, Counter]:
     """The current rows of each table that has any."""
     written = [table for table in tables if store.index().folders(table)]

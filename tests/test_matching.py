@@ -10,7 +10,7 @@ from tallywatch.schemas import COUNTRY_ALIASES, DAILY_GRID, DAILY_SNAPSHOT
 from tallywatch.sources.aliases import aliases_from_spellings, iso_aliases
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import read_table
-from tests.helpers import TODAY, at, bag, daily_poll, frame, rows
+from tests.helpers import TODAY, at, bag, daily_poll, frame, recorded_shuffles, rows
 
 
 def names_frame(names):
@@ -164,6 +164,19 @@ def test_sheets_that_are_similar_only_in_what_everyone_has(n_sheets):
     assert bag(found, "sheet_id", "similarity") == Counter((sheet, 0.6) for sheet in similar)
 
 
+def test_sheets_that_share_entries_by_chance_are_not_shuffled_as_pairs():
+    def shuffled_rows(n_sheets):
+        draw = random.Random(n_sheets)
+        values = {sheet: draw.sample(range(1, 1_500), 40) for sheet in range(n_sheets)}
+        snapshot = snapshot_of(values | {-1: [*values[0][:30], *range(2_000, 2_010)]})
+        with recorded_shuffles() as shuffles:
+            found = materialize(copies.near_duplicates(materialize(snapshot)))
+        assert sorted(rows(found)) == [(-1, 0, 0.6), (0, -1, 0.6)]
+        return sum(shuffle.n_rows for shuffle in shuffles)
+
+    assert shuffled_rows(1_200) < 4.5 * shuffled_rows(300)
+
+
 def test_similar_sheets_in_realistic_tables(spark, medium_dir):
     snapshot = read_table(spark, medium_dir, DAILY_SNAPSHOT)
     assert_finds_similar_sheets(matching.similar_sheets(spark, medium_dir), snapshot)
