@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.clock import utc_date
+from tallywatch.functions.evaluation import computed_once
+from tallywatch.operators.daily import stretches_per_day
 from tallywatch.operators.skew import attach, sequence_polls
-from tallywatch.schemas import POLL, SHEET
+from tallywatch.schemas import SHEET
 from tallywatch.sources.scratch import materialize
 
 # Comparisons are listed in blocks of this many consecutive polls, which bounds every list.
 POLLS_PER_BLOCK = 256
 
+SECONDS_PER_DAY = 86_400
+
 
 def comparison_roles(sequenced: DataFrame) -> DataFrame:
     """Each poll of :func:`sequence_polls` once per comparison that it takes part in.
@@ -36,16 +41,39 @@ def compare_with_previous(
     in both lists left the row as it was. A sheet's first poll has no previous one, and is in
     neither. Other columns of ``polls`` count as part of their rows, and copies count once.
 
-    A row that stays the same over a whole block is merged before it is shuffled.
+    Repeats of a row within a period are merged before it is shuffled or meets its polls. A period
+    is a day, or a part of one for a sheet that is polled often.
     """
-    roles = materialize(comparison_roles(sequence_polls(polls, SHEET)))
+    sequenced = materialize(sequence_polls(polls, SHEET))
+    per_day = stretches_per_day(sequenced.withColumn("poll_day", utc_date("poll_ts")))
+    period = F.floor(F.unix_seconds("poll_ts") * per_day / SECONDS_PER_DAY).alias("period")
+    merged = rows.groupBy(period, *rows.drop("poll_ts").columns).agg(
+        F.collect_set("poll_ts").alias("shown_at")
+    )
+
+    is_before, block = F.col("is_before"), F.floor(F.col("compared_no") / block_size)
+    roles = (
+        comparison_roles(sequenced)
+        .groupBy(period, block.alias("block"), *polls.drop("poll_ts").columns)
+        .agg(
+            F.collect_list(F.when(~is_before, F.col("poll_ts"))).alias("later"),
+            F.collect_list(F.when(is_before, F.struct("poll_ts", "compared_ts"))).alias("steps"),
+        )
+        .withColumns({"earlier": F.col("steps.poll_ts"), "next": F.col("steps.compared_ts")})
+    )
+    at = F.array_intersect("shown_at", "later")
+    before = F.transform(
+        F.array_intersect("shown_at", "earlier"),
+        lambda ts: F.element_at("next", F.array_position("earlier", ts).cast("int")),
+    )
     content = [c for c in dict.fromkeys([*rows.columns, *polls.columns]) if c != "poll_ts"]
-    is_before, compared_ts = F.col("is_before"), F.col("compared_ts")
     return materialize(
-        attach(rows, roles, POLL, "inner")
-        .groupBy(*content, F.floor(F.col("compared_no") / block_size).alias("block"))
+        attach(merged, roles, [*SHEET, "period"], "inner")
+        .withColumn("sides", computed_once(F.struct(at.alias("at"), before.alias("before"))))
+        .where(F.array_size("sides.at") + F.array_size("sides.before") > 0)
+        .groupBy(*content, "block")
         .agg(
-            F.collect_set(F.when(~is_before, compared_ts)).alias("at"),
-            F.collect_set(F.when(is_before, compared_ts)).alias("before"),
+            F.flatten(F.collect_list("sides.at")).alias("at"),
+            F.flatten(F.collect_list("sides.before")).alias("before"),
         )
     )

@@ -135,7 +135,7 @@ class DailyPolls:
         """All polls of a grid, or the given ones from :func:`inspect_polls`."""
         if polls is None:
             polls = materialize(inspect_polls(grid, layout))
-        return cls._merged(grid, layout, polls, _stretch_no(polls))
+        return cls._merged(grid, layout, polls, F.pmod(F.hash("poll_ts"), stretches_per_day(polls)))
 
     @classmethod
     def picked(cls, grid: DataFrame, layout: DailyLayout, polls: DataFrame) -> "DailyPolls":
@@ -251,8 +251,8 @@ def _read_labels(labels: Column, layout: DailyLayout) -> Column:
     return F.transform(labels, strict_date)
 
 
-def _stretch_no(polls: DataFrame) -> Column:
-    """A poll's stretch, from its sheet and time alone, so that grid rows need no join to get it."""
+def stretches_per_day(polls: DataFrame) -> Column:
+    """How many stretches a sheet needs, from its id alone, so that rows need no join to get it."""
     sheet_class = F.pmod(F.xxhash64("sheet_id"), F.lit(SHEET_CLASSES))
     busy = dict(
         polls.groupBy("sheet_id", "poll_day")
@@ -263,6 +263,6 @@ def _stretch_no(polls: DataFrame) -> Column:
         .collect()
     )
     if not busy:
-        return F.lit(0)
+        return F.lit(1)
     n_stretches = ", ".join(str(busy.get(number, 1)) for number in range(SHEET_CLASSES))
-    return F.pmod(F.hash("poll_ts"), F.expr(f"array({n_stretches})")[sheet_class])
+    return F.expr(f"array({n_stretches})")[sheet_class]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import grand_total
 from tallywatch.functions.clock import utc_date
+from tallywatch.functions.packing import pack, unpack
 from tallywatch.operators.comparison import compare_with_previous
 from tallywatch.operators.daily import (
     DailyPolls,
@@ -28,10 +29,12 @@ from tallywatch.sources.scratch import materialize
 def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFrame:
     """The cells ``added``, ``removed``, ``raised`` or ``lowered`` since each sheet's poll before.
 
-    Lines are compared as text first. Only the territories that a poll touched are parsed.
+    Lines are compared as text first. Of the territories that a poll touched, so are the cells, and
+    only those that may differ are parsed and summed.
     """
     polls = inspect_polls(grid, layout).where(is_accepted()).select(*POLL, "dates")
-    lines = compare_with_previous(territory_lines(grid.select(*GRID_ROW, "cells"), layout), polls)
+    shown = territory_lines(grid.select(*GRID_ROW, "cells"), layout)
+    lines = compare_with_previous(shown.withColumn("counts", pack(F.col("counts"))), polls)
     on_either_side = F.array_union("before", "at")
     on_one_side = F.array_except(on_either_side, F.array_intersect("before", "at"))
     touched = (
@@ -40,7 +43,7 @@ def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
         .agg(F.collect_set("poll_ts").alias("touched_at"))
     )
     compared = (
-        attach(lines, touched, [*SERIES, "block"])
+        lines.join(touched, [*SERIES, "block"], "left")
         .withColumn("poll_ts", F.explode(F.array_intersect(on_either_side, "touched_at")))
         .withColumn("in_old", F.array_contains("before", F.col("poll_ts")))
         .withColumn("in_new", F.array_contains("at", F.col("poll_ts")))
@@ -48,8 +51,8 @@ def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
     old, new, value = F.col("old_value"), F.col("new_value"), F.col("rec_value")
     direction = F.col("in_new").cast("int") - F.col("in_old").cast("int")
     return (
-        unpivot(compared, layout)
-        .groupBy(*POLL, "rec_dt", "rec_territory")
+        _edited_cells(compared, layout)
+        .groupBy(*POLL, "rec_dt", "rec_territory", "block")
         .agg(
             F.try_sum(F.when(F.col("in_old"), value)).alias("old_value"),
             F.try_sum(F.when(F.col("in_new"), value)).alias("new_value"),
@@ -74,6 +77,35 @@ def change_feed(grid: DataFrame, layout: DailyLayout = DAILY_LAYOUT) -> DataFram
     )
 
 
+def _edited_cells(compared: DataFrame, layout: DailyLayout) -> DataFrame:
+    """The cells of compared lines, without those that each side shows once and in the same text."""
+    both = Window.partitionBy(*SERIES, "block", "poll_ts").orderBy("in_new")
+    whole = both.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_distinct_dates = F.array_size(F.array_distinct("dates")) == F.array_size("dates")
+    line = F.when(has_distinct_dates, F.struct("in_old", "in_new", "dates", "counts"))
+    is_pair = (
+        (F.col("n_lines") == 2)
+        & has_distinct_dates
+        & (F.col("in_old") != F.col("other.in_old"))
+        & (F.col("in_new") != F.col("other.in_new"))
+    )
+    paired = compared.withColumns(
+        {
+            "n_lines": F.count("*").over(whole),
+            "other": F.coalesce(F.lag(line).over(both), F.lead(line).over(both)),
+        }
+    ).withColumns(
+        {
+            "counts": unpack(F.col("counts")),
+            "other_counts": unpack(F.col("other.counts")),
+            "other_dates": F.when(is_pair, F.col("other.dates")),
+        }
+    )
+    place = F.array_position("other_dates", F.col("rec_dt")).cast("int") - 1
+    is_same = (place >= 0) & F.get("other_counts", place).eqNullSafe(F.col("cell"))
+    return unpivot(paired, layout).where(F.col("other_dates").isNull() | ~is_same)
+
+
 def validity_intervals(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFrame:
     """For each territory, the stretches of polls over which it showed the same measures.
 

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.functions.packing import SEPARATOR, pack, unpack
 from tallywatch.operators.comparison import compare_with_previous
 from tallywatch.operators.daily import STRETCH_POLLS, DailyPolls, inspect_polls
 from tallywatch.operators.metrics import metrics_rows
@@ -13,7 +14,18 @@ from tallywatch.reports.revisions import change_feed
 from tallywatch.schemas import DAILY_GRID, HOME_GRID, MEASURES
 from tallywatch.session import overridden
 from tallywatch.settings import HOME_LAYOUT, DailyLayout
-from tests.helpers import TODAY, at, bag, daily_poll, frame, home_line, home_poll, rows
+from tallywatch.sources.scratch import materialize
+from tests.helpers import (
+    TODAY,
+    at,
+    bag,
+    daily_poll,
+    frame,
+    home_line,
+    home_poll,
+    recorded_shuffles,
+    rows,
+)
 
 LABELS = ["3/15/2024", "2024-03-16", "3/17/24"]
 DAYS = [TODAY - timedelta(days=back) for back in (2, 1, 0)]
@@ -167,6 +179,44 @@ def test_comparisons_reach_across_blocks():
     )
 
 
+def test_the_change_feed_shuffles_neither_every_grid_row_nor_every_cell():
+    labels = [str(TODAY - timedelta(days=back)) for back in range(60)]
+    grid = []
+    for minute in range(50):
+        lines = [[f"Ward {n}", str(minute // 25), *["7"] * 59] for n in range(40)]
+        grid += daily_poll(at(f"09:{minute:02}"), labels, *lines)
+    with recorded_shuffles() as shuffles:
+        feed = materialize(change_feed(frame(DAILY_GRID, grid).coalesce(1)))
+    assert bag(feed, "poll_ts", "rec_dt", "kind") == {(at("09:25"), TODAY, "raised"): 40}
+    assert max(shuffle.n_rows for shuffle in shuffles) == 2 * 40
+
+
+def test_unedited_cells_count_where_a_date_or_territory_is_listed_twice():
+    once, twice = LABELS[2:], LABELS[2:] * 2
+    edits = [
+        [(twice, ["Avia", "1", "2"]), (twice, ["Avia", "1", "5"])],
+        [(once, ["Avia", "1"]), (twice, ["Avia", "1", "1"])],
+        [(once, ["Avia", "1"]), (once, ["Avia", "1"], ["Avia", "1"])],
+        [(once, ["Avia", "1"], ["Avia", "2"]), (once, ["Avia", "2"])],
+        [(once, ["Avia", "1"], ["Avia", "1"]), (once,)],
+        [(LABELS[:1], ["Avia"]), (LABELS[:2], ["Avia"])],
+    ]
+    grid = []
+    for sheet, (old, new) in enumerate(edits):
+        grid += daily_poll(at("09:00"), *old, sheet=sheet)
+        grid += daily_poll(at("10:00"), *new, sheet=sheet)
+    feed = change_feed(frame(DAILY_GRID, grid)).orderBy("sheet_id")
+    sums = rows(feed, "old_value", "new_value")
+    assert sums == [(3, 6), (1, 2), (1, 2), (3, 2), (2, None), (None, 0)]
+
+
+def test_packed_cells_come_back_as_they_were():
+    lists = [None, [], [""], ["", ""], [None], ["1", None], ["é", "", "2", ""], [f"a{SEPARATOR}b"]]
+    cells = frame("cells array<string>", [(one,) for one in lists])
+    packed = materialize(cells.select(pack(F.col("cells")).alias("packed")))
+    assert bag(packed.select(unpack(F.col("packed")))) == bag(cells)
+
+
 def test_home_lines():
     lines = [
         home_line("Avia", "1,234", "5", "", "n/a", "10,000", "1,229"),
