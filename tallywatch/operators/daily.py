@@ -18,6 +18,7 @@ from tallywatch.functions.cells import read_count
 from tallywatch.functions.clock import utc_date
 from tallywatch.functions.evaluation import computed_once
 from tallywatch.functions.labels import free_form_dates, strict_date
+from tallywatch.functions.packing import pack, unpack
 from tallywatch.operators.skew import MAX_BROADCAST_ROWS, attach
 from tallywatch.schemas import DAILY_TUPLE, GRID_ROW, POLL, SERIES
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout
@@ -48,7 +49,7 @@ def inspect_polls(
     """
     landing = ["landed_ts"] if with_landing else []
     is_header = F.col("row_idx") == layout.header_row
-    header = F.when(is_header, F.coalesce(date_cells(layout), F.array()))
+    header = F.when(is_header, pack(F.coalesce(date_cells(layout), F.array())))
     polls = (
         grid.select(*POLL, *landing, header.alias("labels"), F.array_size("cells").alias("width"))
         .groupBy(*POLL)
@@ -57,6 +58,7 @@ def inspect_polls(
             F.coalesce(F.max("width"), F.lit(0)).alias("width"),
             *[F.min(column).alias(column) for column in landing],
         )
+        .withColumn("labels", computed_once(unpack(F.col("labels"))))
     )
     has_header, labels = F.col("labels").isNotNull(), F.coalesce("labels", F.array())
     n_positions = F.least(F.col("width") - layout.first_date_position, F.lit(layout.max_dates))
@@ -153,16 +155,19 @@ class DailyPolls:
         alike = polls.groupBy(*polls.drop("poll_ts").columns).agg(
             F.collect_list("poll_ts").alias("alike_at")
         )
-        # Rows are sorted by these keys to be merged, so the array comes last.
+        # Rows are sorted by these keys to be merged, so the cells come last.
         merged = (
             grid.withColumns({"poll_day": utc_date("poll_ts"), "stretch_no": stretch_no})
+            .withColumn("cells", pack(F.col("cells")))
             .groupBy(*stretch, "row_idx", "cells")
             .agg(F.collect_set("poll_ts").alias("shown_at"))
         )
         editions = (
             merged.join(alike, stretch, "left")
             .withColumn("shown_at", computed_once(F.array_intersect("shown_at", "alike_at")))
-            .where((F.array_size("shown_at") > 0) & (~is_accepted() | _is_line(layout)))
+            .where(F.array_size("shown_at") > 0)
+            .withColumn("cells", computed_once(unpack(F.col("cells"))))
+            .where(~is_accepted() | _is_line(layout))
             .drop("alike_at")
         )
         return cls(polls, editions, layout)
@@ -198,8 +203,16 @@ class DailyPolls:
         return unpivot(attach(last_shown, newest, POLL, "semi"), self.layout).select(*FACT_COLUMNS)
 
     def first_seen(self) -> DataFrame:
-        """Each distinct sheet, date, territory and value, with the ``ts`` of its first poll."""
-        values = unpivot(self._sighted_lines(), self.layout)
+        """Each distinct sheet, date, territory and value, with the ``ts`` of its first poll.
+
+        A territory's lines are brought together first, so that their many cells need no shuffle.
+        """
+        lines = (
+            self._sighted_lines()
+            .select(*SERIES, "poll_ts", "dates", pack(F.col("counts")).alias("counts"))
+            .repartition(*SERIES)
+        )
+        values = unpivot(lines.withColumn("counts", unpack(F.col("counts"))), self.layout)
         return values.groupBy(*DAILY_TUPLE).agg(F.min("poll_ts").alias("ts"))
 
     def cases(self) -> DataFrame:
@@ -218,11 +231,12 @@ class DailyPolls:
             .groupBy(*in_stretch)
             .agg(F.collect_set("poll_ts").alias("wanted_at"))
         )
-        lines = attach(self.lines(), asked, in_stretch).withColumn(
+        packed = self.lines().withColumn("counts", pack(F.col("counts")))
+        lines = attach(packed, asked, in_stretch).withColumn(
             "shown_at", F.array_intersect("shown_at", "wanted_at")
         )
         return (
-            unpivot(_per_poll(lines), self.layout)
+            unpivot(_per_poll(lines).withColumn("counts", unpack(F.col("counts"))), self.layout)
             .groupBy(*POLL, "rec_territory")
             .agg(F.try_sum("rec_value").alias("total"))
         )

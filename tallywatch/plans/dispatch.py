@@ -2,13 +2,14 @@
 
 import json
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.skew import numbered
+from tallywatch.operators.skew import attach, broadcast_if_few, numbered
 from tallywatch.schemas import DISPATCH_LOG, OUTBOX, POLL
 from tallywatch.sources.scratch import materialized
 from tallywatch.sources.shipping import ship_code
@@ -65,9 +66,7 @@ def dispatch(
     ship_code(store.spark)
     addressed = store.read(OUTBOX).where(F.col("channel").isin(*senders))
     unlogged = addressed.join(store.read(DISPATCH_LOG), [*POLL, "post_id", "channel"], "anti")
-    queued = numbered(unlogged, "place", ["poll_ts"], [*_FEED, "enabled"])
-    wave = F.when(F.col("enabled"), F.ceil(F.col("place") / messages_per_wave)).otherwise(1)
-    with materialized(queued.withColumn("wave", wave)) as pending:
+    with materialized(unlogged) as waiting, _in_waves(waiting, messages_per_wave) as pending:
         for number in range(pending.agg(F.max("wave")).first()[0] or 0):
             due = pending.where(F.col("wave") == number + 1)
             dry_runs = due.where("NOT enabled").withColumn("outcome", F.lit(DRY_RUN))
@@ -76,6 +75,23 @@ def dispatch(
                 run.append(DISPATCH_LOG, handed.unionByName(dry_runs, allowMissingColumns=True))
 
 
+@contextmanager
+def _in_waves(messages: DataFrame, messages_per_wave: int) -> Iterator[DataFrame]:
+    """Messages with their ``wave``. Only those of a feed too long for one wave are numbered."""
+    keys = [*_FEED, "enabled"]
+    lengths = messages.where("enabled").groupBy(*keys).count()
+    with materialized(lengths.where(F.col("count") > messages_per_wave)) as long_feeds:
+        at_once, n_long = messages.withColumn("wave", F.lit(1)), long_feeds.count()
+        if not n_long:
+            yield at_once
+            return
+        lookup = broadcast_if_few(long_feeds, n_long)
+        queued = numbered(attach(messages, lookup, keys, "semi"), "place", ["poll_ts"], _FEED)
+        wave = F.ceil(F.col("place") / messages_per_wave)
+        with materialized(queued.withColumn("wave", wave).drop("place")) as in_turn:
+            yield attach(at_once, lookup, keys, "anti").unionByName(in_turn)
+
+
 def _hand_over(messages: DataFrame, senders: dict[str, Sender]) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,7 +102,7 @@ def _hand_over(messages: DataFrame, senders: dict[str, Sender]) -> DataFrame:
             yield batch
 
     logged = messages.withColumns(dict.fromkeys(_RESULT, F.lit(None).cast("string")))
-    in_order = messages.repartition(*_FEED).sortWithinPartitions("place")
+    in_order = messages.repartition(*_FEED).sortWithinPartitions("poll_ts")
     return in_order.mapInArrow(send, logged.schema)
 
 

@@ -4,9 +4,18 @@ from datetime import timedelta
 
 import pytest
 
-from tallywatch.plans.dispatch import dispatch
+from tallywatch.plans.dispatch import REHEARSAL, dispatch
 from tallywatch.schemas import DISPATCH_LOG, OUTBOX
-from tests.helpers import TODAY, Stopped, at, bag, frame, rows, stopped_after_publishing
+from tests.helpers import (
+    TODAY,
+    Stopped,
+    at,
+    bag,
+    frame,
+    recorded_shuffles,
+    rows,
+    stopped_after_publishing,
+)
 
 
 def message(post_id, sheet, channel, status, enabled=True):
@@ -46,3 +55,13 @@ def test_each_message_is_handed_over_once_and_in_order_across_a_stop(store, tmp_
         ("dry_run", None): 1,
     }
     assert rows(log.where("sheet_id = 2"), "receipt") == [("receipt 3",)]
+
+
+def test_messages_that_fit_one_wave_are_shuffled_once_and_dry_runs_never(store):
+    outbox = [message(n, n % 5, "chat", "same", enabled=n < 30) for n in range(100)]
+    with store.run() as run:
+        run.append(OUTBOX, frame(OUTBOX, outbox))
+    with recorded_shuffles() as shuffles:
+        dispatch(store, REHEARSAL)
+    assert bag(store.read(DISPATCH_LOG), "outcome") == {("sent",): 30, ("dry_run",): 70}
+    assert [shuffle.n_rows for shuffle in shuffles if "payload" in shuffle.columns] == [30]

@@ -146,6 +146,16 @@ def test_repeated_rows_are_merged_before_any_shuffle_even_without_a_broadcast(sp
     assert shuffled == [5, 2 * 5]
 
 
+def test_first_sightings_and_totals_shuffle_few_bytes_per_count():
+    labels = [str(TODAY - timedelta(days=back)) for back in range(60)]
+    grid = daily_poll(at("09:00"), labels, *[[f"Ward {n}", *["7"] * 60] for n in range(200)])
+    with recorded_shuffles() as shuffles:
+        polls = DailyPolls.of(frame(DAILY_GRID, grid)).condensed()
+        assert bag(materialize(polls.first_seen()), "rec_value") == {(7,): 200 * 60}
+        assert bag(materialize(polls.totals(polls.cases())), "total") == {(420,): 200}
+    assert max(shuffle.n_bytes for shuffle in shuffles) < 12 * 200 * 60
+
+
 def test_free_form_labels_add_just_the_rescued_polls(spark, messy_dir):
     strict = bag(cleaning.normalize_daily(spark, messy_dir))
     lenient = bag(cleaning.normalize_daily_free_form(spark, messy_dir))
