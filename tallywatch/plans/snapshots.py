@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.routing import newest_polls
-from tallywatch.operators.skew import attach
+from tallywatch.operators.skew import attach, broadcast_if_few
 from tallywatch.operators.stamps import stamp_tuples
 from tallywatch.schemas import (
     DAILY_SNAPSHOT,
@@ -26,6 +26,9 @@ from tallywatch.schemas import (
 )
 from tallywatch.sources.store import Run, Store
 
+# Up to so many tuples are broadcast to a history to be looked up.
+FEW_TUPLES = 100_000
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -69,7 +72,8 @@ class Snapshot:
         run also adds their values to the history.
         """
         newest = newest_polls(polls).withColumn("in_history", F.lit(in_history))
-        run.append(self.rows, rows_of(run.append(self.polls, newest).select(*POLL)))
+        noted = run.append(self.polls, newest).select(*POLL)
+        run.append(self.rows, rows_of(broadcast_if_few(noted, noted.count())))
 
     def extend_history(
         self, run: Run, history: Table, tuples: DataFrame, key: Sequence[str]
@@ -87,7 +91,9 @@ class Snapshot:
             tuples = tuples.join(attach(recent, recorded, POLL, "semi"), list(key), "anti")
         if run.has_stored(history):
             tuples = run.materialize(tuples)
-            seen = run.stored(history, like=tuples).join(tuples, list(key), "semi")
+            seen = run.stored(history, like=tuples)
+            if tuples.count() <= FEW_TUPLES:
+                seen = seen.join(F.broadcast(tuples), list(key), "semi")
             tuples = tuples.join(seen, list(key), "anti")
         return run.append(history, stamp_tuples(tuples, key))
 

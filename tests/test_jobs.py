@@ -29,6 +29,7 @@ from tests.helpers import (
     frame,
     home_line,
     home_poll,
+    recorded_shuffles,
     rows,
     run_sql,
     stopped_before,
@@ -256,3 +257,23 @@ def test_the_matrix_survives_csv(spark, messy_dir, tmp_path):
         with part.open(newline="", encoding="utf-8") as text:
             records.update((int(r[0]), int(r[1]), tuple(r[2:])) for r in csv.reader(text))
     assert records == bag(matrix)
+
+
+@pytest.mark.parametrize(("n_polled", "n_shuffled"), [(10, 10 + 5), (120_000, 120_000 + 1_000)])
+def test_values_are_shuffled_once_to_be_looked_up_in_a_history(spark, store, n_polled, n_shuffled):
+    def extend(first, last):
+        tuples = spark.range(first, last).select(
+            F.lit(1).cast("long").alias("sheet_id"),
+            F.lit(at("09:00").date()).alias("rec_dt"),
+            F.lit("Avia").alias("rec_territory"),
+            F.col("id").cast(schemas.NUMBER).alias("rec_value"),
+            F.lit(at("09:00")).alias("ts"),
+        )
+        with store.run() as run:
+            return DAILY.extend_history(run, schemas.DAILY_HISTORY, tuples, schemas.DAILY_TUPLE)
+
+    extend(5, 1_005)
+    with recorded_shuffles() as shuffles:
+        added = extend(0, n_polled)
+    assert bag(added, "rec_value") == {(n,): 1 for n in range(n_polled) if not 5 <= n < 1_005}
+    assert sum(one.n_rows for one in shuffles if "rec_value" in one.columns) == n_shuffled
