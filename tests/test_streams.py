@@ -26,6 +26,7 @@ from tests.helpers import (
     contents,
     daily_poll,
     frame,
+    recorded_shuffles,
     rows,
     run_sql,
     stopped_after_publishing,
@@ -235,3 +236,15 @@ def test_attempts_may_come_before_their_posts(feed, store, messy, messy_dir):
     waves = {table: scattered(messy[table]) for table in (LEDGER, SEND_LOG)}
     feed(partial(deliveries.start_deliveries, salts=3), waves, crash=False)
     assert_matches_sql(deliveries.read_deliveries(store), "stream_delivery_join", messy_dir)
+
+
+def test_a_batch_of_the_monitor_shuffles_few_bytes_per_count(store, tmp_path):
+    labels = [str(TODAY - timedelta(days=back)) for back in range(60)]
+    lines = [[f"Ward {n}", "3" if n < 2 else "0", *["7"] * 59] for n in range(200)]
+    tables = {DAILY_GRID: daily_poll(at("09:00"), labels, *lines), HOME_GRID: []}
+    data_dir = write_tables(tmp_path / "in", tables)
+    with recorded_shuffles() as shuffles:
+        monitor.start_monitor(store, data_dir, interval=CATCH_UP).awaitTermination()
+    assert bag(store.read(schemas.OUTBOX), "territory") == {("Ward 0",): 2, ("Ward 1",): 2}
+    assert store.read(schemas.DAILY_HISTORY).count() == 200 * 60
+    assert 0 < sum(shuffle.n_bytes for shuffle in shuffles) < 40 * 200 * 60
