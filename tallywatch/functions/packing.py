@@ -1,8 +1,12 @@
-"""Lists of short texts in a form that is cheap to sort and shuffle."""
+"""Lists of short texts or numbers in a form that is cheap to sort and shuffle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallywatch.schemas import NUMBER
+
 SEPARATOR = "\x1f"
 
 
@@ -26,3 +30,17 @@ def pack(texts: Column) -> Column:
 def unpack(packed: Column) -> Column:
     """The array that :func:`pack` was given."""
     return F.coalesce(F.split(packed["joined"], SEPARATOR), packed["apart"])
+
+
+def pack_numbers(columns: Sequence[str]) -> Column:
+    """Several numbers as one exact text. Equal numbers give equal texts, and no others do.
+
+    In a shuffle, a wide decimal takes 24 bytes however small it is.
+    """
+    texts = F.array(*[F.col(column).cast(NUMBER).cast("string") for column in columns])
+    return F.replace(F.array_join(texts, SEPARATOR, null_replacement=""), F.lit(".000000"))
+
+
+def unpack_number(packed: Column, position: int) -> Column:
+    """The number that :func:`pack_numbers` was given at a position, counted from 0."""
+    return F.split_part(packed, F.lit(SEPARATOR), F.lit(position + 1)).try_cast(NUMBER)

@@ -73,31 +73,33 @@ def rises(cases: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     microseconds, between two rises of its cell so far. Facts of one poll don't see each other.
 
     Only a value's first sighting can be a rise, so polls that repeat it are merged before the
-    shuffle, and so are repeated lines. The window then has one row for each poll of a single day
-    that edited the cell.
+    shuffle, and so are repeated lines. The window then has one row for each edit that a single
+    day's polls made to the cell.
     """
     sightings = cases.groupBy(*DAILY_TUPLE, "row_idx", "col_idx").agg(
         F.min("poll_ts").alias("poll_ts")
     )
-    peaks = poll_peaks(sightings)
     if marks is None:
-        marked = peaks.withColumns(
+        marked = sightings.withColumns(
             {"posted_value": F.lit(None).cast(NUMBER), "posted_ts": F.lit(None).cast("timestamp")}
         )
     else:
-        marked = peaks.join(marks, list(CELL), "left")
+        marked = sightings.join(marks, list(CELL), "left")
 
-    up_to_now = Window.partitionBy(*CELL).orderBy("poll_ts")
-    earlier_peak = F.max("peak").over(up_to_now.rowsBetween(Window.unboundedPreceding, -1))
-    last_post = F.greatest("posted_ts", F.lag("poll_ts").over(up_to_now))
+    up_to_now = Window.partitionBy(*CELL).orderBy("poll_micros")
+    earlier_polls = up_to_now.rangeBetween(Window.unboundedPreceding, -1)
+    earlier_peak = F.max("rec_value").over(earlier_polls)
+    last_post = F.greatest("posted_ts", F.max("poll_ts").over(earlier_polls))
     wait = F.when(F.col("previous_value").isNotNull(), micros_between(last_post, "poll_ts"))
-    rising_polls = (
-        marked.withColumn("previous_value", F.greatest("posted_value", earlier_peak))
-        .where(_exceeds_previous("peak"))
+    return (
+        marked.dropna(subset=list(CELL_POLL))
+        .withColumn("poll_micros", F.unix_micros("poll_ts"))
+        .withColumn("previous_value", F.greatest("posted_value", earlier_peak))
+        .where(_exceeds_previous("rec_value"))
         .withColumn("wait", wait)
-        .select(*CELL_POLL, "previous_value", F.max("wait").over(up_to_now).alias("longest_wait"))
+        .withColumn("longest_wait", F.max("wait").over(up_to_now))
+        .select(*CELL_POLL, "rec_value", "row_idx", "col_idx", "previous_value", "longest_wait")
     )
-    return above_previous(sightings, rising_polls)
 
 
 def poll_peaks(cases: DataFrame) -> DataFrame:

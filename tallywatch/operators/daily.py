@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.cells import read_count
+from tallywatch.functions.cells import grand_total, read_count
 from tallywatch.functions.clock import utc_date
 from tallywatch.functions.evaluation import computed_once
 from tallywatch.functions.labels import free_form_dates, strict_date
 from tallywatch.functions.packing import pack, unpack
 from tallywatch.operators.skew import MAX_BROADCAST_ROWS, attach
-from tallywatch.schemas import DAILY_TUPLE, GRID_ROW, POLL, SERIES
+from tallywatch.schemas import DAILY_TUPLE, GRID_ROW, NUMBER, POLL, SERIES
 from tallywatch.settings import DAILY_LAYOUT, DailyLayout
 from tallywatch.sources.scratch import materialize
 
@@ -224,21 +224,33 @@ class DailyPolls:
         return self._could_alert(self._sighted_lines()).select(*FACT_COLUMNS)
 
     def totals(self, wanted: DataFrame) -> DataFrame:
-        """The ``total`` over all dates for each accepted poll and territory in ``wanted``."""
+        """The ``total`` over all dates for each accepted poll and territory in ``wanted``.
+
+        Each line is added up where it lies, so that neither its counts nor its dates are shuffled.
+        """
         in_stretch = (*SERIES, *STRETCH)
         asked = (
             attach(wanted.select(*POLL, "rec_territory"), self.polls.select(*POLL, *STRETCH), POLL)
             .groupBy(*in_stretch)
             .agg(F.collect_set("poll_ts").alias("wanted_at"))
         )
-        packed = self.lines().withColumn("counts", pack(F.col("counts")))
-        lines = attach(packed, asked, in_stretch).withColumn(
-            "shown_at", F.array_intersect("shown_at", "wanted_at")
+        line_total = F.aggregate(
+            "counts",
+            F.lit(0).cast(NUMBER),
+            lambda so_far, cell: F.try_add(so_far, read_count(cell, self.layout.ignore)),
+        )
+        lines = (
+            self.lines()
+            .where(F.array_size("dates") > 0)
+            .select(*in_stretch, "shown_at", line_total.alias("line_total"))
+            .join(asked, list(in_stretch), "left")
+            .withColumn("shown_at", F.array_intersect("shown_at", "wanted_at"))
         )
         return (
-            unpivot(_per_poll(lines).withColumn("counts", unpack(F.col("counts"))), self.layout)
-            .groupBy(*POLL, "rec_territory")
-            .agg(F.try_sum("rec_value").alias("total"))
+            _per_poll(lines)
+            .groupBy(*in_stretch, "poll_ts")
+            .agg(grand_total("line_total").alias("total"))
+            .select(*POLL, "rec_territory", "total")
         )
 
     def _sighted_lines(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.cells import is_blank, read_count
+from tallywatch.functions.packing import pack, unpack
 from tallywatch.schemas import GRID_ROW, POLL
 from tallywatch.settings import HOME_LAYOUT, MetricsLayout
 
@@ -38,9 +39,14 @@ def line_spans(grid: DataFrame, layout: MetricsLayout = HOME_LAYOUT) -> DataFram
 
     Most rows repeat the poll before, so equal texts are merged before any is shuffled or parsed.
     """
-    picked = pick_cells(grid, layout)
-    spans = picked.groupBy(*[column for column in picked.columns if column != "poll_ts"]).agg(
-        F.min("poll_ts").alias("first_ts"), F.max("poll_ts").alias("last_ts")
+    names = ["rec_territory", *[measure.name for measure in layout.measures]]
+    texts = [F.get(unpack(F.col("texts")), n).alias(name) for n, name in enumerate(names)]
+    spans = (
+        pick_cells(grid, layout)
+        .select(*GRID_ROW, pack(F.array(*names)).alias("texts"))
+        .groupBy("sheet_id", "row_idx", "texts")
+        .agg(F.min("poll_ts").alias("first_ts"), F.max("poll_ts").alias("last_ts"))
+        .select("sheet_id", "row_idx", *texts, "first_ts", "last_ts")
     )
     return read_measures(spans, layout)
 

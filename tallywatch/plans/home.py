@@ -46,7 +46,7 @@ def replace_snapshot(
 
 def extend_history(run: Run, polls: HomePolls) -> DataFrame:
     """Add the figures never seen before to the history, and return them."""
-    tuples = polls.spans.groupBy(*HOME_TUPLE).agg(F.min("first_ts").alias("ts"))
+    tuples = polls.spans.select(*HOME_TUPLE, F.col("first_ts").alias("ts"))
     return HOME.extend_history(run, HOME_HISTORY, tuples, HOME_TUPLE)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.routing import newest_polls
+from tallywatch.operators.sightings import first_sightings, new_sightings
 from tallywatch.operators.skew import attach, broadcast_if_few
 from tallywatch.operators.stamps import stamp_tuples
 from tallywatch.schemas import (
@@ -80,6 +81,8 @@ class Snapshot:
     ) -> DataFrame:
         """Add to this snapshot's history the tuples that it lacks, and return them.
 
+        A tuple that comes several times is added once, with its earliest ``ts``.
+
         Nearly all that a poll shows is in the snapshot, and so is known to be in the history. Only
         the rest is looked up, in the folders of its own dates and sheets, and if it is little it is
         brought to the history rather than the history shuffled to it.
@@ -94,8 +97,10 @@ class Snapshot:
             seen = run.stored(history, like=tuples)
             if tuples.count() <= FEW_TUPLES:
                 seen = seen.join(F.broadcast(tuples), list(key), "semi")
-            tuples = tuples.join(seen, list(key), "anti")
-        return run.append(history, stamp_tuples(tuples, key))
+            unseen = new_sightings(tuples, seen, key)
+        else:
+            unseen = first_sightings(tuples, key)
+        return run.append(history, stamp_tuples(unseen, key))
 
 
 DAILY = Snapshot(DAILY_SNAPSHOT, DAILY_SNAPSHOT_POLLS)

@@ -43,12 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block; the folder made for it goes afterwards."""
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, compression)
     finally:
         files.remove_own(spark, folder)
 
@@ -62,6 +62,6 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 # A reader can go on using an index until so many newer ones are published.
 KEPT_VERSIONS = 60
 
+# Messages and lines of counts take far less room with this than with Spark's default.
+COMPRESSION = "zstd"
+
 
 class Index(NamedTuple):
     """A published state of a store: how many runs led to it, and each table's folders.
@@ -167,7 +170,7 @@ class Run:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, into scratch space that lasts until the run ends."""
-        return self._cleanup.enter_context(materialized(rows))
+        return self._cleanup.enter_context(materialized(rows, COMPRESSION))
 
     def stored(self, table: Table, like: DataFrame | None = None) -> DataFrame:
         """What earlier runs stored, perhaps without the sheets that this run doesn't concern.
@@ -244,7 +247,7 @@ class Run:
             rows.withColumn("write", F.lit(write))
             .sortWithinPartitions(*split_by, "write", *clustering)
             .write.partitionBy(*split_by, "write")
-            .parquet(f"{self._store.root}/{table.name}", mode="append")
+            .parquet(f"{self._store.root}/{table.name}", mode="append", compression=COMPRESSION)
         )
         written = self._store.written_folders(table, split_by, write)
         self.written.extend(written)
